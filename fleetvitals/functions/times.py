@@ -65,11 +65,6 @@ def epoch_seconds(ts: Column) -> Column:
     return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
 
 
-def time_slot(ts: Column, width_seconds: int) -> Column:
-    """The number of the slot that holds `ts`, when time is cut into slots of equal width."""
-    return F.floor(epoch_seconds(ts) / width_seconds)
-
-
 def hour_start(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz") + seconds(HOUR) * F.hour(ts)
 

@@ -2,21 +2,23 @@
 
 One log can be a large share of all lines, so no step sorts a whole log in one task. Lines are
 grouped into chunks of consecutive line numbers and put in order there; a window over the log sees
-only one count per chunk.
+only one short row per chunk.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.columns import computed_once
 from fleetvitals.functions.text import contains_any, join_in_order, replace, strip
 from fleetvitals.functions.times import MONTHS, WEEKDAYS, DateRange, month_number
 from fleetvitals.keys import LOG
+from fleetvitals.operators.skew import chunk_number
 
-# A chunk covers 2**CHUNK_BITS consecutive line numbers, which bounds its size.
-CHUNK_BITS = 13
+# A chunk covers this many consecutive line numbers, which bounds its size.
+CHUNK_LINES = 8192
 
 # The two timestamp formats that open a block: 2025-03-05T14:22:33 and Wed Mar  5 14:22:33 2025.
 ISO_HEADER = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
@@ -75,7 +77,7 @@ def header_time(header: Column) -> Column:
 
 
 def chunk_of(position: str) -> Column:
-    return F.shiftright(position, CHUNK_BITS)
+    return chunk_number(F.col(position), CHUNK_LINES)
 
 
 def _chunks(lines: DataFrame, text: Column) -> DataFrame:
@@ -85,39 +87,40 @@ def _chunks(lines: DataFrame, text: Column) -> DataFrame:
     return chunks.agg(F.sort_array(F.collect_set(entry)).alias("lines"))
 
 
-def _with_offset(chunks: DataFrame, count: Column) -> DataFrame:
-    """Add `offset`, the sum of `count` over the log's earlier chunks."""
-    earlier = Window.partitionBy(*LOG).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select(*LOG, "chunk", count.alias("count")).select(
-        *LOG, "chunk", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")
-    )
-    # Hashing the one small row per chunk saves sorting the chunks with all their text.
-    return chunks.join(offsets.hint("shuffle_hash"), [*LOG, "chunk"])
+def _join_context(chunks: DataFrame, context: DataFrame) -> DataFrame:
+    """Hashing the one small row per chunk saves sorting the chunks with all their text."""
+    return chunks.join(context.hint("shuffle_hash"), [*LOG, "chunk"])
 
 
 def log_lines(lines: DataFrame) -> DataFrame:
     """The distinct, stripped, non-blank lines of every log, numbered by `line_index` without gaps."""
+    chunks = _chunks(lines, F.col("line")).withColumn("n_lines", F.size("lines"))
+    lines_before = F.sum("n_lines").over(Window.partitionBy(*LOG).orderBy("chunk")) - F.col("n_lines")
     return (
-        _with_offset(_chunks(lines, F.col("line")), F.size("lines"))
+        _join_context(chunks, chunks.select(*LOG, "chunk", lines_before.alias("offset")))
         .select(*LOG, "offset", F.posexplode_outer("lines").alias("index", "entry"))
         .where(F.col("index").isNotNull())
         .select(*LOG, "entry.line_no", (F.col("offset") + F.col("index") + 1).alias("line_index"), "entry.line")
     )
 
 
-def _message(block: Column) -> Column:
-    """The lines of a marked block after its header, joined by line feeds."""
-    return replace(F.substr(block, F.instr(F.concat(block, F.lit(_LINE_MARK)), _LINE_MARK) + 1), _LINE_MARK, "\n")
+def _last_blocks(chunks: DataFrame) -> DataFrame:
+    """For each chunk's last block: its number in the log, and the `rest` of it that lies in later chunks."""
+    in_log = Window.partitionBy(*LOG).orderBy("chunk")
+    return (
+        chunks.select(*LOG, "chunk", "n_headers", F.get("pieces", 0).alias("lead_in"))
+        .withColumns({"last_block_no": F.sum("n_headers").over(in_log), "rest": F.lead("lead_in").over(in_log)})
+        .groupBy(*LOG, "last_block_no")
+        .agg(F.min("chunk").alias("chunk"), join_in_order(F.col("rest"), ["chunk"]).alias("rest"))
+        .where(F.col("last_block_no") > 0)
+    )
 
 
-def alert_blocks(lines: DataFrame, keep: Callable[[Column], Column] | None = None) -> DataFrame:
+def alert_blocks(lines: DataFrame) -> DataFrame:
     """Group lines under the timestamp line before them. Lines before a log's first one are dropped.
 
-    Each chunk is cut at its headers. Its first piece continues the previous block, so it carries
-    that block's number and is joined to it.
-
-    `keep` is a test on the message. Given here rather than afterwards, it drops most blocks before
-    they are shuffled; `block_no` still counts all of them.
+    Each chunk is cut into pieces at its headers. Only the piece before its first header has to
+    travel further, to the earlier chunk whose last block it continues, so the log is shuffled once.
     """
     line, index, block = F.col("line"), F.col("index"), F.col("block")
     marked = F.concat(F.when(is_header(line), _HEADER_MARK).otherwise(_LINE_MARK), line)
@@ -126,35 +129,34 @@ def alert_blocks(lines: DataFrame, keep: Callable[[Column], Column] | None = Non
         .select(*LOG, "chunk", F.split(F.array_join("lines.line", ""), _HEADER_MARK).alias("pieces"))
         .withColumn("n_headers", F.size("pieces") - 1)
     )
-    pieces = (
-        _with_offset(chunks, F.col("n_headers"))
-        .select(*LOG, "chunk", "offset", "n_headers", F.posexplode_outer("pieces").alias("index", "piece"))
-        .withColumn("block_no", F.col("offset") + index)
-        .where(F.col("block_no") > 0)
-    )
-    if keep:
-        may_be_partial = (index == 0) | (index == F.col("n_headers"))
-        pieces = pieces.where(may_be_partial | keep(_message(F.col("piece"))))
     blocks = (
-        pieces.groupBy(*LOG, "block_no")
-        .agg(join_in_order(F.col("piece"), ["chunk"]).alias("block"))
-        .withColumn("ts_text", F.substring_index(block, _LINE_MARK, 1))
+        _join_context(chunks, _last_blocks(chunks))
+        .select(*LOG, "n_headers", "last_block_no", "rest", F.posexplode_outer("pieces").alias("index", "piece"))
+        .where(index > 0)
         .select(
             *LOG,
-            "block_no",
-            "ts_text",
-            header_time(F.col("ts_text")).alias("ts"),
-            (F.length(block) - F.length(replace(block, _LINE_MARK, ""))).cast("long").alias("n_lines"),
-            _message(block).alias("message"),
+            (F.col("last_block_no") - F.col("n_headers") + index).alias("block_no"),
+            F.substring_index("piece", _LINE_MARK, 1).alias("ts_text"),
+            F.when(index == F.col("n_headers"), F.concat("piece", "rest")).otherwise(F.col("piece")).alias("block"),
         )
     )
-    return blocks.where(keep(F.col("message"))) if keep else blocks
+    message = replace(F.substr(block, F.length("ts_text") + 2), _LINE_MARK, "\n")
+    n_lines = (F.length(block) - F.length(replace(block, _LINE_MARK, ""))).cast("long").alias("n_lines")
+    return computed_once(blocks, message=message).select(
+        *LOG, "block_no", "ts_text", header_time(F.col("ts_text")).alias("ts"), n_lines, "message"
+    )
+
+
+def timed(blocks: DataFrame, dates: DateRange | None = None) -> DataFrame:
+    """The blocks that have a valid time, within `dates` if given."""
+    ts = F.col("parsed")
+    kept = computed_once(blocks, parsed=F.col("ts")).where(dates.contains(ts) if dates else ts.isNotNull())
+    return kept.withColumn("ts", ts).drop("parsed")
 
 
 def notable_events(lines: DataFrame, dates: DateRange | None = None, rule: NotableRule = DEFAULT_RULE) -> DataFrame:
     """The notable blocks that have a valid time, within `dates` if given."""
-    ts = F.col("ts")
-    return alert_blocks(lines, rule.matches).where(dates.contains(ts) if dates else ts.isNotNull()).drop("n_lines")
+    return timed(alert_blocks(lines).drop("n_lines").where(rule.matches(F.col("message"))), dates)
 
 
 def alert_summary(events: DataFrame) -> DataFrame:

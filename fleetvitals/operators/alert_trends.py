@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import find_all, mask_digits
-from fleetvitals.functions.times import seconds, time_slot
-from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule, alert_blocks
+from fleetvitals.functions.times import epoch_seconds, seconds
+from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule, alert_blocks, timed
 from fleetvitals.operators.graphs import connected_components
-from fleetvitals.operators.skew import splittable_join
+from fleetvitals.operators.skew import chunk_number, splittable_join
 from fleetvitals.sources.staging import staged
 
 SOURCE = ["site", "instance_name"]
@@ -25,7 +25,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def code_ranking(lines: DataFrame, rule: NotableRule = DEFAULT_RULE) -> DataFrame:
     """Rank error codes per month by their events, and count those that `rule`'s ignore strings hide."""
     message = F.col("message")
-    events = distinct_events(alert_blocks(lines, lambda text: text.rlike(_ERROR_CODE)).where(F.col("ts").isNotNull()))
+    events = distinct_events(timed(alert_blocks(lines).where(message.rlike(_ERROR_CODE))))
     code = F.concat(F.lit("ORA-"), F.lpad("number", F.greatest(F.length("number"), F.lit(5)), F.lit("0")))
     counts = staged(
         events.select(
@@ -123,13 +123,9 @@ def alert_storms(events: DataFrame, max_gap_seconds: int = 600, min_events: int
     """
     slot_key, burst_key = [*SOURCE, "slot"], [*SOURCE, "burst"]
     totals = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_events").alias("n_events")]
-    slotted = events.select(
-        *SOURCE,
-        time_slot(F.col("ts"), max_gap_seconds).alias("slot"),
-        "message",
-        F.col("ts").alias("start_ts"),
-        F.col("ts").alias("end_ts"),
-        F.lit(1).alias("n_events"),
+    slot = chunk_number(epoch_seconds(F.col("ts")), max_gap_seconds).alias("slot")
+    slotted = staged(events.select(*SOURCE, slot, "message", "ts")).selectExpr(
+        *slot_key, "message", "ts AS start_ts", "ts AS end_ts", "1 AS n_events"
     )
     in_time = Window.partitionBy(*SOURCE).orderBy("slot")
     bursts = (

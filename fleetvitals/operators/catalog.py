@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import parse_digits
-from fleetvitals.functions.text import first_match
 from fleetvitals.keys import BUNDLE, LOG, SERVER
 from fleetvitals.operators.skew import splittable_join
 from fleetvitals.operators.topology import site_servers, with_first_database
@@ -56,18 +55,16 @@ def classify(files: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
 
     Keeps the files of `kinds`, or without it all files that lie inside a bundle.
     """
-    path = F.col("path")
     wanted = list(KIND_PATTERNS if kinds is None else kinds)
-    parts = F.split(path, "/")
-    return files.where(path.rlike(IN_BUNDLE) if kinds is None else is_kind(*wanted)).withColumns(
-        {
-            "site": F.substring_index(path, "/", 1),
-            "snapshot": F.substring(F.get(parts, 1), 1, 8),
-            "server": F.when(F.size(parts) > 3, F.get(parts, 2)),
-            "instance_name": F.when(F.size(parts) > 4, F.get(parts, 3)),
-            "file_name": F.substring_index(path, "/", -1),
-            "kind": first_match((is_kind(kind), kind) for kind in wanted).otherwise("other"),
-        }
+    cases = " ".join(rf"WHEN path RLIKE r'{BUNDLE_FOLDER}{KIND_PATTERNS[kind]}\z' THEN '{kind}'" for kind in wanted)
+    return files.where(F.col("path").rlike(IN_BUNDLE) if kinds is None else is_kind(*wanted)).selectExpr(
+        "*",
+        "split_part(path, '/', 1) AS site",
+        "left(split_part(path, '/', 2), 8) AS snapshot",
+        "CASE WHEN split_part(path, '/', 4) != '' THEN split_part(path, '/', 3) END AS server",
+        "CASE WHEN split_part(path, '/', 5) != '' THEN split_part(path, '/', 4) END AS instance_name",
+        "split_part(path, '/', -1) AS file_name",
+        f"CASE {cases} ELSE 'other' END AS kind",
     )
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.columns import computed_once
 from fleetvitals.functions.text import mask_digits
+from fleetvitals.keys import LOG
 from fleetvitals.operators.alert_logs import clean_lines, is_header
 from fleetvitals.sources.staging import staged
 
@@ -52,11 +54,14 @@ def frequent_line_patterns(lines: DataFrame, min_share: float = 0.005) -> DataFr
     the counts are exact.
     """
     line = F.col("line")
-    # Headers and blank lines are counted under a null pattern: a filter would clean each line again.
+    pattern = F.when((line != "") & ~is_header(line), mask_digits(line))
     counts = staged(
-        clean_lines(lines.distinct())
-        .groupBy(F.when((line != "") & ~is_header(line), mask_digits(line)).alias("pattern"))
+        computed_once(clean_lines(lines), pattern=pattern)
+        .where(F.col("pattern").isNotNull())
+        .select(*LOG, "line_no", "pattern")
+        .distinct()
+        .groupBy("pattern")
         .agg(F.count("*").alias("est_lines"))
-    ).where(F.col("pattern").isNotNull())
+    )
     total = counts.agg(F.sum("est_lines")).scalar()
     return counts.withColumn("total_lines", total).where(F.col("est_lines") / F.col("total_lines") >= min_share)

@@ -18,21 +18,19 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
     Every pass doubles the length of the open walks. Depths have no gaps, so once a pass ends no
     walk, none of the remaining ones ever will.
     """
-    ended, onward = F.col("ended"), F.col("onward")
+    ended = F.col("ended")
     walks = pointers.select(*scope, "node", "target", F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended"))
+    as_hop = [F.col("node").alias("target"), F.struct("target", "depth", "ended").alias("onward")]
+    after_hop = [
+        F.coalesce("onward.target", "target").alias("target"),
+        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+    ]
     open_before = None
     with Staging(pointers.sparkSession) as stage:
         while True:
-            hops = walks.select(
-                *scope, F.col("node").alias("target"), F.struct("target", "depth", "ended").alias("onward")
-            )
-            extended = splittable_join(walks.where(~ended), hops, [*scope, "target"], "left").select(
-                *scope,
-                "node",
-                F.coalesce(onward["target"], "target").alias("target"),
-                (F.col("depth") + F.coalesce(onward["depth"], F.lit(0))).alias("depth"),
-                F.coalesce(onward["ended"], F.lit(True)).alias("ended"),
-            )
+            joined = splittable_join(walks.where(~ended), walks.select(*scope, *as_hop), [*scope, "target"], "left")
+            extended = joined.select(*scope, "node", *after_hop)
             progress = Observation()
             walks = stage(walks.where(ended).unionByName(extended).observe(progress, F.count_if(~ended).alias("open")))
             still_open = progress.get["open"]

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.numbers import GB, MB
 from fleetvitals.functions.times import DAY, seconds
 from fleetvitals.keys import CAPTURE, DATABASE
-from fleetvitals.operators.skew import splittable_join
+from fleetvitals.operators.skew import chunk_number, splittable_join
 
 # Sequence numbers start again in each incarnation of a database, which `resetlogs_change` names.
 INCARNATION = [*CAPTURE, "resetlogs_change"]
 THREAD = [*INCARNATION, "thread_no"]
 REDO_LOG = ["resetlogs_change", "thread_no", "sequence_no"]
 
-# A chunk covers 2**CHUNK_BITS consecutive sequence numbers.
-CHUNK_BITS = 12
+# A chunk covers this many consecutive sequence numbers.
+CHUNK_LOGS = 4096
 
 
 def log_bytes() -> Column:
@@ -111,7 +111,7 @@ def unapplied_log_ranges(archived_logs: DataFrame, captures: DataFrame, topology
 
     A thread is cut into chunks of sequence numbers, so the window over it sees one row per chunk.
     """
-    chunks = archived_logs.groupBy(*THREAD, F.shiftright("sequence_no", CHUNK_BITS).alias("chunk"))
+    chunks = archived_logs.groupBy(*THREAD, chunk_number(F.col("sequence_no"), CHUNK_LOGS).alias("chunk"))
     with_standby = topology.where("is_standby").select(*DATABASE).distinct()
     protected = captures.join(with_standby, DATABASE, "left_semi").select(*INCARNATION)
     n_logs = (F.col("last_seq") - F.col("first_seq") + 1).alias("n_logs")

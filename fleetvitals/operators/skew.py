@@ -19,6 +19,15 @@ def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: s
     return joined.drop("_key")
 
 
+def chunk_number(position: Column, width: int) -> Column:
+    """The number of the stretch of `width` positions in which a position lies.
+
+    Spark is told that it is never null. Otherwise a join on it adds a null filter to just one of
+    two branches of the same input, and they stop sharing their scan and shuffle.
+    """
+    return F.coalesce(F.floor(position / width), F.lit(0))
+
+
 class Running(NamedTuple):
     """An aggregate of `value` whose partial results can be combined."""
 

@@ -1,6 +1,7 @@
 """The streaming jobs as queries: each works through what has arrived, then returns its stored table.
 
-Called again with the same `dest`, a query goes on where it stopped.
+Called again with the same `dest`, a query goes on where it stopped. Given `every`, such as
+'5 minutes', it keeps following its input until the stream is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +11,47 @@ from fleetvitals.sources.fleet import Fleet, stream_table
 from fleetvitals.streaming import alert_counts, bundle_ingest, filesystem_state, log_switch_counts, standby_state
 
 
-def stream_bundle_ingest(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def stream_bundle_ingest(
+    spark: SparkSession, data_dir: str, dest: str | None = None, every: str | None = None
+) -> DataFrame:
     """Parse arriving files into stored tables, and keep a ledger per bundle and kind."""
     dest = dest or scratch_folder(spark, "stream")
-    bundle_ingest.start(stream_table(spark, data_dir, "bundle_files"), dest).awaitTermination()
+    bundle_ingest.start(stream_table(spark, data_dir, "bundle_files"), dest, every).awaitTermination()
     return bundle_ingest.read(spark, dest)
 
 
-def stream_filesystem_state(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def stream_filesystem_state(
+    spark: SparkSession, data_dir: str, dest: str | None = None, every: str | None = None
+) -> DataFrame:
     """The latest and the peak use of every mount point."""
     dest = dest or scratch_folder(spark, "stream")
-    filesystem_state.start(stream_table(spark, data_dir, "bundle_files"), dest).awaitTermination()
+    filesystem_state.start(stream_table(spark, data_dir, "bundle_files"), dest, every).awaitTermination()
     return filesystem_state.read(spark, dest)
 
 
-def stream_alert_counts(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def stream_alert_counts(
+    spark: SparkSession, data_dir: str, dest: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly counts of all and of notable alert blocks."""
     dest = dest or scratch_folder(spark, "stream")
-    alert_counts.start(stream_table(spark, data_dir, "alert_lines"), dest).awaitTermination()
+    alert_counts.start(stream_table(spark, data_dir, "alert_lines"), dest, every).awaitTermination()
     return alert_counts.read(spark, dest)
 
 
-def stream_log_switch_counts(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def stream_log_switch_counts(
+    spark: SparkSession, data_dir: str, dest: str | None = None, every: str | None = None
+) -> DataFrame:
     """Log switches per database and hour, each counted once."""
     dest = dest or scratch_folder(spark, "stream")
-    log_switch_counts.start(stream_table(spark, data_dir, "archived_logs"), dest).awaitTermination()
+    log_switch_counts.start(stream_table(spark, data_dir, "archived_logs"), dest, every).awaitTermination()
     return log_switch_counts.read(spark, dest)
 
 
-def stream_standby_gap(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def stream_standby_gap(
+    spark: SparkSession, data_dir: str, dest: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each redo thread's current and worst standby gap."""
     dest = dest or scratch_folder(spark, "stream")
     captures = Fleet.at(spark, data_dir).table("db_captures")
-    standby_state.start(stream_table(spark, data_dir, "archived_logs"), captures, dest).awaitTermination()
+    standby_state.start(stream_table(spark, data_dir, "archived_logs"), captures, dest, every).awaitTermination()
     return standby_state.read(spark, dest)

@@ -1,6 +1,5 @@
 """Queries that judge the health of databases and servers."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +13,12 @@ from fleetvitals.session import scratch_folder
 from fleetvitals.sources.fleet import Fleet
 
 
-def _judge_files(fleet: Fleet, checks: Sequence[verdicts.Check]) -> DataFrame:
-    files, topology = fleet.table("bundle_files"), fleet.table("topology")
-    spool_rows = spools.spool_rows(files, [check.kind for check in checks if check.kind in catalog.SPOOL_KINDS])
-    return verdicts.file_verdicts(
-        catalog.list_bundles(files), topology, spool_rows, servers.filesystem_usage(files), checks
-    )
-
-
 def _judge_databases(spark: SparkSession, data_dir: str, check: verdicts.Check) -> DataFrame:
-    return _judge_files(Fleet.at(spark, data_dir), [check]).drop("check_name").withColumnRenamed("entity", "db_name")
+    fleet = Fleet.at(spark, data_dir)
+    files, topology = fleet.table("bundle_files"), fleet.table("topology")
+    readings = verdicts.spool_readings(spools.spool_rows(files, [check.kind]), topology, [check])
+    judged = verdicts.verdicts(catalog.list_bundles(files), topology, readings, [check])
+    return judged.drop("check_name").withColumnRenamed("entity", "db_name")
 
 
 def size_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +84,11 @@ def view_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_history(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Merge all verdicts into a stored history that shows since when each status has held."""
-    dest = dest or scratch_folder(spark, "history")
-    histories.merge_verdict_history(_judge_files(Fleet.at(spark, data_dir), verdicts.STANDARD_CHECKS), dest)
+    fleet, dest = Fleet.at(spark, data_dir), dest or scratch_folder(spark, "history")
+    files, checks = fleet.table("bundle_files"), verdicts.STANDARD_CHECKS
+    spool_rows = spools.spool_rows(files, [check.kind for check in checks if check.kind in catalog.SPOOL_KINDS])
+    judged = verdicts.file_verdicts(
+        catalog.list_bundles(files), fleet.table("topology"), spool_rows, servers.filesystem_usage(files), checks
+    )
+    histories.merge_verdict_history(judged, dest)
     return histories.read_verdict_history(spark, dest)

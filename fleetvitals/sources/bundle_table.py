@@ -11,8 +11,11 @@ from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.fleet import no_rows
 from fleetvitals.sources.folders import exists
 from fleetvitals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from fleetvitals.sources.schemas import column_names
 from fleetvitals.sources.staging import Staging
 
+_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def sort_order(names: Sequence[str]) -> list[Column]:
     """Sort keys in which null is the largest value. A leading '-' sorts that column descending."""
@@ -35,15 +38,15 @@ class BundleTable:
 
     def read(self, spark: SparkSession, root: str, bundles: DataFrame | None = None) -> DataFrame:
         """The stored rows, of all bundles or only of `bundles`. A missing table has no rows."""
-        empty = no_rows(spark, self.schema)
         if not exists(spark, self._path(root)):
-            return empty
+            return no_rows(spark, self.schema)
+        columns = column_names(self.schema)
         rows = spark.read.load(self._path(root), self.format, self.schema, **READ_OPTIONS[self.format])
-        required = next(column for column in empty.columns if column not in self.folders)
+        required = next(column for column in columns if column not in self.folders)
         rows = self._with_folder_names(rows).where(F.col(required).isNotNull())
         if bundles is not None:
             rows = splittable_join(rows, bundles.select(*BUNDLE), BUNDLE, "left_semi")
-        return rows.select(*empty.columns)
+        return rows.select(*columns)
 
     def replace(self, rows: DataFrame, root: str, bundles: DataFrame) -> None:
         """Make `rows` the content of `bundles`, and leave all other bundles alone.
@@ -71,18 +74,21 @@ class BundleTable:
         self._write(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True), root)
 
     def _write(self, rows: DataFrame, root: str) -> None:
-        # Sorting partitions by range, so a large bundle is spread over many tasks. Its part files,
-        # taken in name order, hold its rows in order.
+        # Range partitioning spreads a large bundle over many tasks; its part files, taken in name
+        # order, hold its rows in order. The number of tasks is fixed because creating many folders
+        # takes time even when they hold few bytes.
+        order = [*self.folders, *sort_order(self.order)]
         (
-            rows.orderBy(*self.folders, *sort_order(self.order))
-            .select(*no_rows(rows.sparkSession, self.schema).columns)
+            rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+            .sortWithinPartitions(*order)
+            .select(*column_names(self.schema))
             .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS[self.format])
             .save(self._path(root), self.format, mode="overwrite", partitionBy=list(self.folders))
         )
 
     def _stored_folders(self, spark: SparkSession, root: str) -> DataFrame:
         """The folders that hold a file, found from the listing alone."""
-        schema = ", ".join(f"{name} string" for name in ["path", *self.folders])
+        schema = ", ".join([_FILE_LISTING_SCHEMA, *(f"{name} string" for name in self.folders)])
         files = spark.read.load(self._path(root), "binaryFile", schema)
         return self._with_folder_names(files).select(*self.folders).distinct()
 

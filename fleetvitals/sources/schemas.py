@@ -1,5 +1,7 @@
 """Declared schemas of the input tables and of the system views stacked inside them."""
 
+from pyspark.sql.types import StructType
+
 _CAPTURE = "site string, snapshot string, db_name string"
 
 TABLES = {
@@ -91,3 +93,7 @@ SPACE_VIEWS = {
 
 # The views that `db_captures` holds as lists of structs.
 CAPTURE_VIEWS = ["controlfiles", "logs", "logfiles", "diskgroups", "disks"]
+
+
+def column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.sources.fleet import no_rows
 from fleetvitals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
-from fleetvitals.sources.schemas import TABLES
+from fleetvitals.sources.schemas import TABLES, column_names
 
 FOLDERS = ["view_name", "snapshot"]
 
@@ -22,4 +21,4 @@ def read_view_exports(spark: SparkSession, root: str, table: str = "instance_vie
     """
     schema = TABLES[table]
     views = spark.read.schema(schema).options(mode="FAILFAST", **READ_OPTIONS["csv"]).csv(root)
-    return views.fillna("", subset=FOLDERS).select(*no_rows(spark, schema).columns)
+    return views.fillna("", subset=FOLDERS).select(*column_names(schema))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetvitals.functions.columns import computed_once
 from fleetvitals.functions.times import hour_start
 from fleetvitals.keys import LOG
 from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule, chunk_of, clean_lines, header_time, is_header
@@ -31,20 +32,19 @@ COUNTS = VersionedTable(
 
 
 def line_marks(lines: DataFrame, rule: NotableRule) -> DataFrame:
-    """What each line means for its block; lines that mean nothing are left out."""
+    """What each distinct line means for its block; lines that mean nothing are left out."""
     line, opens_block = F.col("line"), F.col("opens_block")
-    mark = F.struct(
-        opens_block.alias("is_header"),
-        F.when(opens_block, header_time(line)).alias("ts"),
-        (~opens_block & rule.has_keyword(line)).alias("has_keyword"),
-        (~opens_block & rule.is_ignored(line)).alias("is_ignored"),
-    )
-    # Generating the mark keeps the filter from cleaning the line again for each of its conditions.
+    meanings = {
+        "is_header": opens_block,
+        "ts": F.when(opens_block, header_time(line)),
+        "has_keyword": ~opens_block & rule.has_keyword(line),
+        "is_ignored": ~opens_block & rule.is_ignored(line),
+    }
     return (
-        clean_lines(lines)
-        .withColumn("opens_block", is_header(line))
-        .select(*LOG, "line_no", F.inline(F.array(mark)))
-        .where(F.col("is_header") | F.col("has_keyword") | F.col("is_ignored"))
+        computed_once(clean_lines(lines).withColumn("opens_block", is_header(line)), **meanings)
+        .where("is_header OR has_keyword OR is_ignored")
+        .select(*LOG, "line_no", *meanings)
+        .distinct()
     )
 
 
@@ -62,7 +62,7 @@ def hourly_counts(marks: DataFrame) -> DataFrame:
 
 
 def count_batch(lines: DataFrame, batch_id: int, dest: str, rule: NotableRule = DEFAULT_RULE) -> None:
-    MARKS.append(line_marks(lines.distinct(), rule), dest, batch_id)
+    MARKS.append(line_marks(lines, rule), dest, batch_id)
     marks = MARKS.read_related(lines.sparkSession, dest, batch_id, LOG)
     COUNTS.upsert(hourly_counts(marks), dest, [*LOG, "hour_start"])
 

@@ -16,6 +16,7 @@ from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.fleet import no_rows
 from fleetvitals.sources.folders import exists, glob
 from fleetvitals.sources.formats import WRITE_OPTIONS
+from fleetvitals.sources.schemas import column_names
 
 
 def start_batches(
@@ -40,7 +41,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, root: str, batch_id: int) -> None:
         (
-            rows.select(*no_rows(rows.sparkSession, self.schema).columns)
+            rows.select(*column_names(self.schema))
             .withColumns({"batch": F.lit(batch_id), "part": F.expr(self.part)})
             .hint("rebalance", "part")
             .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS["parquet"])

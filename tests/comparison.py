@@ -1,5 +1,6 @@
-"""Comparing a query's result with its SQL statement, run by DuckDB."""
+"""Looking at results: comparing them with SQL run by DuckDB, and reading their plans and files."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -39,7 +40,21 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    columns, expected = run_sql(sql, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+def assert_matches_sql(columns: list[str], rows: list[tuple], sql: str, data_dir: str) -> None:
+    expected_columns, expected_rows = run_sql(sql, data_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def read_csv_folder(folder: Path) -> list[dict]:
+    """The rows of a folder's CSV files as any other program would read them, in file-name order."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
+    return rows
