@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import find_all, first_match, mask_digits
 from fleetvitals.operators.reviews import IMPACT_LEVELS, impact_level, with_line_feeds
 from fleetvitals.operators.skew import splittable_join
+from fleetvitals.sources.versioned_table import VersionedTable
 
-MODEL_SCHEMA = "kind string, feature string, " + ", ".join(f"{level} bigint" for level in IMPACT_LEVELS)
+MODEL = VersionedTable("impact_model", "kind string, feature string, HIGH bigint, MEDIUM bigint, LOW bigint", part="0")
 
 OPENING_CHARS = 12
 WORD_SMOOTHING = 0.1
@@ -50,13 +51,13 @@ def train(reviews: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: DataFrame, path: str) -> None:
-    """Store a model in a new folder."""
-    model.write.parquet(path)
+def save_model(model: DataFrame, dest: str) -> None:
+    """Store a model under `dest` as its newest version."""
+    MODEL.merge(model, dest, lambda _, new: new)
 
 
-def load_model(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+def load_model(spark: SparkSession, dest: str) -> DataFrame:
+    return MODEL.read(spark, dest)
 
 
 def _total(numbers: Column) -> Column:

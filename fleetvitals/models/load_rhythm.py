@@ -64,9 +64,11 @@ def _squared_distance(centre: Column) -> Column:
 
 def _nearest(centres: Column) -> Column:
     """The `cost` and `cluster_no` of the centre nearest to `profile`."""
-    return F.array_min(
-        F.transform(centres, lambda centre, at: F.struct(_squared_distance(centre).alias("cost"), at.alias("cluster_no")))
-    )
+
+    def candidate(centre: Column, at: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("cost"), at.alias("cluster_no"))
+
+    return F.array_min(F.transform(centres, candidate))
 
 
 def _assign(profiles: DataFrame, starts: list[_Start]) -> DataFrame:

@@ -102,11 +102,11 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
 
 def current_bundles(files: DataFrame) -> DataFrame:
     """One row per site: its newest `snapshot`, and its `previous_snapshot` or null."""
-    previous = F.when(F.col("recency") == "previous", F.col("snapshot"))
+    newest_first = F.sort_array(F.collect_set("snapshot"), asc=False)
     return (
-        latest_snapshots(files)
+        classify(files)
         .groupBy("site")
-        .agg(F.max("snapshot").alias("snapshot"), F.max(previous).alias("previous_snapshot"))
+        .agg(F.get(newest_first, 0).alias("snapshot"), F.get(newest_first, 1).alias("previous_snapshot"))
     )
 
 
@@ -167,3 +167,18 @@ def artifact_coverage(files: DataFrame, alert_lines: DataFrame, topology: DataFr
     status = F.when(F.col("path").isNull(), "MISSING").when(has_content, "PRESENT").otherwise("EMPTY")
     expected = locate_expected_files(list_bundles(files), topology, files)
     return splittable_join(expected, logs, LOG, "left").select(*SLOT, "path", status.alias("status"))
+
+
+def unlisted_inputs(files: DataFrame, reviews: DataFrame, topology: DataFrame) -> DataFrame:
+    """The instance folders and review sheets that match nothing in the topology, so no verdict covers them."""
+    place, sheet = ["site", "server", "instance_name"], ["site", "sheet_name"]
+    folders = classify(files).dropna(subset=["instance_name"]).groupBy(*SERVER, "instance_name").count()
+    sheets = reviews.groupBy(*BUNDLE, "sheet_name").count()
+    known_sheets = topology.withColumn("sheet_name", F.upper("instance_name"))
+    unlisted_folders = folders.join(topology, place, "left_anti").selectExpr(
+        *BUNDLE, "'instance_folder' AS input", "concat(server, '/', instance_name) AS name", "count AS n_items"
+    )
+    unlisted_sheets = sheets.join(known_sheets, sheet, "left_anti").selectExpr(
+        *BUNDLE, "'review_sheet' AS input", "sheet_name AS name", "count AS n_items"
+    )
+    return unlisted_folders.unionByName(unlisted_sheets)

@@ -30,6 +30,11 @@ def alert_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_logs.alert_blocks(_lines(spark, data_dir))
 
 
+def alert_time_filter(spark: SparkSession, data_dir: str, start: str = ALERTS_FROM, end: str = ALERTS_TO) -> DataFrame:
+    """Everything that was logged in a period, notable or not, for reading around an incident."""
+    return alert_logs.timed(alert_blocks(spark, data_dir), DateRange.parse(start, end))
+
+
 def alert_notable_events(
     spark: SparkSession, data_dir: str, start: str = ALERTS_FROM, end: str = ALERTS_TO
 ) -> DataFrame:
@@ -97,10 +102,10 @@ def alert_impact_classifier(
     spark: SparkSession, data_dir: str, dest: str | None = None, score_from: str = "20250610"
 ) -> DataFrame:
     """Learn impact ratings from the sheets before a snapshot, store the model, and rate the later rows."""
-    model_path = f"{dest or scratch_folder(spark, 'models')}/impact_before_{score_from}"
+    dest = dest or scratch_folder(spark, "models")
     rows = Fleet.at(spark, data_dir).table("alert_reviews").where(F.col("message").isNotNull())
     is_later = F.col("snapshot") >= score_from
-    impact.save_model(impact.train(rows.where(~is_later)), model_path)
+    impact.save_model(impact.train(rows.where(~is_later)), dest)
     actual_level = reviews.impact_level(F.col("impact")).alias("actual_level")
     later = rows.where(is_later).select(*reviews.SHEET, "row_no", actual_level, "message")
-    return impact.predict(later, impact.load_model(spark, model_path)).drop("message")
+    return impact.predict(later, impact.load_model(spark, dest)).drop("message")

@@ -32,6 +32,12 @@ def artifact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.artifact_coverage(fleet.table("bundle_files"), fleet.table("alert_lines"), fleet.table("topology"))
 
 
+def unlisted_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected instances and review sheets that the topology does not know, and the report therefore misses."""
+    fleet = Fleet.at(spark, data_dir)
+    return catalog.unlisted_inputs(fleet.table("bundle_files"), fleet.table("alert_reviews"), fleet.table("topology"))
+
+
 def raw_capture_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster-resource and listener captures, one row of verbatim text each."""
     return servers.raw_captures(_files(spark, data_dir))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.jobs import histories, listings, log_switch_export
+from fleetvitals.keys import CAPTURE
 from fleetvitals.models import load_rhythm
-from fleetvitals.operators import alert_logs, alert_trends, backups, log_switches, redo, workload
+from fleetvitals.operators import alert_logs, alert_trends, backups, log_switches, redo, topology, workload
 from fleetvitals.session import scratch_folder
 from fleetvitals.sources.fleet import Fleet
 
@@ -73,6 +74,12 @@ def awr_snapshot_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.snapshot_range(Fleet.at(spark, data_dir).table("db_captures"))
 
 
+def log_switch_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role under which each capture's log switches are filed; 'unknown' shows a gap in the topology."""
+    fleet = Fleet.at(spark, data_dir)
+    return topology.with_role(fleet.table("db_captures"), fleet.table("topology")).select(*CAPTURE, "db_role")
+
+
 def log_switch_report(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """A day-by-hour matrix of log switches per database; also written as CSV under the database's role."""
     dest = dest or scratch_folder(spark, "log_switches")

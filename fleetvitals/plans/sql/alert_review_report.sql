@@ -9,5 +9,6 @@ WITH cleaned AS (
 )
 SELECT site, snapshot, instance_name, row_no, if(row_no IS NULL, '*No issues to report.*', message) AS message,
        impact, impact_level, recommendation, ticket, shown_columns
-FROM (SELECT site, snapshot, instance_name, upper(instance_name) AS sheet_name FROM all_bundles JOIN topology USING (site))
+FROM (SELECT site, snapshot, instance_name, upper(instance_name) AS sheet_name FROM all_bundles JOIN topology
+      USING (site))
 LEFT JOIN cleaned USING (site, snapshot, sheet_name)

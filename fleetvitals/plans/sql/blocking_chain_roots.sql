@@ -6,7 +6,8 @@ WITH RECURSIVE waits AS (
     SELECT w.site, w.snapshot, w.db_name, w.inst_id, w.sid, if(b.sid IS NULL, 'GONE', 'ROOT') AS outcome,
            on_inst AS root_inst_id, on_sid AS root_sid, 1::BIGINT AS depth
     FROM waits w LEFT JOIN db_sessions b
-      ON w.site = b.site AND w.snapshot = b.snapshot AND w.db_name = b.db_name AND on_inst = b.inst_id AND on_sid = b.sid
+      ON w.site = b.site AND w.snapshot = b.snapshot AND w.db_name = b.db_name AND on_inst = b.inst_id
+      AND on_sid = b.sid
     WHERE b.blocking_session IS NULL
     UNION ALL
     SELECT site, snapshot, db_name, w.inst_id, w.sid, outcome, root_inst_id, root_sid, depth + 1

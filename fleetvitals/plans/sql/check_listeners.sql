@@ -1,5 +1,6 @@
 WITH registrations AS (
-    SELECT path, regexp_extract(found, '"(.*)"', 1) AS name, NOT regexp_matches(found, '(?i) (READY|UNKNOWN)$') AS offends
+    SELECT path, regexp_extract(found, '"(.*)"', 1) AS name,
+           NOT regexp_matches(found, '(?i) (READY|UNKNOWN)$') AS offends
     FROM (SELECT path, unnest(regexp_extract_all(text, '(?i)\binstance "[^"\r\n]*"(:|, status) \w+')) AS found
           FROM file_texts WHERE kind = 'listener')
 )

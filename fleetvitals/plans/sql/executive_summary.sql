@@ -11,6 +11,7 @@ WITH sized AS (
     UNION ALL SELECT site, snapshot, 9, server, 'NOT_EVALUATED', NULL FROM bundle_servers
 )
 SELECT site, snapshot, section_no,
-       ['DB SIZE', 'TABLESPACE', 'BACKUP', 'DATA GUARD', 'LOG SWITCH', 'ASM', 'FS', 'CRS', 'LISTENER'][section_no] AS section,
+       ['DB SIZE', 'TABLESPACE', 'BACKUP', 'DATA GUARD', 'LOG SWITCH', 'ASM', 'FS', 'CRS',
+       'LISTENER'][section_no] AS section,
        entity, status, message
 FROM entries JOIN all_bundles USING (site, snapshot) WHERE age = 1

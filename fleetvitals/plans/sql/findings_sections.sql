@@ -6,7 +6,8 @@ WITH marker(pattern) AS (
     FROM file_texts, marker WHERE kind IN ('findings', 'findings_template')
 ), latest AS (
     SELECT path, site, snapshot, replace(lower(names[i]), '\', '') AS section_key, lower(kinds[i]) AS finding_type,
-           regexp_replace(regexp_replace(bodies[i + 1], '(?m)^[> ]+', '', 'g'), '^[<space>]+|[<space>]+$', '', 'g') AS body
+           regexp_replace(regexp_replace(bodies[i + 1], '(?m)^[> ]+', '', 'g'), '^[<space>]+|[<space>]+$', '',
+           'g') AS body
     FROM (SELECT *, generate_subscripts(names, 1) AS i FROM split)
     QUALIFY row_number() OVER (PARTITION BY path, section_key ORDER BY i DESC) = 1
 ), cleaned AS (

@@ -6,5 +6,6 @@ WITH scored AS (
 ), extremes AS (
     SELECT path, min(reading) AS low, max(reading) AS high FROM scored GROUP BY path
 )
-SELECT scored.*, CASE WHEN reading IS NULL THEN NULL WHEN high = low THEN 0 ELSE (reading - low) / (high - low) END AS heat
+SELECT scored.*,
+       CASE WHEN reading IS NULL THEN NULL WHEN high = low THEN 0 ELSE (reading - low) / (high - low) END AS heat
 FROM scored JOIN extremes USING (path)

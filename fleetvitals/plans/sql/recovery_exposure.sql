@@ -8,7 +8,8 @@ WITH protected AS (
     FROM protected JOIN archived_logs USING (site, snapshot, db_name)
     WHERE completion_time > last_backup_end AND completion_time <= collected_at GROUP BY ALL
 )
-SELECT site, snapshot, db_name, last_backup_end, (epoch_us(collected_at) - epoch_us(last_backup_end)) / 3.6e9 AS hours_since,
+SELECT site, snapshot, db_name, last_backup_end,
+       (epoch_us(collected_at) - epoch_us(last_backup_end)) / 3.6e9 AS hours_since,
        CASE WHEN last_backup_end IS NOT NULL THEN count(sequence_no) END AS n_logs,
        CASE WHEN last_backup_end IS NOT NULL THEN coalesce(sum(bytes), 0) / 2 ** 30 END AS redo_gb
 FROM protected LEFT JOIN to_replay USING (site, snapshot, db_name)

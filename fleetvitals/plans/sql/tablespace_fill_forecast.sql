@@ -1,6 +1,7 @@
 WITH fitted AS (
     SELECT site, db_name, tablespace_name, count(*) AS n_points, max(snapshot) AS last_snapshot,
-           first(total_free ORDER BY snapshot DESC) AS free_mb, regr_slope(total_used, epoch(collected_at) / 86400) AS slope
+           first(total_free ORDER BY snapshot DESC) AS free_mb,
+           regr_slope(total_used, epoch(collected_at) / 86400) AS slope
     FROM tablespace_max_usage JOIN db_captures USING (site, snapshot, db_name)
     WHERE total_used IS NOT NULL GROUP BY ALL HAVING count(DISTINCT collected_at) >= 3
 )

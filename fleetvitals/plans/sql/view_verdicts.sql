@@ -3,7 +3,8 @@ WITH readings AS (
            tablespace_name AS label, u_percent > 80 AS offends
     FROM tablespace_max_usage
     UNION ALL
-    SELECT site, snapshot, db_name, 'check_backups', epoch(start_time), start_text, r.status IS DISTINCT FROM 'COMPLETED'
+    SELECT site, snapshot, db_name, 'check_backups', epoch(start_time), start_text, r.status IS DISTINCT
+    FROM 'COMPLETED'
     FROM recent_backups r JOIN backup_jobs USING (site, snapshot, db_name, job_id)
     UNION ALL
     SELECT site, snapshot, db_name, 'check_standby', thread_no, thread_no::VARCHAR, gap <> 0 FROM standby_gap
@@ -15,7 +16,8 @@ WITH readings AS (
     FROM readings GROUP BY ALL
 ), wording(check_name, if_alert, if_ok, if_none) AS (
     VALUES ('check_tablespaces', '{} is/are above 80% usage', 'Tablespaces are at a good level', 'tablespaces'),
-           ('check_backups', 'Backups started on {} is/are incomplete', 'All backups on report are completed', 'backups'),
+           ('check_backups', 'Backups started on {} is/are incomplete', 'All backups on report are completed',
+           'backups'),
            ('check_standby', 'Primary and standby in thread/s {} is/are out-of-sync',
             'Primary and standby are in-sync', 'data guards'),
            ('check_asm', 'Diskgroup {} is/are above 80% usage', 'All diskgroups are below 80% usage', 'ASM')

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.times import epoch_seconds
 from fleetvitals.jobs import histories, listings
 from fleetvitals.keys import BUNDLE
-from fleetvitals.operators import catalog, growth, servers, spools, storage, verdicts
+from fleetvitals.operators import catalog, growth, log_switches, servers, spools, storage, verdicts
 from fleetvitals.session import scratch_folder
 from fleetvitals.sources.fleet import Fleet
 
@@ -68,6 +68,12 @@ def check_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return servers.check_listeners(Fleet.at(spark, data_dir).table("bundle_files"))
 
 
+def check_log_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict per database on redo logs that fill more often than every five minutes, with a better size."""
+    fleet = Fleet.at(spark, data_dir)
+    return log_switches.check_log_switches(fleet.table("archived_logs"), fleet.table("db_captures"), fleet.view("logs"))
+
+
 def view_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tablespace, backup, standby and disk-group verdicts straight from the exported views, without spools."""
     fleet = Fleet.at(spark, data_dir)

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression costs more than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One health check generates more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

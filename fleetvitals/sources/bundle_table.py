@@ -1,9 +1,10 @@
 """Result tables kept as one folder per site and snapshot."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.keys import BUNDLE
@@ -38,14 +39,17 @@ class BundleTable:
 
     def read(self, spark: SparkSession, root: str, bundles: DataFrame | None = None) -> DataFrame:
         """The stored rows, of all bundles or only of `bundles`. A missing table has no rows."""
-        if not exists(spark, self._path(root)):
+        if not self._is_stored(spark, root):
             return no_rows(spark, self.schema)
         columns = column_names(self.schema)
         rows = spark.read.load(self._path(root), self.format, self.schema, **READ_OPTIONS[self.format])
         required = next(column for column in columns if column not in self.folders)
         rows = self._with_folder_names(rows).where(F.col(required).isNotNull())
         if bundles is not None:
-            rows = splittable_join(rows, bundles.select(*BUNDLE), BUNDLE, "left_semi")
+            # One key for the whole bundle, and a filter on the small side, let Spark skip all other folders.
+            key = F.concat_ws("/", *BUNDLE)
+            wanted = bundles.select(key.alias("bundle")).where(F.col("bundle") > "")
+            rows = splittable_join(rows.withColumn("bundle", key), wanted, ["bundle"], "left_semi")
         return rows.select(*columns)
 
     def replace(self, rows: DataFrame, root: str, bundles: DataFrame) -> None:
@@ -54,8 +58,8 @@ class BundleTable:
         A folder of these bundles that has no rows any more is overwritten with a placeholder.
         """
         spark = rows.sparkSession
-        if not exists(spark, self._path(root)):
-            self._write(rows, root)
+        if not self._is_stored(spark, root):
+            self._overwrite_folders(rows, root)
             return
         with Staging(spark) as stage:
             rows = stage(rows)
@@ -64,28 +68,38 @@ class BundleTable:
                 .join(bundles, BUNDLE, "left_semi")
                 .join(rows.select(*self.folders).distinct(), list(self.folders), "left_anti")
             )
-            self._write(rows.unionByName(emptied, allowMissingColumns=True), root)
+            self._overwrite_folders(rows.unionByName(emptied, allowMissingColumns=True), root)
 
     def seed(self, rows: DataFrame, root: str) -> None:
-        """Write `rows` only for bundles that have nothing stored yet. Columns they lack stay empty."""
+        """Add `rows` for the bundles that have nothing stored yet. No existing file is touched."""
         spark = rows.sparkSession
-        if exists(spark, self._path(root)):
+        if self._is_stored(spark, root):
             rows = splittable_join(rows, self._stored_folders(spark, root), BUNDLE, "left_anti")
-        self._write(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True), root)
+        writer = self._writer(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True))
+        # With an attempt number of its own, an append cannot adopt the leftovers of one that was stopped.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self._path(root), mode="append")
 
-    def _write(self, rows: DataFrame, root: str) -> None:
+    def _overwrite_folders(self, rows: DataFrame, root: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self._path(root), mode="overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Range partitioning spreads a large bundle over many tasks; its part files, taken in name
         # order, hold its rows in order. The number of tasks is fixed because creating many folders
         # takes time even when they hold few bytes.
         order = [*self.folders, *sort_order(self.order)]
-        (
+        return (
             rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
             .sortWithinPartitions(*order)
             .select(*column_names(self.schema))
-            .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS[self.format])
-            .save(self._path(root), self.format, mode="overwrite", partitionBy=list(self.folders))
+            .write.format(self.format)
+            .options(**WRITE_OPTIONS[self.format])
+            .partitionBy(*self.folders)
         )
 
+    def _is_stored(self, spark: SparkSession, root: str) -> bool:
+        return exists(spark, f"{self._path(root)}/{self.folders[0]}=*")
+
     def _stored_folders(self, spark: SparkSession, root: str) -> DataFrame:
         """The folders that hold a file, found from the listing alone."""
         schema = ", ".join([_FILE_LISTING_SCHEMA, *(f"{name} string" for name in self.folders)])

@@ -1,5 +1,7 @@
 """Looking at folders on any Hadoop-compatible storage."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,11 +12,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    storage, location = locate(spark, path)
-    return storage.exists(location)
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    storage, location = locate(spark, pattern)
+    return storage.globStatus(location) or []
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return len(_matches(spark, pattern)) > 0
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    storage, location = locate(spark, pattern)
-    return [match.getPath().toString() for match in storage.globStatus(location) or []]
+    return [match.getPath().toString() for match in _matches(spark, pattern)]

@@ -8,6 +8,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from fleetvitals.sources.schemas import SPACE_VIEWS
+
 MB = 2**20
 JANUARY, MARCH, MAY = "20250110", "20250310", "20250510"
 NOW = dt.datetime(2025, 3, 10, 12)
@@ -205,7 +207,8 @@ def _add_odd_views(tables: Tables) -> None:
 
     archived = ODD | {"resetlogs_change": 2, "first_time": SKIPPED_TIME}
     for thread_no, sequence_no, applied in [(1, 5, "YES"), (1, 8, "YES"), (1, 10, "NO"), (2, 3, None), (2, 4, "NO")]:
-        tables["archived_logs"] += [archived | {"thread_no": thread_no, "sequence_no": sequence_no, "applied": applied}] * 2
+        log = archived | {"thread_no": thread_no, "sequence_no": sequence_no, "applied": applied}
+        tables["archived_logs"] += [log, log]
 
 
 def _add_fuzzed_files(tables: Tables, rng: random.Random) -> None:
@@ -219,6 +222,7 @@ def _add_fuzzed_files(tables: Tables, rng: random.Random) -> None:
     markers = ["TIP: asm", "note:crs", "**Warning: AWR\\_1**", "> ", ">", "**", "\n", "\r\n", " ", "---", "x", "é"]
     states = ["res.a", "res.b", " ", "  ", "\t", "1 ", " ONLINE ", " OFFLINE ", "ONLINE", "ONLINEX"]
     counts = ["0", "7", " 12 ", '"3"', '" 4 "', "", "###", "-1", "1" * 19]
+    days = ["29-FEB-24", "29-FEB-25", "01-dec-99", "1-MAY-25"]
     heading = ",".join(["NAME", ' "DAY" ', *(f"{hour:02d}" for hour in range(24))])
     spools = ["tablespace_2.txt", "ASM.txt", "check_backup.txt", "check_if_sync.txt", "dba_segments.txt"]
     for number in range(12):
@@ -226,7 +230,7 @@ def _add_fuzzed_files(tables: Tables, rng: random.Random) -> None:
         tables["topology"].append(instance_row("fuzz", server, name, "ab"[number % 2]) | {"is_standby": number == 0})
         for snapshot in (JANUARY, MARCH, MAY):
             day_rows = [
-                ",".join([rng.choice(["A", "", '"x,y"']), rng.choice(["29-FEB-24", "29-FEB-25", "01-dec-99", "1-MAY-25"])])
+                ",".join([rng.choice(["A", "", '"x,y"']), rng.choice(days)])
                 + "".join(f",{count}" for count in rng.choices(counts, k=rng.choice([23, 24, 24, 25])))
                 for _ in range(4)
             ]
@@ -277,7 +281,8 @@ def _add_fuzzed_views(tables: Tables, rng: random.Random) -> None:
         tables["db_captures"].append(capture | {"collected_at": NOW + dt.timedelta(hours=at), "resetlogs_change": 1})
         for number in rng.sample(range(40), 30):
             instance = capture | {"inst_id": number % 2 + 1}
-            space = {"tablespace_name": rng.choice("xyz"), "file_id": number // 2, "file_name": maybe(f"f{number // 3}")}
+            space = {"tablespace_name": rng.choice("xyz"), "file_id": number // 2}
+            space["file_name"] = maybe(f"f{number // 3}")
             tables["db_sessions"].append(
                 instance
                 | {"sid": number // 2, "serial": 123456789, "blocking_instance": maybe(1, 2)}
@@ -297,8 +302,8 @@ def _add_fuzzed_views(tables: Tables, rng: random.Random) -> None:
                 | {"autoextensible": maybe("YES", "NO", "yes")}
             )
             amounts = {"bytes": maybe(MB // 2, 5 * MB), "maxextend": maybe(0, 1024), "bytes_cached": maybe(0, MB)}
-            views = ["tablespaces", "datafile_names", "tempfile_ids", "free_space", "file_ext", "temp_pool"]
-            tables["space_views"] += [capture | space | amounts | {"view_name": view} for view in rng.choices(views, k=4)]
+            views = rng.choices(list(SPACE_VIEWS), k=4)
+            tables["space_views"] += [capture | space | amounts | {"view_name": view} for view in views]
             tables["backup_jobs"].append(
                 capture
                 | {"job_id": number, "start_time": maybe(moment(), moment()), "end_time": maybe(moment(), moment())}
@@ -306,9 +311,10 @@ def _add_fuzzed_views(tables: Tables, rng: random.Random) -> None:
             )
             tables["archived_logs"].append(
                 capture
-                | {"resetlogs_change": rng.choice([1, 1, 1, 2]), "thread_no": rng.choice([1, 2]), "first_time": moment()}
+                | {"resetlogs_change": rng.choice([1, 1, 1, 2]), "thread_no": rng.choice([1, 2])}
                 | {"sequence_no": 4096 * rng.randint(0, 4) + rng.randint(-2, 2), "applied": maybe("YES", "YES", "NO")}
-                | {"completion_time": maybe(moment()), "blocks": maybe(7, 9), "block_size": maybe(512)}
+                | {"first_time": moment(), "completion_time": maybe(moment())}
+                | {"blocks": maybe(7, 9), "block_size": maybe(512)}
             )
 
 

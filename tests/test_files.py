@@ -13,7 +13,8 @@ def odd_file(place):
 
 
 def test_paths_outside_the_layout_make_no_bundle(results):
-    assert results.pick("latest_snapshots", "snapshot recency", site="odd") == [(JANUARY, "previous"), (MARCH, "current")]
+    found = results.pick("latest_snapshots", "snapshot recency", site="odd")
+    assert found == [(JANUARY, "previous"), (MARCH, "current")]
     assert not results.where("bundle_catalog", path=odd_file("NODE1/too/deep/FS.txt"))
 
 
@@ -35,7 +36,8 @@ def test_coverage_tells_empty_from_missing(results):
 
 def test_spool_loses_page_headings_and_rejoins_wrapped_lines(results):
     path = odd_file("NODE1/shop1/invalid_objects.txt")
-    assert results.pick("spool_unwrap", "row_no row_text", path=path)[1] == (2, "SÄLES      MATERIALIZED         12 VIEW")
+    found = results.pick("spool_unwrap", "row_no row_text", path=path)
+    assert found[1] == (2, "SÄLES      MATERIALIZED         12 VIEW")
     assert results.pick("spool_table_scan", "col_no heading cell num", path=path, row_no=2) == [
         (1, "OWNER", "SÄLES", None),
         (2, "OBJECT_TYPE", "MATERIALIZED", None),
@@ -69,7 +71,8 @@ def test_captures_stay_verbatim(results):
 
 
 def test_csv_keeps_quoted_commas_and_skips_damaged_lines(results):
-    assert results.pick("log_switch_csv_scan", "line_no db_label day switches", path=odd_file("switches.csv"), hour=7) == [
+    found = results.pick("log_switch_csv_scan", "line_no db_label day switches", path=odd_file("switches.csv"), hour=7)
+    assert found == [
         (2, 'A,"B"', dt.date(2025, 3, 5), 7)
     ]
 
@@ -100,16 +103,20 @@ def test_cells_survive_being_written_as_untidy_html(make_table):
     def markup(word):
         numeric = "".join(rng.choice([f"&#{ord(char)};", f"&#x{ord(char):x};"]) for char in word)
         text = rng.choice([html.escape(word), html.escape(word).replace("ö", "&ouml;"), numeric])
-        return rng.choice(["<b> {} </b>", "&nbsp;{}<br>", "<a title='x>y'>{}</a>", "\n{}<!-- <td>no</td> -->"]).format(text)
+        wrappings = ["<b> {} </b>", "&nbsp;{}<br>", "<a title='x>y'>{}</a>", "\n{}<!-- <td>no</td> -->"]
+        return rng.choice(wrappings).format(text)
 
     def element(names, content):
-        name = rng.choice(names)
-        return f"<{name}{rng.choice(['', ' colspan=2', ' class="a>b"'])}>{content}{rng.choice(['', f'</{name}>'])}"
+        name, attributes = rng.choice(names), rng.choice(["", " colspan=2", ' class="a>b"'])
+        return f"<{name}{attributes}>{content}{rng.choice(['', f'</{name}>'])}"
+
+    def table_row(cells):
+        return element(["tr", "TR"], "".join(element(["td", "TH"], "".join(map(markup, cell))) for cell in cells))
 
     files, expected = [], {}
     for number in range(60):
         table = [[rng.sample(words, rng.randint(0, 2)) for _ in range(3)] for _ in range(rng.randint(1, 4))]
-        rows = [element(["tr", "TR"], "".join(element(["td", "TH"], "".join(map(markup, c))) for c in r)) for r in table]
+        rows = [table_row(cells) for cells in table]
         opening = f'<table border=0 title="summary=\'no\'"\nsummary="{SUMMARIES["host"]}">'
         ending = rng.choice(["", "</tab", "</table><table><tr><td>other</td></tr></table>"])
         document = f"<script>'{opening}<tr><td>no'</script>{opening}<thead>{''.join(rows)}{ending}"
@@ -131,7 +138,9 @@ def test_a_table_reaches_past_nested_tables_to_its_own_end(make_table):
 
 def test_findings_are_cleaned_and_the_last_marker_wins(results):
     picture = f'![](odd/{MARCH}/media/chart.PNG){{fig-align="center" width=85%}}'
-    assert results.pick("findings_report", "section_key finding_type content", site="odd", snapshot=MARCH, visible=True) == [
+    columns = "section_key finding_type content"
+    found = results.pick("findings_report", columns, site="odd", snapshot=MARCH, visible=True)
+    assert found == [
         ("asm", "caution", "Add a disk."),
         ("db_size", "warning", f"Growth is high. {picture}"),
     ]

@@ -29,7 +29,8 @@ def test_alert_history(spark, results, data_dir, tmp_path):
 
 def test_backup_history(spark, results, data_dir, tmp_path):
     merge_out_of_order(histories.merge_backup_history, Fleet.at(spark, data_dir).table("backup_jobs"), str(tmp_path))
-    assert_same_rows(histories.read_backup_history(spark, str(tmp_path)).collect(), results.rows("backup_history_merge"))
+    stored = histories.read_backup_history(spark, str(tmp_path))
+    assert_same_rows(stored.collect(), results.rows("backup_history_merge"))
 
 
 def test_verdict_history(spark, results, data_dir, tmp_path):

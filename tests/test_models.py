@@ -94,7 +94,7 @@ def test_clusters_do_not_depend_on_partitioning(spark, results, data_dir):
 
 @pytest.mark.parametrize("n_databases, n_groups", [(0, 0), (6, 2)])
 def test_fewer_profiles_than_groups(spark, n_databases, n_groups):
-    profiles = spark.range(n_databases).selectExpr("'s' AS site", "string(id) AS db_name", "array(id % 2 / 3) AS profile")
-    rows = cluster_profiles(profiles).collect()
+    columns = ["'s' AS site", "string(id) AS db_name", "array(id % 2 / 3) AS profile"]
+    rows = cluster_profiles(spark.range(n_databases).selectExpr(*columns)).collect()
     assert len(rows) == n_databases and len({row.cluster_no for row in rows}) == n_groups
     assert all(row.distance < 1e-9 for row in rows)

@@ -1,5 +1,6 @@
 """Raw bundle folders, CSV exports and the scratch folder."""
 
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,7 +14,9 @@ from fleetvitals.sources.view_exports import read_view_exports, write_view_expor
 from tests.comparison import assert_same_rows
 from tests.odd_fleet import MARCH, MAY, SKIPPED_TIME, bundle_path
 
-AWKWARD_TEXTS = [None, "", " ", '""', " a,b ", 'say "hi"', "back\\slash\\", '\\"', "1\n2\r\n3\r", "#x", "\\N", "ö😀", "007"]
+# Every text of up to three of these pieces, and null.
+PIECES = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "N", "ö😀"]
+AWKWARD_TEXTS = [None, *sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})]
 
 
 def write_files(root, files):
@@ -25,8 +28,12 @@ def write_files(root, files):
 def test_ingest_adds_each_file_once(spark, tmp_path):
     root, tables = tmp_path / "raw files", str(tmp_path / "tables")
     log = bundle_path("s", MARCH, "NODE1/i/alert_i.log")
-    # The log holds a deliberately undecodable byte.
-    first = {log: b"one\r\n\ntw\xffo", bundle_path("s", MARCH, "a+b 100%.txt"): b"x", bundle_path("s", MARCH, "e f"): b""}
+    first = {
+        # The log holds a deliberately undecodable byte.
+        log: b"one\r\n\ntw\xffo",
+        bundle_path("s", MARCH, "a+b 100%.txt"): b"x",
+        bundle_path("s", MARCH, "empty file"): b"",
+    }
     second = {bundle_path("s", MAY, "NODE1/FS.txt"): b"y"}
     for files in (first, second):
         write_files(root, files)
@@ -70,6 +77,28 @@ def test_a_folder_that_a_bundle_no_longer_has_is_emptied(spark, tmp_path):
     assert sorted(table.read(spark, str(tmp_path)).collect()) == [("", "01", "new", 3), ("a/b", "01", "old", 2)]
 
 
+def test_reading_some_bundles_opens_no_other_folder(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, n int", format="parquet")
+    rows = spark.sql("VALUES ('a', '1', 1), ('a', '2', 2), ('b', '1', 3), ('b', '2', 4) AS t(site, snapshot, n)")
+    table.replace(rows, str(tmp_path), rows)
+    for part in tmp_path.glob("t/site=a/snapshot=1/*.parquet"):
+        part.write_text("deliberately corrupted, so that opening it fails")
+    wanted = rows.where("n IN (2, 3)")
+    with Staging(spark) as stage:
+        assert sorted(table.read(spark, str(tmp_path), stage(wanted)).collect()) == sorted(wanted.collect())
+
+
+def test_seeding_touches_no_existing_file(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, text string", format="text")
+    by_hand = {"t/site=a/snapshot=1/mine.txt": b"edited", "t/site=b/snapshot=1/_hidden.txt": b"work in progress"}
+    write_files(tmp_path, by_hand)
+    templates = spark.sql("SELECT explode(array('a', 'b')) AS site, '1' AS snapshot, 'template' AS text")
+    for _ in range(2):
+        table.seed(templates, str(tmp_path))
+    assert sorted(table.read(spark, str(tmp_path)).collect()) == [("a", "1", "edited"), ("b", "1", "template\n")]
+    assert {path: (tmp_path / path).read_bytes() for path in by_hand} == by_hand
+
+
 def test_staging_uses_the_shared_folder_and_removes_only_what_it_no_longer_needs(spark):
     with Staging(spark) as stage:
         tables = [stage(spark.range(3)), stage(spark.range(5))]

@@ -23,7 +23,8 @@ def test_chains_end_at_a_root_a_departed_session_or_never(results):
 
 def test_a_full_tablespace_is_measured_but_not_listed_over_the_threshold(results):
     assert results.pick("tablespace_over_threshold", "tablespace_name pct_used", site="odd") == [("EDGE", 80.0)]
-    assert results.pick("tablespace_max_usage", "tablespace_name u_percent", site="odd") == [("EDGE", 80), ("FULL", 100)]
+    found = results.pick("tablespace_max_usage", "tablespace_name u_percent", site="odd")
+    assert found == [("EDGE", 80), ("FULL", 100)]
 
 
 def test_a_temporary_file_without_a_pool_row_uses_nothing_of_an_unknown_share(results):
@@ -32,7 +33,8 @@ def test_a_temporary_file_without_a_pool_row_uses_nothing_of_an_unknown_share(re
 
 
 def test_an_exact_half_goes_up_and_a_zero_total_gives_null(results):
-    assert results.pick("asm_diskgroup_usage", "name pct_used", site="odd") == [("HALF", 1.01), ("ZERO", None), (None, None)]
+    found = results.pick("asm_diskgroup_usage", "name pct_used", site="odd")
+    assert found == [("HALF", 1.01), ("ZERO", None), (None, None)]
 
 
 def test_unapplied_ranges_show_what_the_gap_misses(results):
