@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are filtered on afterwards.
+    """Add new columns that are computed right here, once per row.
 
-    Spark pushes a filter below a projection by repeating the column's whole expression in each of
-    the filter's conditions. It does not push one below a generator, so the columns are generated.
+    Spark copies a projected expression into every filter condition that uses it, and into collecting
+    aggregates, which interpret it instead of compiling it. It leaves a generator where it stands, so
+    the columns are generated.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

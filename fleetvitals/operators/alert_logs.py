@@ -55,7 +55,11 @@ DEFAULT_RULE = NotableRule()
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Take undecodable bytes and surrounding white space off every `line`. Blank lines become ''."""
-    return lines.withColumn("line", strip(replace(F.make_valid_utf8("line"), _UNDECODABLE, "")))
+    line = F.col("line")
+    # Most lines start and end with a visible ASCII character, which is much cheaper to see than to strip.
+    first, last = (F.substring(line.cast("binary"), at, 1).between(b"!", b"~") for at in (1, -1))
+    decoded = lines.withColumn("line", replace(F.make_valid_utf8(line), _UNDECODABLE, ""))
+    return decoded.withColumn("line", F.when(first & last, line).otherwise(strip(line)))
 
 
 def is_header(line: Column) -> Column:
@@ -83,8 +87,8 @@ def chunk_of(position: str) -> Column:
 def _chunks(lines: DataFrame, text: Column) -> DataFrame:
     """One row per log and chunk, with its distinct non-blank `lines` in order. Copies fold before the shuffle."""
     entry = F.when(F.col("line") != "", F.struct("line_no", text.alias("line")))
-    chunks = clean_lines(lines).groupBy(*LOG, chunk_of("line_no").alias("chunk"))
-    return chunks.agg(F.sort_array(F.collect_set(entry)).alias("lines"))
+    chunks = computed_once(clean_lines(lines), entry=entry).groupBy(*LOG, chunk_of("line_no").alias("chunk"))
+    return chunks.agg(F.sort_array(F.collect_set("entry")).alias("lines"))
 
 
 def _join_context(chunks: DataFrame, context: DataFrame) -> DataFrame:

@@ -84,12 +84,15 @@ class BundleTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self._path(root), mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Range partitioning spreads a large bundle over many tasks; its part files, taken in name
-        # order, hold its rows in order. The number of tasks is fixed because creating many folders
-        # takes time even when they hold few bytes.
-        order = [*self.folders, *sort_order(self.order)]
+        """A writer that spreads a large bundle over many tasks; its part files in name order hold its rows in order.
+
+        Rows that tie are told apart by the partition they come from, so even a mass of copies is spread.
+        The number of tasks is fixed because creating many folders takes time however little they hold.
+        """
+        order = [*self.folders, *sort_order(self.order), "_origin"]
         return (
-            rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
             .sortWithinPartitions(*order)
             .select(*column_names(self.schema))
             .write.format(self.format)

@@ -1,12 +1,18 @@
 """The input tables of a fleet, and the system views inside them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.keys import CAPTURE, INSTANCE
+from fleetvitals.sources.folders import exists
 from fleetvitals.sources.schemas import CAPTURE_VIEWS, INSTANCE_VIEWS, SPACE_VIEWS, TABLES
+from fleetvitals.sources.view_exports import read_view_exports
+
+# A new fleet has no review sheets yet.
+OPTIONAL_TABLES = {"alert_reviews"}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -14,6 +20,16 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) WHERE false")
 
 
+def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    stem = f"{folder}/{name}"
+    if not exists(spark, f"{stem}.parquet"):
+        if exists(spark, f"{stem}.csv"):
+            return read_view_exports(spark, f"{stem}.csv", name)
+        if name in OPTIONAL_TABLES and exists(spark, folder):
+            return no_rows(spark, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(f"{stem}.parquet")
+
+
 class Fleet:
     """Gives jobs their inputs by name, wherever those are kept. Nothing is read until it is asked for."""
 
@@ -24,8 +40,8 @@ class Fleet:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Fleet":
-        """The Parquet tables `folder/NAME.parquet`, each one file or a folder of files."""
-        return cls(spark, lambda name: spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet"))
+        """The tables `folder/NAME.parquet` or else `folder/NAME.csv`, each one file or a folder of files."""
+        return cls(spark, partial(_read_table, spark, folder))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Fleet":

@@ -16,9 +16,10 @@ def write_view_exports(views: DataFrame, root: str) -> None:
 def read_view_exports(spark: SparkSession, root: str, table: str = "instance_views") -> DataFrame:
     """Load exported views with the declared schema of `table`, without losing anything.
 
-    Null and empty text stay distinct, and a filter on view or snapshot skips whole folders. A value
-    that does not fit its type fails the read rather than turning into null.
+    Null and empty text stay distinct, and a filter on view or snapshot skips whole folders. Headings
+    in another order, or a value that does not fit its type, fail the read rather than corrupt it.
     """
     schema = TABLES[table]
-    views = spark.read.schema(schema).options(mode="FAILFAST", **READ_OPTIONS["csv"]).csv(root)
-    return views.fillna("", subset=FOLDERS).select(*column_names(schema))
+    views = spark.read.options(mode="FAILFAST", enforceSchema="false", **READ_OPTIONS["csv"]).csv(root, schema)
+    columns = column_names(schema)
+    return views.fillna("", subset=[name for name in FOLDERS if name in columns]).select(*columns)

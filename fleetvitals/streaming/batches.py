@@ -43,7 +43,6 @@ class BatchLog:
         (
             rows.select(*column_names(self.schema))
             .withColumns({"batch": F.lit(batch_id), "part": F.expr(self.part)})
-            .hint("rebalance", "part")
             .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS["parquet"])
             .parquet(f"{root}/{self.name}", mode="overwrite", partitionBy=["batch", "part"])
         )

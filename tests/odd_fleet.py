@@ -287,6 +287,7 @@ def _add_fuzzed_views(tables: Tables, rng: random.Random) -> None:
                 instance
                 | {"sid": number // 2, "serial": 123456789, "blocking_instance": maybe(1, 2)}
                 | {"blocking_session": maybe(*range(22))}
+                | {"wait_class": maybe("", "odd"), "seconds_in_wait": maybe(-1, 0, 0, 10**12)}
             )
             parameter = {"view_name": "parameters", "param_name": maybe(*"pqrstu"), "param_value": maybe("", "1", "a")}
             tables["instance_views"].append(instance | parameter)

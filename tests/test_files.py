@@ -136,6 +136,12 @@ def test_a_table_reaches_past_nested_tables_to_its_own_end(make_table):
     assert [row.cells for row in grid.where("section = 'host'").collect()] == [["inner"], ["last"]]
 
 
+def test_a_tag_that_never_seems_to_end_does_not_fail_the_job(make_table):
+    document = f'<table {"a=1 " * 50_000} summary="{SUMMARIES["host"]}"><tr><td {"b " * 50_000}>found'
+    grid = workload_grid(make_table("bundle_files", [file_row("s", MAY, "NODE1/i/awrrpt_1_0_1.html", document)]))
+    assert [row.cells for row in grid.where("section = 'host'").collect()] == [["found"]]
+
+
 def test_findings_are_cleaned_and_the_last_marker_wins(results):
     picture = f'![](odd/{MARCH}/media/chart.PNG){{fig-align="center" width=85%}}'
     columns = "section_key finding_type content"

@@ -4,6 +4,9 @@ from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from fleetvitals import Fleet
 from fleetvitals.jobs.ingest import ingest_bundles
 from fleetvitals.session import scratch_folder
@@ -77,6 +80,24 @@ def test_a_folder_that_a_bundle_no_longer_has_is_emptied(spark, tmp_path):
     assert sorted(table.read(spark, str(tmp_path)).collect()) == [("", "01", "new", 3), ("a/b", "01", "old", 2)]
 
 
+def test_a_table_may_be_a_hand_kept_csv_file_and_reviews_may_be_absent(spark, tmp_path):
+    headings = "site,server,instance_name,db_name,inst_id,db_role,is_standby,runs_db_checks,has_crs"
+    (tmp_path / "topology.csv").write_text(f"{headings}\nnorth,DR,shopdr,shop,,,true,false,true\n")
+    fleet = Fleet.at(spark, str(tmp_path))
+    assert fleet.table("topology").collect() == [("north", "DR", "shopdr", "shop", None, None, True, False, True)]
+    assert fleet.table("alert_reviews").isEmpty()
+    with pytest.raises(AnalysisException, match="alert_lines.parquet"):
+        fleet.table("alert_lines")
+
+
+def test_a_bundle_full_of_copies_is_written_by_several_tasks(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, n int", order=["n"])
+    copies = spark.range(0, 3000, numPartitions=6).selectExpr("'hot' AS site", "'1' AS snapshot", "7 AS n")
+    table.replace(copies, str(tmp_path), copies)
+    assert len(list(tmp_path.glob("t/site=hot/snapshot=1/*.csv"))) > 1
+    assert table.read(spark, str(tmp_path)).count() == 3000
+
+
 def test_reading_some_bundles_opens_no_other_folder(spark, tmp_path):
     table = BundleTable("t", "site string, snapshot string, n int", format="parquet")
     rows = spark.sql("VALUES ('a', '1', 1), ('a', '2', 2), ('b', '1', 3), ('b', '2', 4) AS t(site, snapshot, n)")
