@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -97,6 +98,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fleetvitals").setLevel(logging.INFO)
     try:
         args.action(args)
     except ValueError as error:

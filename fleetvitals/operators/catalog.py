@@ -41,6 +41,9 @@ KIND_PATTERNS = {
     **{kind: rf"[^/]+/[^/]+/\Q{name}\E" for kind, name in SPOOL_FILES.items()},
 }
 
+# What stands in for an expected file that is missing or gives no rows.
+NO_DATA_NOTE = "No Data Found."
+
 # A place in a bundle that holds one file: server and instance_name are null above their level.
 SLOT = [*SERVER, "instance_name", "kind"]
 
@@ -110,6 +113,11 @@ def current_bundles(files: DataFrame) -> DataFrame:
     )
 
 
+def with_previous_bundles(current: DataFrame) -> DataFrame:
+    """The site and snapshot of each of `current_bundles` and of the bundle before it."""
+    return current.select("site", F.explode(F.array("snapshot", "previous_snapshot")).alias("snapshot")).dropna()
+
+
 def _preference() -> Column:
     """Sorts the candidates for a slot; the greatest is the one to use."""
     end_snap = parse_digits(F.regexp_extract("file_name", r"_([^_]*)\.html\z", 1))
@@ -130,7 +138,7 @@ def pick_artifact(files: DataFrame, kinds: Iterable[str] = ("awr", "log_switch")
 
 
 def expected_files(topology: DataFrame) -> DataFrame:
-    """The files that every bundle of a site should hold, as (site, server, instance_name, kind)."""
+    """The files that every bundle of a site should hold, as (site, server, instance_name, db_name, kind)."""
     server_kinds = F.array(F.lit("fs"), F.lit("listener"), F.when(F.col("has_crs"), "crs"))
     # Disk groups are shared, so only one database of a site reports them.
     reports_asm = F.col("db_name") == F.col("first_db_name")
@@ -141,7 +149,7 @@ def expected_files(topology: DataFrame) -> DataFrame:
     )
     of_servers = site_servers(topology).select("site", "server", F.explode(server_kinds).alias("kind"))
     of_instances = with_first_database(topology).select(
-        "site", "server", "instance_name", F.explode(instance_kinds).alias("kind")
+        "site", "server", "instance_name", "db_name", F.explode(instance_kinds).alias("kind")
     )
     return of_instances.unionByName(of_servers, allowMissingColumns=True).where(F.col("kind").isNotNull())
 

@@ -1,5 +1,6 @@
 """Result tables kept as one folder per site and snapshot."""
 
+import logging
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from fleetvitals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from fleetvitals.sources.schemas import column_names
 from fleetvitals.sources.staging import Staging
 
+_log = logging.getLogger(__name__)
+
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -82,6 +85,7 @@ class BundleTable:
 
     def _overwrite_folders(self, rows: DataFrame, root: str) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self._path(root), mode="overwrite")
+        _log.info("wrote %s", self._path(root))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that spreads a large bundle over many tasks; its part files in name order hold its rows in order.

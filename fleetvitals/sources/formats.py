@@ -18,13 +18,14 @@ _CSV = {
     **NO_LOCAL_CHECKSUMS,
 }
 
-# CSV holds null as an empty field and empty text as "". Spark reads both as null unless `nullValue`
-# is some other text, so it is set to one that no file contains.
-_NULL_STAND_IN = f"null-{uuid.uuid4().hex}"
+_CSV_READING = {
+    "multiLine": "true",
+    # CSV holds null as an empty field and empty text as "". Spark reads both as null unless this is
+    # some other text, so it is one that no file contains.
+    "nullValue": f"null-{uuid.uuid4().hex}",
+    # Left unset, this is the NUL character, which then vanishes from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 WRITE_OPTIONS = {"csv": _CSV, "text": NO_LOCAL_CHECKSUMS, "parquet": NO_LOCAL_CHECKSUMS}
-READ_OPTIONS = {
-    "csv": {**_CSV, "multiLine": "true", "nullValue": _NULL_STAND_IN},
-    "text": {**NO_LOCAL_CHECKSUMS, "wholetext": "true"},
-    "parquet": {},
-}
+READ_OPTIONS = {"csv": _CSV | _CSV_READING, "text": NO_LOCAL_CHECKSUMS | {"wholetext": "true"}, "parquet": {}}

@@ -1,5 +1,6 @@
 """Parquet tables that are updated by merging, for histories and streaming state."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from fleetvitals.sources.folders import glob
 from fleetvitals.sources.formats import WRITE_OPTIONS
 from fleetvitals.sources.staging import Staging
 
+_log = logging.getLogger(__name__)
+
 BY_SITE = "pmod(xxhash64(site), 16)"
 BY_SNAPSHOT_MONTH = "coalesce(try_cast(left(snapshot, 6) AS int), 0)"
 
@@ -58,6 +61,7 @@ class VersionedTable:
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .parquet(f"{root}/{self.name}/version={version}", partitionBy="part")
             )
+        _log.info("merged version %d of %s/%s, rewriting %d stored parts", version, root, self.name, len(touched))
 
     def upsert(self, changes: DataFrame, root: str, key: Sequence[str]) -> None:
         """Insert `changes`, replacing stored rows with the same key."""

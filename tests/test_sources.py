@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows
 from tests.odd_fleet import MARCH, MAY, SKIPPED_TIME, bundle_path
 
 # Every text of up to three of these pieces, and null.
-PIECES = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "N", "ö😀"]
+PIECES = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "N", "ö😀"]
 AWKWARD_TEXTS = [None, *sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})]
 
 
