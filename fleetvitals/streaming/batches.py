@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.fleet import no_rows
-from fleetvitals.sources.folders import exists, glob
+from fleetvitals.sources.folders import glob
 from fleetvitals.sources.formats import WRITE_OPTIONS
 from fleetvitals.sources.schemas import column_names
 
@@ -47,13 +47,14 @@ class BatchLog:
             .parquet(f"{root}/{self.name}", mode="overwrite", partitionBy=["batch", "part"])
         )
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """All rows, with the `batch` and `part` that they are filed under."""
-        path, schema = f"{root}/{self.name}", f"{self.schema}, batch bigint, part string"
-        return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+    def read(self, spark: SparkSession, root: str, batch: int | str = "*", parts: Sequence[str] = ("*",)) -> DataFrame:
+        """The rows of one `batch` or of all, in some `parts` or in all. No other folder is listed."""
+        patterns = [f"{root}/{self.name}/batch={batch}/part={part}" for part in parts]
+        folders = [pattern for pattern in patterns if exists(spark, pattern)]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(spark, self.schema)
 
     def read_related(self, spark: SparkSession, root: str, batch_id: int, key: Sequence[str]) -> DataFrame:
         """The rows of all batches that share their `key` with a row of this one. The key must fix the part."""
         parts = [folder.rpartition("=")[2] for folder in glob(spark, f"{root}/{self.name}/batch={batch_id}/part=*")]
-        rows = self.read(spark, root).where(F.col("part").isin(parts))
-        return splittable_join(rows, rows.where(F.col("batch") == batch_id).select(*key).distinct(), key, "left_semi")
+        touched = self.read(spark, root, batch_id).select(*key).distinct()
+        return splittable_join(self.read(spark, root, parts=parts), touched, key, "left_semi")

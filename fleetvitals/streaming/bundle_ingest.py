@@ -47,7 +47,7 @@ def ingest_batch(files: DataFrame, batch_id: int, dest: str) -> None:
 
     def parse_into(table: BatchLog) -> DataFrame:
         table.append(PARSERS[table](files), dest, batch_id)
-        return table.read(spark, dest).where(F.col("batch") == batch_id).select("path")
+        return table.read(spark, dest, batch_id).select("path")
 
     _, *parsed = run_together(
         spark,
