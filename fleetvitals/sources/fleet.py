@@ -67,10 +67,12 @@ class Fleet:
         return self.table(table).where(F.col("view_name") == view)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The table `folder/NAME.parquet` as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """The table `folder/NAME.parquet` as a stream of the Parquet files that arrive in it.
+
+    A backlog is worked off in several batches. No file is too old: by default, Spark would ignore one
+    that was written more than a week before the newest.
+    """
+    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
     # The file source takes a lone file only through a pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -1,5 +1,8 @@
 """Streams end as the batch computation does, whatever the order, the batches and the stops."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +39,8 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(name, spark, data_
         record.unlink()
 
     pq.write_table(rows.take(halves[1]), inbox / "second.parquet")
+    months_ago = time.time() - 90 * 86400
+    os.utime(inbox / "second.parquet", (months_ago, months_ago))
     result = QUERIES[name](spark, str(tmp_path), str(dest))
     assert_matches_sql(result.columns, result.collect(), sql.statement(name), data_dir)
 
