@@ -12,7 +12,7 @@ from fleetvitals.sources.fleet import Fleet
 
 @dataclass(frozen=True)
 class Listing:
-    """A query over the fleet and the order in which its rows are shown.
+    """A query over the fleet and the order in which its rows are shown, a leading '-' meaning descending.
 
     `hidden` names the columns that only serve that order. A `cluster_wide` listing of an instance
     holds the rows of all instances of its database.
@@ -23,6 +23,10 @@ class Listing:
     hidden: Sequence[str] = ()
     cluster_wide: bool = False
 
+    @property
+    def sort_columns(self) -> list[str]:
+        return [key.removeprefix("-") for key in self.order]
+
 
 def datafile_usage(fleet: Fleet) -> DataFrame:
     views = map(fleet.view, ["datafile_names", "free_space", "tempfile_ids", "temp_pool"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetvitals.keys import BUNDLE
 from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.fleet import no_rows
-from fleetvitals.sources.folders import exists
+from fleetvitals.sources.folders import has_data_files
 from fleetvitals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from fleetvitals.sources.schemas import column_names
 from fleetvitals.sources.staging import Staging
@@ -42,7 +42,7 @@ class BundleTable:
 
     def read(self, spark: SparkSession, root: str, bundles: DataFrame | None = None) -> DataFrame:
         """The stored rows, of all bundles or only of `bundles`. A missing table has no rows."""
-        if not self._is_stored(spark, root):
+        if not has_data_files(spark, self._path(root)):
             return no_rows(spark, self.schema)
         columns = column_names(self.schema)
         rows = spark.read.load(self._path(root), self.format, self.schema, **READ_OPTIONS[self.format])
@@ -61,7 +61,7 @@ class BundleTable:
         A folder of these bundles that has no rows any more is overwritten with a placeholder.
         """
         spark = rows.sparkSession
-        if not self._is_stored(spark, root):
+        if not has_data_files(spark, self._path(root)):
             self._overwrite_folders(rows, root)
             return
         with Staging(spark) as stage:
@@ -76,7 +76,7 @@ class BundleTable:
     def seed(self, rows: DataFrame, root: str) -> None:
         """Add `rows` for the bundles that have nothing stored yet. No existing file is touched."""
         spark = rows.sparkSession
-        if self._is_stored(spark, root):
+        if has_data_files(spark, self._path(root)):
             rows = splittable_join(rows, self._stored_folders(spark, root), BUNDLE, "left_anti")
         writer = self._writer(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True))
         # With an attempt number of its own, an append cannot adopt the leftovers of one that was stopped.
@@ -104,9 +104,6 @@ class BundleTable:
             .partitionBy(*self.folders)
         )
 
-    def _is_stored(self, spark: SparkSession, root: str) -> bool:
-        return exists(spark, f"{self._path(root)}/{self.folders[0]}=*")
-
     def _stored_folders(self, spark: SparkSession, root: str) -> DataFrame:
         """The folders that hold a file, found from the listing alone."""
         schema = ", ".join([_FILE_LISTING_SCHEMA, *(f"{name} string" for name in self.folders)])

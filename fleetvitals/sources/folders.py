@@ -23,3 +23,14 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in _matches(spark, pattern)]
+
+
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether any file that Spark would read lies below a folder. The search stops at the first."""
+    storage, location = locate(spark, folder)
+
+    def search(place: JavaObject) -> bool:
+        entries = (entry for entry in storage.listStatus(place) if not entry.getPath().getName().startswith((".", "_")))
+        return any(entry.isFile() or search(entry.getPath()) for entry in entries)
+
+    return storage.exists(location) and search(location)

@@ -4,6 +4,10 @@ import datetime as dt
 import html
 import random
 
+import pytest
+
+from fleetvitals.operators.catalog import SPOOL_FILES
+from fleetvitals.operators.spools import FIELDS, spool_listing
 from fleetvitals.operators.workload import EFFICIENCY_TITLE, SUMMARIES, workload_grid
 from tests.odd_fleet import CLUSTER_RESOURCES, JANUARY, MARCH, MAY, bundle_path, file_row
 
@@ -45,6 +49,16 @@ def test_spool_loses_page_headings_and_rejoins_wrapped_lines(results):
     ]
 
 
+@pytest.mark.parametrize("kind", ["backup", "asm", "data_guard", "invalid_objects", "controlfile"])
+def test_a_listing_names_every_column_of_its_spool(kind, make_table):
+    fields = FIELDS[kind]
+    cells = [str(number) for number in range(11, 11 + len(fields))]
+    spool = "\n".join(["XX " * len(fields), "-- " * len(fields), " ".join(cells)])
+    files = make_table("bundle_files", [file_row("s", MAY, f"NODE1/i/{SPOOL_FILES[kind]}", spool)])
+    expected = [float(cell) if field.is_number else cell for cell, field in zip(cells, fields.values())]
+    assert spool_listing(files, kind).select(*fields).collect() == [tuple(expected)]
+
+
 def test_a_lone_number_is_a_size(results):
     path = odd_file("NODE1/shop1/dba_data_files.txt")
     assert results.pick("spool_table_scan", "heading cell num", path=path) == [("SUM(GB)", "112.5", 112.5)]

@@ -2,6 +2,7 @@
 
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -120,6 +121,23 @@ def test_seeding_touches_no_existing_file(spark, tmp_path):
     assert {path: (tmp_path / path).read_bytes() for path in by_hand} == by_hand
 
 
+def test_folders_that_were_emptied_by_hand_count_as_absent(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, text string", format="text")
+    (tmp_path / "t/site=a/snapshot=1").mkdir(parents=True)
+    assert table.read(spark, str(tmp_path)).isEmpty()
+    write_files(tmp_path, {"t/site=a/snapshot=1/cleared.txt": b""})
+    table.seed(spark.sql("SELECT 'a' AS site, '1' AS snapshot, 'template' AS text"), str(tmp_path))
+    assert table.read(spark, str(tmp_path)).collect() == [("a", "1", "template\n")]
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert scratch_folder(configured, "any").startswith("hdfs:///shared/any-")
+
+
 def test_staging_uses_the_shared_folder_and_removes_only_what_it_no_longer_needs(spark):
     with Staging(spark) as stage:
         tables = [stage(spark.range(3)), stage(spark.range(5))]

@@ -9,9 +9,10 @@ import pytest
 
 from fleetvitals.plans import sql
 from fleetvitals.plans.index import QUERIES
-from fleetvitals.streaming import alert_counts
+from fleetvitals.sources.fleet import stream_table
+from fleetvitals.streaming import alert_counts, filesystem_state
 from tests.comparison import assert_matches_sql
-from tests.odd_fleet import MARCH, log_rows
+from tests.odd_fleet import MARCH, MAY, file_row, log_rows
 
 SOURCES = {
     "stream_bundle_ingest": "bundle_files",
@@ -45,6 +46,23 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(name, spark, data_
     assert_matches_sql(result.columns, result.collect(), sql.statement(name), data_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, make_table, tmp_path):
+    def deliver(snapshot, percent):
+        listing = file_row("s", snapshot, "N/FS.txt", f"heading\ndisk 1G 1G 1G {percent}% /data")
+        make_table("bundle_files", [listing]).write.parquet(str(tmp_path / "bundle_files.parquet"), mode="append")
+
+    deliver(MAY, 60)
+    dest = str(tmp_path / "dest")
+    stream = filesystem_state.start(stream_table(spark, str(tmp_path), "bundle_files"), dest, every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver(MARCH, 90)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert filesystem_state.read(spark, dest).collect() == [("s", "N", "/data", MAY, "disk", 60, 90, 1)]
+
+
 def test_a_late_line_vetoes_a_block_that_was_counted_as_notable(spark, make_table, tmp_path):
     header, routine, veto, warning = log_rows("s", MARCH, "i", "2025-03-01T10:00:00\nroutine\nORA-00001\nWARNING")
     counts = []
