@@ -2,7 +2,7 @@
 
 One log can be a large share of all lines, so no step sorts a whole log in one task. Lines are
 grouped into chunks of consecutive line numbers and put in order there; a window over the log sees
-only one short row per chunk.
+only one count per chunk.
 """
 
 from collections.abc import Sequence
@@ -108,15 +108,33 @@ def log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _chunk_borders(chunks: DataFrame) -> DataFrame:
+    """Per chunk: its `last_block_no`, its `lead_in` before the first header, and the `owner` of that.
+
+    The owner is the latest earlier chunk with a header. Each chunk enters the window as two rows, so
+    that only the counts of a log meet in one task, while each text passes in a lane of its own.
+    """
+    in_lane = Window.partitionBy(*LOG, "lane").orderBy("chunk")
+    earlier = in_lane.rowsBetween(Window.unboundedPreceding, -1)
+    count_and_text = "stack(2, NULL, n_headers, NULL, chunk, NULL, pieces[0]) AS (lane, n_headers, lead_in)"
+    return (
+        chunks.selectExpr(*LOG, "chunk", count_and_text)
+        .withColumn("last_block_no", F.sum("n_headers").over(in_lane))
+        .withColumn("owner", F.max(F.when(F.col("n_headers") > 0, F.col("chunk"))).over(earlier))
+        .groupBy(*LOG, "chunk")
+        .agg(*[F.max(name).alias(name) for name in ("last_block_no", "lead_in", "owner")])
+    )
+
+
 def _last_blocks(chunks: DataFrame) -> DataFrame:
-    """For each chunk's last block: its number in the log, and the `rest` of it that lies in later chunks."""
-    in_log = Window.partitionBy(*LOG).orderBy("chunk")
+    """For each chunk's last block: its number, and the `rest` of it, which are the lead-ins that the chunk owns."""
+    to_self_and_owner = "stack(2, chunk, last_block_no, NULL, owner, NULL, lead_in) AS (chunk, last_block_no, lead_in)"
     return (
-        chunks.select(*LOG, "chunk", "n_headers", F.get("pieces", 0).alias("lead_in"))
-        .withColumns({"last_block_no": F.sum("n_headers").over(in_log), "rest": F.lead("lead_in").over(in_log)})
-        .groupBy(*LOG, "last_block_no")
-        .agg(F.min("chunk").alias("chunk"), join_in_order(F.col("rest"), ["chunk"]).alias("rest"))
-        .where(F.col("last_block_no") > 0)
+        _chunk_borders(chunks)
+        .selectExpr(*LOG, "chunk AS sender", to_self_and_owner)
+        .where(F.col("chunk").isNotNull())
+        .groupBy(*LOG, "chunk")
+        .agg(F.max("last_block_no").alias("last_block_no"), join_in_order(F.col("lead_in"), ["sender"]).alias("rest"))
     )
 
 
