@@ -181,19 +181,24 @@ def notable_events(lines: DataFrame, dates: DateRange | None = None, rule: Notab
     return timed(alert_blocks(lines).drop("n_lines").where(rule.matches(F.col("message"))), dates)
 
 
-def alert_summary(events: DataFrame) -> DataFrame:
+def alert_summary(events: DataFrame, max_bytes: int = 2**30) -> DataFrame:
     """Per log and exact message: how often it occurred, and all its timestamps in file order.
 
     The timestamps of an error storm are joined chunk by chunk in parallel; the last step only
-    concatenates those pieces.
+    concatenates those pieces. Spark cannot hold a value of 2 GB, so a storm whose timestamps pass
+    `max_bytes` continues in further rows rather than failing the job for the whole fleet.
     """
-    separator = " | "
+    separator, key = " | ", [*LOG, "message"]
+    size = F.octet_length("times")
+    bytes_before = F.sum(size).over(Window.partitionBy(*key).orderBy("chunk")) - size
     return (
-        events.groupBy(*LOG, "message", chunk_of("block_no").alias("chunk"))
-        .agg(F.count("*").alias("occurrences"), join_in_order(F.col("ts_text"), ["block_no"], separator).alias("times"))
-        .groupBy(*LOG, "message")
+        events.groupBy(*key, chunk_of("block_no").alias("chunk"))
+        .agg(F.count("*").alias("n_events"), join_in_order(F.col("ts_text"), ["block_no"], separator).alias("times"))
+        .withColumn("row", F.floor(bytes_before / max_bytes))
+        .groupBy(*key, "row")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
+            F.sum("n_events").alias("occurrences"),
             join_in_order(F.col("times"), ["chunk"], separator).alias("timestamps"),
         )
+        .drop("row")
     )
