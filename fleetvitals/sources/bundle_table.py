@@ -62,7 +62,7 @@ class BundleTable:
         """
         spark = rows.sparkSession
         if not has_data_files(spark, self._path(root)):
-            self._overwrite_folders(rows, root)
+            self._append(rows, root)
             return
         with Staging(spark) as stage:
             rows = stage(rows)
@@ -78,14 +78,17 @@ class BundleTable:
         spark = rows.sparkSession
         if has_data_files(spark, self._path(root)):
             rows = splittable_join(rows, self._stored_folders(spark, root), BUNDLE, "left_anti")
-        writer = self._writer(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True))
+        self._append(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True), root)
+
+    def _append(self, rows: DataFrame, root: str) -> None:
         # With an attempt number of its own, an append cannot adopt the leftovers of one that was stopped.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self._path(root), mode="append")
+        _log.info("added bundles to %s", self._path(root))
 
     def _overwrite_folders(self, rows: DataFrame, root: str) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self._path(root), mode="overwrite")
-        _log.info("wrote %s", self._path(root))
+        _log.info("replaced bundles in %s", self._path(root))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that spreads a large bundle over many tasks; its part files in name order hold its rows in order.

@@ -99,6 +99,14 @@ def test_a_bundle_full_of_copies_is_written_by_several_tasks(spark, tmp_path):
     assert table.read(spark, str(tmp_path)).count() == 3000
 
 
+def test_what_a_stopped_write_left_behind_is_not_adopted(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, n int")
+    write_files(tmp_path, {"t/_temporary/0/task_1_0000_m_000000/site=a/snapshot=1/part-old.csv": b"n\n1\n"})
+    rows = spark.sql("SELECT 'a' AS site, '1' AS snapshot, 1 AS n")
+    table.replace(rows, str(tmp_path), rows)
+    assert table.read(spark, str(tmp_path)).collect() == rows.collect()
+
+
 def test_reading_some_bundles_opens_no_other_folder(spark, tmp_path):
     table = BundleTable("t", "site string, snapshot string, n int", format="parquet")
     rows = spark.sql("VALUES ('a', '1', 1), ('a', '2', 2), ('b', '1', 3), ('b', '2', 4) AS t(site, snapshot, n)")
