@@ -1,11 +1,13 @@
 """The building blocks for hot keys and long chains, against brute force."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.alert_logs import alert_blocks
 from fleetvitals.operators.graphs import connected_components, follow_pointers
 from fleetvitals.operators.skew import chunk_number, running_max, running_sum, splittable_join, with_running
 from tests.comparison import final_plan
@@ -18,6 +20,7 @@ def large_data_session(spark):
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     return session
 
@@ -33,6 +36,15 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(large_data_session):
     assert ["skew=true" in plan for plan in plans] == [False, True]
 
 
+def test_one_large_log_is_assembled_by_many_tasks(large_data_session):
+    log = ["'s' AS site", "'1' AS snapshot", "'i' AS instance_name"]
+    line = "if(id % 5 = 0, '2025-03-01T00:00:00', md5(string(id))) AS line"
+    blocks = alert_blocks(large_data_session.range(200_000).selectExpr(*log, "id AS line_no", line))
+    found = blocks.select("block_no", "n_lines", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(number, 4) for number in range(1, 40_001)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_running_totals_carry_across_chunks(spark):
     rows = spark.range(-50, 150).selectExpr("pmod(id, 2) AS key", "id", "pmod(id * id, 37) AS value")
     totals = {"total": running_sum(F.col("value")), "peak": running_max(F.col("value"))}
