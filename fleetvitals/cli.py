@@ -21,6 +21,7 @@ _QUERY_OPTIONS = {
     "dest": "folder for the tables that the query stores",
     "start": "first day of the alerts to keep",
     "end": "last day of the alerts to keep",
+    "since": "merge into a history only the snapshots from this one on, as YYYYMMDD",
     "every": "keep a stream running, with a batch this often, such as '5 minutes'",
 }
 

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Queries that write also take `dest`, and return what it holds afterwards. Without one they use a fresh
-folder under `spark.checkpoint.dir`.
+folder under `spark.checkpoint.dir`. The histories merge all snapshots, or only those from `since` on.
 """
 
 # The period whose alerts are reported unless a query is given other dates.

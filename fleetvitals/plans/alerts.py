@@ -51,10 +51,11 @@ def alert_summary(
     return alert_export.ALERT_SUMMARY.read(spark, dest)
 
 
-def alert_history_merge(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def alert_history_merge(spark: SparkSession, data_dir: str, dest: str | None = None, since: str = "") -> DataFrame:
     """Merge overlapping logs into a stored history in which every notable event stands once."""
     dest = dest or scratch_folder(spark, "history")
-    histories.merge_alert_history(alert_logs.notable_events(_lines(spark, data_dir)), dest)
+    arrived = _lines(spark, data_dir).where(F.col("snapshot") >= since)
+    histories.merge_alert_history(alert_logs.notable_events(arrived), dest)
     return histories.read_alert_history(spark, dest)
 
 

@@ -1,6 +1,7 @@
 """Queries on backups, redo logs, the standby and log switches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.jobs import histories, listings, log_switch_export
 from fleetvitals.keys import CAPTURE
@@ -15,10 +16,11 @@ def recent_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.recent_backups(Fleet.at(spark, data_dir)).drop("start_time")
 
 
-def backup_history_merge(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def backup_history_merge(spark: SparkSession, data_dir: str, dest: str | None = None, since: str = "") -> DataFrame:
     """Merge overlapping backup listings into a stored history of each job's latest state."""
     dest = dest or scratch_folder(spark, "history")
-    histories.merge_backup_history(Fleet.at(spark, data_dir).table("backup_jobs"), dest)
+    arrived = Fleet.at(spark, data_dir).table("backup_jobs").where(F.col("snapshot") >= since)
+    histories.merge_backup_history(arrived, dest)
     return histories.read_backup_history(spark, dest)
 
 

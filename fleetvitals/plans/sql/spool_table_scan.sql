@@ -7,6 +7,7 @@ WITH cut AS (
     SELECT path, 1, 1, 'SUM(GB)', text FROM file_texts
     WHERE kind IN ('physical_size', 'logical_size')
       AND regexp_full_match(text, '[<space>]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[<space>]*')
+      AND isfinite(try_cast(regexp_extract(text, '[^<space>]+') AS DOUBLE))
 ), stripped AS (
     SELECT path, kind, row_no, col_no::INT AS col_no,
            nullif(regexp_replace(heading, '^[<space>]+|[<space>]+$', '', 'g'), '') AS heading,

@@ -88,7 +88,7 @@ def view_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.verdicts(bundles, fleet.table("topology"), readings, [check for _, check, _ in sources])
 
 
-def verdict_history(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def verdict_history(spark: SparkSession, data_dir: str, dest: str | None = None, since: str = "") -> DataFrame:
     """Merge all verdicts into a stored history that shows since when each status has held."""
     fleet, dest = Fleet.at(spark, data_dir), dest or scratch_folder(spark, "history")
     files, checks = fleet.table("bundle_files"), verdicts.STANDARD_CHECKS
@@ -96,5 +96,5 @@ def verdict_history(spark: SparkSession, data_dir: str, dest: str | None = None)
     judged = verdicts.file_verdicts(
         catalog.list_bundles(files), fleet.table("topology"), spool_rows, servers.filesystem_usage(files), checks
     )
-    histories.merge_verdict_history(judged, dest)
+    histories.merge_verdict_history(judged.where(F.col("snapshot") >= since), dest)
     return histories.read_verdict_history(spark, dest)

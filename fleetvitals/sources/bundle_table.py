@@ -18,7 +18,7 @@ from fleetvitals.sources.staging import Staging
 
 _log = logging.getLogger(__name__)
 
-_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 def sort_order(names: Sequence[str]) -> list[Column]:

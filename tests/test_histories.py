@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals import Fleet
 from fleetvitals.jobs import histories
-from fleetvitals.plans import sql
+from fleetvitals.plans import recovery, sql
 from fleetvitals.sources.versioned_table import VersionedTable
 from tests.comparison import assert_same_rows, run_sql
 
@@ -39,6 +39,13 @@ def test_verdict_history(spark, results, data_dir, tmp_path):
     assert_same_rows(histories.read_verdict_history(spark, str(tmp_path)).collect(), results.rows("verdict_history"))
 
 
+def test_a_history_can_be_merged_from_a_snapshot_on(spark, results, data_dir, tmp_path):
+    recent = recovery.backup_history_merge(spark, data_dir, str(tmp_path), since="20250501").collect()
+    assert recent and min(row.first_snapshot for row in recent) >= "20250501"
+    whole = recovery.backup_history_merge(spark, data_dir, str(tmp_path))
+    assert_same_rows(whole.collect(), results.rows("backup_history_merge"))
+
+
 def test_a_failed_merge_leaves_no_trace_and_untouched_parts_are_not_rewritten(spark, tmp_path):
     table, root = VersionedTable("t", "id bigint, label string", "id % 2"), str(tmp_path)
     table.upsert(spark.range(4).withColumn("label", F.lit("old")), root, ["id"])
