@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import replace
 from fleetvitals.keys import LOG
 from fleetvitals.operators.catalog import classify
-from fleetvitals.operators.skew import running_sum, with_running
+from fleetvitals.operators.skew import running_sum, splittable_join, with_running
 from fleetvitals.sources.folders import locate
 
 _ALERT_LOG_GLOB = "alert_*.log"
@@ -49,8 +49,8 @@ def read_bundle_files(spark: SparkSession, root: str, keep_empty_files: bool = T
     return files.unionByName(empty.withColumns({"modified_at": unknown_time, "content": F.lit(b"")}))
 
 
-def read_alert_logs(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line of every alert log under `root`, numbered from 1.
+def read_alert_logs(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """One row per line, numbered from 1, of the alert logs under `root`: all, or those whose `path` is in `only`.
 
     A large log is read in splits. Lines are numbered within their split, and the splits are chained
     by their line counts.
@@ -62,5 +62,7 @@ def read_alert_logs(spark: SparkSession, root: str) -> DataFrame:
         F.monotonically_increasing_id().alias("scan_order"),
         F.make_valid_utf8("value").alias("line"),
     )
+    if only is not None:
+        lines = splittable_join(lines, only.select("path"), ["path"], "left_semi")
     numbered = with_running(lines, ["path"], F.col("split"), ["scan_order"], line_no=running_sum(F.lit(1)))
     return classify(numbered, ["alert"]).select(*LOG, "line_no", "line")
