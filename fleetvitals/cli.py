@@ -97,6 +97,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; bad arguments end the program with a message."""
     parser = _parser()
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")

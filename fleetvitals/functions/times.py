@@ -62,10 +62,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
+    """Seconds since the start of 1970 on the same wall clock."""
     return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
 
 
 def hour_start(ts: Column) -> Column:
+    """The start of the clock hour that holds `ts`."""
     return ts.cast("date").cast("timestamp_ntz") + seconds(HOUR) * F.hour(ts)
 
 

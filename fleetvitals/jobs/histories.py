@@ -48,6 +48,7 @@ def merge_alert_history(events: DataFrame, dest: str) -> None:
 
 
 def read_alert_history(spark: SparkSession, dest: str) -> DataFrame:
+    """Every notable event once, with its occurrences and the snapshots whose logs showed it."""
     return ALERT_HISTORY.read(spark, dest).select(
         *EVENT,
         "occurrences",
@@ -86,6 +87,7 @@ def merge_backup_history(jobs: DataFrame, dest: str) -> None:
 
 
 def read_backup_history(spark: SparkSession, dest: str) -> DataFrame:
+    """Every job in its latest known state; `status_changed` says whether it was first listed otherwise."""
     status_changed = ~F.col("status").eqNullSafe(F.col("first_status"))
     return BACKUP_HISTORY.read(spark, dest).withColumn("status_changed", status_changed).drop("first_status")
 
@@ -120,5 +122,6 @@ def merge_verdict_history(verdicts: DataFrame, dest: str) -> None:
 
 
 def read_verdict_history(spark: SparkSession, dest: str) -> DataFrame:
+    """One row per run of equal status, from `valid_from` until `valid_to`, which is null while it lasts."""
     totals = {"n_snapshots": F.size("visits").cast("long"), "max_offenders": F.array_max("visits.n_offenders")}
     return VERDICT_HISTORY.read(spark, dest).withColumns(totals).drop("visits")

@@ -63,6 +63,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_header(line: Column) -> Column:
+    """Whether a cleaned line opens a block. Its time need not be a real one."""
     return line.rlike(rf"\A(?:{ISO_HEADER}|{LEGACY_HEADER})")
 
 

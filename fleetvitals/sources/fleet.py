@@ -49,6 +49,7 @@ class Fleet:
         return cls(spark, lambda name: tables[name] if name in tables else no_rows(spark, TABLES[name]))
 
     def table(self, name: str) -> DataFrame:
+        """One of the input tables in `schemas.TABLES`."""
         if name not in self._loaded:
             self._loaded[name] = self._load(name)
         return self._loaded[name]

@@ -39,6 +39,7 @@ class VersionedTable:
     part: str
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The table as of its newest finished version; empty before the first merge."""
         return self._read(spark, list(self._current_folders(spark, root).values()))
 
     def merge(self, changes: DataFrame, root: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

@@ -62,6 +62,7 @@ def hourly_counts(marks: DataFrame) -> DataFrame:
 
 
 def count_batch(lines: DataFrame, batch_id: int, dest: str, rule: NotableRule = DEFAULT_RULE) -> None:
+    """Store a batch's marks, then count the logs that it touched afresh."""
     MARKS.append(line_marks(lines, rule), dest, batch_id)
     marks = MARKS.read_related(lines.sparkSession, dest, batch_id, LOG)
     COUNTS.upsert(hourly_counts(marks), dest, [*LOG, "hour_start"])
@@ -73,4 +74,5 @@ def start(lines: DataFrame, dest: str, every: str | None = None, rule: NotableRu
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
+    """Per log and clock hour, the number of all and of notable blocks so far."""
     return COUNTS.read(spark, dest)

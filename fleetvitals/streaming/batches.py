@@ -40,6 +40,7 @@ class BatchLog:
     part: str = "0"
 
     def append(self, rows: DataFrame, root: str, batch_id: int) -> None:
+        """Store the rows of one batch."""
         (
             rows.select(*column_names(self.schema))
             .withColumns({"batch": F.lit(batch_id), "part": F.expr(self.part)})

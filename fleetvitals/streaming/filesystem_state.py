@@ -47,6 +47,7 @@ def start(files: DataFrame, dest: str, every: str | None = None, percent: int =
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
+    """Per mount point: its latest reading, its peak, and in how many snapshots it was too full."""
     return STATE.read(spark, dest).select(
         *MOUNT,
         F.col("latest.snapshot").alias("last_snapshot"),

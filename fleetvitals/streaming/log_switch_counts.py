@@ -38,4 +38,5 @@ def start(archived_logs: DataFrame, dest: str, every: str | None = None) -> Stre
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
+    """Per database and clock hour, the switches so far and the number of threads that made them."""
     return COUNTS.read(spark, dest)

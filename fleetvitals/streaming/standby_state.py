@@ -34,6 +34,7 @@ def _combine(stored: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def merge_batch(archived_logs: DataFrame, captures: DataFrame, dest: str) -> None:
+    """Merge a batch's sequence numbers. Maxima make the result independent of order and replays."""
     STATE.merge(thread_positions(archived_logs, captures), dest, _combine)
 
 
@@ -43,6 +44,8 @@ def start(archived_logs: DataFrame, captures: DataFrame, dest: str, every: str |
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
+    """Per thread with any applied log: its latest gap, its worst, and in how many snapshots it lagged."""
+
     def gap(position: Column) -> Column:
         return position["primary_seq"] - position["standby_seq"]
 
