@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.fleet import no_rows
-from fleetvitals.sources.folders import exists, glob
+from fleetvitals.sources.folders import glob
 from fleetvitals.sources.formats import WRITE_OPTIONS
 from fleetvitals.sources.schemas import column_names
 
@@ -50,8 +50,7 @@ class BatchLog:
 
     def read(self, spark: SparkSession, root: str, batch: int | str = "*", parts: Sequence[str] = ("*",)) -> DataFrame:
         """The rows of one `batch` or of all, in some `parts` or in all. No other folder is listed."""
-        patterns = [f"{root}/{self.name}/batch={batch}/part={part}" for part in parts]
-        folders = [pattern for pattern in patterns if exists(spark, pattern)]
+        folders = [folder for part in parts for folder in glob(spark, f"{root}/{self.name}/batch={batch}/part={part}")]
         return spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(spark, self.schema)
 
     def read_related(self, spark: SparkSession, root: str, batch_id: int, key: Sequence[str]) -> DataFrame:
