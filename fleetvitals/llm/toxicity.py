@@ -1,6 +1,6 @@
 """Toxicity categories from a classifier chain (Read et al., "Classifier chains for multi-label classification").
 
-Each category has a logistic regression over the words, word beginnings and style of a whole text, and over
+Each category has a logistic regression over the word beginnings and the style of a whole text, and over
 the probabilities of the categories before it. Those are out-of-fold probabilities during training, so that a
 later model learns to trust an earlier one only as far as it holds on unseen texts.
 """
@@ -20,12 +20,14 @@ from fleetvitals.llm.words import Alphabet, Words, unicode_alphabet
 
 MAX_TRAINING_ROWS = 12_000
 FOLDS = 4
+# Below one half, because a toxic text that stays does more harm than a clean one that goes.
+THRESHOLD = 0.3
 
 _FEATURE_BITS = 21
-# Words count by their first three and five letters, which finds stems, and as a whole.
-_PREFIX_LETTERS = (3, 5, 64)
+# A word counts by each of its beginnings of these lengths, so that stems are learned.
+_PREFIX_LETTERS = range(3, 11)
 # A feature has its full value from one occurrence in this many words on.
-_SATURATION_WORDS = 300
+_SATURATION_WORDS = 50
 _BANDS = 16
 _STYLE_FEATURES = 4 * _BANDS
 _KEPT_FEATURES = 2000
@@ -70,7 +72,7 @@ def train_chain(
 
     `labels` has `doc_id` and one column of 0 and 1, or of booleans, per category. A null label leaves the
     document out of that category only. Of several labels for an id the highest counts, and of several texts
-    the greatest. Null ids take no part. Equal texts share a fold. Without any label a probability is 0.5.
+    the greatest. Null ids take no part. Equal texts share a fold. A category without an example never applies.
     """
     marks = [F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{n}") for n, name in enumerate(categories)]
     labelled = labels.groupBy("doc_id").agg(*marks).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -87,7 +89,7 @@ def train_chain(
     return fit_chain(words, targets, sample["fold"].to_numpy())
 
 
-def classify(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def classify(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """Per input row, `doc_id` and for each category NAME the columns `is_NAME` and `NAME_probability`.
 
     A category applies above `threshold`. A text that is null or has no word is judged by the intercepts. Null
@@ -122,7 +124,7 @@ def _style_features(words: Words, distinct_features: np.ndarray) -> np.ndarray:
     count, characters = np.diff(words.bounds), np.diff(words.text_starts, append=len(words.points))
     letters = np.add.reduceat(words.folded > 0, words.text_starts)
     lower_case = np.add.reduceat((words.folded > 0) & (words.folded == words.points), words.text_starts)
-    variety = distinct_features / np.maximum(count * len(_PREFIX_LETTERS), 1)
+    variety = distinct_features / np.maximum(letters, 1)
     shares = np.stack([lower_case / np.maximum(letters, 1), letters / characters, variety, np.log2(count + 1) / 16])
     return np.minimum(shares.T * _BANDS, _BANDS - 1).astype(np.int64) + _BANDS * np.arange(len(shares))
 
@@ -130,8 +132,11 @@ def _style_features(words: Words, distinct_features: np.ndarray) -> np.ndarray:
 def _word_features(alphabet: Alphabet, texts: pa.Array) -> SparseRows:
     words = alphabet.words(texts)
     text = owners_of(words.bounds) << _FEATURE_BITS
-    hashed = [(hashes >> 64 - _FEATURE_BITS).view(np.int64) for hashes in words.prefix_hashes(_PREFIX_LETTERS)]
-    cells, counts = np.unique(text | np.maximum(hashed, _STYLE_FEATURES), return_counts=True)
+    cells = [
+        text[owners] | np.maximum((hashes >> 64 - _FEATURE_BITS).view(np.int64), _STYLE_FEATURES)
+        for owners, hashes in words.prefix_hashes(_PREFIX_LETTERS)
+    ]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, 1 << _FEATURE_BITS)
     values = np.sqrt(np.minimum(counts * _SATURATION_WORDS / np.diff(words.bounds)[rows], 1), dtype=np.float32)
     style = _style_features(words, np.bincount(rows, minlength=len(texts)))
@@ -188,6 +193,8 @@ def _telling_features(words: SparseRows, target: np.ndarray) -> tuple[np.ndarray
 
 def _fit_link(words: SparseRows, earlier: list[np.ndarray], target: np.ndarray) -> ChainLink:
     """Ridge logistic regression in which a word may weigh the more, the more one-sided it is."""
+    if not (target == 1).any():
+        return ChainLink(np.zeros(0, np.int64), np.append(np.zeros(len(earlier)), -np.inf))
     features, ratios = _telling_features(words, target)
     scales = np.concatenate([ratios**2 / 4, np.ones(len(earlier)), [10.0]])
     design = _design(words, features, earlier)

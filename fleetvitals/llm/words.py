@@ -1,6 +1,7 @@
 """Finding the words of many texts at once, with their scripts and hashes."""
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -66,13 +67,16 @@ class Words(NamedTuple):
     text_starts: np.ndarray
     bounds: np.ndarray  # Each text's bounds among the words.
 
-    def prefix_hashes(self, lengths: tuple[int, ...]) -> list[np.ndarray]:
-        """For each length, a 64-bit hash of that many leading characters of every word."""
+    def prefix_hashes(self, lengths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the words that have so many characters, and a 64-bit hash of their first so many."""
         powers = np.full(len(self.folded), _BASE, np.uint64).cumprod()
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.folded * powers)])
-        undo = np.full(len(self.folded), pow(_BASE, -1, 2**64), np.uint64).cumprod()[self.starts]
-        hashes = [(sums[np.minimum(self.starts + n, self.ends)] - sums[self.starts]) * undo + n for n in lengths]
-        return [(value ^ value >> 32) * np.uint64(_BASE) for value in hashes]
+        undo = np.full(len(self.folded), pow(_BASE, -1, 2**64), np.uint64).cumprod()
+        for length in lengths:
+            words = np.flatnonzero(self.ends - self.starts >= length)
+            starts = self.starts[words]
+            hashes = (sums[starts + length] - sums[starts]) * undo[starts]
+            yield words, (hashes ^ hashes >> 32) * np.uint64(_BASE)
 
 
 class Alphabet(NamedTuple):
