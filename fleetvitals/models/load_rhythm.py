@@ -124,13 +124,16 @@ def _move_centres(profiles: DataFrame, starts: list[_Start]) -> None:
         start.settled = complete and max(map(math.dist, start.centres, start.assigned_by), default=0) <= TOLERANCE
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, n_starts: int = 10, max_passes: int = 100) -> DataFrame:
-    """Give each of `load_profiles` its `cluster_no` and its `distance` from that group's mean profile."""
+def cluster_profiles(profiles: DataFrame, k: int = 4, n_starts: int = 10) -> DataFrame:
+    """Give each of `load_profiles` its `cluster_no` and its `distance` from that group's mean profile.
+
+    Passes go on until the best start has settled. Each one lowers the squared distances, so that always happens.
+    """
     profiles = staged(profiles)
     starts = [_Start(number) for number in range(n_starts)]
     _seed(profiles, starts, k)
     k = len(starts[0].centres)
-    for _ in range(max_passes):
+    while True:
         moving = [start for start in starts if not start.settled]
         _seed(profiles, moving, k)
         _move_centres(profiles, moving)

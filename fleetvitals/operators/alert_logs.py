@@ -19,6 +19,7 @@ from fleetvitals.operators.skew import chunk_number
 
 # A chunk covers this many consecutive line numbers, which bounds its size.
 CHUNK_LINES = 8192
+CHUNK = [*LOG, "chunk"]
 
 # The two timestamp formats that open a block: 2025-03-05T14:22:33 and Wed Mar  5 14:22:33 2025.
 ISO_HEADER = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
@@ -85,25 +86,20 @@ def chunk_of(position: str) -> Column:
     return chunk_number(F.col(position), CHUNK_LINES)
 
 
-def _chunks(lines: DataFrame, text: Column) -> DataFrame:
-    """One row per log and chunk, with its distinct non-blank `lines` in order. Copies fold before the shuffle."""
-    entry = F.when(F.col("line") != "", F.struct("line_no", text.alias("line")))
-    chunks = computed_once(clean_lines(lines), entry=entry).groupBy(*LOG, chunk_of("line_no").alias("chunk"))
-    return chunks.agg(F.sort_array(F.collect_set("entry")).alias("lines"))
-
-
-def _join_context(chunks: DataFrame, context: DataFrame) -> DataFrame:
-    """Hashing the one small row per chunk saves sorting the chunks with all their text."""
-    return chunks.join(context.hint("shuffle_hash"), [*LOG, "chunk"])
+def _chunks(lines: DataFrame, **kinds: Column) -> DataFrame:
+    """One row per log and chunk, with a set of its non-blank lines for each kind. Copies fold before the shuffle."""
+    flagged = computed_once(clean_lines(lines), **kinds, entry=F.when(F.col("line") != "", F.struct("line_no", "line")))
+    sets = [F.collect_set(F.when(F.col(kind), F.col("entry"))).alias(kind) for kind in kinds]
+    return flagged.groupBy(*LOG, chunk_of("line_no").alias("chunk")).agg(*sets)
 
 
 def log_lines(lines: DataFrame) -> DataFrame:
     """The distinct, stripped, non-blank lines of every log, numbered by `line_index` without gaps."""
-    chunks = _chunks(lines, F.col("line")).withColumn("n_lines", F.size("lines"))
+    chunks = _chunks(lines, entries=F.lit(True)).withColumn("n_lines", F.size("entries"))
     lines_before = F.sum("n_lines").over(Window.partitionBy(*LOG).orderBy("chunk")) - F.col("n_lines")
     return (
-        _join_context(chunks, chunks.select(*LOG, "chunk", lines_before.alias("offset")))
-        .select(*LOG, "offset", F.posexplode_outer("lines").alias("index", "entry"))
+        chunks.join(chunks.select(*CHUNK, lines_before.alias("offset")), CHUNK)
+        .select(*LOG, "offset", F.posexplode_outer(F.sort_array("entries")).alias("index", "entry"))
         .where(F.col("index").isNotNull())
         .select(*LOG, "entry.line_no", (F.col("offset") + F.col("index") + 1).alias("line_index"), "entry.line")
     )
@@ -117,12 +113,16 @@ def _chunk_borders(chunks: DataFrame) -> DataFrame:
     """
     in_lane = Window.partitionBy(*LOG, "lane").orderBy("chunk")
     earlier = in_lane.rowsBetween(Window.unboundedPreceding, -1)
-    count_and_text = "stack(2, NULL, n_headers, NULL, chunk, NULL, pieces[0]) AS (lane, n_headers, lead_in)"
+    leading = F.filter("body", lambda entry: F.coalesce(entry["line_no"] < F.col("first_header"), F.lit(True)))
+    text = F.array_join(F.array_prepend(F.sort_array(leading)["line"], ""), _LINE_MARK)
+    count_and_text = "stack(2, NULL, size(headers), NULL, chunk, NULL, text) AS (lane, n_headers, lead_in)"
     return (
-        chunks.selectExpr(*LOG, "chunk", count_and_text)
+        computed_once(chunks, first_header=F.array_min("headers")["line_no"])
+        .withColumn("text", text)
+        .selectExpr(*CHUNK, count_and_text)
         .withColumn("last_block_no", F.sum("n_headers").over(in_lane))
         .withColumn("owner", F.max(F.when(F.col("n_headers") > 0, F.col("chunk"))).over(earlier))
-        .groupBy(*LOG, "chunk")
+        .groupBy(*CHUNK)
         .agg(*[F.max(name).alias(name) for name in ("last_block_no", "lead_in", "owner")])
     )
 
@@ -134,7 +134,7 @@ def _last_blocks(chunks: DataFrame) -> DataFrame:
         _chunk_borders(chunks)
         .selectExpr(*LOG, "chunk AS sender", to_self_and_owner)
         .where(F.col("chunk").isNotNull())
-        .groupBy(*LOG, "chunk")
+        .groupBy(*CHUNK)
         .agg(F.max("last_block_no").alias("last_block_no"), join_in_order(F.col("lead_in"), ["sender"]).alias("rest"))
     )
 
@@ -146,14 +146,12 @@ def alert_blocks(lines: DataFrame) -> DataFrame:
     travel further, to the earlier chunk whose last block it continues, so the log is shuffled once.
     """
     line, index, block = F.col("line"), F.col("index"), F.col("block")
-    marked = F.concat(F.when(is_header(line), _HEADER_MARK).otherwise(_LINE_MARK), line)
-    chunks = (
-        _chunks(lines, marked)
-        .select(*LOG, "chunk", F.split(F.array_join("lines.line", ""), _HEADER_MARK).alias("pieces"))
-        .withColumn("n_headers", F.size("pieces") - 1)
-    )
+    chunks = _chunks(lines, headers=is_header(line), body=~is_header(line))
+    marked = F.transform("headers", lambda entry: entry.withField("line", F.concat(F.lit(_LINE_MARK), entry["line"])))
+    text = F.array_join(F.array_prepend(F.sort_array(F.concat(marked, "body"))["line"], ""), _LINE_MARK)
     blocks = (
-        _join_context(chunks, _last_blocks(chunks))
+        chunks.select(*CHUNK, F.size("headers").alias("n_headers"), F.split(text, _HEADER_MARK).alias("pieces"))
+        .join(_last_blocks(chunks), CHUNK)
         .select(*LOG, "n_headers", "last_block_no", "rest", F.posexplode_outer("pieces").alias("index", "piece"))
         .where(index > 0)
         .select(
@@ -182,24 +180,19 @@ def notable_events(lines: DataFrame, dates: DateRange | None = None, rule: Notab
     return timed(alert_blocks(lines).drop("n_lines").where(rule.matches(F.col("message"))), dates)
 
 
-def alert_summary(events: DataFrame, max_bytes: int = 2**30) -> DataFrame:
+def alert_summary(events: DataFrame) -> DataFrame:
     """Per log and exact message: how often it occurred, and all its timestamps in file order.
 
     The timestamps of an error storm are joined chunk by chunk in parallel; the last step only
-    concatenates those pieces. Spark cannot hold a value of 2 GB, so a storm whose timestamps pass
-    `max_bytes` continues in further rows rather than failing the job for the whole fleet.
+    concatenates those pieces.
     """
     separator, key = " | ", [*LOG, "message"]
-    size = F.octet_length("times")
-    bytes_before = F.sum(size).over(Window.partitionBy(*key).orderBy("chunk")) - size
     return (
         events.groupBy(*key, chunk_of("block_no").alias("chunk"))
         .agg(F.count("*").alias("n_events"), join_in_order(F.col("ts_text"), ["block_no"], separator).alias("times"))
-        .withColumn("row", F.floor(bytes_before / max_bytes))
-        .groupBy(*key, "row")
+        .groupBy(*key)
         .agg(
             F.sum("n_events").alias("occurrences"),
             join_in_order(F.col("times"), ["chunk"], separator).alias("timestamps"),
         )
-        .drop("row")
     )
