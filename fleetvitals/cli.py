@@ -10,25 +10,39 @@ from pyspark.sql import DataFrame
 from fleetvitals.functions.times import DateRange
 from fleetvitals.jobs.health_check import MODES, run_health_check
 from fleetvitals.jobs.ingest import ingest_bundles
+from fleetvitals.jobs.team_templates import own_inputs, seed_from_templates, stored_inputs
 from fleetvitals.operators import verdicts
 from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule
+from fleetvitals.operators.catalog import STANDARD_SUFFIX, current_bundles
 from fleetvitals.plans.index import QUERIES
 from fleetvitals.session import build_session
 from fleetvitals.sources.fleet import Fleet
+from fleetvitals.sources.versioned_table import superseded_folders
 
 # The options of `run` that are handed on to the query, if it takes them.
 _QUERY_OPTIONS = {
     "dest": "folder for the tables that the query stores",
     "start": "first day of the alerts to keep",
     "end": "last day of the alerts to keep",
+    "mode": "run only one stage of a job",
+    "score_from": "first snapshot whose alerts are rated instead of learned from, as YYYYMMDD",
     "since": "merge into a history only the snapshots from this one on, as YYYYMMDD",
     "every": "keep a stream running, with a batch this often, such as '5 minutes'",
 }
+# A query that takes one of these must be given it, since no date would be right for every user.
+_DATE_OPTIONS = {"start", "end", "score_from"}
+
+
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
 
 
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="folder of the input tables")
+    bundles = argparse.ArgumentParser(add_help=False, parents=[tables])
+    bundles.add_argument("--dest", required=True, help="folder for extracts, hand-edited inputs and reports")
+    bundles.add_argument("--suffix", default=STANDARD_SUFFIX, help="what follows YYYYMMDD_ in a bundle's folder name")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing its start")
 
@@ -39,10 +53,14 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = commands.add_parser("ingest", parents=[tables], help="add collected bundle folders to the input tables")
     ingest.add_argument("--bundles", required=True, help="folder that holds one folder per site")
-    ingest.set_defaults(action=lambda args: ingest_bundles(build_session(), args.bundles, args.tables))
+    ingest.add_argument("--time-zone", default="UTC", help="zone whose wall clock gives the times of the files")
+    ingest.set_defaults(action=lambda args: ingest_bundles(build_session(), args.bundles, args.tables, args.time_zone))
 
-    check = commands.add_parser("health-check", parents=[tables, output], help="extract and report on every site")
-    check.add_argument("--dest", required=True, help="folder for extracts, hand-edited inputs and reports")
+    seed = commands.add_parser("seed", parents=[bundles, output], help="prepare findings and reviews from templates")
+    seed.add_argument("--templates", required=True, help="folder that holds findings/SITE.md and reviews/site=SITE/")
+    seed.set_defaults(action=_seed)
+
+    check = commands.add_parser("health-check", parents=[bundles, output], help="extract and report on every site")
     check.add_argument("--mode", choices=MODES, default="both")
     check.add_argument("--start", help="first day of the alerts to keep, as YYYYMMDD or YYYY-MM-DD")
     check.add_argument("--end", help="last day of the alerts to keep")
@@ -57,8 +75,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[tables, output], help="run one query")
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     for option, meaning in _QUERY_OPTIONS.items():
-        run.add_argument(f"--{option}", help=meaning)
+        run.add_argument(_flag(option), help=meaning)
     run.set_defaults(action=_run)
+
+    superseded = commands.add_parser("superseded", help="list the folders of a history or state table that can go")
+    superseded.add_argument("table", help="the table's folder, which holds the folders version=N")
+    superseded.set_defaults(action=lambda args: print(*superseded_folders(build_session(), args.table), sep="\n"))
     return parser
 
 
@@ -67,6 +89,16 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query)}")
 
 
+def _fleet(args: argparse.Namespace) -> Fleet:
+    return Fleet.at(build_session(), args.tables, args.suffix or None)
+
+
+def _seed(args: argparse.Namespace) -> None:
+    files, reviews = map(_fleet(args).table, ["bundle_files", "alert_reviews"])
+    seed_from_templates(current_bundles(files), own_inputs(files, reviews), args.templates, args.dest)
+    _deliver(stored_inputs(current_bundles(files), args.dest), args)
+
+
 def _health_check(args: argparse.Namespace) -> None:
     if args.mode != "generate":
         DateRange.parse(args.start, args.end)
@@ -77,15 +109,18 @@ def _health_check(args: argparse.Namespace) -> None:
         verdicts.asm_check(args.asm_percent),
         verdicts.filesystem_check(args.filesystem_percent),
     ]
-    fleet, rule = Fleet.at(build_session(), args.tables), NotableRule(args.keywords, args.ignore)
+    fleet, rule = _fleet(args), NotableRule(args.keywords, args.ignore)
     _deliver(run_health_check(fleet, args.dest, args.start, args.end, args.mode, rule, checks, args.documents), args)
 
 
 def _run(args: argparse.Namespace) -> None:
     query = QUERIES[args.query]
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
-    if unknown := sorted(options.keys() - inspect.signature(query).parameters.keys()):
-        raise ValueError(f"{args.query} does not take --{unknown[0]}")
+    taken = inspect.signature(query).parameters.keys()
+    if unknown := sorted(options.keys() - taken):
+        raise ValueError(f"{args.query} does not take {_flag(unknown[0])}")
+    if missing := sorted((_DATE_OPTIONS & taken) - options.keys()):
+        raise ValueError(f"{args.query} needs {' and '.join(map(_flag, missing))}")
     _deliver(query(build_session(), args.tables, **options), args)
 
 

@@ -1,4 +1,6 @@
-"""Adding costly columns."""
+"""Adding costly columns, and sorting by named ones."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     the columns are generated.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def sort_order(names: Sequence[str]) -> list[Column]:
+    """Sort keys in which null is the largest value. A leading '-' sorts that column descending."""
+    return [F.desc_nulls_first(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]

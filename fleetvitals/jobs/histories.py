@@ -1,6 +1,7 @@
 """Lasting histories of alerts, backups and verdicts.
 
-Each merge gives the same table in whatever order snapshots arrive, and however often.
+Each merge gives the same table in whatever order snapshots arrive, and however often, and writes about as
+much as it is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,43 +9,48 @@ from pyspark.sql import functions as F
 
 from fleetvitals.operators.alert_trends import EVENT
 from fleetvitals.operators.backups import JOB
-from fleetvitals.sources.versioned_table import BY_SITE, VersionedTable, by_month
+from fleetvitals.sources.versioned_table import VersionedTable, newest_by
+
+_BACKUP_STATE = ["start_time", "end_time", "output_device_type", "input_type", "status"]
+_VERDICT_SUBJECT = ["site", "check_name", "entity"]
+
+
+def _each_event_once(sightings: DataFrame) -> DataFrame:
+    """Logs overlap, so an event occurred as often as any one log shows it, not as all of them do."""
+    snapshots = F.array_distinct(F.flatten(F.collect_list("snapshots")))
+    return sightings.groupBy(*EVENT).agg(F.max("occurrences").alias("occurrences"), snapshots.alias("snapshots"))
+
+
+def _first_and_last(sightings: DataFrame) -> DataFrame:
+    first = F.min(F.struct("first_snapshot", "first_status")).alias("first")
+    last = F.max(F.struct("last_snapshot", *_BACKUP_STATE)).alias("last")
+    return sightings.groupBy(*JOB).agg(first, last).select(*JOB, "first.*", "last.*")
+
 
 ALERT_HISTORY = VersionedTable(
     "alert_history",
     """site string, instance_name string, ts_text string, message string, ts timestamp_ntz,
     occurrences bigint, snapshots array<string>""",
-    by_month("ts"),
+    _each_event_once,
 )
 BACKUP_HISTORY = VersionedTable(
     "backup_history",
     """site string, db_name string, job_id bigint, first_snapshot string, last_snapshot string,
     start_time timestamp_ntz, end_time timestamp_ntz, output_device_type string, input_type string,
     status string, first_status string""",
-    BY_SITE,
+    _first_and_last,
 )
 VERDICT_HISTORY = VersionedTable(
     "verdict_history",
-    """site string, check_name string, entity string, valid_from string, valid_to string, status string,
-    visits array<struct<snapshot: string, n_offenders: bigint>>""",
-    BY_SITE,
+    "site string, check_name string, entity string, snapshot string, status string, n_offenders bigint",
+    newest_by(*_VERDICT_SUBJECT, "snapshot"),
 )
 
-_BACKUP_STATE = ["start_time", "end_time", "output_device_type", "input_type", "status"]
-_VERDICT_SUBJECT = ["site", "check_name", "entity"]
-
 
 def merge_alert_history(events: DataFrame, dest: str) -> None:
-    """Merge the notable events of whole logs. Only the months in which they lie are rewritten."""
-
-    def combine(stored: DataFrame, seen: DataFrame) -> DataFrame:
-        snapshots = F.array_distinct(F.flatten(F.collect_list("snapshots")))
-        # Logs overlap, so an event occurred as often as any one log shows it, not as all of them do.
-        totals = [F.max("occurrences").alias("occurrences"), snapshots.alias("snapshots")]
-        return stored.unionByName(seen).groupBy(*EVENT).agg(*totals)
-
+    """Merge the notable events of whole logs."""
     per_log = events.groupBy(*EVENT, "snapshot").agg(F.count("*").alias("occurrences"))
-    ALERT_HISTORY.merge(per_log.withColumn("snapshots", F.array("snapshot")).drop("snapshot"), dest, combine)
+    ALERT_HISTORY.merge(per_log.withColumn("snapshots", F.array("snapshot")), dest)
 
 
 def read_alert_history(spark: SparkSession, dest: str) -> DataFrame:
@@ -70,12 +76,6 @@ def _sightings(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _first_and_last(sightings: DataFrame) -> DataFrame:
-    first = F.min(F.struct("first_snapshot", "first_status")).alias("first")
-    last = F.max(F.struct("last_snapshot", *_BACKUP_STATE)).alias("last")
-    return sightings.groupBy(*JOB).agg(first, last).select(*JOB, "first.*", "last.*")
-
-
 def latest_backup_states(jobs: DataFrame) -> DataFrame:
     """Every job once, in the state that its last listing shows, without storing anything."""
     return _first_and_last(_sightings(jobs))
@@ -83,7 +83,7 @@ def latest_backup_states(jobs: DataFrame) -> DataFrame:
 
 def merge_backup_history(jobs: DataFrame, dest: str) -> None:
     """Insert new jobs and update known ones. A late older listing never overwrites newer values."""
-    BACKUP_HISTORY.merge(_sightings(jobs), dest, lambda stored, seen: _first_and_last(stored.unionByName(seen)))
+    BACKUP_HISTORY.merge(_sightings(jobs), dest)
 
 
 def read_backup_history(spark: SparkSession, dest: str) -> DataFrame:
@@ -93,35 +93,27 @@ def read_backup_history(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def merge_verdict_history(verdicts: DataFrame, dest: str) -> None:
-    """Merge bundles' verdicts into runs of equal status.
+    """Merge bundles' verdicts. Each is kept, so a late older bundle can split or join the runs that it falls into."""
+    VERDICT_HISTORY.merge(verdicts, dest)
+
+
+def read_verdict_history(spark: SparkSession, dest: str) -> DataFrame:
+    """One row per run of equal status, from `valid_from` until `valid_to`, which is null while it lasts.
 
-    A run remembers its visits, so a late older bundle can split or join the runs that it falls into.
     A subject's window holds one row per snapshot.
     """
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        known = stored.select(*_VERDICT_SUBJECT, "status", F.inline("visits"), F.lit(False).alias("is_new"))
-        of_subject = Window.partitionBy(*_VERDICT_SUBJECT)
-        in_time = of_subject.orderBy("snapshot")
-        return (
-            known.unionByName(new.withColumn("is_new", F.lit(True)))
-            .repartition(*_VERDICT_SUBJECT)
-            .groupBy(*_VERDICT_SUBJECT, "snapshot")
-            .agg(F.max_by("status", "is_new").alias("status"), F.max_by("n_offenders", "is_new").alias("n_offenders"))
-            .withColumn("changes", F.col("status") != F.lag("status").over(in_time))
-            .withColumn("run", F.count_if("changes").over(in_time))
-            .groupBy(*_VERDICT_SUBJECT, "run", "status")
-            .agg(
-                F.min("snapshot").alias("valid_from"),
-                F.sort_array(F.collect_list(F.struct("snapshot", "n_offenders"))).alias("visits"),
-            )
-            .withColumn("valid_to", F.lead("valid_from").over(of_subject.orderBy("run")))
+    of_subject = Window.partitionBy(*_VERDICT_SUBJECT)
+    in_time = of_subject.orderBy("snapshot")
+    return (
+        VERDICT_HISTORY.read(spark, dest)
+        .withColumn("changes", F.col("status") != F.lag("status").over(in_time))
+        .withColumn("run", F.count_if("changes").over(in_time))
+        .groupBy(*_VERDICT_SUBJECT, "run", "status")
+        .agg(
+            F.min("snapshot").alias("valid_from"),
+            F.count("*").alias("n_snapshots"),
+            F.max("n_offenders").alias("max_offenders"),
         )
-
-    VERDICT_HISTORY.merge(verdicts.select(*_VERDICT_SUBJECT, "status", "snapshot", "n_offenders"), dest, combine)
-
-
-def read_verdict_history(spark: SparkSession, dest: str) -> DataFrame:
-    """One row per run of equal status, from `valid_from` until `valid_to`, which is null while it lasts."""
-    totals = {"n_snapshots": F.size("visits").cast("long"), "max_offenders": F.array_max("visits.n_offenders")}
-    return VERDICT_HISTORY.read(spark, dest).withColumns(totals).drop("visits")
+        .withColumn("valid_to", F.lead("valid_from").over(of_subject.orderBy("run")))
+        .select(*_VERDICT_SUBJECT, "valid_from", "valid_to", "status", "n_snapshots", "max_offenders")
+    )

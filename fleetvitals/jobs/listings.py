@@ -1,12 +1,15 @@
 """The listings that the collection jobs produce, under the names of their spool files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetvitals.functions.times import epoch_seconds
 from fleetvitals.keys import CAPTURE
-from fleetvitals.operators import backups, objects, redo, sessions, storage
+from fleetvitals.operators import backups, objects, redo, sessions, storage, verdicts
 from fleetvitals.sources.fleet import Fleet
 
 
@@ -100,7 +103,7 @@ DATABASE_LISTINGS = {
     "backup_status": Listing(lambda fleet: recent_backups(fleet, days=3), ["start_time"], hidden=["start_time"]),
     "check_if_sync": Listing(standby_gap),
     "select_all_redo_logs": Listing(
-        lambda fleet: redo.redo_log_members(fleet.view("logs"), fleet.view("logfiles")), ["inst_id", "group_no"]
+        lambda fleet: redo.redo_log_members(fleet.table("db_captures")), ["inst_id", "group_no"]
     ),
     "LOCKED_OBJECTS": Listing(locked_objects, ["session_status", "sid"], hidden=["sid"]),
     "archivelog_volume": Listing(
@@ -110,3 +113,23 @@ DATABASE_LISTINGS = {
 
 # Stored beside the listings, but not counted as one.
 DATABASE_TOTALS = {"datafile_totals": Listing(lambda fleet: storage.datafile_totals(datafile_usage(fleet)))}
+
+# The listing that a check of each kind judges.
+JUDGED_LISTINGS = {"tablespace": "tablespace_2", "backup": "check_backup", "data_guard": "check_if_sync", "asm": "ASM"}
+VIEW_CHECKS = tuple(check for check in verdicts.STANDARD_CHECKS if check.kind in JUDGED_LISTINGS)
+
+
+def listing_verdicts(
+    bundles: DataFrame, topology: DataFrame, listings: Mapping[str, DataFrame], checks: Sequence[verdicts.Check]
+) -> DataFrame:
+    """Verdicts on typed listings. The fullest tablespace or disk group, and the earliest backup, is named first."""
+    positions = {
+        "tablespace": -F.col("u_percent"),
+        "backup": epoch_seconds(F.col("start_time")),
+        "data_guard": F.col("thread_no"),
+        "asm": -F.col("pct_used"),
+    }
+    readings = [
+        verdicts.table_readings(listings[JUDGED_LISTINGS[check.kind]], check, positions[check.kind]) for check in checks
+    ]
+    return verdicts.verdicts(bundles, topology, reduce(DataFrame.unionByName, readings), checks)

@@ -17,7 +17,12 @@ from fleetvitals.operators.reviews import IMPACT_LEVELS, impact_level, with_line
 from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.versioned_table import VersionedTable
 
-MODEL = VersionedTable("impact_model", "kind string, feature string, HIGH bigint, MEDIUM bigint, LOW bigint", part="0")
+MODEL = VersionedTable(
+    "impact_model",
+    "kind string, feature string, HIGH bigint, MEDIUM bigint, LOW bigint",
+    lambda rows: rows.where(F.col("version") == rows.agg(F.max("version")).scalar()),
+    lookup_key=["feature"],
+)
 
 OPENING_CHARS = 12
 WORD_SMOOTHING = 0.1
@@ -53,7 +58,7 @@ def train(reviews: DataFrame) -> DataFrame:
 
 def save_model(model: DataFrame, dest: str) -> None:
     """Store a model under `dest` as its newest version."""
-    MODEL.merge(model, dest, lambda _, new: new)
+    MODEL.merge(model, dest)
 
 
 def load_model(spark: SparkSession, dest: str) -> DataFrame:

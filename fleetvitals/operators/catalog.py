@@ -11,7 +11,9 @@ from fleetvitals.operators.skew import splittable_join
 from fleetvitals.operators.topology import site_servers, with_first_database
 
 # A bundle's files lie at SITE/SNAPSHOT_healthcheck_19C/[SERVER/[INSTANCE/]]FILE.
-BUNDLE_FOLDER = r"\A[^/]+/[0-9]{8}_healthcheck_19C/"
+# `Fleet.at` presents folders with another suffix under this one.
+STANDARD_SUFFIX = "healthcheck_19C"
+BUNDLE_FOLDER = rf"\A[^/]+/[0-9]{{8}}_{STANDARD_SUFFIX}/"
 IN_BUNDLE = rf"{BUNDLE_FOLDER}[^/]+(?:/[^/]+){{0,2}}\z"
 
 # The file name of each kind of spool, which is a query result saved as fixed-width text.
@@ -103,22 +105,34 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
-def current_bundles(files: DataFrame) -> DataFrame:
-    """One row per site: its newest `snapshot`, and its `previous_snapshot` or null."""
+def newest_bundles(rows: DataFrame) -> DataFrame:
+    """One row per site of `rows`: its newest `snapshot`, and its `previous_snapshot` or null."""
     newest_first = F.sort_array(F.collect_set("snapshot"), asc=False)
-    return (
-        classify(files)
-        .groupBy("site")
-        .agg(F.get(newest_first, 0).alias("snapshot"), F.get(newest_first, 1).alias("previous_snapshot"))
+    return rows.groupBy("site").agg(
+        F.get(newest_first, 0).alias("snapshot"), F.get(newest_first, 1).alias("previous_snapshot")
     )
 
 
+def current_bundles(files: DataFrame) -> DataFrame:
+    """The `newest_bundles` that have a file. Only paths are read."""
+    return newest_bundles(classify(files))
+
+
+def snapshot_dates(bundles: DataFrame) -> tuple[list[str], list[str]]:
+    """The different snapshots of `newest_bundles`, and their different previous ones.
+
+    The calendar bounds both lists however many sites there are, so they can filter a scan ahead of the exact join.
+    """
+    dates = bundles.select(F.posexplode(F.array("snapshot", "previous_snapshot"))).dropna().distinct().collect()
+    return sorted(date for age, date in dates if age == 0), sorted(date for age, date in dates if age == 1)
+
+
 def with_previous_bundles(current: DataFrame) -> DataFrame:
     """The site and snapshot of each of `current_bundles` and of the bundle before it."""
     return current.select("site", F.explode(F.array("snapshot", "previous_snapshot")).alias("snapshot")).dropna()
 
 
-def _preference() -> Column:
+def preference() -> Column:
     """Sorts the candidates for a slot; the greatest is the one to use."""
     end_snap = parse_digits(F.regexp_extract("file_name", r"_([^_]*)\.html\z", 1))
     return F.struct(
@@ -133,7 +147,7 @@ def pick_artifact(files: DataFrame, kinds: Iterable[str] = ("awr", "log_switch")
     return (
         classify(files, kinds)
         .groupBy(*SLOT)
-        .agg(F.max(_preference())["path"].alias("path"), F.count("*").alias("n_candidates"))
+        .agg(F.max(preference())["path"].alias("path"), F.count("*").alias("n_candidates"))
     )
 
 
@@ -161,7 +175,7 @@ def locate_expected_files(bundles: DataFrame, topology: DataFrame, files: DataFr
     found = (
         classify(files, ["fs", "crs", "listener", "alert", "awr", *SPOOL_KINDS])
         .groupBy(*SERVER, folder.alias("folder"), "kind")
-        .agg(F.max(_preference().withField("n_bytes", F.length("content"))).alias("file"))
+        .agg(F.max(preference().withField("n_bytes", F.length("content"))).alias("file"))
         .select(*slot, "file.path", "file.n_bytes")
     )
     expected = splittable_join(expected_files(topology), bundles, ["site"])

@@ -1,6 +1,6 @@
 """Redo logs and the standby that applies them."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import GB, MB
@@ -25,10 +25,11 @@ def _applied_sequence() -> Column:
     return F.when(F.col("applied") == "YES", F.col("sequence_no"))
 
 
-def redo_log_members(logs: DataFrame, logfiles: DataFrame) -> DataFrame:
+def redo_log_members(captures: DataFrame) -> DataFrame:
     """Redo groups with their member files. Every instance lists all members, so rows repeat on a cluster."""
-    members = logfiles.select(*CAPTURE, "group_no", "type", F.col("member").alias("redolog_file_name"))
-    return logs.join(members, [*CAPTURE, "group_no"]).select(
+    groups = captures.select(*CAPTURE, "logfiles", F.inline("logs"))
+    members = F.filter("logfiles", lambda file: file["group_no"] == F.col("group_no"))
+    return groups.withColumn("file", F.explode(members)).select(
         *CAPTURE,
         "inst_id",
         "group_no",
@@ -36,8 +37,8 @@ def redo_log_members(logs: DataFrame, logfiles: DataFrame) -> DataFrame:
         "sequence_no",
         "archived",
         "status",
-        "type",
-        "redolog_file_name",
+        "file.type",
+        F.col("file.member").alias("redolog_file_name"),
         (F.col("bytes") / MB).alias("size_mb"),
     )
 
@@ -73,48 +74,48 @@ def _run(first: Column, last: Column, is_tail: bool = False) -> Column:
     return F.struct(first.alias("first_seq"), last.alias("last_seq"), F.lit(is_tail).alias("is_tail"))
 
 
-def _runs_inside(chunks: GroupedData) -> DataFrame:
-    """The unapplied runs that lie between two applied numbers of one chunk."""
-    applied = F.col("applied")
-    between_neighbours = F.transform(applied, lambda number, at: _run(number + 1, F.get(applied, at + 1) - 1))
-    runs = F.filter(between_neighbours, lambda run: run["first_seq"] <= run["last_seq"])
-    return chunks.agg(F.sort_array(F.collect_set(_applied_sequence())).alias("applied")).select(*THREAD, F.inline(runs))
+def _runs_inside(applied: Column) -> Column:
+    """The unapplied runs between the sorted applied numbers of one chunk, some of them empty."""
+    return F.transform(applied, lambda number, at: _run(number + 1, F.get(applied, at + 1) - 1))
 
 
-def _runs_across(chunks: GroupedData) -> DataFrame:
-    """The unapplied runs that end at a chunk's first applied number or at the end of the thread."""
-    in_thread = Window.partitionBy(*THREAD).orderBy("chunk")
+def _runs_across(in_thread: WindowSpec) -> Column:
+    """The unapplied runs, perhaps empty, that end at a chunk's first applied number and at the end of the thread."""
     open_since = F.coalesce(
         F.max("last_applied").over(in_thread.rowsBetween(Window.unboundedPreceding, -1)) + 1,
         F.min("first_listed").over(in_thread),
     )
     thread_end = F.when(F.lead("chunk").over(in_thread).isNull(), F.col("last_listed"))
-    runs = F.array(
-        _run(F.col("open_since"), F.col("first_applied") - 1),
-        _run(F.coalesce(F.col("last_applied") + 1, "open_since"), F.col("thread_end"), is_tail=True),
-    )
-    return (
-        chunks.agg(
-            F.min("sequence_no").alias("first_listed"),
-            F.max("sequence_no").alias("last_listed"),
-            F.min(_applied_sequence()).alias("first_applied"),
-            F.max(_applied_sequence()).alias("last_applied"),
-        )
-        .withColumns({"open_since": open_since, "thread_end": thread_end})
-        .select(*THREAD, F.inline(runs))
-        .where(F.col("first_seq") <= F.col("last_seq"))
+    return F.array(
+        _run(open_since, F.col("first_applied") - 1),
+        _run(F.coalesce(F.col("last_applied") + 1, open_since), thread_end, is_tail=True),
     )
 
 
 def unapplied_log_ranges(archived_logs: DataFrame, captures: DataFrame, topology: DataFrame) -> DataFrame:
     """The runs of sequence numbers that a standby has not applied, whether they are listed or not.
 
-    A thread is cut into chunks of sequence numbers, so the window over it sees one row per chunk.
+    A thread is cut into chunks of sequence numbers. Only the ends of its chunks meet in the window over it,
+    while the numbers of each chunk pass in a lane of their own.
     """
-    chunks = archived_logs.groupBy(*THREAD, chunk_number(F.col("sequence_no"), CHUNK_LOGS).alias("chunk"))
     with_standby = topology.where("is_standby").select(*DATABASE).distinct()
     protected = captures.join(with_standby, DATABASE, "left_semi").select(*INCARNATION)
+    chunks = archived_logs.groupBy(*THREAD, chunk_number(F.col("sequence_no"), CHUNK_LOGS).alias("chunk")).agg(
+        F.min("sequence_no").alias("lowest"),
+        F.max("sequence_no").alias("highest"),
+        F.sort_array(F.collect_set(_applied_sequence())).alias("numbers"),
+    )
+    ends_and_numbers = """stack(2,
+        NULL, lowest, highest, array_min(numbers), array_max(numbers), slice(numbers, 1, 0),
+        chunk, NULL, NULL, NULL, NULL, numbers
+    ) AS (lane, first_listed, last_listed, first_applied, last_applied, applied)"""
+    runs = F.concat(_runs_across(Window.partitionBy(*THREAD, "lane").orderBy("chunk")), _runs_inside(F.col("applied")))
     n_logs = (F.col("last_seq") - F.col("first_seq") + 1).alias("n_logs")
-    return splittable_join(_runs_inside(chunks).unionByName(_runs_across(chunks)), protected, INCARNATION).select(
-        *CAPTURE, "thread_no", "first_seq", "last_seq", n_logs, "is_tail"
+    return (
+        splittable_join(chunks, protected, INCARNATION)
+        .selectExpr(*THREAD, "chunk", ends_and_numbers)
+        .select(*THREAD, runs.alias("runs"))
+        .select(*THREAD, F.inline_outer("runs"))
+        .where(F.col("first_seq") <= F.col("last_seq"))
+        .select(*CAPTURE, "thread_no", "first_seq", "last_seq", n_logs, "is_tail")
     )

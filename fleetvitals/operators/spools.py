@@ -168,43 +168,56 @@ def spool_rows(files: DataFrame, kinds: Iterable[str] = SPOOL_KINDS) -> DataFram
     )
 
 
-def as_cells(rows: DataFrame) -> DataFrame:
-    """Rows with `headings` and `cells` as one row per `col_no`, `heading` and `cell`. Empty text is null."""
-    index = F.col("index")
-    return (
-        rows.select("*", F.posexplode_outer("cells").alias("index", "cell"))
-        .withColumns(
-            {
-                "col_no": index + 1,
-                "heading": null_if_empty(F.get("headings", index)),
-                "cell": null_if_empty(F.col("cell")),
-            }
-        )
-        .drop("index", "headings", "cells")
+def spool_table_scan(files: DataFrame) -> DataFrame:
+    """Every cell of every spool with its heading and, where it is one, its number. Empty text is null."""
+    index, cell = F.col("index"), F.col("cell")
+    rows = spool_rows(files).where(F.col("row_no").isNotNull())
+    return rows.select("*", F.posexplode_outer("cells").alias("index", "cell")).select(
+        "path",
+        "kind",
+        "row_no",
+        (index + 1).alias("col_no"),
+        null_if_empty(F.get("headings", index)).alias("heading"),
+        null_if_empty(cell).alias("cell"),
+        parse_number(cell).alias("num"),
     )
 
 
-def from_cells(cells: DataFrame, row_key: list[str]) -> DataFrame:
-    """The inverse of `as_cells`, for rows that `row_key` identifies."""
-    entry = F.struct("col_no", *[F.coalesce(name, F.lit("")).alias(name) for name in ("heading", "cell")])
-    rows = cells.groupBy(*row_key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return rows.select(*row_key, F.col("entries.heading").alias("headings"), F.col("entries.cell").alias("cells"))
+def spool_cell(kind: str, name: str) -> Column:
+    """The text of a named field in a `spool_rows` row of this kind; null if it is empty or absent.
 
-
-def spool_table_scan(files: DataFrame) -> DataFrame:
-    """Every cell of every spool with its heading and, where it is one, its number."""
-    cells = as_cells(spool_rows(files).where(F.col("row_no").isNotNull()))
-    return cells.select("path", "kind", "row_no", "col_no", "heading", "cell", parse_number(F.col("cell")).alias("num"))
+    Where a kind has fields that count from the end, a spool with too few columns lacks those in the middle.
+    """
+    position, fields = FIELDS[kind][name].position, FIELDS[kind].values()
+    cell = null_if_empty(F.try_element_at("cells", F.lit(position)))
+    in_middle = position > 1 and any(field.position < 0 for field in fields)
+    return F.when(F.size("cells") >= len(fields), cell) if in_middle else cell
 
 
 def spool_field(kind: str, name: str) -> Column:
-    """A named field of a `spool_rows` row of this kind: text or a number, null if absent."""
-    field = FIELDS[kind][name]
-    cell = F.try_element_at("cells", F.lit(field.position))
-    return parse_number(cell) if field.is_number else null_if_empty(cell)
+    """`spool_cell`, as a number if the field is one."""
+    return parse_number(spool_cell(kind, name)) if FIELDS[kind][name].is_number else spool_cell(kind, name)
 
 
 def spool_listing(files: DataFrame, kind: str) -> DataFrame:
     """All spools of one kind as one table of named and typed columns."""
     fields = [spool_field(kind, name).alias(name) for name in FIELDS[kind]]
     return spool_rows(files, [kind]).where(F.col("row_no").isNotNull()).select(*FILE, "row_no", *fields).drop("kind")
+
+
+def with_named_cells(rows: DataFrame, kind: str) -> DataFrame:
+    """`spool_rows` of one kind with a text column per field, fit for CSV.
+
+    The headings become a JSON list, and so do the cells, as `other_layout`, if there are more or fewer than fields.
+    """
+    other_layout = F.when(F.size("cells") != len(FIELDS[kind]), F.to_json("cells"))
+    named = {name: spool_cell(kind, name) for name in FIELDS[kind]}
+    return rows.withColumns(named | {"headings": F.to_json("headings"), "other_layout": other_layout}).drop("cells")
+
+
+def from_named_cells(rows: DataFrame, kind: str) -> DataFrame:
+    """The inverse of `with_named_cells`."""
+    named = ", ".join(f"coalesce({name}, '')" for name in FIELDS[kind])
+    cells = F.expr(f"coalesce(from_json(other_layout, 'array<string>'), array({named}))")
+    arrays = {"headings": F.from_json("headings", "array<string>"), "cells": cells}
+    return rows.withColumns(arrays).drop(*FIELDS[kind], "other_layout")

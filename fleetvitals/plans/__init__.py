@@ -4,6 +4,6 @@ Queries that write also take `dest`, and return what it holds afterwards. Withou
 folder under `spark.checkpoint.dir`. The histories merge all snapshots, or only those from `since` on.
 """
 
-# The period whose alerts are reported unless a query is given other dates.
+# The period whose alerts a query reports when it is called without dates. The command line always asks for them.
 ALERTS_FROM = "2025-02-01"
 ALERTS_TO = "2025-06-20"

@@ -75,12 +75,12 @@ def awr_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def awr_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sub-tables of each instance's workload report, as the health report shows them."""
-    return workload.split_grid(workload.chosen_grid(_files(spark, data_dir)))
+    return workload.split_grid(workload.chosen_grids(_files(spark, data_dir)))
 
 
 def awr_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's efficiency percentages and how they moved since the last report."""
-    return workload.efficiency_trend(workload.chosen_grid(_files(spark, data_dir)))
+    return workload.efficiency_trend(workload.grid_rows(workload.chosen_grids(_files(spark, data_dir))))
 
 
 def findings_sections(spark: SparkSession, data_dir: str) -> DataFrame:

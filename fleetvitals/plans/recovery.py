@@ -62,8 +62,7 @@ def redo_log_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redo_log_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The redo groups with their member files and sizes."""
-    fleet = Fleet.at(spark, data_dir)
-    return redo.redo_log_members(fleet.view("logs"), fleet.view("logfiles"))
+    return redo.redo_log_members(Fleet.at(spark, data_dir).table("db_captures"))
 
 
 def control_files(spark: SparkSession, data_dir: str) -> DataFrame:

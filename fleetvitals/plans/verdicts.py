@@ -1,14 +1,11 @@
 """Queries that judge the health of databases and servers."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.times import epoch_seconds
 from fleetvitals.jobs import histories, listings
 from fleetvitals.keys import BUNDLE
-from fleetvitals.operators import catalog, growth, log_switches, servers, spools, storage, verdicts
+from fleetvitals.operators import catalog, growth, log_switches, servers, spools, verdicts
 from fleetvitals.session import scratch_folder
 from fleetvitals.sources.fleet import Fleet
 
@@ -16,9 +13,9 @@ from fleetvitals.sources.fleet import Fleet
 def _judge_databases(spark: SparkSession, data_dir: str, check: verdicts.Check) -> DataFrame:
     fleet = Fleet.at(spark, data_dir)
     files, topology = fleet.table("bundle_files"), fleet.table("topology")
-    readings = verdicts.spool_readings(spools.spool_rows(files, [check.kind]), topology, [check])
-    judged = verdicts.verdicts(catalog.list_bundles(files), topology, readings, [check])
-    return judged.drop("check_name").withColumnRenamed("entity", "db_name")
+    readings = verdicts.spool_readings(spools.spool_rows(files, [check.kind]), [check])
+    judged = verdicts.verdicts(catalog.list_bundles(files), topology, readings, [check], by_instance=True)
+    return judged.drop("check_name", "n_rows").withColumnRenamed("entity", "db_name")
 
 
 def size_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,7 @@ def check_filesystems(spark: SparkSession, data_dir: str) -> DataFrame:
     files = fleet.table("bundle_files")
     readings = verdicts.table_readings(servers.filesystem_usage(files), check, F.col("row_no"))
     judged = verdicts.verdicts(catalog.list_bundles(files), fleet.table("topology"), readings, [check])
-    return judged.drop("check_name").withColumnRenamed("entity", "server")
+    return judged.drop("check_name", "n_rows").withColumnRenamed("entity", "server")
 
 
 def check_cluster_resources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +61,7 @@ def check_cluster_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict per server on instances that its listener cannot hand connections to."""
+    """A verdict per server on a listener that is down, or that cannot hand connections to an instance."""
     return servers.check_listeners(Fleet.at(spark, data_dir).table("bundle_files"))
 
 
@@ -75,17 +72,15 @@ def check_log_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tablespace, backup, standby and disk-group verdicts straight from the exported views, without spools."""
+    """The tablespace, backup, standby and disk-group verdicts straight from the exported views, without spools.
+
+    The standby verdict rests on `standby_gap`, and so says "in-sync" even if another thread has applied nothing at
+    all. `unapplied_log_ranges` and `listing_blind_spots` show such threads.
+    """
     fleet = Fleet.at(spark, data_dir)
-    sources = [
-        (listings.tablespace_max_usage(fleet), verdicts.tablespace_check(), -F.col("u_percent")),
-        (listings.recent_backups(fleet), verdicts.backup_check(), epoch_seconds(F.col("start_time"))),
-        (listings.standby_gap(fleet), verdicts.standby_check(), F.col("thread_no")),
-        (storage.diskgroup_usage(fleet.view("diskgroups")), verdicts.asm_check(), -F.col("pct_used")),
-    ]
-    readings = reduce(DataFrame.unionByName, [verdicts.table_readings(*source) for source in sources])
+    judged = {name: listings.DATABASE_LISTINGS[name].rows(fleet) for name in listings.JUDGED_LISTINGS.values()}
     bundles = fleet.table("db_captures").select(*BUNDLE).distinct()
-    return verdicts.verdicts(bundles, fleet.table("topology"), readings, [check for _, check, _ in sources])
+    return listings.listing_verdicts(bundles, fleet.table("topology"), judged, listings.VIEW_CHECKS).drop("n_rows")
 
 
 def verdict_history(spark: SparkSession, data_dir: str, dest: str | None = None, since: str = "") -> DataFrame:

@@ -1,68 +1,55 @@
-"""Reading collected bundles from their folders, as the tables `bundle_files` and `alert_lines`."""
+"""Dated bundle folders of any suffix, and the stored tables into which they are ingested."""
 
-from urllib.parse import unquote, urlparse
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.text import replace
-from fleetvitals.keys import LOG
-from fleetvitals.operators.catalog import classify
-from fleetvitals.operators.skew import running_sum, splittable_join, with_running
-from fleetvitals.sources.folders import locate
-
-_ALERT_LOG_GLOB = "alert_*.log"
-_ALERT_LOG_NAME = r"\Aalert_.*\.log\z"
-
-
-def _root_length(spark: SparkSession, root: str) -> int:
-    storage, location = locate(spark, root)
-    return len(storage.makeQualified(location).toUri().getPath().rstrip("/")) + 1
-
-
-def _relative_path(root_length: int) -> Column:
-    """The path below the root of the file that a row came from."""
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
-    return F.substr(F.url_decode(replace(encoded, "+", "%2B")), F.lit(root_length + 1))
-
-
-def read_bundle_files(spark: SparkSession, root: str, keep_empty_files: bool = True) -> DataFrame:
-    """One row per file under `root`. Alert logs get a null content; `read_alert_logs` reads them in parallel.
-
-    Spark scans no row for a file of zero bytes, so these are taken from its listing and dated 1970.
-    For very long listings, turn `keep_empty_files` off; such files then count as missing.
-    """
-    root_length = _root_length(spark, root)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    is_log = F.col("_metadata.file_name").rlike(_ALERT_LOG_NAME)
-    described = [
-        _relative_path(root_length).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    ]
-    logs = scan.where(is_log).select(*described)
-    files = scan.where(~is_log).select(*described, "content").unionByName(logs, allowMissingColumns=True)
-    if not keep_empty_files:
-        return files
-    listing = [(unquote(urlparse(uri).path)[root_length:],) for uri in scan.inputFiles()]
-    empty = spark.createDataFrame(listing, "path string").join(files, "path", "left_anti")
-    unknown_time = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.unionByName(empty.withColumns({"modified_at": unknown_time, "content": F.lit(b"")}))
-
+from fleetvitals.keys import BUNDLE, LOG
+from fleetvitals.operators.catalog import STANDARD_SUFFIX
+from fleetvitals.sources.bundle_table import BundleTable
+
+# A bundle's files lie at any depth below SITE/YYYYMMDD or SITE/YYYYMMDD_SUFFIX.
+IN_DATED_FOLDER = r"\A[^/]+/[0-9]{8}(?:_[^/]*)?/"
+_ALERT_LOG = rf"{IN_DATED_FOLDER}[^/]+/([^/]+)/alert_\1\.log\z"
+
+# An alert log has a null content here, and a folder of its own among the lines.
+FILES = BundleTable(
+    "ingested/bundle_files",
+    "site string, snapshot string, path string, modified_at timestamp_ntz, n_bytes bigint, content binary",
+    order=["path"],
+    format="parquet",
+)
+LOG_LINES = BundleTable(
+    "ingested/alert_lines",
+    "site string, snapshot string, log string, line_no bigint, line string",
+    order=["line_no"],
+    format="parquet",
+    folders=[*BUNDLE, "log"],
+)
+INGESTED = {"bundle_files": FILES, "alert_lines": LOG_LINES}
+
+
+def with_place(files: DataFrame) -> DataFrame:
+    """Add `site`, `snapshot` and `suffix`, and for an alert log its `log`, which is FOLDER/SERVER/INSTANCE."""
+    folder = F.split_part("path", F.lit("/"), F.lit(2))
+    log = F.substring_index(F.substring_index("path", "/", 4), "/", -3)
+    return files.withColumns(
+        {
+            "site": F.substring_index("path", "/", 1),
+            "snapshot": F.left(folder, F.lit(8)),
+            "suffix": F.when(F.length(folder) > 8, F.substr(folder, F.lit(10))),
+            "log": F.when(F.col("path").rlike(_ALERT_LOG), log),
+        }
+    )
 
-def read_alert_logs(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
-    """One row per line, numbered from 1, of the alert logs under `root`: all, or those whose `path` is in `only`.
 
-    A large log is read in splits. Lines are numbered within their split, and the splits are chained
-    by their line counts.
-    """
-    scan = spark.read.options(recursiveFileLookup="true", pathGlobFilter=_ALERT_LOG_GLOB).text(root)
-    lines = scan.select(
-        _relative_path(_root_length(spark, root)).alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("scan_order"),
-        F.make_valid_utf8("value").alias("line"),
+def as_input_table(name: str, rows: DataFrame, suffix: str | None) -> DataFrame:
+    """Stored rows as the input table `name`: those of folders with this suffix, as if they had the standard one."""
+    ending = "/" if suffix is None else f"_{suffix}/"
+    if name == "alert_lines":
+        lines = rows.where(F.substr("log", F.lit(9)).startswith(ending))
+        return lines.withColumn("instance_name", F.substring_index("log", "/", -1)).select(*LOG, "line_no", "line")
+    dated = F.regexp_extract("path", r"\A[^/]+/[0-9]{8}", 0)
+    rest = F.substr("path", F.length(dated) + len(ending) + 1)
+    return rows.where((dated != "") & F.col("path").startswith(F.concat(dated, F.lit(ending)))).select(
+        F.concat(dated, F.lit(f"_{STANDARD_SUFFIX}/"), rest).alias("path"), "modified_at", "content"
     )
-    if only is not None:
-        lines = splittable_join(lines, only.select("path"), ["path"], "left_semi")
-    numbered = with_running(lines, ["path"], F.col("split"), ["scan_order"], line_no=running_sum(F.lit(1)))
-    return classify(numbered, ["alert"]).select(*LOG, "line_no", "line")

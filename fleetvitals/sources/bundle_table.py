@@ -8,22 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.columns import sort_order
 from fleetvitals.keys import BUNDLE
 from fleetvitals.operators.skew import splittable_join
-from fleetvitals.sources.fleet import no_rows
 from fleetvitals.sources.folders import has_data_files
 from fleetvitals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
-from fleetvitals.sources.schemas import column_names
+from fleetvitals.sources.schemas import column_names, no_rows
 from fleetvitals.sources.staging import Staging
 
 _log = logging.getLogger(__name__)
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
-
-def sort_order(names: Sequence[str]) -> list[Column]:
-    """Sort keys in which null is the largest value. A leading '-' sorts that column descending."""
-    return [F.desc_nulls_first(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
+_SPECIAL_IN_FOLDER = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 @dataclass(frozen=True)
@@ -40,9 +36,12 @@ class BundleTable:
     format: str = "csv"
     folders: Sequence[str] = tuple(BUNDLE)
 
+    def exists(self, spark: SparkSession, root: str) -> bool:
+        return has_data_files(spark, self._path(root))
+
     def read(self, spark: SparkSession, root: str, bundles: DataFrame | None = None) -> DataFrame:
         """The stored rows, of all bundles or only of `bundles`. A missing table has no rows."""
-        if not has_data_files(spark, self._path(root)):
+        if not self.exists(spark, root):
             return no_rows(spark, self.schema)
         columns = column_names(self.schema)
         rows = spark.read.load(self._path(root), self.format, self.schema, **READ_OPTIONS[self.format])
@@ -58,27 +57,41 @@ class BundleTable:
     def replace(self, rows: DataFrame, root: str, bundles: DataFrame) -> None:
         """Make `rows` the content of `bundles`, and leave all other bundles alone.
 
-        A folder of these bundles that has no rows any more is overwritten with a placeholder.
+        A folder of these bundles that has no rows any more is overwritten with a placeholder. If `bundles`
+        has further columns of `folders`, only those parts of the bundles are replaced.
         """
         spark = rows.sparkSession
-        if not has_data_files(spark, self._path(root)):
+        if not self.exists(spark, root):
             self._append(rows, root)
             return
         with Staging(spark) as stage:
             rows = stage(rows)
             emptied = (
                 self._stored_folders(spark, root)
-                .join(bundles, BUNDLE, "left_semi")
+                .join(bundles, [name for name in self.folders if name in bundles.columns], "left_semi")
                 .join(rows.select(*self.folders).distinct(), list(self.folders), "left_anti")
             )
             self._overwrite_folders(rows.unionByName(emptied, allowMissingColumns=True), root)
 
     def seed(self, rows: DataFrame, root: str) -> None:
         """Add `rows` for the bundles that have nothing stored yet. No existing file is touched."""
-        spark = rows.sparkSession
-        if has_data_files(spark, self._path(root)):
-            rows = splittable_join(rows, self._stored_folders(spark, root), BUNDLE, "left_anti")
-        self._append(no_rows(spark, self.schema).unionByName(rows, allowMissingColumns=True), root)
+        all_columns = no_rows(rows.sparkSession, self.schema)
+        self._append(all_columns.unionByName(self.lacking(rows, root), allowMissingColumns=True), root)
+
+    def lacking(self, rows: DataFrame, root: str) -> DataFrame:
+        """Those of `rows` whose folder holds no file."""
+        if not self.exists(rows.sparkSession, root):
+            return rows
+        return splittable_join(rows, self._stored_folders(rows.sparkSession, root), self.folders, "left_anti")
+
+    def folder_path(self) -> Column:
+        """The folder of a row within the table, with special characters escaped as Spark's writers do."""
+
+        def escaped(char: Column) -> Column:
+            return F.when(char.rlike(_SPECIAL_IN_FOLDER), F.format_string("%%%02X", F.ascii(char))).otherwise(char)
+
+        values = [F.array_join(F.transform(F.split(name, ""), escaped), "") for name in self.folders]
+        return F.format_string("/".join(f"{name}=%s" for name in self.folders), *values)
 
     def _append(self, rows: DataFrame, root: str) -> None:
         # With an attempt number of its own, an append cannot adopt the leftovers of one that was stopped.

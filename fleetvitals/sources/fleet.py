@@ -7,27 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.keys import CAPTURE, INSTANCE
+from fleetvitals.operators.catalog import STANDARD_SUFFIX
+from fleetvitals.sources.bundle_folders import INGESTED, as_input_table
 from fleetvitals.sources.folders import exists
-from fleetvitals.sources.schemas import CAPTURE_VIEWS, INSTANCE_VIEWS, SPACE_VIEWS, TABLES
+from fleetvitals.sources.schemas import CAPTURE_VIEWS, INSTANCE_VIEWS, SPACE_VIEWS, TABLES, no_rows
 from fleetvitals.sources.view_exports import read_view_exports
 
 # A new fleet has no review sheets yet.
 OPTIONAL_TABLES = {"alert_reviews"}
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
-    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) WHERE false")
-
-
-def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _read_table(spark: SparkSession, folder: str, suffix: str | None, name: str) -> DataFrame:
     stem = f"{folder}/{name}"
     if not exists(spark, f"{stem}.parquet"):
         if exists(spark, f"{stem}.csv"):
             return read_view_exports(spark, f"{stem}.csv", name)
+        if _is_ingested(spark, folder, name):
+            return as_input_table(name, INGESTED[name].read(spark, folder), suffix)
         if name in OPTIONAL_TABLES and exists(spark, folder):
             return no_rows(spark, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(f"{stem}.parquet")
+    table = spark.read.schema(TABLES[name]).parquet(f"{stem}.parquet")
+    return as_input_table(name, table, suffix) if name == "bundle_files" and suffix != STANDARD_SUFFIX else table
+
+
+def _is_ingested(spark: SparkSession, folder: str, name: str) -> bool:
+    return name in INGESTED and exists(spark, f"{folder}/{INGESTED[name].name}")
 
 
 class Fleet:
@@ -39,9 +43,12 @@ class Fleet:
         self._loaded: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "Fleet":
-        """The tables `folder/NAME.parquet` or else `folder/NAME.csv`, each one file or a folder of files."""
-        return cls(spark, partial(_read_table, spark, folder))
+    def at(cls, spark: SparkSession, folder: str, suffix: str | None = STANDARD_SUFFIX) -> "Fleet":
+        """The tables `folder/NAME.parquet`, or else `folder/NAME.csv`, or else what the ingest job stored there.
+
+        The bundles are the folders named YYYYMMDD_`suffix`, or just YYYYMMDD if the suffix is None.
+        """
+        return cls(spark, partial(_read_table, spark, folder, suffix))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Fleet":
@@ -69,11 +76,15 @@ class Fleet:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The table `folder/NAME.parquet` as a stream of the Parquet files that arrive in it.
+    """The table `folder/NAME.parquet`, or else the ingested one, as a stream of the files that arrive in it.
 
     A backlog is worked off in several batches. No file is too old: by default, Spark would ignore one
     that was written more than a week before the newest.
     """
-    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    if not exists(spark, f"{folder}/{name}.parquet") and _is_ingested(spark, folder, name):
+        # A file that the ingest job has replaced since is followed by one with all its rows.
+        stored = reader.schema(INGESTED[name].schema).option("ignoreMissingFiles", "true")
+        return as_input_table(name, stored.parquet(f"{folder}/{INGESTED[name].name}"), STANDARD_SUFFIX)
     # The file source takes a lone file only through a pattern.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")

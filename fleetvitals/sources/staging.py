@@ -32,10 +32,13 @@ class Staging:
         return self
 
     def __call__(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(rows, self.new_folder())
+
+    def new_folder(self) -> str:
+        """Name a folder that does not exist yet, and that goes when the block ends."""
         folder = scratch_folder(self._spark, "staged")
-        table = _write_and_read(rows, folder)
         self._own_folders.append(folder)
-        return table
+        return folder
 
     def keep_latest(self) -> None:
         """Leave the table staged last in place, because it is the result."""

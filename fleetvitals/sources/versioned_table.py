@@ -1,91 +1,106 @@
 """Parquet tables that are updated by merging, for histories and streaming state."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.sources.fleet import no_rows
+from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.folders import glob
 from fleetvitals.sources.formats import WRITE_OPTIONS
-from fleetvitals.sources.staging import Staging
+from fleetvitals.sources.schemas import column_names, no_rows
 
 _log = logging.getLogger(__name__)
 
-BY_SITE = "pmod(xxhash64(site), 16)"
-BY_SNAPSHOT_MONTH = "coalesce(try_cast(left(snapshot, 6) AS int), 0)"
+# Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on.
+_SPANS = [8**level for level in range(6, -1, -1)]
+_BUCKETS = 1 << 16
 
 
-def by_month(time_column: str) -> str:
-    return f"year({time_column}) * 100 + month({time_column})"
+def newest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """A way to combine in which the row merged last replaces all others with its key."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = F.struct(*[column for column in rows.columns if column not in key])
+        return rows.groupBy(*key).agg(F.max_by(values, "version").alias("newest")).select(*key, "newest.*")
+
+    return combine
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table under `root/name/version=N/part=P`, for one writer at a time.
+    """A table under `root/name/version=N`, for one writer at a time.
 
-    A merge writes only the parts that it touches, into a new version, and changes no existing file.
-    A version counts once Spark has marked it with `_SUCCESS`, so a merge that stops midway leaves
-    the table as it was.
+    A merge writes just its own rows as a new version, and changes no existing file. `combine` folds rows of
+    several versions, told apart by a column `version`, into one row per key. Readers apply it, and so do the
+    versions that take in earlier ones, which keeps the versions to read, and the rewrites of a row, logarithmic.
 
-    `part` is a SQL expression over the table's key that gives one of a few integers, such as a
-    month. A part is a folder, not a task: a large one is written and read in parallel.
+    A version counts once Spark has marked it with `_SUCCESS`, so a merge that stops midway leaves no trace.
+    Rows are stored in the order of a hash of `lookup_key`, so that `read_related` can skip most of them.
     """
 
     name: str
     schema: str
-    part: str
+    combine: Callable[[DataFrame], DataFrame]
+    lookup_key: Sequence[str] = ("site",)
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The table as of its newest finished version; empty before the first merge."""
-        return self._read(spark, list(self._current_folders(spark, root).values()))
-
-    def merge(self, changes: DataFrame, root: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts that `changes` touches by `combine(their stored rows, changes)`."""
-        spark = changes.sparkSession
-        current = self._current_folders(spark, root)
-        with Staging(spark) as stage:
-            touched = []
-            if current:
-                changes = stage(changes)
-                parts = changes.select(F.expr(self.part)).distinct().collect()
-                touched = [current[part] for (part,) in parts if part in current]
-            stored = self._read(spark, touched)
-            version = 1 + max(map(_number, glob(spark, f"{root}/{self.name}/version=*")), default=0)
-            (
-                combine(stored, changes)
-                .select(*stored.columns, F.expr(self.part).alias("part"))
-                .hint("rebalance", "part")
-                .write.options(**WRITE_OPTIONS["parquet"])
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(f"{root}/{self.name}/version={version}", partitionBy="part")
-            )
-        _log.info("merged version %d of %s/%s, rewriting %d stored parts", version, root, self.name, len(touched))
-
-    def upsert(self, changes: DataFrame, root: str, key: Sequence[str]) -> None:
-        """Insert `changes`, replacing stored rows with the same key."""
-        self.merge(changes, root, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
-
-    def superseded_folders(self, spark: SparkSession, root: str) -> list[str]:
-        """The folders that no longer count, for a retention job to remove between merges."""
-        current = set(self._current_folders(spark, root).values())
-        return sorted(set(glob(spark, f"{root}/{self.name}/version=*/part=*")) - current)
-
-    def _current_folders(self, spark: SparkSession, root: str) -> dict[int, str]:
-        """For each part, its folder in the newest finished version that has it."""
-        finished = {_parent(marker) for marker in glob(spark, f"{root}/{self.name}/version=*/_SUCCESS")}
-        folders = [part for part in glob(spark, f"{root}/{self.name}/version=*/part=*") if _parent(part) in finished]
-        return {_number(part): part for part in sorted(folders, key=lambda part: _number(_parent(part)))}
-
-    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(spark, self.schema)
-
-
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+        folders = list(_live_versions(spark, f"{root}/{self.name}").values())
+        rows = self._stored(spark, folders).drop("bucket")
+        return (self.combine(rows) if len(folders) > 1 else rows).select(*column_names(self.schema))
+
+    def read_related(self, rows: DataFrame, root: str) -> DataFrame:
+        """The part of the table that shares its `lookup_key` with one of `rows`."""
+        spark = rows.sparkSession
+        buckets = ", ".join(str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect())
+        folders = list(_live_versions(spark, f"{root}/{self.name}").values())
+        nearby = self._stored(spark, folders).where(f"bucket IN ({buckets or 'NULL'})").drop("bucket")
+        related = splittable_join(nearby, rows.select(*self.lookup_key).distinct(), self.lookup_key, "left_semi")
+        return (self.combine(related) if len(folders) > 1 else related).select(*column_names(self.schema))
+
+    def exists(self, spark: SparkSession, root: str) -> bool:
+        return bool(_live_versions(spark, f"{root}/{self.name}"))
+
+    def merge(self, changes: DataFrame, root: str) -> None:
+        """Add `changes` to the table."""
+        spark, columns = changes.sparkSession, column_names(self.schema)
+        live = _live_versions(spark, f"{root}/{self.name}")
+        number = max(live, default=0) + 1
+        span = next(span for span in _SPANS if number % span == 0)
+        taken_in = self._stored(spark, [folder for version, folder in live.items() if version > number - span])
+        version = F.lit(number).cast("long").alias("version")
+        (
+            self.combine(taken_in.drop("bucket").union(changes.select(*columns, version)))
+            .select(*columns, version, self._bucket())
+            .sortWithinPartitions("bucket")
+            .write.options(**WRITE_OPTIONS["parquet"])
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{root}/{self.name}/version={number}/{uuid.uuid4().hex}")
+        )
+        _log.info("merged version %d of %s/%s", number, root, self.name)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.lookup_key), F.lit(_BUCKETS)).alias("bucket")
+
+    def _stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, version bigint, bucket int"
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
+def superseded_folders(spark: SparkSession, table_folder: str) -> list[str]:
+    """The folders of a `VersionedTable` that no longer count, for a retention job to remove between merges."""
+    return sorted(set(glob(spark, f"{table_folder}/version=*/*")) - set(_live_versions(spark, table_folder).values()))
+
+
+def _live_versions(spark: SparkSession, table_folder: str) -> dict[int, str]:
+    """The finished versions that no later one has taken in. They are found by their numbers, not by a listing."""
+    live, reached = {}, 0
+    for span in _SPANS:
+        while marks := glob(spark, f"{table_folder}/version={reached + span}/*/_SUCCESS"):
+            reached += span
+            live[reached] = marks[0].removesuffix("/_SUCCESS")
+    return live

@@ -5,8 +5,6 @@ an ignore string can do any of that, so the job keeps one small mark for each su
 It then counts the logs that a batch touched afresh from their marks.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,23 +14,26 @@ from fleetvitals.functions.times import hour_start
 from fleetvitals.keys import LOG
 from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule, chunk_of, clean_lines, header_time, is_header
 from fleetvitals.operators.skew import running_max, with_running
-from fleetvitals.sources.versioned_table import BY_SNAPSHOT_MONTH, VersionedTable
-from fleetvitals.streaming.batches import BatchLog, start_batches
+from fleetvitals.sources.versioned_table import VersionedTable, newest_by
+from fleetvitals.streaming.batches import start_batches
 
 _LOG = "site string, snapshot string, instance_name string"
 
-MARKS = BatchLog(
+MARKS = VersionedTable(
     "alert_marks",
     f"{_LOG}, line_no bigint, is_header boolean, ts timestamp_ntz, has_keyword boolean, is_ignored boolean",
-    BY_SNAPSHOT_MONTH,
+    lambda marks: marks.dropDuplicates([*LOG, "line_no"]),
+    lookup_key=LOG,
 )
 COUNTS = VersionedTable(
-    "alert_counts", f"{_LOG}, hour_start timestamp_ntz, n_blocks bigint, n_notable bigint", BY_SNAPSHOT_MONTH
+    "alert_counts",
+    f"{_LOG}, hour_start timestamp_ntz, n_blocks bigint, n_notable bigint",
+    newest_by(*LOG, "hour_start"),
 )
 
 
 def line_marks(lines: DataFrame, rule: NotableRule) -> DataFrame:
-    """What each distinct line means for its block; lines that mean nothing are left out."""
+    """What each line means for its block; lines that mean nothing are left out."""
     line, opens_block = F.col("line"), F.col("opens_block")
     meanings = {
         "is_header": opens_block,
@@ -44,7 +45,6 @@ def line_marks(lines: DataFrame, rule: NotableRule) -> DataFrame:
         computed_once(clean_lines(lines).withColumn("opens_block", is_header(line)), **meanings)
         .where("is_header OR has_keyword OR is_ignored")
         .select(*LOG, "line_no", *meanings)
-        .distinct()
     )
 
 
@@ -61,16 +61,15 @@ def hourly_counts(marks: DataFrame) -> DataFrame:
     )
 
 
-def count_batch(lines: DataFrame, batch_id: int, dest: str, rule: NotableRule = DEFAULT_RULE) -> None:
+def count_batch(lines: DataFrame, dest: str, rule: NotableRule = DEFAULT_RULE) -> None:
     """Store a batch's marks, then count the logs that it touched afresh."""
-    MARKS.append(line_marks(lines, rule), dest, batch_id)
-    marks = MARKS.read_related(lines.sparkSession, dest, batch_id, LOG)
-    COUNTS.upsert(hourly_counts(marks), dest, [*LOG, "hour_start"])
+    MARKS.merge(line_marks(lines, rule), dest)
+    COUNTS.merge(hourly_counts(MARKS.read_related(lines, dest)), dest)
 
 
 def start(lines: DataFrame, dest: str, every: str | None = None, rule: NotableRule = DEFAULT_RULE) -> StreamingQuery:
     """Follow a stream of `alert_lines`."""
-    return start_batches(lines, dest, COUNTS.name, partial(count_batch, dest=dest, rule=rule), every)
+    return start_batches(lines, dest, COUNTS.name, lambda batch, _: count_batch(batch, dest, rule), every)
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:

@@ -5,18 +5,16 @@ jobs therefore keep their state in Parquet tables rather than in Spark's state s
 write is idempotent: a batch that is replayed after a stop changes nothing twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetvitals.operators.skew import splittable_join
-from fleetvitals.sources.fleet import no_rows
-from fleetvitals.sources.folders import glob
+from fleetvitals.sources.folders import has_data_files
 from fleetvitals.sources.formats import WRITE_OPTIONS
-from fleetvitals.sources.schemas import column_names
+from fleetvitals.sources.schemas import column_names, no_rows
 
 
 def start_batches(
@@ -30,31 +28,23 @@ def start_batches(
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table under `root/name/batch=N/part=P` that grows by one folder per batch.
-
-    `part` is a SQL expression as in `VersionedTable`. A replayed batch replaces its own folder.
-    """
+    """A table under `root/name/batch=N` that grows by one folder per batch. A replayed batch replaces its own."""
 
     name: str
     schema: str
-    part: str = "0"
 
     def append(self, rows: DataFrame, root: str, batch_id: int) -> None:
         """Store the rows of one batch."""
         (
-            rows.select(*column_names(self.schema))
-            .withColumns({"batch": F.lit(batch_id), "part": F.expr(self.part)})
+            rows.select(*column_names(self.schema), F.lit(batch_id).alias("batch"))
             .write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS["parquet"])
-            .parquet(f"{root}/{self.name}", mode="overwrite", partitionBy=["batch", "part"])
+            .parquet(f"{root}/{self.name}", mode="overwrite", partitionBy="batch")
         )
 
-    def read(self, spark: SparkSession, root: str, batch: int | str = "*", parts: Sequence[str] = ("*",)) -> DataFrame:
-        """The rows of one `batch` or of all, in some `parts` or in all. No other folder is listed."""
-        folders = [folder for part in parts for folder in glob(spark, f"{root}/{self.name}/batch={batch}/part={part}")]
-        return spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(spark, self.schema)
-
-    def read_related(self, spark: SparkSession, root: str, batch_id: int, key: Sequence[str]) -> DataFrame:
-        """The rows of all batches that share their `key` with a row of this one. The key must fix the part."""
-        parts = [folder.rpartition("=")[2] for folder in glob(spark, f"{root}/{self.name}/batch={batch_id}/part=*")]
-        touched = self.read(spark, root, batch_id).select(*key).distinct()
-        return splittable_join(self.read(spark, root, parts=parts), touched, key, "left_semi")
+    def read(self, spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, for which no other folder is listed, or of all, each with its `batch`."""
+        table, schema = f"{root}/{self.name}", f"{self.schema}, batch bigint"
+        folder = table if batch_id is None else f"{table}/batch={batch_id}"
+        if not has_data_files(spark, folder):
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", table).parquet(folder)

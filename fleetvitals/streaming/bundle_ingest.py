@@ -13,6 +13,7 @@ from fleetvitals.operators.servers import filesystem_usage
 from fleetvitals.operators.spools import spool_rows
 from fleetvitals.operators.workload import workload_grid
 from fleetvitals.sources.schemas import TABLES
+from fleetvitals.sources.versioned_table import newest_by
 from fleetvitals.streaming.batches import BatchLog, start_batches
 
 _FILE = "path string, site string, snapshot string"
@@ -64,14 +65,14 @@ def ingest_batch(files: DataFrame, batch_id: int, dest: str) -> None:
 
 
 def start(files: DataFrame, dest: str, every: str | None = None) -> StreamingQuery:
-    """Follow a stream of `bundle_files`, in which each path arrives once."""
+    """Follow a stream of `bundle_files`."""
     return start_batches(files, dest, "bundle_ingest", partial(ingest_batch, dest=dest), every)
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
-    """The ledger: files, bytes and parsed rows per bundle and kind."""
+    """The ledger: files, bytes and parsed rows per bundle and kind. Of a path that came again, the last counts."""
     return (
-        RECEIPTS.read(spark, dest)
+        newest_by("path")(RECEIPTS.read(spark, dest).withColumnRenamed("batch", "version"))
         .groupBy(*BUNDLE, "kind")
         .agg(
             F.count("*").alias("n_files"),

@@ -5,31 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.operators.servers import filesystem_usage
-from fleetvitals.sources.versioned_table import BY_SITE, VersionedTable
+from fleetvitals.sources.versioned_table import VersionedTable
 from fleetvitals.streaming.batches import start_batches
 
 MOUNT = ["site", "server", "mounted_on"]
+
+
+def _combine(seen: DataFrame) -> DataFrame:
+    return seen.groupBy(*MOUNT).agg(
+        F.max("latest").alias("latest"),
+        F.max("peak_use_pct").alias("peak_use_pct"),
+        F.array_distinct(F.flatten(F.collect_set("full_in"))).alias("full_in"),
+    )
+
+
 STATE = VersionedTable(
     "filesystem_state",
     """site string, server string, mounted_on string,
     latest struct<snapshot: string, row_no: int, filesystem: string, use_pct: int>,
     peak_use_pct int, full_in array<string>""",
-    BY_SITE,
+    _combine,
 )
 
 
-def _combine(stored: DataFrame, seen: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(seen)
-        .groupBy(*MOUNT)
-        .agg(
-            F.max("latest").alias("latest"),
-            F.max("peak_use_pct").alias("peak_use_pct"),
-            F.array_distinct(F.flatten(F.collect_set("full_in"))).alias("full_in"),
-        )
-    )
-
-
 def merge_batch(files: DataFrame, dest: str, percent: int = 70) -> None:
     """Merge a batch's listings. Maxima and sets make the result independent of order and replays."""
     seen = filesystem_usage(files).select(
@@ -38,7 +36,7 @@ def merge_batch(files: DataFrame, dest: str, percent: int = 70) -> None:
         F.col("use_pct").alias("peak_use_pct"),
         F.when(F.col("use_pct") > percent, F.array("snapshot")).alias("full_in"),
     )
-    STATE.merge(seen, dest, _combine)
+    STATE.merge(seen, dest)
 
 
 def start(files: DataFrame, dest: str, every: str | None = None, percent: int = 70) -> StreamingQuery:

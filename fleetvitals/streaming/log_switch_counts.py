@@ -1,40 +1,40 @@
 """Keep hourly counts of log switches up to date as overlapping listings arrive, each switch once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.keys import DATABASE
 from fleetvitals.operators.log_switches import distinct_switches, hourly_switches
-from fleetvitals.sources.versioned_table import VersionedTable, by_month
-from fleetvitals.streaming.batches import BatchLog, start_batches
+from fleetvitals.sources.versioned_table import VersionedTable, newest_by
+from fleetvitals.streaming.batches import start_batches
+
+_DAY = [*DATABASE, "day"]
 
-SWITCHES = BatchLog(
+SWITCHES = VersionedTable(
     "seen_switches",
     """site string, db_name string, day date, resetlogs_change bigint, thread_no bigint, sequence_no bigint,
     first_time timestamp_ntz""",
-    by_month("day"),
+    lambda switches: distinct_switches(switches, _DAY),
+    lookup_key=_DAY,
 )
 COUNTS = VersionedTable(
     "log_switch_counts",
     "site string, db_name string, hour_start timestamp_ntz, switches bigint, n_threads bigint",
-    by_month("hour_start"),
+    newest_by(*DATABASE, "hour_start"),
 )
 
 
-def count_batch(archived_logs: DataFrame, batch_id: int, dest: str) -> None:
+def count_batch(archived_logs: DataFrame, dest: str) -> None:
     """Remember a batch's switches, then count the days that it touched afresh."""
-    switches = distinct_switches(archived_logs).withColumn("day", F.col("first_time").cast("date"))
-    SWITCHES.append(switches, dest, batch_id)
-    of_touched_days = SWITCHES.read_related(archived_logs.sparkSession, dest, batch_id, [*DATABASE, "day"])
-    COUNTS.upsert(hourly_switches(of_touched_days), dest, [*DATABASE, "hour_start"])
+    switches = archived_logs.withColumn("day", F.col("first_time").cast("date"))
+    SWITCHES.merge(switches, dest)
+    COUNTS.merge(hourly_switches(SWITCHES.read_related(switches, dest)), dest)
 
 
 def start(archived_logs: DataFrame, dest: str, every: str | None = None) -> StreamingQuery:
     """Follow a stream of `archived_logs`."""
-    return start_batches(archived_logs, dest, COUNTS.name, partial(count_batch, dest=dest), every)
+    return start_batches(archived_logs, dest, COUNTS.name, lambda batch, _: count_batch(batch, dest), every)
 
 
 def read(spark: SparkSession, dest: str) -> DataFrame:

@@ -4,38 +4,32 @@ The state holds a thread's newest archived and applied sequence per snapshot rat
 so a gap that appears only while a capture is partly delivered leaves no trace.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.keys import DATABASE
 from fleetvitals.operators.redo import thread_positions
-from fleetvitals.sources.versioned_table import BY_SITE, VersionedTable
+from fleetvitals.sources.versioned_table import VersionedTable
 from fleetvitals.streaming.batches import start_batches
 
 THREAD = [*DATABASE, "thread_no"]
+
+
+def _combine(seen: DataFrame) -> DataFrame:
+    return seen.groupBy(*THREAD, "snapshot").agg(*[F.max(name).alias(name) for name in ("primary_seq", "standby_seq")])
+
+
 STATE = VersionedTable(
     "standby_state",
-    """site string, db_name string, thread_no bigint,
-    positions array<struct<snapshot: string, primary_seq: bigint, standby_seq: bigint>>""",
-    BY_SITE,
+    "site string, db_name string, thread_no bigint, snapshot string, primary_seq bigint, standby_seq bigint",
+    _combine,
 )
 
 
-def _combine(stored: DataFrame, seen: DataFrame) -> DataFrame:
-    return (
-        stored.select(*THREAD, F.inline("positions"))
-        .unionByName(seen)
-        .groupBy(*THREAD, "snapshot")
-        .agg(F.max("primary_seq").alias("primary_seq"), F.max("standby_seq").alias("standby_seq"))
-        .groupBy(*THREAD)
-        .agg(F.collect_list(F.struct("snapshot", "primary_seq", "standby_seq")).alias("positions"))
-    )
-
-
 def merge_batch(archived_logs: DataFrame, captures: DataFrame, dest: str) -> None:
     """Merge a batch's sequence numbers. Maxima make the result independent of order and replays."""
-    STATE.merge(thread_positions(archived_logs, captures), dest, _combine)
+    STATE.merge(thread_positions(archived_logs, captures), dest)
 
 
 def start(archived_logs: DataFrame, captures: DataFrame, dest: str, every: str | None = None) -> StreamingQuery:
@@ -45,22 +39,16 @@ def start(archived_logs: DataFrame, captures: DataFrame, dest: str, every: str |
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
     """Per thread with any applied log: its latest gap, its worst, and in how many snapshots it lagged."""
-
-    def gap(position: Column) -> Column:
-        return position["primary_seq"] - position["standby_seq"]
-
-    latest, gaps = F.array_max("applied"), F.transform("applied", gap)
+    latest = F.max(F.struct(F.col("snapshot").alias("last_snapshot"), "primary_seq", "standby_seq", "gap"))
     return (
         STATE.read(spark, dest)
-        .withColumn("applied", F.filter("positions", lambda position: position["standby_seq"].isNotNull()))
-        .where(F.size("applied") > 0)
-        .select(
-            *THREAD,
-            latest["snapshot"].alias("last_snapshot"),
-            latest["primary_seq"].alias("primary_seq"),
-            latest["standby_seq"].alias("standby_seq"),
-            gap(latest).alias("gap"),
-            F.array_max(gaps).alias("worst_gap"),
-            F.size(F.array_remove(gaps, 0)).cast("long").alias("snapshots_behind"),
+        .where(F.col("standby_seq").isNotNull())
+        .withColumn("gap", F.col("primary_seq") - F.col("standby_seq"))
+        .groupBy(*THREAD)
+        .agg(
+            latest.alias("latest"),
+            F.max("gap").alias("worst_gap"),
+            F.count_if(F.col("gap") > 0).alias("snapshots_behind"),
         )
+        .select(*THREAD, "latest.*", "worst_gap", "snapshots_behind")
     )

@@ -1,13 +1,16 @@
 """One Spark session, one set of input tables, and one run of each query for all tests."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 from fleetvitals import build_session
 from fleetvitals.plans.index import QUERIES
@@ -49,18 +52,34 @@ def data_dir(sample_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@contextmanager
+def recorded_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all DataFrames that are written meanwhile, staged ones included."""
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write
+
+    def record(rows: DataFrame) -> DataFrameWriter:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write.fget(rows)
+
+    with mock.patch.object(frame_type, "write", property(record)):
+        yield plans
+
+
 class Results:
     """Runs each query once, with a destination of its own if it takes one, and remembers the outcome."""
 
     def __init__(self, spark: SparkSession, data_dir: str, root: Path) -> None:
         self._spark, self._data_dir, self._root = spark, data_dir, root
+        self.written_plans: dict[str, list[str]] = {}
         self.frame = cache(self._run)
         self.rows = cache(lambda name: self.frame(name).collect())
 
     def _run(self, name: str) -> DataFrame:
         query = QUERIES[name]
         options = {"dest": str(self.dest(name))} if "dest" in query.__annotations__ else {}
-        return query(self._spark, self._data_dir, **options)
+        with recorded_writes(self._spark) as self.written_plans[name]:
+            return query(self._spark, self._data_dir, **options)
 
     def dest(self, name: str) -> Path:
         return self._root / name

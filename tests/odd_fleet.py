@@ -7,6 +7,7 @@ whose results the tests spell out; site 'fuzz' holds seeded random rows for the
 import datetime as dt
 import random
 from collections import defaultdict
+from pathlib import Path
 
 from fleetvitals.sources.schemas import SPACE_VIEWS
 
@@ -98,6 +99,12 @@ def bundle_path(site: str, snapshot: str, place: str) -> str:
     return f"{site}/{snapshot}_healthcheck_19C/{place}"
 
 
+def write_files(root: Path, files: dict[str, bytes]) -> None:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+
+
 def file_row(site: str, snapshot: str, place: str, content: str | bytes | None) -> dict:
     encoded = content.encode() if isinstance(content, str) else content
     return {"path": bundle_path(site, snapshot, place), "modified_at": NOW, "content": encoded}

@@ -3,9 +3,12 @@
 import datetime as dt
 import html
 import random
+from html.entities import html5
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetvitals.functions.html import decode_entities
 from fleetvitals.operators.catalog import SPOOL_FILES
 from fleetvitals.operators.spools import FIELDS, spool_listing
 from fleetvitals.operators.workload import EFFICIENCY_TITLE, SUMMARIES, workload_grid
@@ -59,6 +62,11 @@ def test_a_listing_names_every_column_of_its_spool(kind, make_table):
     assert spool_listing(files, kind).select(*fields).collect() == [tuple(expected)]
 
 
+def test_a_narrow_spool_fills_no_field_that_it_lacks(results):
+    columns = "cur_mb max_mb total_used total_free u_percent"
+    assert results.pick("spooled_tablespaces", columns, site="odd", tablespace_name="EDGE") == [(None,) * 4 + (80.0,)]
+
+
 def test_a_lone_number_is_a_size(results):
     path = odd_file("NODE1/shop1/dba_data_files.txt")
     assert results.pick("spool_table_scan", "heading cell num", path=path) == [("SUM(GB)", "112.5", 112.5)]
@@ -143,6 +151,14 @@ def test_cells_survive_being_written_as_untidy_html(make_table):
     assert found == expected
 
 
+def test_each_character_reference_is_decoded_on_its_own(spark):
+    texts = ["5&percnt; &colon; &AMP;", "a &amp; b &#x110000;", "&amp;lt; &ampere; &notit; &nosuch; && &", "&#; &#x;"]
+    texts += ["&#0;&#65&#x41;&#X41z&#150;&#xD800;&#128512;&#99999999999;&#000000066;", *(f"&{name}=" for name in html5)]
+    written = spark.range(1).select(F.explode(F.split(F.lit("\n".join(texts)), "\n")).alias("text"))
+    decoded = [text for (text,) in written.select(decode_entities(F.col("text"))).collect()]
+    assert decoded == list(map(html.unescape, texts))
+
+
 def test_a_table_reaches_past_nested_tables_to_its_own_end(make_table):
     inner = "<table><tr><td>inner</td></tr></table>"
     document = f'<table summary="{SUMMARIES["host"]}">{inner}<tr><td>last</td></tr></table><tr><td>outside</td></tr>'

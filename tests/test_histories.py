@@ -1,5 +1,10 @@
 """Stored histories end the same however their snapshots arrive."""
 
+import shutil
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,8 +12,10 @@ from pyspark.sql import functions as F
 from fleetvitals import Fleet
 from fleetvitals.jobs import histories
 from fleetvitals.plans import recovery, sql
-from fleetvitals.sources.versioned_table import VersionedTable
-from tests.comparison import assert_same_rows, run_sql
+from fleetvitals.sources.versioned_table import VersionedTable, newest_by, superseded_folders
+from fleetvitals.streaming import alert_counts, filesystem_state, log_switch_counts, standby_state
+from tests.comparison import assert_same_rows, final_plan, run_sql
+from tests.odd_fleet import MARCH, MAY, NOW, file_row, log_rows
 
 
 def merge_out_of_order(merge, rows, dest):
@@ -46,21 +53,70 @@ def test_a_history_can_be_merged_from_a_snapshot_on(spark, results, data_dir, tm
     assert_same_rows(whole.collect(), results.rows("backup_history_merge"))
 
 
-def test_a_failed_merge_leaves_no_trace_and_untouched_parts_are_not_rewritten(spark, tmp_path):
-    table, root = VersionedTable("t", "id bigint, label string", "id % 2"), str(tmp_path)
-    table.upsert(spark.range(4).withColumn("label", F.lit("old")), root, ["id"])
+LABELS = VersionedTable("t", "id bigint, label string", newest_by("id"), lookup_key=["id"])
+
+
+def labelled(spark, ids, label):
+    return spark.range(ids.start, ids.stop, numPartitions=1).withColumn("label", F.lit(label))
 
-    def fail(stored, _):
-        return stored.withColumn("label", F.raise_error(F.col("label")).cast("string"))
 
-    change = spark.range(1).withColumn("label", F.lit("new"))
+def rows_in(folder):
+    return sum(pq.read_metadata(part).num_rows for part in folder.rglob("*.parquet"))
+
+
+def test_a_failed_merge_leaves_no_trace(spark, tmp_path):
+    root = str(tmp_path)
+    LABELS.merge(labelled(spark, range(4), "old"), root)
     with pytest.raises(PySparkException):
-        table.merge(change, root, fail)
+        LABELS.merge(labelled(spark, range(4), F.raise_error(F.col("id").cast("string")).cast("string")), root)
     # What a stop in the middle of a commit leaves behind: files, but no mark of success.
-    change.write.parquet(f"{root}/t/version=5/part=1")
-    assert dict(table.read(spark, root).collect()) == dict.fromkeys(range(4), "old")
-
-    table.upsert(change, root, ["id"])
-    assert dict(table.read(spark, root).collect()) == {0: "new", 1: "old", 2: "old", 3: "old"}
-    superseded = [folder.rpartition("/t/")[2] for folder in table.superseded_folders(spark, root)]
-    assert superseded == ["version=1/part=0", "version=5/part=1"]
+    labelled(spark, range(4), "torn").write.parquet(f"{root}/t/version=2/torn")
+    (tmp_path / "t/version=2/torn/_SUCCESS").unlink()
+    assert dict(LABELS.read(spark, root).collect()) == dict.fromkeys(range(4), "old")
+
+    LABELS.merge(labelled(spark, range(1), "new"), root)
+    assert dict(LABELS.read(spark, root).collect()) == {0: "new", 1: "old", 2: "old", 3: "old"}
+    assert f"file:{root}/t/version=2/torn" in superseded_folders(spark, f"{root}/t")
+
+
+def test_versions_are_taken_in_and_what_they_supersede_can_go(spark, tmp_path):
+    root = str(tmp_path)
+    for number in range(1, 11):
+        LABELS.merge(labelled(spark, range(number, 12), str(number)), root)
+    superseded = [Path(urlparse(folder).path) for folder in superseded_folders(spark, f"{root}/t")]
+    assert [folder.parent for folder in superseded] == [tmp_path / f"t/version={number}" for number in range(1, 8)]
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert dict(LABELS.read(spark, root).collect()) == {number: str(min(number, 10)) for number in range(1, 12)}
+    related = LABELS.read_related(spark.range(9, 11), root)
+    assert dict(related.collect()) == {9: "9", 10: "10"}
+    assert "In(bucket" in final_plan(related)
+
+
+def site_row(table, site, snapshot):
+    """One made-up row of an input table."""
+    capture = {"site": site, "snapshot": snapshot, "db_name": "d"}
+    switch = {"resetlogs_change": 1, "thread_no": 1, "sequence_no": int(snapshot), "first_time": NOW, "applied": "YES"}
+    return {
+        "bundle_files": file_row(site, snapshot, "N/FS.txt", "heading\ndisk 1G 1G 1G 9% /"),
+        "backup_jobs": capture | {"job_id": 1},
+        "archived_logs": capture | switch,
+        "alert_lines": log_rows(site, snapshot, "i", "2025-03-01T10:00:00")[0],
+    }[table]
+
+
+@pytest.mark.parametrize(
+    "table, merge",
+    [
+        ("bundle_files", filesystem_state.merge_batch),
+        ("backup_jobs", histories.merge_backup_history),
+        ("archived_logs", lambda logs, dest: standby_state.merge_batch(logs, logs, dest)),
+        ("archived_logs", log_switch_counts.count_batch),
+        ("alert_lines", alert_counts.count_batch),
+    ],
+)
+def test_a_batch_of_one_site_among_a_thousand_writes_one_row(table, merge, make_table, tmp_path):
+    merge(make_table(table, [site_row(table, f"s{number}", MARCH) for number in range(1000)]), str(tmp_path))
+    merge(make_table(table, [site_row(table, "s7", MAY)]), str(tmp_path))
+    written = {(rows_in(stored / "version=1"), rows_in(stored / "version=2")) for stored in tmp_path.iterdir()}
+    assert written == {(1000, 1)}

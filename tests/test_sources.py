@@ -1,4 +1,4 @@
-"""Raw bundle folders, CSV exports and the scratch folder."""
+"""CSV exports, tables of bundles and the scratch folder."""
 
 from itertools import product
 from pathlib import Path
@@ -9,58 +9,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fleetvitals import Fleet
-from fleetvitals.jobs.ingest import ingest_bundles
 from fleetvitals.session import scratch_folder
-from fleetvitals.sources.bundle_folders import read_alert_logs
 from fleetvitals.sources.bundle_table import BundleTable
 from fleetvitals.sources.staging import Staging
 from fleetvitals.sources.view_exports import read_view_exports, write_view_exports
 from tests.comparison import assert_same_rows
-from tests.odd_fleet import MARCH, MAY, SKIPPED_TIME, bundle_path
+from tests.odd_fleet import SKIPPED_TIME, write_files
 
 # Every text of up to three of these pieces, and null.
 PIECES = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "N", "ö😀"]
 AWKWARD_TEXTS = [None, *sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})]
 
 
-def write_files(root, files):
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-
-
-def test_ingest_adds_each_file_once(spark, tmp_path):
-    root, tables = tmp_path / "raw files", str(tmp_path / "tables")
-    log = bundle_path("s", MARCH, "NODE1/i/alert_i.log")
-    first = {
-        # The log holds a deliberately undecodable byte.
-        log: b"one\r\n\ntw\xffo",
-        bundle_path("s", MARCH, "a+b 100%.txt"): b"x",
-        bundle_path("s", MARCH, "empty file"): b"",
-    }
-    second = {bundle_path("s", MAY, "NODE1/FS.txt"): b"y"}
-    for files in (first, second):
-        write_files(root, files)
-        ingest_bundles(spark, str(root), tables)
-    fleet = Fleet.at(spark, tables)
-    expected = first | second | {log: None}
-    assert_same_rows(fleet.table("bundle_files").select("path", "content").collect(), list(expected.items()))
-    assert sorted(fleet.table("alert_lines").collect()) == [
-        ("s", MARCH, "i", 1, "one"),
-        ("s", MARCH, "i", 2, ""),
-        ("s", MARCH, "i", 3, "tw�o"),
-    ]
-
-
-def test_a_log_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
-    text = "\n".join(str(number) for number in range(1, 20_001))
-    write_files(tmp_path, {bundle_path("s", MARCH, f"N/{name}/alert_{name}.log"): text.encode() for name in "ab"})
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    lines = read_alert_logs(session, str(tmp_path)).collect()
-    assert len(lines) == 40_000 and all(row.line == str(row.line_no) for row in lines)
-
-
 def test_view_exports_lose_nothing(spark, make_table, tmp_path):
     base = {"site": "s", "snapshot": "00250310", "db_name": "d", "inst_id": 1, "view_name": "sqlarea"}
     times = [None, SKIPPED_TIME, SKIPPED_TIME.replace(microsecond=123456)]

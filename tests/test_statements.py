@@ -17,10 +17,28 @@ def test_query_matches_its_statement(name, results, data_dir):
     assert_matches_sql(results.frame(name).columns, results.rows(name), sql.statement(name), data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_has_no_pairwise_join_single_partition_or_python(name, results):
+@pytest.mark.parametrize("name", [*STATED, "report_documents"])
+def test_no_plan_that_is_returned_or_written_has_a_pairwise_join_single_partition_or_python(name, results):
     results.rows(name)
-    assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition|Python", final_plan(results.frame(name)))
+    assert results.written_plans[name] or "dest" not in QUERIES[name].__annotations__
+    for plan in [final_plan(results.frame(name)), *results.written_plans[name]]:
+        assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition|Python|InArrow", plan)
+
+
+@pytest.mark.parametrize(
+    "name, scans, exchanges",
+    [
+        ("awr_report_tables", 1, 1),
+        ("redo_log_members", 1, 0),
+        ("unapplied_log_ranges", 3, 6),
+        ("check_tablespaces", 3, 6),
+    ],
+)
+def test_scans_and_exchanges_once_nothing_is_small_enough_to_broadcast(name, scans, exchanges, spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(QUERIES[name](session, data_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, exchanges)
 
 
 @pytest.mark.parametrize("name", ["log_line_scan", "alert_blocks", "alert_notable_events", "alert_templates"])

@@ -66,7 +66,7 @@ def test_a_running_stream_picks_up_new_files(spark, make_table, tmp_path):
 def test_a_late_line_vetoes_a_block_that_was_counted_as_notable(spark, make_table, tmp_path):
     header, routine, veto, warning = log_rows("s", MARCH, "i", "2025-03-01T10:00:00\nroutine\nORA-00001\nWARNING")
     counts = []
-    for batch_id, lines in enumerate([[routine], [warning, header], [veto, header]]):
-        alert_counts.count_batch(make_table("alert_lines", lines), batch_id, str(tmp_path))
+    for lines in [[routine], [warning, header], [veto, header]]:
+        alert_counts.count_batch(make_table("alert_lines", lines), str(tmp_path))
         counts.append([(row.n_blocks, row.n_notable) for row in alert_counts.read(spark, str(tmp_path)).collect()])
     assert counts == [[], [(1, 1)], [(1, 0)]]
