@@ -21,6 +21,20 @@ from fleetvitals.llm.toxicity import classify, train_chain
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
+# What `nearest_embeddings` returns, by brute force in DuckDB's dialect.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS steps FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.steps, c.steps)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON len(q.steps) = len(c.steps) AND q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""

@@ -32,7 +32,7 @@ CANDIDATE = "|".join(
 
 # Words that stand before credentials, and words that stand before harmless values that look like them.
 CREDENTIAL_WORDS = "auth bearer credential key pass pwd secret token"
-HARMLESS_WORDS = "build card checksum commit digest etag hash id integrity md5 order public ref revision sha uuid version"
+HARMLESS_WORDS = "build card checksum commit digest etag hash id integrity md5 order public revision sha uuid version"
 # Parts of the paths of sample code and generated files, and of files that hold live settings.
 SAMPLE_PATHS = "doc example fixture lock mock readme sample spec test vendor"
 SETTINGS_PATHS = "conf credential deploy env prod properties secret settings"

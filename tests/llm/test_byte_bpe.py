@@ -50,7 +50,8 @@ def test_every_code_point_has_the_class_that_the_library_gives_it():
 
 
 def test_odd_rows_survive_encoding_and_decoding(documents):
-    rows = [(1, None), (2, ""), (None, "<|endoftext|>"), (3, "it's"), (3, "it's"), (4, "ab" * 20_000), (5, "é x" * 10**6)]
+    rows = [(1, None), (2, ""), (None, "<|endoftext|>"), (3, "it's"), (3, "it's")]
+    rows += [(4, "ab" * 20_000), (5, "é x" * 10**6)]
     encoded = encode_texts(documents(rows), tokenizer_file(BYTE_RANKS))
     assert Counter((row.doc_id, tuple(row.ids)) for row in encoded.drop("offsets").collect()) == Counter(
         (name, tuple(codecs()[1].encode_ordinary(text or ""))) for name, text in rows

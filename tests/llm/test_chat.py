@@ -2,7 +2,6 @@
 
 import json
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -50,7 +49,8 @@ def test_optional_fields_and_odd_records(table):
 
 def test_a_layout_is_added_by_declaring_it(table):
     layouts = {"ticket": [OneTurn("user", "ticket.body.text"), OneTurn("assistant", "reply")]}
-    assert converted(table, [{"ticket": {"body": {"text": "Q"}}, "reply": "A"}], layouts=layouts) == [("ticket", EXCHANGE)]
+    record = {"ticket": {"body": {"text": "Q"}}, "reply": "A"}
+    assert converted(table, [record], layouts=layouts) == [("ticket", EXCHANGE)]
 
 
 def test_structs_and_json_of_one_layout_have_one_fingerprint(table):
@@ -93,7 +93,8 @@ def test_control_strings_and_long_conversations_survive_a_round_trip(table):
     conversations.append([("assistant", "<" + "\\" * 10**6 + "turn>")])
     formatted = format_turns(table(TURNS, list(enumerate(conversations))))
     text = F.col("formatted")
-    for name, turns, masked in formatted.select("conv_id", parsed_turns(text), masked_texts(text, F.col("loss_mask"))).collect():
+    read_back = formatted.select("conv_id", parsed_turns(text), masked_texts(text, F.col("loss_mask")))
+    for name, turns, masked in read_back.collect():
         assert list(map(tuple, turns)) == conversations[name]
         assert masked == [said for role, said in conversations[name] if role == "assistant"]
 

@@ -17,7 +17,8 @@ SCHEMA = "lang string, text string"
 
 @pytest.fixture(scope="module")
 def model(table):
-    rows = [("en", ENGLISH), ("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN), (None, "中文"), ("xx", None), ("yy", "12")]
+    rows = [("en", ENGLISH), ("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN)]
+    rows += [(None, "中文"), ("xx", None), ("yy", "12")]
     return train_language_model(table(SCHEMA, rows))
 
 
@@ -60,7 +61,8 @@ def test_spans_of_a_mixed_text(documents, model):
 def test_odd_rows(documents, model):
     rows = [(1, None), (2, ""), (3, "12 ́ !"), (4, "中文"), (5, "щ"), (5, "щ"), (None, GERMAN.upper())]
     docs = documents([*rows, (6, f"{GERMAN} " * 30_000), (7, "the" * 400_000)])
-    found = Counter((row.doc_id, row.lang_pred, round(row.score, 2)) for row in identify_languages(docs, model).collect())
+    predicted = identify_languages(docs, model).collect()
+    found = Counter((row.doc_id, row.lang_pred, round(row.score, 2)) for row in predicted)
     rejected = [(1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "en", 0)]
     assert found == Counter([*rejected, (5, "ru", 1), (5, "ru", 1), (None, "de", 1), (6, "de", 1), (7, "en", 1)])
     kept = in_known_language(docs, model)

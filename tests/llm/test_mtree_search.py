@@ -1,11 +1,12 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.mtree_search import Search, build_trees, bulk_load, quantized, top_k
-from fleetvitals.llm.queries import nearest_embeddings
+from fleetvitals.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -13,7 +14,8 @@ SCHEMA = "vec_id long, vector array<long>"
 def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     hits = []
     for query_id, query in queries:
-        scored = [(-math.sumprod(query, row), name) for name, row in rows if name != query_id and len(row) == len(query)]
+        others = [(name, row) for name, row in rows if name != query_id and len(row) == len(query)]
+        scored = [(-math.sumprod(query, row), name) for name, row in others]
         hits += [(query_id, rank, name, -loss) for rank, (loss, name) in enumerate(sorted(scored)[:k], start=1)]
     return sorted(hits)
 
@@ -68,3 +70,6 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_rows):
     rows = [(row["vec_id"], [math.floor(1024 * x) for x in row["embedding"]]) for row in sample_rows("embeddings")]
     expected = brute_force(rows, [row for row in rows if row[0] % 100 == 0], 10)
     assert sorted(map(tuple, nearest_embeddings(spark, str(sample_dir)).collect())) == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(sample_dir / "embeddings.parquet")).create_view("embeddings")
+        assert sorted(connection.sql(NEAREST_EMBEDDINGS_SQL).fetchall()) == expected

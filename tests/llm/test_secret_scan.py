@@ -45,7 +45,8 @@ def forest(spark):
 
 def test_secrets_are_located_and_look_alikes_left_alone(table, forest):
     texts = [line.format(value) for line, value in SECRETS] + HARMLESS
-    rows = sorted(scan_secrets(table(SCHEMA, [(n, "src/app.py", text) for n, text in enumerate(texts)]), forest).collect())
+    docs = table(SCHEMA, [(n, "src/app.py", text) for n, text in enumerate(texts)])
+    rows = sorted(scan_secrets(docs, forest).collect())
     assert [row.redacted for row in rows] == [line.format("[SECRET]") for line, _ in SECRETS] + HARMLESS
     located = [text[start : start + length] for text, row in zip(texts, rows) for start, length, _ in row.secrets]
     assert located == [value for _, value in SECRETS]
@@ -86,7 +87,8 @@ def test_empty_tables(spark, table, forest):
 
 def test_the_query_finds_the_tokens_of_the_sample_in_one_projection(spark, sample_dir, sample_rows):
     scanned = document_secrets(spark, str(sample_dir))
-    expected = {doc["doc_id"]: len(re.findall('token = "[0-9a-f]{40}"', doc["text"])) for doc in sample_rows("documents")}
+    token = re.compile('token = "[0-9a-f]{40}"')
+    expected = {doc["doc_id"]: len(token.findall(doc["text"])) for doc in sample_rows("documents")}
     assert {row.doc_id: row.n_secrets for row in scanned.collect()} == expected
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "UDF", "Exchange"))

@@ -44,7 +44,8 @@ def test_a_category_that_was_only_memorised_is_not_trusted():
     draw = np.random.default_rng(1)
     target = np.repeat(draw.integers(2, size=200), 4)
     group_of_row = np.arange(800) // 4
-    words = SparseRows(800, np.repeat(np.arange(800), 9), (9 * group_of_row[:, None] + np.arange(9)).ravel(), np.ones(7200))
+    words_of_group = 9 * group_of_row[:, None] + np.arange(9)
+    words = SparseRows(800, np.repeat(np.arange(800), 9), words_of_group.ravel(), np.ones(7200))
     weight = {
         name: fit_chain(words, {"first": target, "second": target}, folds)["second"].weights[-2]
         for name, folds in {"unseen": group_of_row % 4, "seen": np.arange(800) % 4}.items()
