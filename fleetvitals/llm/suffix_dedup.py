@@ -80,15 +80,14 @@ def _with_spans(docs: DataFrame, carried: list[Column], min_bytes: int, block_by
     texts = docs.select(key.alias("key"), F.lit(1).cast("long").alias("copies"), text_bytes().alias("data"))
     with lean_staging(docs.sparkSession) as stage:
         found = _repeated_windows(texts, min_bytes, min(64, min_bytes // 2), block_bytes, stage)
-        covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("end"))
-        by_text = found.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("covered"))
-        spans = stage(by_text.select("key", _merged(F.col("covered")).alias("spans")))
+        covered = F.transform("stretches", lambda windows: windows.withField("end", windows.end + min_bytes - 1))
+        spans = stage(found.select("key", _merged(covered).alias("spans")))
         stage.keep_latest()
     return splittable_join(rows, spans, ["key"], "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int, block_bytes: int, stage: Staging) -> DataFrame:
-    """For texts (`key`, `copies`, `data`), the stretches (`key`, `start`, `windows`) of windows that repeat."""
+    """For texts (`key`, `copies`, `data`), each `key` with its maximal `stretches` of windows that repeat."""
     runs = stage(texts.mapInArrow(partial(_find_runs, length, anchor_bytes), _RUNS))
     sightings = runs.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("long")).alias("sightings"))
     shared = stage(splittable_join(runs, sightings.where("sightings > 1"), ["anchor"], "left_semi"))
@@ -104,13 +103,16 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int, block_by
 
     block_number = F.pmod(F.xxhash64("anchor"), F.lit(sizes.get(False, 0) // block_bytes + 1))
     blocks = segments.where("NOT crowded").select(block_number.alias("block"), "key", "copies", "data")
-    found = blocks.groupBy("block").applyInArrow(sort_block, "key binary, start int, windows int")
+    found = blocks.groupBy("block").applyInArrow(sort_block, "key binary, start int, end int")
     if True in sizes:
         longer_anchor = length - (length - anchor_bytes) // 8
         rest = segments.where("crowded").select("key", "copies", "data")
-        found = found.unionByName(_repeated_windows(rest, length, longer_anchor, block_bytes, stage))
-    placed = splittable_join(shared.drop("windows"), found.toDF("segment", "offset", "windows"), ["segment"])
-    return placed.select("key", (F.col("start") + F.col("offset")).alias("start"), "windows")
+        found_in_rest = _repeated_windows(rest, length, longer_anchor, block_bytes, stage)
+        found = found.unionByName(found_in_rest.select("key", F.inline("stretches")))
+    places = shared.select("segment", "key", F.col("start").alias("offset"))
+    placed = splittable_join(places, found.withColumnRenamed("key", "segment"), ["segment"])
+    stretch = F.struct(*[(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")])
+    return placed.groupBy("key").agg(_merged(F.sort_array(F.collect_set(stretch))).alias("stretches"))
 
 
 def _distinct_segments(runs: DataFrame, length: int) -> DataFrame:
@@ -211,7 +213,7 @@ def _repeats_in_block(segments: pa.Table, length: int) -> pa.Table:
         {
             "key": segments["key"].take(segment_of[first]),
             "start": (first - bounds[segment_of[first]]).astype(np.int32),
-            "windows": (past_last - first).astype(np.int32),
+            "end": (past_last - bounds[segment_of[first]]).astype(np.int32),
         }
     )
 
