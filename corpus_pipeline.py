@@ -27,8 +27,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that recurs, and drop documents of which nothing is left."""
-    return without_repeats(docs, min_bytes=400)
+    """Cut out every passage of 200 bytes or more that recurs, and drop documents of which nothing is left.
+
+    Fifty words of prose take about 300 bytes, so that length catches them even where words are short.
+    """
+    return without_repeats(docs, min_bytes=200)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
