@@ -32,7 +32,7 @@ def corpus(table, tmp_path):
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, corpus):
-    passage = prose(0, 80)
+    passage = prose(0, 51)
     texts = {1: prose(1, 3000), 2: prose(1, 3000) + " anon", 3: f"therer;{passage};onon", 4: f"inin,{passage},rere"}
     texts |= {5: f'{prose(5, 40)} token = "{TOKEN}"', 6: prose(6, 50), 20: None, 21: "12 34", 22: "только кириллица"}
     kept = {1: texts[1], 3: "therer;;onon", 4: "inin,,rere", 5: texts[5].replace(TOKEN, "[SECRET]"), 6: texts[6]}
