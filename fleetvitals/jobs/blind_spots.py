@@ -37,7 +37,8 @@ def _audit(query_name: str, candidates: DataFrame, shown: str, *partners: _Partn
     missing = [F.when(F.col(f"has {partner.name}").isNull(), partner.name) for partner in partners]
     lacks = F.nullif(F.concat_ws(", ", *missing), F.lit(""))
     described = F.when(lacks.isNotNull(), F.to_json(F.struct(*shown.split()), {"ignoreNullFields": "false"}))
-    return candidates.select(*CAPTURE, F.lit(query_name).alias("query_name"), described.alias("candidate"), lacks.alias("lacks"))
+    columns = {"query_name": F.lit(query_name), "candidate": described, "lacks": lacks}
+    return candidates.withColumns(columns).select(*CAPTURE, *columns)
 
 
 def _session_audits(fleet: Fleet) -> list[DataFrame]:
@@ -83,7 +84,8 @@ def _storage_audits(fleet: Fleet) -> list[DataFrame]:
 
 def _redo_audits(fleet: Fleet) -> list[DataFrame]:
     member = _Partner("member file", fleet.view("logfiles"), "group_no")
-    incarnations = fleet.table("archived_logs").groupBy(*THREAD).agg(F.bool_or(F.col("applied") == "YES").alias("applied"))
+    any_applied = F.bool_or(F.col("applied") == "YES").alias("applied")
+    incarnations = fleet.table("archived_logs").groupBy(*THREAD).agg(any_applied)
     current = fleet.table("db_captures").select(*CAPTURE, F.col("resetlogs_change").alias("current"))
     is_current = F.col("resetlogs_change") == F.col("current")
     lacks = (
@@ -91,7 +93,8 @@ def _redo_audits(fleet: Fleet) -> list[DataFrame]:
         .when(F.count_if(is_current) == 0, "log of the current incarnation")
         .when(F.count_if(is_current & F.col("applied")) == 0, "applied log")
     )
-    threads = splittable_join(incarnations, current, CAPTURE, "left").groupBy(*CAPTURE, "thread_no").agg(lacks.alias("lacks"))
+    beside_current = splittable_join(incarnations, current, CAPTURE, "left")
+    threads = beside_current.groupBy(*CAPTURE, "thread_no").agg(lacks.alias("lacks"))
     return [
         _audit("redo_log_members", fleet.view("logs"), "inst_id group_no", member),
         threads.selectExpr(*CAPTURE, "'standby_gap' AS query_name", "to_json(struct(thread_no)) AS candidate", "lacks"),

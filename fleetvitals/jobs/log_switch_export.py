@@ -5,6 +5,7 @@ from fleetvitals.operators.log_switches import HOUR_COLUMNS, log_switch_matrix
 from fleetvitals.operators.topology import with_role
 from fleetvitals.sources.bundle_table import BundleTable
 from fleetvitals.sources.fleet import Fleet
+from fleetvitals.sources.staging import Staging
 
 LOG_SWITCHES = BundleTable(
     "log_switches",
@@ -19,4 +20,5 @@ def export_log_switches(fleet: Fleet, dest: str, days: int = 40) -> None:
     """Write the matrices as CSV per bundle and role. Databases of one role share a table."""
     captures = fleet.table("db_captures")
     matrix = with_role(log_switch_matrix(fleet.table("archived_logs"), captures, days), fleet.table("topology"))
-    LOG_SWITCHES.replace(matrix, dest, captures.select(*BUNDLE).distinct())
+    with Staging(fleet.spark) as stage:
+        LOG_SWITCHES.replace(stage(matrix), dest, captures.select(*BUNDLE).distinct())

@@ -87,9 +87,14 @@ def chunk_of(position: str) -> Column:
 
 
 def _chunks(lines: DataFrame, **kinds: Column) -> DataFrame:
-    """One row per log and chunk, with a set of its non-blank lines for each kind. Copies fold before the shuffle."""
-    flagged = computed_once(clean_lines(lines), **kinds, entry=F.when(F.col("line") != "", F.struct("line_no", "line")))
-    sets = [F.collect_set(F.when(F.col(kind), F.col("entry"))).alias(kind) for kind in kinds]
+    """One row per log and chunk, with a set of its non-blank lines for each kind. Copies fold before the shuffle.
+
+    A kind is a condition, which may use the column `is_header`.
+    """
+    line = F.col("line")
+    entry = F.when(line != "", F.struct("line_no", "line"))
+    flagged = computed_once(clean_lines(lines), entry=entry, is_header=is_header(line))
+    sets = [F.collect_set(F.when(condition, F.col("entry"))).alias(kind) for kind, condition in kinds.items()]
     return flagged.groupBy(*LOG, chunk_of("line_no").alias("chunk")).agg(*sets)
 
 
@@ -145,8 +150,8 @@ def alert_blocks(lines: DataFrame) -> DataFrame:
     Each chunk is cut into pieces at its headers. Only the piece before its first header has to
     travel further, to the earlier chunk whose last block it continues, so the log is shuffled once.
     """
-    line, index, block = F.col("line"), F.col("index"), F.col("block")
-    chunks = _chunks(lines, headers=is_header(line), body=~is_header(line))
+    index, block = F.col("index"), F.col("block")
+    chunks = _chunks(lines, headers=F.col("is_header"), body=~F.col("is_header"))
     marked = F.transform("headers", lambda entry: entry.withField("line", F.concat(F.lit(_LINE_MARK), entry["line"])))
     text = F.array_join(F.array_prepend(F.sort_array(F.concat(marked, "body"))["line"], ""), _LINE_MARK)
     blocks = (

@@ -118,15 +118,6 @@ def current_bundles(files: DataFrame) -> DataFrame:
     return newest_bundles(classify(files))
 
 
-def snapshot_dates(bundles: DataFrame) -> tuple[list[str], list[str]]:
-    """The different snapshots of `newest_bundles`, and their different previous ones.
-
-    The calendar bounds both lists however many sites there are, so they can filter a scan ahead of the exact join.
-    """
-    dates = bundles.select(F.posexplode(F.array("snapshot", "previous_snapshot"))).dropna().distinct().collect()
-    return sorted(date for age, date in dates if age == 0), sorted(date for age, date in dates if age == 1)
-
-
 def with_previous_bundles(current: DataFrame) -> DataFrame:
     """The site and snapshot of each of `current_bundles` and of the bundle before it."""
     return current.select("site", F.explode(F.array("snapshot", "previous_snapshot")).alias("snapshot")).dropna()

@@ -4,7 +4,7 @@ A spool is one value of the files table, so it is taken apart with array express
 read. Nothing here shuffles, and everything works on streams as well.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -100,7 +100,7 @@ def _under(line: Column, span: Column) -> Column:
     return strip(line.substr(span["start"], span["width"]))
 
 
-def _layouts(files: DataFrame, kinds: Iterable[str]) -> DataFrame:
+def _layouts(files: DataFrame, kinds: Iterable[str], file: Sequence[str] = tuple(FILE)) -> DataFrame:
     """One row per spool, with its `text`, `heading` line, column `spans` and the lines of its `body`."""
     text, lines, ruler_no = F.col("text"), F.col("lines"), F.col("ruler_no")
     ruler, heading = F.get(lines, ruler_no - 1), F.get(lines, ruler_no - 2)
@@ -112,11 +112,11 @@ def _layouts(files: DataFrame, kinds: Iterable[str]) -> DataFrame:
 
     return (
         classify(files, kinds)
-        .select(*FILE, decode_utf8(F.col("content")).alias("text"))
+        .select(*file, decode_utf8(F.col("content")).alias("text"))
         .withColumn("lines", F.when(~text.contains(EMPTY_RESULT), F.filter(split_lines(text), _is_content)))
         .withColumn("ruler_no", F.array_position(is_ruler, True).cast("int"))
         .select(
-            *FILE,
+            *file,
             "text",
             heading.alias("heading"),
             find_all(ruler, "[^-]*+-[^ ]*+").alias("ruler_pieces"),
@@ -146,8 +146,8 @@ def spool_unwrap(files: DataFrame) -> DataFrame:
     return rows.select("path", (F.col("index") + 1).alias("row_no"), "row_text")
 
 
-def spool_rows(files: DataFrame, kinds: Iterable[str] = SPOOL_KINDS) -> DataFrame:
-    """One row per spool row, with `headings` and `cells` as arrays of stripped text.
+def spool_rows(files: DataFrame, kinds: Iterable[str] = SPOOL_KINDS, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per spool row, with `headings` and `cells` as arrays of stripped text, and its file's `carried` columns.
 
     A file that gives no rows leaves one row whose `row_no` is null, so it is still known to exist.
     """
@@ -160,11 +160,12 @@ def spool_rows(files: DataFrame, kinds: Iterable[str] = SPOOL_KINDS) -> DataFram
     is_lone_size = F.col("kind").isin(*SIZE_KINDS) & parse_number(whole).isNotNull()
     headings = F.when(is_lone_size, F.array(F.lit(SIZE_HEADING))).otherwise(cut(F.coalesce("heading", F.lit(""))))
     rows = F.when(is_lone_size, F.array(F.array(whole))).otherwise(F.transform(_logical_rows(), cut))
+    file = [*FILE, *carried]
     return (
-        _layouts(files, kinds)
-        .select(*FILE, headings.alias("headings"), rows.alias("rows"))
-        .select(*FILE, "headings", F.posexplode_outer("rows").alias("index", "cells"))
-        .select(*FILE, (F.col("index") + 1).alias("row_no"), "headings", "cells")
+        _layouts(files, kinds, file)
+        .select(*file, headings.alias("headings"), rows.alias("rows"))
+        .select(*file, "headings", F.posexplode_outer("rows").alias("index", "cells"))
+        .select(*file, (F.col("index") + 1).alias("row_no"), "headings", "cells")
     )
 
 

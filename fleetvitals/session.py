@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 DEFAULT_SETTINGS = {
     # Joins on a hot site or database are split at run time, which needs adaptive execution.
@@ -15,14 +16,22 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One health check generates more classes than Spark's default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, every generated class is compiled again and looks its imports up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("fleetvitals").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not spark.conf.get(LISTING_TASKS_SETTING, None):
+        # Left alone, Spark lists a stored table with one task per site, and starting those outweighs the listing.
+        spark.conf.set(LISTING_TASKS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

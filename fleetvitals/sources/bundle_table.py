@@ -28,6 +28,8 @@ class BundleTable:
 
     The first column of `schema` that is not in `folders` must never be null: a row that lacks it
     is a placeholder, which stands for "no rows" and is not read back.
+
+    `clustered` says that rows come grouped by bundle already, and are written where they are, without a shuffle.
     """
 
     name: str
@@ -35,6 +37,7 @@ class BundleTable:
     order: Sequence[str] = ()
     format: str = "csv"
     folders: Sequence[str] = tuple(BUNDLE)
+    clustered: bool = False
 
     def exists(self, spark: SparkSession, root: str) -> bool:
         return has_data_files(spark, self._path(root))
@@ -58,7 +61,8 @@ class BundleTable:
         """Make `rows` the content of `bundles`, and leave all other bundles alone.
 
         A folder of these bundles that has no rows any more is overwritten with a placeholder. If `bundles`
-        has further columns of `folders`, only those parts of the bundles are replaced.
+        has further columns of `folders`, only those parts of the bundles are replaced. Sorting samples `rows`
+        first, so stage them if they are costly.
         """
         spark = rows.sparkSession
         if not self.exists(spark, root):
@@ -104,16 +108,17 @@ class BundleTable:
         _log.info("replaced bundles in %s", self._path(root))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that spreads a large bundle over many tasks; its part files in name order hold its rows in order.
+        """A writer of sorted files. Unless rows are `clustered`, a bundle's files in name order are in order too.
 
-        Rows that tie are told apart by the partition they come from, so even a mass of copies is spread.
-        The number of tasks is fixed because creating many folders takes time however little they hold.
+        Rows that tie are told apart by the partition they come from, so even a mass of copies is spread over many
+        tasks. The number of tasks is fixed because creating many folders takes time however little they hold.
         """
-        order = [*self.folders, *sort_order(self.order), "_origin"]
+        order = [*self.folders, *sort_order(self.order)]
+        if not self.clustered:
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "_origin")
         return (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
-            .sortWithinPartitions(*order)
+            rows.sortWithinPartitions(*order)
             .select(*column_names(self.schema))
             .write.format(self.format)
             .options(**WRITE_OPTIONS[self.format])
