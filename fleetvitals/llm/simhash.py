@@ -50,7 +50,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dista
 
     Null ids come last, and a hash of the text decides between equal ids.
     """
-    key = document_key().alias("key")
+    # With the type that the key has after staging, the join below needs no second shuffle of the documents.
+    key = document_key().cast("struct<id: bigint, check: bigint>").alias("key")
     leaders = _members(docs, key, shingle_words, max_distance).groupBy("group").agg(F.min("key").alias("key"))
     rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(leaders, "key", "left_semi").select("row.*")

@@ -9,8 +9,10 @@ import pytest
 from xxhash import xxh64
 
 from fleetvitals.llm import simhash
+from fleetvitals.llm.frames import read_table
 from fleetvitals.llm.golay import nearby_codewords
 from fleetvitals.llm.queries import simhash_duplicates
+from tests.comparison import final_plan
 from tests.llm.components import smallest_reachable
 
 
@@ -75,6 +77,13 @@ def test_exactly_one_row_of_each_group_stays(documents):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 6, 8, 9, 10, 12, None])
 
 
+def test_the_documents_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(simhash.one_per_group(read_table(session, str(sample_dir), "documents")))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
 def test_an_empty_table(documents):
     assert simhash.simhash_groups(documents([])).count() == 0
 
