@@ -10,9 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fleetvitals.functions.text import WHITE_SPACE
+
 # Texts are worked on this many bytes at a time, so that a task's memory does not follow Spark's batch size.
 TEXT_BYTES = 1 << 20
 
+_IS_GAP = np.isin(np.arange(256), list(b" \n"))
+_MAY_END_SPACE = np.isin(np.arange(256), [char.encode()[-1] for char in WHITE_SPACE])
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Zero, followed by the running totals of `sizes`."""
@@ -55,6 +60,29 @@ def binary_array(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def word_safe_cuts(data: np.ndarray) -> list[int]:
+    """Places about `TEXT_BYTES` apart in one text's bytes, each where white space begins."""
+    cuts = []
+    for mark in range(TEXT_BYTES, len(data), TEXT_BYTES):
+        ahead = data[mark - 1 : mark + TEXT_BYTES]
+        cuts += (mark + np.flatnonzero(_IS_GAP[ahead[1:]] & ~_MAY_END_SPACE[ahead[:-1]])[:1]).tolist()
+    return cuts
+
+
+def in_sections(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts in order, long ones cut between words: a few sections at a time, and the text that each is from.
+
+    This keeps the arrays that a task holds per character small, however long a text is.
+    """
+    data, bounds = flat_bytes(texts)
+    starts, owners = bounds[:-1], np.arange(len(texts))
+    for text in np.flatnonzero(np.diff(bounds) > TEXT_BYTES)[::-1]:
+        cuts = [bounds[text] + cut for cut in word_safe_cuts(data[bounds[text] : bounds[text + 1]])]
+        starts, owners = np.insert(starts, text + 1, cuts), np.insert(owners, text + 1, [text] * len(cuts))
+    sections = binary_array(data, np.append(starts, len(data))).view(pa.string())
+    return ((sections[part], owners[part]) for part in text_stretches(sections, TEXT_BYTES))
+
+
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements and bounds of lists of numbers, none of them null."""
     return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())

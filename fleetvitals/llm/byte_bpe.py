@@ -18,6 +18,7 @@ from fleetvitals.llm.arrays import (
     bounds_of,
     flat_bytes,
     flat_lists,
+    in_sections,
     list_array,
     small_batches,
     stretches,
@@ -109,12 +110,19 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids, and the byte offsets at which they start."""
-        data, text_bounds = flat_bytes(texts)
-        piece_bounds = self._splitter.piece_bounds(texts)
-        ids, ids_before = self._pieces.ids(binary_array(data, piece_bounds))
-        bounds = ids_before[np.searchsorted(piece_bounds, text_bounds)]
-        offsets = bounds_of(self._token_bytes[ids])[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))
-        return list_array(ids, bounds), list_array(offsets.astype(np.int32), bounds)
+        ids, offsets, counts, bytes_done = [], [], np.zeros(len(texts), np.int64), 0
+        _, text_bounds = flat_bytes(texts)
+        for sections, owners in in_sections(texts):
+            data, section_bounds = flat_bytes(sections)
+            piece_bounds = self._splitter.piece_bounds(sections)
+            found, ids_before = self._pieces.ids(binary_array(data, piece_bounds))
+            sizes = np.diff(ids_before[np.searchsorted(piece_bounds, section_bounds)])
+            starts = bytes_done + bounds_of(self._token_bytes[found])[:-1]
+            ids.append(found)
+            offsets.append((starts - np.repeat(text_bounds[owners], sizes)).astype(np.int32))
+            np.add.at(counts, owners, sizes)
+            bytes_done += len(data)
+        return list_array(np.hstack(ids), bounds_of(counts)), list_array(np.hstack(offsets), bounds_of(counts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat, bounds = flat_lists(ids)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.arrays import bounds_of, list_array, owners_of, struct_array, text_stretches
+from fleetvitals.llm.arrays import bounds_of, in_sections, list_array, owners_of, struct_array
 from fleetvitals.llm.frames import doc_id, text_function, text_or_empty
 from fleetvitals.llm.words import OTHER_SCRIPT, Alphabet, Words, unicode_alphabet
 
@@ -108,8 +108,8 @@ def _tally(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counts = np.zeros((_ORDERS + 1, 1 << _GRAM_BITS), np.int64)
-            for part in text_stretches(texts):
-                words = alphabet.words(texts[part])
+            for sections, _ in in_sections(texts):
+                words = alphabet.words(sections)
                 in_or_after_word = (words.folded | np.roll(words.folded, 1)) > 0
                 for order, grams in enumerate(_grams(words)):
                     counts[order] += np.bincount(grams[in_or_after_word], minlength=1 << _GRAM_BITS)
@@ -171,15 +171,27 @@ def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> np.ndarr
     return spans[:, np.argsort(spans[0])]
 
 
+def _scored_words(alphabet: Alphabet, model: LanguageModel, texts: pa.Array) -> list[np.ndarray]:
+    """The scores and letters of all words, and their starts and ends among the characters of all texts."""
+    parts, characters_done = [], 0
+    for sections, _ in in_sections(texts):
+        words = alphabet.words(sections)
+        shift = characters_done - owners_of(words.bounds)
+        parts.append((_word_scores(model, words), words.letters, words.starts + shift, words.ends + shift))
+        characters_done += len(words.points) - len(sections)
+    return [np.hstack(arrays) for arrays in zip(*parts)]
+
+
 def _identify(alphabet: Alphabet, model: LanguageModel, penalty: int, texts: pa.Array) -> pa.Array:
-    words = alphabet.words(texts)
-    scores = _word_scores(model, words)
-    first, last, label = best_spans(scores, words.bounds, penalty)
-    span_bounds = np.searchsorted(first, words.bounds)
+    scores, word_letters, starts, ends = _scored_words(alphabet, model, texts)
+    text_starts = bounds_of(pc.utf8_length(texts).to_numpy())
+    word_bounds = np.searchsorted(starts, text_starts)
+    first, last, label = best_spans(scores, word_bounds, penalty)
+    span_bounds = np.searchsorted(first, word_bounds)
     text, unknown = owners_of(span_bounds), len(model.languages)
 
     letters = np.zeros((len(texts), unknown + 1))
-    np.add.at(letters, (text, label), np.add.reduceat(words.letters, first))
+    np.add.at(letters, (text, label), np.add.reduceat(word_letters, first))
     total = letters.sum(axis=1)
     letters[:, unknown] = 0
     winner = np.where(total > 0, letters.argmax(axis=1), unknown)
@@ -189,6 +201,6 @@ def _identify(alphabet: Alphabet, model: LanguageModel, penalty: int, texts: pa.
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     score = (letters * odds)[np.arange(len(texts)), winner] / np.maximum(total, 1) / odds.sum(axis=1)
 
-    names, origin = pa.array([*model.languages, UNDETERMINED]), words.text_starts[text]
-    spans = struct_array(start=words.starts[first] - origin, end=words.ends[last] - origin, lang=names.take(label))
+    names, origin = pa.array([*model.languages, UNDETERMINED]), text_starts[text]
+    spans = struct_array(start=starts[first] - origin, end=ends[last] - origin, lang=names.take(label))
     return struct_array(lang_pred=names.take(winner), score=score, spans=list_array(spans, span_bounds))

@@ -6,9 +6,9 @@ segment as it is, together with a Golay codeword near the 23 bits after it, so f
 distance always share a key. Those that share one are then compared bit by bit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetvitals.llm.arrays import UnionFind, flat_lists, owners_of, stretches
+from fleetvitals.llm.arrays import UnionFind, flat_lists, owners_of, stretches, word_safe_cuts
 from fleetvitals.llm.frames import doc_id, document_key, lean_staging, text_bytes, text_function
 from fleetvitals.llm.golay import WORD_BITS, nearby_codewords
 from fleetvitals.operators.graphs import connected_components
@@ -109,15 +109,23 @@ def _narrower_keys(parts: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), key)
 
 
+def _shingles_by_section(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    words, total = [], 0
+    for start, stop in pairwise([0, *word_safe_cuts(np.frombuffer(text, np.uint8)), len(text)]):
+        more = text[start:stop].lower().split()
+        words, total = words[max(len(words) - shingle_words + 1, 0) :] + more, total + len(more)
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    if 0 < total < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    bits = np.zeros((len(texts), 64), bool)
-    for row, text in enumerate(texts.to_pylist()):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        bits[row] = votes > len(hashes) // 2
-    return pa.array(np.packbits(bits).view(np.int64))
+    margins = np.zeros((len(texts), 64), np.int64)
+    for margin, text in zip(margins, texts.to_pylist()):
+        for shingles in _shingles_by_section(text, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+            margin += 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.int32) - len(hashes)
+    return pa.array(np.packbits(margins > 0).view(np.int64))
 
 
 def _golay_keys(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.arrays import flat_lists, list_array, owners_of, struct_array
+from fleetvitals.llm.arrays import flat_lists, in_sections, list_array, owners_of, struct_array
 from fleetvitals.llm.frames import bounded_sample, doc_id, text_function, text_or_empty
 from fleetvitals.llm.words import Alphabet, Words, unicode_alphabet
 
@@ -119,27 +119,43 @@ def fit_chain(words: SparseRows, targets: dict[str, np.ndarray], fold_of: np.nda
     return chain
 
 
-def _style_features(words: Words, distinct_features: np.ndarray) -> np.ndarray:
+def _style_counts(words: Words) -> np.ndarray:
+    """Per text, its words, its characters, its letters and its letters in lower case."""
+    in_word = words.folded > 0
+    letters = [np.add.reduceat(mask, words.text_starts) for mask in (in_word, in_word & (words.folded == words.points))]
+    characters = np.diff(words.text_starts, append=len(words.points)) - 1
+    return np.column_stack([np.diff(words.bounds), characters, *letters])
+
+
+def _style_features(counts: np.ndarray, distinct_features: np.ndarray) -> np.ndarray:
     """Per text, one feature each for the band of its shouting, its symbols, its variety and its length."""
-    count, characters = np.diff(words.bounds), np.diff(words.text_starts, append=len(words.points))
-    letters = np.add.reduceat(words.folded > 0, words.text_starts)
-    lower_case = np.add.reduceat((words.folded > 0) & (words.folded == words.points), words.text_starts)
-    variety = distinct_features / np.maximum(letters, 1)
-    shares = np.stack([lower_case / np.maximum(letters, 1), letters / characters, variety, np.log2(count + 1) / 16])
-    return np.minimum(shares.T * _BANDS, _BANDS - 1).astype(np.int64) + _BANDS * np.arange(len(shares))
+    words, characters, letters, lower_case = counts.T
+    calm, variety = np.stack([lower_case, distinct_features]) / np.maximum(letters, 1)
+    shares = np.column_stack([calm, letters / (characters + 1), variety, np.log2(words + 1) / 16])
+    return np.minimum(shares * _BANDS, _BANDS - 1).astype(np.int64) + _BANDS * np.arange(shares.shape[1])
 
 
-def _word_features(alphabet: Alphabet, texts: pa.Array) -> SparseRows:
-    words = alphabet.words(texts)
-    text = owners_of(words.bounds) << _FEATURE_BITS
+def _prefix_counts(words: Words, owners: np.ndarray) -> np.ndarray:
+    """Two rows: the cells, each a text's number above a hashed word beginning, and how often each occurs."""
+    text = owners[owners_of(words.bounds)] << _FEATURE_BITS
     cells = [
-        text[owners] | np.maximum((hashes >> 64 - _FEATURE_BITS).view(np.int64), _STYLE_FEATURES)
-        for owners, hashes in words.prefix_hashes(_PREFIX_LETTERS)
+        text[long_enough] | np.maximum((hashes >> 64 - _FEATURE_BITS).view(np.int64), _STYLE_FEATURES)
+        for long_enough, hashes in words.prefix_hashes(_PREFIX_LETTERS)
     ]
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return np.stack(np.unique(np.concatenate(cells), return_counts=True))
+
+
+def _word_features(alphabet: Alphabet, texts: pa.Array) -> SparseRows:
+    counted, totals = [], np.zeros((len(texts), 4), np.int64)
+    for sections, owners in in_sections(texts):
+        words = alphabet.words(sections)
+        counted.append(_prefix_counts(words, owners))
+        np.add.at(totals, owners, _style_counts(words))
+    cells, counts = np.hstack(counted)
+    cells, place = np.unique(cells, return_inverse=True)
     rows, columns = np.divmod(cells, 1 << _FEATURE_BITS)
-    values = np.sqrt(np.minimum(counts * _SATURATION_WORDS / np.diff(words.bounds)[rows], 1), dtype=np.float32)
-    style = _style_features(words, np.bincount(rows, minlength=len(texts)))
+    values = np.sqrt(np.minimum(np.bincount(place, counts) * _SATURATION_WORDS / totals[rows, 0], 1), dtype=np.float32)
+    style = _style_features(totals, np.bincount(rows, minlength=len(texts)))
     style_rows = np.repeat(np.arange(len(texts)), style.shape[1])
     at = np.searchsorted(rows, style_rows)
     return SparseRows(len(texts), *map(np.insert, (rows, columns, values), [at] * 3, (style_rows, style.ravel(), 1)))
