@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetvitals.functions.times import DateRange
+from fleetvitals.jobs.extract import unpack_carried_files
 from fleetvitals.jobs.health_check import MODES, run_health_check
 from fleetvitals.jobs.ingest import ingest_bundles
 from fleetvitals.jobs.team_templates import own_inputs, seed_from_templates, stored_inputs
@@ -70,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--asm-percent", type=int, default=80)
     check.add_argument("--filesystem-percent", type=int, default=70)
     check.add_argument("--documents", action=argparse.BooleanOptionalAction, default=True, help="write Markdown too")
+    check.add_argument("--originals", action=argparse.BooleanOptionalAction, default=True, help="copy raw captures")
     check.set_defaults(action=_health_check)
 
     run = commands.add_parser("run", parents=[tables, output], help="run one query")
@@ -86,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(query)}")
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
 def _fleet(args: argparse.Namespace) -> Fleet:
@@ -110,7 +112,10 @@ def _health_check(args: argparse.Namespace) -> None:
         verdicts.filesystem_check(args.filesystem_percent),
     ]
     fleet, rule = _fleet(args), NotableRule(args.keywords, args.ignore)
-    _deliver(run_health_check(fleet, args.dest, args.start, args.end, args.mode, rule, checks, args.documents), args)
+    overview = run_health_check(fleet, args.dest, args.start, args.end, args.mode, rule, checks, args.documents)
+    if args.originals and args.mode != "generate":
+        unpack_carried_files(fleet.spark, args.dest)
+    _deliver(overview, args)
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from fleetvitals.functions.times import epoch_seconds, seconds
 from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule, alert_blocks, timed
 from fleetvitals.operators.graphs import connected_components
 from fleetvitals.operators.skew import chunk_number, splittable_join
-from fleetvitals.sources.staging import staged
+from fleetvitals.sources.staging import Staging, staged
 
 SOURCE = ["site", "instance_name"]
 # Successive logs of an instance overlap; these columns identify an event across them.
@@ -121,12 +121,16 @@ def alert_storms(events: DataFrame, max_gap_seconds: int = 600, min_events: int
     Events in one time slot of the gap's width always belong together, so the window over an
     instance sees one row per slot rather than one per event.
     """
+    slot = chunk_number(epoch_seconds(F.col("ts")), max_gap_seconds).alias("slot")
+    with Staging(events.sparkSession) as stage:
+        bursts = _bursts(stage(events.select(*SOURCE, slot, "message", "ts")), max_gap_seconds)
+        return staged(bursts.where(F.col("n_events") >= min_events))
+
+
+def _bursts(events: DataFrame, max_gap_seconds: int) -> DataFrame:
     slot_key, burst_key = [*SOURCE, "slot"], [*SOURCE, "burst"]
     totals = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_events").alias("n_events")]
-    slot = chunk_number(epoch_seconds(F.col("ts")), max_gap_seconds).alias("slot")
-    slotted = staged(events.select(*SOURCE, slot, "message", "ts")).selectExpr(
-        *slot_key, "message", "ts AS start_ts", "ts AS end_ts", "1 AS n_events"
-    )
+    slotted = events.selectExpr(*slot_key, "message", "ts AS start_ts", "ts AS end_ts", "1 AS n_events")
     in_time = Window.partitionBy(*SOURCE).orderBy("slot")
     bursts = (
         slotted.groupBy(*slot_key)
@@ -144,6 +148,5 @@ def alert_storms(events: DataFrame, max_gap_seconds: int = 600, min_events: int
             F.count("*").alias("n_messages"),
             F.min(F.struct(-F.col("n_events"), "message"))["message"].alias("top_message"),
         )
-        .where(F.col("n_events") >= min_events)
         .drop("burst")
     )

@@ -7,7 +7,7 @@ from fleetvitals.functions.columns import computed_once
 from fleetvitals.functions.text import mask_digits
 from fleetvitals.keys import LOG
 from fleetvitals.operators.alert_logs import clean_lines, is_header
-from fleetvitals.sources.staging import staged
+from fleetvitals.sources.staging import Staging, staged
 
 # 2**14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -55,7 +55,7 @@ def frequent_line_patterns(lines: DataFrame, min_share: float = 0.005) -> DataFr
     """
     line = F.col("line")
     pattern = F.when((line != "") & ~is_header(line), mask_digits(line))
-    counts = staged(
+    counts = (
         computed_once(clean_lines(lines), pattern=pattern)
         .where(F.col("pattern").isNotNull())
         .select(*LOG, "line_no", "pattern")
@@ -63,5 +63,7 @@ def frequent_line_patterns(lines: DataFrame, min_share: float = 0.005) -> DataFr
         .groupBy("pattern")
         .agg(F.count("*").alias("est_lines"))
     )
-    total = counts.agg(F.sum("est_lines")).scalar()
-    return counts.withColumn("total_lines", total).where(F.col("est_lines") / F.col("total_lines") >= min_share)
+    with Staging(lines.sparkSession) as stage:
+        counts = stage(counts)
+        with_total = counts.withColumn("total_lines", counts.agg(F.sum("est_lines")).scalar())
+        return staged(with_total.where(F.col("est_lines") / F.col("total_lines") >= min_share))
