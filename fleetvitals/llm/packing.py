@@ -26,8 +26,10 @@ from fleetvitals.llm.arrays import PieceCache, binary_array, bounds_of, flat_byt
 from fleetvitals.llm.frames import bounded_sample, doc_id, document_key, per_worker, text_or_empty
 
 SHARD_DOCUMENTS = 1024
-MAX_SHARDS = 1 << 20
+MAX_SHARDS = 1 << 17
 
+# Shards are the more even, the more keys are drawn for each.
+_DRAWS_PER_SHARD = 16
 _PLANNED_TOKENS = 1 << 22
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
@@ -77,7 +79,9 @@ def pack_documents(
 
     keyed = docs.select(document_key().alias("key"), doc_id(), text_or_empty())
     sharded = keyed.withColumn("shard", _shard_number(keyed, shard_documents))
-    return sharded.repartition("shard").sortWithinPartitions("shard", "key").drop("key").mapInArrow(pack, _PIECES)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt_in_turn = sharded.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return dealt_in_turn.sortWithinPartitions("shard", "key").drop("key").mapInArrow(pack, _PIECES)
 
 
 def cheapest_cuts(places: list[int], penalties: list[int], width: int) -> list[int]:
@@ -105,8 +109,10 @@ def cheapest_cuts(places: list[int], penalties: list[int], width: int) -> list[i
 def _shard_number(keyed: DataFrame, shard_documents: int) -> Column:
     """How many of at most `MAX_SHARDS` dividing keys, drawn by hash, lie at or before a row's `key`."""
     total = keyed.count()
-    dividers = bounded_sample(keyed.select("key"), F.col("key"), min(total // shard_documents, MAX_SHARDS), total)
-    dividers = np.sort(np.rec.fromarrays([field.to_numpy() for field in dividers.select("key.*").toArrow().columns]))
+    draws = _DRAWS_PER_SHARD * min(total // shard_documents, MAX_SHARDS)
+    drawn = bounded_sample(keyed.select("key"), F.col("key"), draws, total).select("key.*").toArrow()
+    in_order = np.sort(np.rec.fromarrays([field.to_numpy() for field in drawn.columns]))
+    dividers = in_order[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD].copy()
 
     def shard_of(ids: pa.Array, checks: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(dividers, np.rec.fromarrays([ids.to_numpy(), checks.to_numpy()]), "right"))
