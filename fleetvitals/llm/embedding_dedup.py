@@ -149,6 +149,13 @@ class _InvertedLists:
         return self._lists[self._list_of[others]].sum(axis=1, dtype=np.uint8)
 
 
+def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner products of some pairs. Where they are many, as among near copies, one matrix product is faster."""
+    if len(rows) * left.shape[1] > 4 * len(left) * len(right):
+        return (left @ right.T)[rows, columns]
+    return np.vecdot(left[rows], right[columns])
+
+
 def _links_in_list(members: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     """Search two blocks of one pivot's list. A pair is judged only in the first of the lists that hold it."""
     members = members.sort_by("node")
@@ -159,16 +166,15 @@ def _links_in_list(members: pa.Table, min_cosine: float, index: PivotIndex) -> p
     earlier_lists = np.where(pivots < pivot, pivots, -1)[:, : index.filed_under]
     asking, listed = np.flatnonzero(block == low), np.flatnonzero(block == high)
     by_pivot, by_earlier_list = (_InvertedLists(held[listed], pivots.max() + 1) for held in (pivots, earlier_lists))
-    sets, links = UnionFind(len(nodes)), np.zeros(len(nodes), np.int64)
+    sets, links, listed_vectors = UnionFind(len(nodes)), np.zeros(len(nodes), np.int64), vectors[listed]
     for some in np.array_split(asking, 1 + len(asking) * len(listed) // _CELLS_AT_ONCE):
         candidates = by_pivot.shared_counts(pivots[some]) >= min(index.min_shared, pivots.shape[1])
         candidates &= by_earlier_list.shared_counts(earlier_lists[some]) == 0
-        pairs = np.argwhere(candidates & ((low != high) | (some[:, None] < listed)))
-        for part in np.array_split(pairs, 1 + len(pairs) * vectors.shape[1] // _CELLS_AT_ONCE):
-            left, right = some[part[:, 0]], listed[part[:, 1]]
-            near = np.vecdot(vectors[left], vectors[right]) / (norms[left] * norms[right]) >= min_cosine
-            left, right = left[near], right[near]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            sets.unite(left, right)
+        rows, columns = np.nonzero(candidates & ((low != high) | (some[:, None] < listed)))
+        left, right = some[rows], listed[columns]
+        near = _products(vectors[some], listed_vectors, rows, columns) / (norms[left] * norms[right]) >= min_cosine
+        left, right = left[near], right[near]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        sets.unite(left, right)
     return pa.table({"node": nodes, "parent": nodes[sets.root], "links": links}).filter(links > 0)
