@@ -23,7 +23,7 @@ from fleetvitals.llm.arrays import (
     small_batches,
     stretches,
 )
-from fleetvitals.llm.frames import doc_id, per_worker, text_or_empty
+from fleetvitals.llm.frames import doc_id, in_small_batches, per_worker, text_or_empty
 from fleetvitals.llm.pretokenize import Splitter
 
 
@@ -43,7 +43,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) ->
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "offsets": offsets, **decoded})
 
     schema = "doc_id long, ids array<int>, offsets array<int>" + (", decoded binary" if round_trip else "")
-    return docs.select(doc_id(), text_or_empty()).mapInArrow(encode, schema)
+    return in_small_batches(docs).select(doc_id(), text_or_empty()).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetvitals.llm.arrays import text_stretches
 from fleetvitals.sources.staging import Staging
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -87,6 +88,16 @@ def bounded_sample(rows: DataFrame, key: Column, size: int, total: int) -> DataF
     return rows.where(F.pmod(draw, F.lit(max(total, 1))) < 2 * size).orderBy(draw).limit(size)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same documents, in a session that sends Python 4 MB at a time unless its user has chosen a size.
+
+    Spark's own 64 MB would be held several times over by every task, all outside the heap.
+    """
+    if not docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None):
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, "4m")
+    return docs
+
+
 def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that hands `kernel` about a megabyte of texts, none of them null, at a time."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.arrays import bounds_of, in_sections, list_array, owners_of, struct_array
-from fleetvitals.llm.frames import doc_id, text_function, text_or_empty
+from fleetvitals.llm.frames import doc_id, in_small_batches, text_function, text_or_empty
 from fleetvitals.llm.words import OTHER_SCRIPT, Alphabet, Words, unicode_alphabet
 
 UNDETERMINED = "und"
@@ -47,7 +47,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     A language uses the scripts that hold at least 5% of its letters. One without any letter, and the label
     `und`, are not learned. The model takes 400 kB per language, and more than `MAX_LANGUAGES` are refused.
     """
-    labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
+    labelled = in_small_batches(docs).where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     tallies = labelled.mapInArrow(partial(_tally, unicode_alphabet()), "lang string, feature long, count long")
@@ -76,14 +76,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     Spans in a script that no language uses are `und` and only lower the score. Null ids and repeated rows
     are passed on, other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select(doc_id(), _verdict(model, switch_penalty).alias("verdict")).select("doc_id", "verdict.*")
+    judged = in_small_batches(docs).select(doc_id(), _verdict(model, switch_penalty).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def in_known_language(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
     """The rows, with all their columns, to which `identify_languages` gives a score of at least `min_score`."""
-    return docs.where(_verdict(model, switch_penalty)["score"] >= min_score)
+    return in_small_batches(docs).where(_verdict(model, switch_penalty)["score"] >= min_score)
 
 
 def _verdict(model: LanguageModel, switch_penalty: float) -> Column:

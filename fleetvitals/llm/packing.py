@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetvitals.llm.arrays import PieceCache, binary_array, bounds_of, flat_bytes, owners_of, small_batches
-from fleetvitals.llm.frames import bounded_sample, doc_id, document_key, per_worker, text_or_empty
+from fleetvitals.llm.frames import bounded_sample, doc_id, document_key, in_small_batches, per_worker, text_or_empty
 
 SHARD_DOCUMENTS = 1024
 MAX_SHARDS = 1 << 17
@@ -77,7 +77,7 @@ def pack_documents(
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    keyed = docs.select(document_key().alias("key"), doc_id(), text_or_empty())
+    keyed = in_small_batches(docs).select(document_key().alias("key"), doc_id(), text_or_empty())
     sharded = keyed.withColumn("shard", _shard_number(keyed, shard_documents))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt_in_turn = sharded.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleetvitals.llm.arrays import UnionFind, flat_lists, owners_of, stretches, word_safe_cuts
-from fleetvitals.llm.frames import doc_id, document_key, lean_staging, text_bytes, text_function
+from fleetvitals.llm.frames import doc_id, document_key, in_small_batches, lean_staging, text_bytes, text_function
 from fleetvitals.llm.golay import WORD_BITS, nearby_codewords
 from fleetvitals.operators.graphs import connected_components
 from fleetvitals.operators.skew import splittable_join
@@ -60,7 +60,7 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dista
 def _members(docs: DataFrame, name: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document's `name` column and `fingerprint`, and as `group` the smallest fingerprint linked with it."""
     fingerprint_of = text_function(partial(_fingerprints, shingle_words), "long")
-    prints = staged(docs.select(name, fingerprint_of(text_bytes()).alias("fingerprint")))
+    prints = staged(in_small_batches(docs).select(name, fingerprint_of(text_bytes()).alias("fingerprint")))
     linked = splittable_join(prints, fingerprint_groups(prints, max_distance), ["fingerprint"], "left")
     return linked.withColumn("group", F.coalesce("group", "fingerprint"))
 

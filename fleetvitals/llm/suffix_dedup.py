@@ -26,7 +26,15 @@ from xxhash import xxh3_128_digest
 
 from fleetvitals.functions.columns import computed_once
 from fleetvitals.llm.arrays import flat_bytes, owners_of, small_batches
-from fleetvitals.llm.frames import doc_id, lean_staging, let, restored_with_text, set_aside, text_bytes
+from fleetvitals.llm.frames import (
+    doc_id,
+    in_small_batches,
+    lean_staging,
+    let,
+    restored_with_text,
+    set_aside,
+    text_bytes,
+)
 from fleetvitals.llm.suffix_sort import SuffixSorter
 from fleetvitals.operators.skew import splittable_join
 from fleetvitals.sources.staging import Staging
@@ -77,7 +85,7 @@ def _with_spans(docs: DataFrame, carried: list[Column], min_bytes: int, block_by
         raise ValueError("min_bytes must be at least 8")
     key = F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 32))
     rows = docs.select(*carried, "text", key.alias("key"))
-    texts = docs.select(key.alias("key"), F.lit(1).cast("long").alias("copies"), text_bytes().alias("data"))
+    texts = in_small_batches(rows).select("key", F.lit(1).cast("long").alias("copies"), text_bytes().alias("data"))
     with lean_staging(docs.sparkSession) as stage:
         found = _repeated_windows(texts, min_bytes, min(64, min_bytes // 2), block_bytes, stage)
         covered = F.transform("stretches", lambda windows: windows.withField("end", windows.end + min_bytes - 1))

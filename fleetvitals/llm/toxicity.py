@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.arrays import flat_lists, in_sections, list_array, owners_of, struct_array
-from fleetvitals.llm.frames import bounded_sample, doc_id, text_function, text_or_empty
+from fleetvitals.llm.frames import bounded_sample, doc_id, in_small_batches, text_function, text_or_empty
 from fleetvitals.llm.words import Alphabet, Words, unicode_alphabet
 
 MAX_TRAINING_ROWS = 12_000
@@ -77,7 +77,7 @@ def train_chain(
     marks = [F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{n}") for n, name in enumerate(categories)]
     labelled = labels.groupBy("doc_id").agg(*marks).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = bounded_sample(labelled, F.col("doc_id"), max_rows, labelled.count())
-    texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
     listed = text_function(partial(_feature_lists, unicode_alphabet()), "columns array<int>, values array<float>")
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
@@ -101,7 +101,8 @@ def classify(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> Dat
     for n, name in enumerate(chain):
         probability = F.col(f"predicted.p{n}")
         columns += [(probability > threshold).alias(f"is_{name}"), probability.alias(f"{name}_probability")]
-    return docs.select(doc_id(), predict(text_or_empty()).alias("predicted")).select("doc_id", *columns)
+    judged = in_small_batches(docs).select(doc_id(), predict(text_or_empty()).alias("predicted"))
+    return judged.select("doc_id", *columns)
 
 
 def fit_chain(words: SparseRows, targets: dict[str, np.ndarray], fold_of: np.ndarray) -> Chain:
