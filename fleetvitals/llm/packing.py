@@ -30,6 +30,8 @@ MAX_SHARDS = 1 << 17
 
 # Shards are the more even, the more keys are drawn for each.
 _DRAWS_PER_SHARD = 16
+# The more text is tokenised at once, the fewer of its words are distinct and have to be looked up.
+_TOKENIZED_BYTES = 1 << 22
 _PLANNED_TOKENS = 1 << 22
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
@@ -138,7 +140,7 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], cache: PieceCache, end_id: int) -> Iterator[_Document]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", _TOKENIZED_BYTES):
         lines = pc.split_pattern(batch["text"], "\n")
         words_by_line = pc.ascii_split_whitespace(lines.flatten())
         data, byte_bounds = flat_bytes(words_by_line.flatten())
