@@ -28,7 +28,7 @@ _CELLS_AT_ONCE = 1 << 19
 
 
 class PivotIndex(NamedTuple):
-    """With these defaults, about 97% of the pairs at a cosine of 0.9 are found, and nearly all closer ones."""
+    """With these defaults, about 98% of the pairs at a cosine of 0.9 are found, and nearly all closer ones."""
 
     max_pivots: int = 16_384  # Bounds the sample of vectors that become pivots, 16 times the root of their number.
     described_by: int = 16  # The nearest pivots that describe a vector,
