@@ -18,8 +18,12 @@ _CSV = {
     **NO_LOCAL_CHECKSUMS,
 }
 
+# The parser takes a new buffer for every file. Its default of 2 MB is far larger than most tables of a bundle.
+CSV_BUFFER_CHARS = 1 << 15
+
 _CSV_READING = {
     "multiLine": "true",
+    "inputBufferSize": str(CSV_BUFFER_CHARS),
     # CSV holds null as an empty field and empty text as "". Spark reads both as null unless this is
     # some other text, so it is one that no file contains.
     "nullValue": f"null-{uuid.uuid4().hex}",

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from fleetvitals import Fleet
 from fleetvitals.session import scratch_folder
 from fleetvitals.sources.bundle_table import BundleTable
+from fleetvitals.sources.formats import CSV_BUFFER_CHARS
 from fleetvitals.sources.staging import Staging
 from fleetvitals.sources.view_exports import read_view_exports, write_view_exports
 from tests.comparison import assert_same_rows
@@ -33,6 +34,19 @@ def test_view_exports_lose_nothing(spark, make_table, tmp_path):
     assert_same_rows(loaded.collect(), views.collect())
 
 
+def test_values_read_back_wherever_the_parser_refills_its_buffer(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, n int, a string, b string", order=["n"])
+    awkward = [('"\r\n"" ,', None), ("", " \\"), ("😀\0", "\r"), (None, "y" * 2 * CSV_BUFFER_CHARS)]
+    rows = [
+        (str(shift), "01", n, *values)
+        for shift in range(64)
+        for n, values in enumerate([("x" * (CSV_BUFFER_CHARS - shift), " "), *awkward])
+    ]
+    written = spark.createDataFrame(rows, table.schema)
+    table.replace(written, str(tmp_path), written.select("site", "snapshot"))
+    assert_same_rows(table.read(spark, str(tmp_path)).collect(), written.collect())
+
+
 def test_a_folder_that_a_bundle_no_longer_has_is_emptied(spark, tmp_path):
     table = BundleTable("t", "site string, snapshot string, role string, n int", folders=["site", "snapshot", "role"])
     for values in ["('', '01', 'old', 1), ('a/b', '01', 'old', 2)", "('', '01', 'new', 3)"]:
