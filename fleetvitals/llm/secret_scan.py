@@ -18,9 +18,15 @@ from fleetvitals.llm.frames import bounded_sample, doc_id, restored_with_text, r
 MAX_TRAINING_ROWS = 50_000
 PLACEHOLDER = "[SECRET]"
 
+_ARMOURED = "[A-Z ]{0,16}(?:(?:PRIVATE|PUBLIC) KEY(?: BLOCK)?|CERTIFICATE)"
+_DECLARED_PUBLIC = r"\A-----BEGIN [A-Z ]{0,16}(?:PUBLIC KEY|CERTIFICATE-)"
+
 CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,16}PRIVATE KEY-----",
+        # A whole key or certificate in PEM or PGP armour, with the header lines of an encrypted or exported one.
+        rf"-----BEGIN {_ARMOURED}-----"
+        r"(?:(?:\s|\\[nr]){1,32}+[A-Za-z-]{1,16}: [^\n\\]{0,200}+){0,8}"
+        rf"[A-Za-z0-9+/=\\\s]++-----END {_ARMOURED}-----",
         # The password of a URL, or a value that is assigned, in quotes or bare.
         r"""(?<=[=:"' ])(?:(?<=:)[^\s:@/"']{4,}+(?=@)|(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
         r"""|(?<=[=:] ?)(?![a-z]{0,16}:?//)[^\s"',;&]{8,}+)""",
@@ -88,8 +94,10 @@ def scan_secrets(docs: DataFrame, forest: Forest, path_column: str = "source", t
     """Per input row, `doc_id`, `n_candidates`, the `secrets` found in its `text`, and the `redacted` text.
 
     A secret is a candidate whose share of the votes, `score`, is above `threshold`; its `start`, from 0, and
-    `length` are in code points. A null text has no candidates and stays null, and a null path is empty. Null
-    ids and repeated rows are passed on, other columns are ignored, and an empty table gives no rows.
+    `length` are in code points. A public key or certificate in armour scores 0, however random it looks.
+
+    A null text has no candidates and stays null, and a null path is empty. Null ids and repeated rows are
+    passed on, other columns are ignored, and an empty table gives no rows.
     """
     sizes = F.transform("candidates", lambda found, n: F.length(F.get("gaps", n)) + F.length(found.value))
 
@@ -127,8 +135,11 @@ def _with_candidates(docs: DataFrame, path_column: str) -> DataFrame:
 
 
 def _with_scores(docs: DataFrame, forest: Forest, path_column: str) -> DataFrame:
+    def score(value: Column, votes: Column) -> Column:
+        return F.when(value.rlike(_DECLARED_PUBLIC), 0.0).otherwise(votes)
+
     rows = _with_candidates(docs, path_column).withColumn("feature_lists", F.transform("candidates", _features))
-    return computed_once(rows, scores=forest.votes("feature_lists"))
+    return computed_once(rows, scores=F.zip_with("values", forest.votes("feature_lists"), score))
 
 
 def _redacted(threshold: float) -> Column:

@@ -52,6 +52,20 @@ def test_secrets_are_located_and_look_alikes_left_alone(table, forest):
     assert located == [value for _, value in SECRETS]
 
 
+def test_private_keys_with_header_lines_go_whole_and_public_keys_stay(table, forest):
+    def armoured(kind: str, *headers: str) -> str:
+        body = [b64encode(hashlib.sha384(bytes([line])).digest()).decode() for line in range(25)]
+        return "\n".join([f"-----BEGIN {kind}-----", *headers, "", *body, f"-----END {kind}-----"])
+
+    encrypted = armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{HEX[:32].upper()}")
+    exported = armoured("PGP PRIVATE KEY BLOCK", "Version: 2", "Comment: made up")
+    keys = [key.replace("\n", end) for key in (encrypted, exported) for end in ("\n", "\r\n", "\n    ", "\\n")]
+    public = "\n".join(map(armoured, ["PUBLIC KEY", "CERTIFICATE", "PGP PUBLIC KEY BLOCK"]))
+    docs = table(SCHEMA, [(n, "web/page", f"see\n{key}\nabove") for n, key in enumerate([*keys, public])])
+    redacted = [row.redacted for row in sorted(scan_secrets(docs, forest).collect())]
+    assert redacted == ["see\n[SECRET]\nabove"] * len(keys) + [f"see\n{public}\nabove"]
+
+
 def test_held_out_accuracy(spark, forest):
     text = F.concat("before", "value", "after").alias("text")
     docs = starter_findings(spark, per_family=200, seed=1).select(F.col("is_secret").alias("doc_id"), "path", text)
