@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm.byte_bpe import encode_texts
 from fleetvitals.llm.embedding_dedup import embedding_groups
-from fleetvitals.llm.frames import read_table, tokenizer_file
+from fleetvitals.llm.frames import read_table, text_bytes, tokenizer_file
 from fleetvitals.llm.language_id import identify_languages, train_language_model
 from fleetvitals.llm.mtree_search import build_trees, quantized, top_k
 from fleetvitals.llm.packing import pack_documents
 from fleetvitals.llm.secret_examples import starter_findings
 from fleetvitals.llm.secret_scan import scan_secrets, train_forest
+from fleetvitals.llm.sharding import assign_shards
 from fleetvitals.llm.simhash import simhash_groups
 from fleetvitals.llm.suffix_dedup import remove_repeats
+from fleetvitals.llm.token_alignment import align_tokens, count_links
+from fleetvitals.llm.token_groups import TokenizerPair
 from fleetvitals.llm.toxicity import classify, train_chain
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # What `nearest_embeddings` returns, by brute force in DuckDB's dialect.
 NEAREST_EMBEDDINGS_SQL = """
@@ -112,3 +116,28 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    tokenizers = TokenizerPair(*(tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), tokenizers).documents
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Each document's place in shards of nearly equal bytes that keep equal texts together.
+
+    Such shards are cut anew when their number changes, so no row has a `grown_shard`.
+    """
+    return assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards).select(
+        "doc_id",
+        "size",
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
