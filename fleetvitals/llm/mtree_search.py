@@ -1,12 +1,15 @@
 """Exact top-k search by inner product in M-trees (Ciaccia, Patella and Zezula, 1997).
 
-Vectors are dealt into shards, and each shard becomes a tree of pages. One more component lifts a shard's
-vectors onto a sphere, on which a query's nearest vectors are those with the highest inner product. An entry
-of a page stores its covering radius and its distance to the parent entry, from which the triangle
-inequality rules out entries before any product is computed. Each block of queries searches each tree best
-first, and the shards' hits are merged. Scores are exact integers; distances only steer the search.
+Similar vectors are dealt into the same shards (`vector_routing`), and each shard becomes a tree of pages. One more
+component lifts a shard's vectors onto a sphere, on which a query's nearest vectors are those with the highest inner
+product. An entry of a page stores its covering radius and its distance to the parent entry, from which the triangle
+inequality rules out entries before any product is computed.
+
+A query first searches its home shard, best first. It then visits only the shards that may still match its k-th
+score, and the hits are merged. Scores are exact integers; distances only steer the search.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -15,25 +18,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.columns import computed_once
-from fleetvitals.llm.arrays import matrix_of
-from fleetvitals.llm.frames import is_finite_vector
+from fleetvitals.llm.arrays import bounds_of, matrix_of
+from fleetvitals.llm.frames import bounded_sample, is_finite_vector, lean_staging
+from fleetvitals.llm.vector_routing import Directory, compact_groups, distances, nearest_cells, routing_objects
+from fleetvitals.operators.skew import splittable_join
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
 PAGE_ENTRIES = 64
+# Bounds the sample of vectors that become routing objects, four times the root of their number.
+MAX_ROUTERS = 16_384
 
 # Bounds are loosened by far more than rounding can move a distance, so that no tie is ever lost.
 _SLACK = 1e-6
 _NO_SCORE = -(2**63 - 1)
+# A score that does not fit is held as plus or minus this.
+_OVERFLOW = 2**63 - 2
 _PAGES = """dims int, shard long, page long, sphere double, is_leaf boolean, targets array<long>, vectors array<long>,
     radii array<double>, parent_distances array<double>"""
 
 
 class MTrees(NamedTuple):
-    """The pages of one tree per `shard` and vector length, which can be stored like any table."""
+    """The stored pages of one tree per `shard` and vector length, and the directory of the shards."""
 
     pages: DataFrame
-    shards: int
+    directory: Directory
 
 
 class Page(NamedTuple):
@@ -47,13 +56,22 @@ class Page(NamedTuple):
 
 
 def quantized(embedding: Column, steps: int) -> Column:
-    """floor(steps * x) for each component x; null for a vector with a null or non-finite component."""
-    return F.when(is_finite_vector(embedding), F.transform(embedding, lambda x: F.floor(x.cast("double") * steps)))
+    """floor(steps * x) for each component x; null for a vector with a null or non-finite component.
+
+    A component that 64 bits cannot hold is an error.
+    """
+
+    def step(x: Column) -> Column:
+        scaled = x.cast("double") * steps
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("a component overflows a long"))
+
+    return F.when(is_finite_vector(embedding), F.transform(embedding, step))
 
 
-def build_trees(vectors: DataFrame, shard_rows: int = SHARD_ROWS, page_entries: int = PAGE_ENTRIES) -> MTrees:
+def build_trees(
+    vectors: DataFrame, shard_rows: int = SHARD_ROWS, page_entries: int = PAGE_ENTRIES, max_routers: int = MAX_ROUTERS
+) -> MTrees:
     """Index every row of `vectors` (`vec_id`, an integer `vector`) that can take part; see `top_k`."""
-    shards = vectors.count() // shard_rows + 1
 
     def build(shard: pa.Table) -> pa.Table:
         sphere, pages = bulk_load(shard["vec_id"].to_numpy(), matrix_of(shard["vector"]), page_entries)
@@ -61,45 +79,105 @@ def build_trees(vectors: DataFrame, shard_rows: int = SHARD_ROWS, page_entries:
         flat = (page._replace(vectors=page.vectors.ravel())._asdict() for page in pages)
         return pa.Table.from_pylist([tree | {"page": number} | page for number, page in enumerate(flat)])
 
-    return MTrees(_dealt(vectors, "shard", shards).groupBy("dims", "shard").applyInArrow(build, _PAGES), shards)
+    with lean_staging(vectors.sparkSession) as stage:
+        rows = stage(_taking_part(vectors))
+        total = rows.count()
+        sample = bounded_sample(rows, F.col("hash"), min(max_routers, 4 * math.isqrt(total)), total)
+        routers = routing_objects(sample.toArrow()["vector"].combine_chunks())
+        placed = stage(_with_cells(rows, routers))
+        directory = _directory(placed, routers, shard_rows)
+        sharded = placed.select("dims", _home_shard(directory).alias("shard"), "vec_id", "vector")
+        pages = stage(sharded.groupBy("dims", "shard").applyInArrow(build, _PAGES))
+        stage.keep_latest()
+    return MTrees(pages, directory)
 
 
 def top_k(trees: MTrees, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """For each query (`vec_id`, `vector`), the `k` indexed vectors of its length with the highest inner product.
 
     The result has `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id, and a vector
-    with the query's own id is no hit. A row takes no part, as a query or as a hit, if its id or vector is null,
-    a component is null, or its norm reaches 2^31, where scores could overflow. Repeated rows count once, and
-    queries that share an id share one ranking. Other columns are ignored, and an empty table gives no rows.
+    with the query's own id is no hit. A row takes no part, as a query or as a hit, if its id, its vector or a
+    component is null. Vectors may be of any length and size; only a score among the `k` best that overflows a
+    long is an error. Repeated rows count once, and queries that share an id share one ranking. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    blocks = queries.count() // block_queries + 1
-    asked = _dealt(queries, "block", blocks).withColumn("shard", _each_number_below(trees.shards))
-    pages = trees.pages.withColumn("block", _each_number_below(blocks))
+    with lean_staging(queries.sparkSession) as stage:
+        placed = _with_cells(_taking_part(queries), trees.directory.routers)
+        at_home = stage(placed.select("dims", "vec_id", "vector", F.array(_home_shard(trees.directory)).alias("shards")))
+        first_hits = stage(_best(_search(trees, at_home.withColumn("floor", F.lit(_NO_SCORE)), k, block_queries), k))
+        further = stage(further_visits(trees.directory, at_home, first_hits.where(F.col("rank") == k)))
+        best = _best(first_hits.drop("rank").union(_search(trees, further, k, block_queries)), k)
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error("a score overflows a long"))
+        result = stage(best.withColumn("score", score))
+        stage.keep_latest()
+    return result
+
+
+def further_visits(directory: Directory, queries: DataFrame, last_hits: DataFrame) -> DataFrame:
+    """`queries` with the `floor` that their last hit sets, and in place of the `shards` searched, those still to be."""
+
+    def promising(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        return directory.promising_shards(vectors, np.where(floors.to_numpy() > -_OVERFLOW, floors, -np.inf))
+
+    floors = last_hits.select(F.col("query_id").alias("vec_id"), "score")
+    bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", F.lit(_NO_SCORE)))
+    shards = F.array_except(F.arrow_udf(promising, "array<long>")("vector", "floor"), "shards")
+    return bounded.withColumn("shards", shards).drop("score")
+
+
+def _taking_part(vectors: DataFrame) -> DataFrame:
+    """The distinct rows that take part, with their length as `dims` and their `hash`."""
+    rows = computed_once(vectors.select("vec_id", "vector"), whole=F.col("vector").cast("array<long>"))
+    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("whole", lambda x: x.isNotNull()))
+    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("whole").alias("vector")).distinct()
+    return rows.withColumns({"dims": F.size("vector"), "hash": F.xxhash64("vec_id", "vector")})
+
+
+def _with_cells(rows: DataFrame, routers: np.ndarray) -> DataFrame:
+    def place(vectors: pa.Array) -> pa.Array:
+        return nearest_cells(routers, vectors)
+
+    placed = rows.withColumn("place", F.arrow_udf(place, "cell long, distance double")("vector"))
+    return placed.select(*rows.columns, "place.*")
+
+
+def _directory(placed: DataFrame, routers: np.ndarray, shard_rows: int) -> Directory:
+    radii, sizes = np.zeros(len(routers) + 1), np.zeros(len(routers) + 1, np.int64)
+    for cell, radius, size in placed.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+        radii[cell], sizes[cell] = radius, size
+    return Directory(routers, radii, bounds_of(sizes), shard_rows)
+
+
+def _home_shard(directory: Directory) -> Column:
+    def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
+        return pa.array(directory.shard_of(cells.to_numpy(), hashes.to_numpy()))
+
+    return F.arrow_udf(shard_of, "long")("cell", "hash")
+
+
+def _search(trees: MTrees, queries: DataFrame, k: int, block_queries: int) -> DataFrame:
+    """The hits at or above each query's `floor` in each of its `shards`. A tree is sent once per block of visitors."""
+    visits = queries.select("dims", F.explode("shards").alias("shard"), "vec_id", "vector", "floor")
+    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    asked = splittable_join(visits, loads, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    pages = trees.pages.join(loads, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(block: pa.Table, tree: pa.Table) -> pa.Table:
         hits = np.zeros((3, 0), np.int64)
         if len(block) and len(tree):
-            searching = Search(matrix_of(block["vector"]), block["vec_id"].to_numpy(), k, tree["sphere"][0].as_py())
+            ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+            searching = Search(matrix_of(block["vector"]), ids, k, tree["sphere"][0].as_py(), floors)
             hits = searching.run(_stored_pages(tree.sort_by("page")))
         return pa.table(list(hits), ["query_id", "vec_id", "score"])
 
-    units = asked.groupBy("dims", "shard", "block").cogroup(pages.groupBy("dims", "shard", "block"))
-    hits = units.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _each_number_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+    unit = ["dims", "shard", "block"]
+    units = asked.drop("blocks").groupBy(*unit).cogroup(pages.drop("blocks").groupBy(*unit))
+    return units.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
-def _dealt(vectors: DataFrame, part: str, parts: int) -> DataFrame:
-    """The distinct rows that take part, with their length as `dims` and the number of their `part`."""
-    rows = computed_once(vectors.select("vec_id", "vector"), whole=F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("whole", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("whole").alias("vector")).distinct()
-    return rows.withColumns({"dims": F.size("vector"), part: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))})
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _stored_pages(tree: pa.Table) -> list[Page]:
@@ -108,22 +186,6 @@ def _stored_pages(tree: pa.Table) -> list[Page]:
     return [page._replace(vectors=page.vectors.reshape(len(page.targets), dims)) for page in pages]
 
 
-def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points - centre, axis=1)
-
-
-def _compact_groups(points: np.ndarray, members: np.ndarray, size: int) -> list[np.ndarray]:
-    """Split members between two far-apart ones, neither side getting under a quarter, until groups fit `size`."""
-    if len(members) <= size:
-        return [members]
-    own = points[members]
-    to_first = _distances(own, own[_distances(own, own[0]).argmax()])
-    leaning = to_first - _distances(own, own[to_first.argmax()])
-    quarter = -(-len(members) // 4)
-    sides = np.split(members[np.argsort(leaning)], [np.clip((leaning < 0).sum(), quarter, len(members) - quarter)])
-    return [group for side in sides for group in _compact_groups(points, side, size)]
-
-
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> tuple[float, list[Page]]:
     """The radius of the sphere and the pages of a tree, built level by level from the leaves."""
     norms = np.linalg.norm(vectors, axis=1)
@@ -133,11 +195,11 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> tuple[
     covered, pages = list(routers[:, None]), []
     while not pages or len(routers) > 1:
         is_leaf, parents = not pages, []
-        for group in _compact_groups(points[routers], np.arange(len(routers)), page_entries):
+        for group in compact_groups(points[routers], np.arange(len(routers)), page_entries):
             own, below = routers[group], np.concatenate([covered[entry] for entry in group])
-            router = own[_distances(points[own], points[below].mean(axis=0)).argmin()]
-            parents.append((router, len(pages), _distances(points[below], points[router]).max(), below))
-            to_router = _distances(points[own], points[router])
+            router = own[distances(points[own], points[below].mean(axis=0)).argmin()]
+            parents.append((router, len(pages), distances(points[below], points[router]).max(), below))
+            to_router = distances(points[own], points[router])
             pages.append(Page(is_leaf, targets[group], vectors[own], radii[group], to_router))
         *entries, covered = zip(*parents)
         routers, targets, radii = map(np.array, entries)
@@ -145,15 +207,22 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> tuple[
 
 
 class Search:
-    """The best-first search of one tree by many queries. `products` counts the inner products computed."""
+    """The best-first search of one tree by many queries, for scores from their `floors` on.
+
+    `products` counts the inner products computed.
+    """
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int, sphere: float) -> None:
+    def __init__(
+        self, queries: np.ndarray, query_ids: np.ndarray, k: int, sphere: float, floors: np.ndarray | int = _NO_SCORE
+    ) -> None:
         self._scale = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1) * sphere
-        # Doubles multiply much faster, and are exact for integers of this size.
-        self._queries = queries.astype(np.float64) if self._scale.max() < 2**52 else queries
+        # The fastest kind of number in which products of this size are exact.
+        largest = self._scale.max()
+        self._queries = queries.astype(float if largest < 2**52 else int if largest < 2**62 else object)
         self._query_ids = query_ids
         self._scores, self._ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-        self._reach = np.full((len(queries), 1), np.inf)
+        self._floors = np.broadcast_to(floors, len(queries))[:, None]
+        self._reach = self._reach_of(np.arange(len(queries)))
         self.products = 0
 
     def run(self, pages: list[Page]) -> np.ndarray:
@@ -179,20 +248,26 @@ class Search:
                     children = np.ix_(asking, page.targets[entries])
                     to_parent[children] = self._distance(asking, scores)
                     waiting[children] = to_parent[children] - page.radii[entries]
-        query, place = np.nonzero(self._scores != _NO_SCORE)
+        query, place = np.nonzero((self._scores != _NO_SCORE) & (self._scores >= self._floors))
         return np.stack([self._query_ids[query], self._ids[query, place], self._scores[query, place]])
 
     def _distance(self, asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * (scores / self._scale[asking]), 0))
+        return np.sqrt(np.maximum(2 - 2 * (scores.astype(float) / self._scale[asking]), 0))
+
+    def _reach_of(self, asking: np.ndarray) -> np.ndarray:
+        """How far away a vector may lie and still be a hit."""
+        needed = np.maximum(self._scores[asking, -1:], self._floors[asking])
+        return np.where(needed > -_OVERFLOW, self._distance(asking, needed) + _SLACK, np.inf)
 
     def _score_entries(self, page: Page, asking: np.ndarray, to_parent: np.ndarray) -> tuple[np.ndarray, ...]:
         """The queries and entries that the stored distances do not rule out, and their products."""
         ruled_out = np.abs(to_parent[:, None] - page.parent_distances) - page.radii > self._reach[asking]
         asking, entries = asking[~ruled_out.all(axis=1)], np.flatnonzero(~ruled_out.all(axis=0))
         self.products += len(asking) * len(entries)
-        return asking, entries, (self._queries[asking] @ page.vectors[entries].T).astype(np.int64)
+        return asking, entries, self._queries[asking] @ page.vectors[entries].T
 
     def _keep_best(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        scores = np.clip(scores, -_OVERFLOW, _OVERFLOW).astype(np.int64)
         scores[self._query_ids[asking, None] == ids] = _NO_SCORE
         improves = (scores >= self._scores[asking, -1:]).any(axis=1)
         asking, scores = asking[improves], scores[improves]
@@ -200,5 +275,4 @@ class Search:
         scores = np.hstack([self._scores[asking], scores])
         best = np.lexsort((ids, -scores))[:, : self._ids.shape[1]]
         self._ids[asking], self._scores[asking] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
-        last = self._scores[asking, -1:]
-        self._reach[asking] = np.where(last == _NO_SCORE, np.inf, self._distance(asking, last) + _SLACK)
+        self._reach[asking] = self._reach_of(asking)

@@ -3,8 +3,10 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleetvitals.llm import mtree_search
 from fleetvitals.llm.mtree_search import Search, build_trees, bulk_load, quantized, top_k
 from fleetvitals.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 
@@ -51,10 +53,37 @@ def test_shards_and_query_blocks_merge_exactly(table):
 
 def test_odd_rows(table):
     usable = [(1, [0, 0]), (2, [3, -1]), (3, [-3, 1]), (4, [1, 2, 3]), (5, []), (6, []), (7, [1] * 50_000)]
-    rows = table(SCHEMA, [*usable, (2, [3, -1]), (None, [9, 9]), (8, None), (9, [1, None]), (10, [2**40, 1])])
+    usable.append((10, [2**40, 1]))
+    rows = table(SCHEMA, [*usable, (2, [3, -1]), (None, [9, 9]), (8, None), (9, [1, None])])
     assert sorted(map(tuple, top_k(build_trees(rows), rows, 10).collect())) == brute_force(usable, usable, 10)
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_may_not_overflow(table):
+    rows = [(1, [1024, 0]), (2, [3_072_000_000, 0]), (3, [0, 3_072_000_000]), (4, [-(2**50), 2**50]), (5, [7, 7])]
+    queries, trees = [rows[0], rows[1]], build_trees(table(SCHEMA, rows), shard_rows=3)
+    assert sorted(map(tuple, top_k(trees, table(SCHEMA, queries), 3).collect())) == brute_force(rows, queries, 3)
+    with pytest.raises(PySparkException, match="overflows"):
+        top_k(trees, table(SCHEMA, [rows[2]]), 3)
+
+
+def test_on_clustered_vectors_a_query_visits_few_shards(table, monkeypatch):
+    draw, visits, route = np.random.default_rng(5), [], mtree_search.further_visits
+    centres = draw.normal(size=(30, 32)) * 200
+    vectors = centres[draw.integers(30, size=4000)] + draw.normal(size=(4000, 32)) * 30
+    rows = list(enumerate(vectors.astype(int).tolist()))
+
+    def recorded(*arguments):
+        further = route(*arguments)
+        visits.extend(1 + len(row.shards) for row in further.collect())
+        return further
+
+    monkeypatch.setattr(mtree_search, "further_visits", recorded)
+    trees = build_trees(table(SCHEMA, rows), shard_rows=100)
+    found = top_k(trees, table(SCHEMA, rows[::20]), 10)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, rows[::20], 10)
+    assert len(visits) == 200 and np.mean(visits) < 0.15 * trees.directory.shards
+
+
 def test_only_finite_vectors_are_quantized(table):
     rows = [(1, [0.5, -0.0001]), (2, [float("nan")]), (3, [float("-inf")]), (4, [None]), (5, None)]
     steps = table("vec_id long, embedding array<float>", rows).select("vec_id", quantized(F.col("embedding"), 1024))
