@@ -1,9 +1,9 @@
 """Packing documents, in the order of their ids, into training sequences of a fixed length.
 
 Dynamic programming chooses where sequences end, so that padding plus the penalties for cutting into
-documents is smallest. The ordered corpus is divided into shards that are packed on their own; each
-leaves less than one sequence of extra padding. Shards follow from the rows alone, so the result is the
-same on any cluster and after any retry.
+documents is smallest. The ordered corpus is divided into shards of some megabytes of text, however
+many documents that is, which are packed on their own. Each leaves less than one sequence of extra padding
+among hundreds. Shards follow from the rows alone, so the result is the same on any cluster and after any retry.
 """
 
 from array import array
@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetvitals.llm.arrays import PieceCache, binary_array, bounds_of, flat_bytes, owners_of, small_batches
-from fleetvitals.llm.frames import bounded_sample, doc_id, document_key, in_small_batches, per_worker, text_or_empty
+from fleetvitals.llm.arrays import PieceCache, binary_array, bounds_of, flat_bytes, owners_of, small_batches, stretches
+from fleetvitals.llm.frames import doc_id, document_key, in_small_batches, per_worker, text_or_empty
 
-SHARD_DOCUMENTS = 1024
+SHARD_BYTES = 4 << 20
+# Beyond so many, shards grow instead of their number.
 MAX_SHARDS = 1 << 17
 
 # Shards are the more even, the more keys are drawn for each.
@@ -54,10 +55,15 @@ class _Document(NamedTuple):
     doc_id: int | None
     ids: np.ndarray
     sentence_ends: np.ndarray
+    start: int = 0  # The ids before these, which have been packed already.
+
+    def after(self, count: int) -> "_Document":
+        ends = self.sentence_ends[self.sentence_ends > count] - count
+        return self._replace(ids=self.ids[count:], sentence_ends=ends, start=self.start + count)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, rules: PackingRules = PackingRules(), shard_documents: int = SHARD_DOCUMENTS
+    docs: DataFrame, tokenizer_file: str, rules: PackingRules = PackingRules(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Tokenise every `text` and return one row per piece, the part of a document that lies in one sequence.
 
@@ -66,31 +72,29 @@ def pack_documents(
     Sequence ids grow with the document ids but have gaps. The tokenizer must drop white space and part
     letters from punctuation, so that the ids of words can be remembered.
 
-    A null text is empty, and leaves just the end id. Null ids come last, a hash of the text orders equal ids,
-    and repeated rows are each packed. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty, and leaves just the end id; a very long one runs over as many sequences as it needs. Null
+    ids come last, a hash of the text orders equal ids, and repeated rows are each packed. Other columns are ignored,
+    and an empty table gives no rows.
     """
     words = per_worker(docs.sparkSession, _word_cache(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, documents in groupby(_tokenized(batches, words.value, rules.end_id), attrgetter("shard")):
-            next_sequence = shard << 40
-            for planned_together in _stretches(documents):
-                pieces = _pieces(planned_together, next_sequence, rules)
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
+            yield from _packed_shard(documents, shard << 40, rules)
 
     keyed = in_small_batches(docs).select(document_key().alias("key"), doc_id(), text_or_empty())
-    sharded = keyed.withColumn("shard", _shard_number(keyed, shard_documents))
+    sharded = keyed.withColumn("shard", _shard_number(keyed, shard_bytes))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt_in_turn = sharded.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     return dealt_in_turn.sortWithinPartitions("shard", "key").drop("key").mapInArrow(pack, _PIECES)
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], width: int) -> list[int]:
+def cheapest_cuts(places: list[int], penalties: list[int], width: int, stays_open: bool = False) -> list[int]:
     """Choose among ascending `places`, the first and last included, cuts at most `width` apart at the least cost.
 
     A sequence from i to j costs its padding, width - (j - i), and the penalty at j. With each place added to
     its cost, the best predecessor is the minimum of a sliding window, which a monotone queue keeps at hand.
+    If the last sequence `stays_open`, its room is no padding.
     """
     queue = deque([(0, places[0])])
     cut_before = {}
@@ -102,19 +106,24 @@ def cheapest_cuts(places: list[int], penalties: list[int], width: int) -> list[i
         while queue[-1][0] >= cost:
             queue.pop()
         queue.append((cost, place))
+    if stays_open:
+        cut_before[places[-1]] = min((cost - place, place) for cost, place in queue if place < places[-1])[1]
     cuts = [places[-1]]
     while cuts[-1] != places[0]:
         cuts.append(cut_before[cuts[-1]])
     return cuts[::-1]
 
 
-def _shard_number(keyed: DataFrame, shard_documents: int) -> Column:
-    """How many of at most `MAX_SHARDS` dividing keys, drawn by hash, lie at or before a row's `key`."""
-    total = keyed.count()
-    draws = _DRAWS_PER_SHARD * min(total // shard_documents, MAX_SHARDS)
-    drawn = bounded_sample(keyed.select("key"), F.col("key"), draws, total).select("key.*").toArrow()
-    in_order = np.sort(np.rec.fromarrays([field.to_numpy() for field in drawn.columns]))
-    dividers = in_order[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD].copy()
+def _shard_number(keyed: DataFrame, shard_bytes: int) -> Column:
+    """How many dividing keys lie at or before a row's `key`. They are drawn by hash, in proportion to the bytes."""
+    size = F.octet_length("text") + 1
+    shard_bytes = max(shard_bytes, (keyed.agg(F.sum(size)).first()[0] or 0) // MAX_SHARDS)
+    bytes_per_draw = F.lit(max(shard_bytes // _DRAWS_PER_SHARD, 1))
+    drawn = keyed.where(F.pmod(F.xxhash64("key"), bytes_per_draw) < size).groupBy("key.id", "key.check")
+    drawn = drawn.agg(F.sum(F.greatest(size, bytes_per_draw)).alias("bytes")).toArrow()
+    drawn = drawn.sort_by([("id", "ascending"), ("check", "ascending")])
+    opening = [part.start for part in stretches(drawn["bytes"].to_numpy(), shard_bytes)[1:]]
+    dividers = np.rec.fromarrays([drawn[name].to_numpy()[opening] for name in ("id", "check")])
 
     def shard_of(ids: pa.Array, checks: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(dividers, np.rec.fromarrays([ids.to_numpy(), checks.to_numpy()]), "right"))
@@ -159,16 +168,20 @@ def _tokenized(batches: Iterator[pa.RecordBatch], cache: PieceCache, end_id: int
             yield _Document(shard, name, np.append(ids[start:stop], np.int32(end_id)), ends[first:last] - start)
 
 
-def _stretches(documents: Iterable[_Document]) -> Iterator[list[_Document]]:
-    """Lists of documents with a bounded number of tokens, however large their shard is."""
-    stretch, tokens = [], 0
+def _packed_shard(documents: Iterable[_Document], sequence: int, rules: PackingRules) -> Iterator[pa.RecordBatch]:
+    """Plan a bounded number of tokens at a time. The last sequence of a plan stays open, and is planned again."""
+    planned, tokens = [], 0
     for document in documents:
         if tokens >= _PLANNED_TOKENS:
-            yield stretch
-            stretch, tokens = [], 0
-        stretch.append(document)
+            pieces = _pieces(planned, sequence, rules, stays_open=True)
+            sequence = pieces["sequence_id"][-1].as_py()
+            closed = int(np.searchsorted(pieces["sequence_id"], sequence))
+            yield pieces[:closed]
+            first, *others = planned[closed - len(pieces) :]
+            planned, tokens = [first.after(pieces["start"][closed].as_py() - first.start), *others], 0
+        planned.append(document)
         tokens += len(document.ids)
-    yield stretch
+    yield _pieces(planned, sequence, rules)
 
 
 def _possible_cuts(bounds: np.ndarray, sentence_ends: np.ndarray, rules: PackingRules) -> tuple[list[int], list[int]]:
@@ -185,19 +198,22 @@ def _possible_cuts(bounds: np.ndarray, sentence_ends: np.ndarray, rules: Packing
     return places[order].tolist(), penalties[order].tolist()
 
 
-def _pieces(documents: list[_Document], first_sequence: int, rules: PackingRules) -> pa.RecordBatch:
+def _pieces(
+    documents: list[_Document], first_sequence: int, rules: PackingRules, stays_open: bool = False
+) -> pa.RecordBatch:
     bounds = bounds_of(np.array([len(document.ids) for document in documents]))
     sentence_ends = np.concatenate([start + document.sentence_ends for start, document in zip(bounds, documents)])
-    cuts = np.array(cheapest_cuts(*_possible_cuts(bounds, sentence_ends, rules), rules.sequence_tokens))
+    cuts = np.array(cheapest_cuts(*_possible_cuts(bounds, sentence_ends, rules), rules.sequence_tokens, stays_open))
     edges = np.union1d(cuts, bounds)
     owner = np.searchsorted(bounds, edges[:-1], "right") - 1
     sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
+    packed_before = np.array([document.start for document in documents])
     return pa.record_batch(
         {
             "doc_id": pa.array([document.doc_id for document in documents], pa.int64()).take(owner),
-            "start": edges[:-1] - bounds[owner],
+            "start": edges[:-1] - bounds[owner] + packed_before[owner],
             "length": np.diff(edges),
-            "doc_tokens": np.diff(bounds)[owner],
+            "doc_tokens": (np.diff(bounds) + packed_before)[owner],
             "sequence_id": first_sequence + sequence,
             "offset": edges[:-1] - cuts[sequence],
             "tokens": binary_array(np.concatenate([document.ids for document in documents], dtype="<i4"), edges),

@@ -69,11 +69,37 @@ def test_sequences_end_between_documents_or_else_between_sentences(documents):
 def test_odd_rows_are_packed_whole_in_order_and_alike_on_any_partitioning(documents):
     rows = [(-5, None), (1, ""), (2, "no end " * 30_000), (3, "Twice."), (3, "Twice."), (4, "\n\n. !")]
     rows += [(10**12 + n, f"Line {n}.\nAnd more") for n in range(60)] + [(None, "no id")]
-    pieces = in_order(pack_documents(documents(rows), VOCABULARY, shard_documents=8), 2048)
+    pieces = in_order(pack_documents(documents(rows), VOCABULARY, shard_bytes=128), 2048)
     packed = np.frombuffer(b"".join(row.tokens for row in pieces), "<u4")
     assert packed.tolist() == [token for _, text in rows for token in ids_of(text)]
     assert [row.doc_id for row in pieces if row.start == 0] == [name for name, _ in rows]
-    assert pieces == in_order(pack_documents(documents(rows[::-1]).coalesce(1), VOCABULARY, shard_documents=8), 2048)
+    assert pieces == in_order(pack_documents(documents(rows[::-1]).coalesce(1), VOCABULARY, shard_bytes=128), 2048)
+
+
+def test_many_short_documents_get_little_padding(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'one two three four five six seven eight nine' AS text")
+    tokens, sequences = pack_documents(docs, VOCABULARY).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert tokens == 2_000_000 and tokens > 0.99 * 2048 * sequences
+
+
+def test_the_open_sequence_is_carried_from_one_plan_to_the_next(monkeypatch):
+    texts = [" ".join(["A short one."] * (1 + 37 * n % 50)) for n in range(300)]
+    batch = pa.record_batch({"shard": [0] * 300, "doc_id": range(300), "text": texts})
+
+    def packed() -> list[dict]:
+        pieces = packing._packed_shard(packing._tokenized([batch], WORDS, 1), 0, PackingRules(sequence_tokens=128))
+        return pa.Table.from_batches(pieces).to_pylist()
+
+    at_once, covered = packed(), Counter()
+    monkeypatch.setattr(packing, "_PLANNED_TOKENS", 300)
+    in_parts = packed()
+    for piece in in_parts:
+        ids, start = ids_of(texts[piece["doc_id"]]), covered[piece["doc_id"]]
+        assert (piece["start"], piece["doc_tokens"]) == (start, len(ids))
+        assert np.frombuffer(piece["tokens"], "<u4").tolist() == ids[start : start + piece["length"]]
+        covered[piece["doc_id"]] += piece["length"]
+    assert covered == {n: len(ids_of(text)) for n, text in enumerate(texts)}
+    assert in_parts[-1]["sequence_id"] <= 1.02 * at_once[-1]["sequence_id"]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused(documents):
