@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.arrays import text_stretches
+from fleetvitals.llm.arrays import TEXT_BYTES, text_stretches
 from fleetvitals.sources.staging import Staging
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -98,11 +98,13 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that hands `kernel` about a megabyte of texts, none of them null, at a time."""
+def text_function(
+    kernel: Callable[[pa.Array], pa.Array], returns: str, limit: int = TEXT_BYTES
+) -> Callable[[Column], Column]:
+    """A column function that hands `kernel` about `limit` bytes of texts, none of them null, at a time."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in text_stretches(texts)])
+        return pa.concat_arrays([kernel(texts[part]) for part in text_stretches(texts, limit)])
 
     return F.arrow_udf(over_texts, returns)
 

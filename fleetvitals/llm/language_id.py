@@ -15,13 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.arrays import bounds_of, in_sections, list_array, owners_of, struct_array
+from fleetvitals.llm.arrays import TEXT_BYTES, bounds_of, in_sections, list_array, owners_of, struct_array
 from fleetvitals.llm.frames import doc_id, in_small_batches, text_function, text_or_empty
 from fleetvitals.llm.words import OTHER_SCRIPT, Alphabet, Words, unicode_alphabet
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
-MAX_LANGUAGES = 256
 
 _ORDERS = 3
 _GRAM_BITS = 16
@@ -45,24 +44,30 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     """Count the n-grams and scripts in the whole `text` of every document whose `lang` is not null.
 
     A language uses the scripts that hold at least 5% of its letters. One without any letter, and the label
-    `und`, are not learned. The model takes 400 kB per language, and more than `MAX_LANGUAGES` are refused.
+    `und`, are not learned. There may be any number of languages; the model takes 400 kB for each.
     """
     labelled = in_small_batches(docs).where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     tallies = labelled.mapInArrow(partial(_tally, unicode_alphabet()), "lang string, feature long, count long")
     totals = tallies.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
     names = pc.unique(totals["lang"]).sort()
-    counts = np.zeros((len(names), _ORDERS + 1, 1 << _GRAM_BITS))
-    order, gram = np.divmod(totals["feature"].to_numpy(), 1 << _GRAM_BITS)
-    counts[pc.index_in(totals["lang"], names).to_numpy(), order, gram] = totals["count"].to_numpy()
-    by_size = np.argsort(-counts[:, _ORDERS].sum(axis=1), kind="stable")
-    shares = counts[by_size] / np.maximum(counts[by_size].sum(axis=2, keepdims=True), 1)
-    background = shares[:, :_ORDERS].sum(axis=0) / max(len(names), 1)
-    ratios = np.divide(shares[:, :_ORDERS], background, out=np.ones_like(shares[:, :_ORDERS]), where=background > 0)
-    scores = np.log(_BACKGROUND_SHARE + (1 - _BACKGROUND_SHARE) * ratios) * _UNITS_PER_NAT / _ORDERS
-    uses_script = shares[:, _ORDERS, : OTHER_SCRIPT + 1] >= _SCRIPT_SHARE
-    return LanguageModel(names.take(by_size).to_pylist(), scores.round().astype(np.int16), uses_script)
+    language, counts = pc.index_in(totals["lang"], names).to_numpy(), totals["count"].to_numpy()
+    feature = totals["feature"].to_numpy()
+    order, gram = np.divmod(feature, 1 << _GRAM_BITS)
+    sizes = np.zeros((len(names), _ORDERS + 1))
+    np.add.at(sizes, (language, order), counts)
+    shares, is_gram = counts / sizes[language, order], order < _ORDERS
+
+    def score(ratio: np.ndarray | float) -> np.ndarray:
+        return np.round(np.log(_BACKGROUND_SHARE + (1 - _BACKGROUND_SHARE) * ratio) * _UNITS_PER_NAT / _ORDERS)
+
+    against_background = shares / np.bincount(feature, shares)[feature] * len(names)
+    scores = np.zeros((len(names), _ORDERS, 1 << _GRAM_BITS), np.int16)
+    scores[:, *np.divmod(np.unique(feature[is_gram]), 1 << _GRAM_BITS)] = score(0)
+    scores[language[is_gram], order[is_gram], gram[is_gram]] = score(against_background[is_gram])
+    uses_script = np.zeros((len(names), OTHER_SCRIPT + 1), bool)
+    uses_script[language[~is_gram], gram[~is_gram]] = shares[~is_gram] >= _SCRIPT_SHARE
+    by_size = np.argsort(-sizes[:, _ORDERS], kind="stable")
+    return LanguageModel(names.take(by_size).to_pylist(), scores[by_size], uses_script[by_size])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -73,8 +78,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     of the letters times its probability on those spans.
 
     A text that is null or has no letter is `und` with score 0, as is every text if nothing was learned.
-    Spans in a script that no language uses are `und` and only lower the score. Null ids and repeated rows
-    are passed on, other columns are ignored, and an empty table gives no rows.
+    Spans in a script that no language uses are `und` and only lower the score. A very long text is scored in
+    sections and labelled as a whole. Null ids and repeated rows are passed on, other columns are ignored, and an
+    empty table gives no rows.
     """
     judged = in_small_batches(docs).select(doc_id(), _verdict(model, switch_penalty).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
@@ -90,7 +96,8 @@ def in_known_language(
 def _verdict(model: LanguageModel, switch_penalty: float) -> Column:
     kernel = partial(_identify, unicode_alphabet(), model, round(switch_penalty * _UNITS_PER_NAT))
     returns = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
-    return text_function(kernel, returns)(text_or_empty())
+    # Every word gets a score per language, so with many languages fewer texts are taken at a time.
+    return text_function(kernel, returns, TEXT_BYTES // (1 + len(model.languages) // 8))(text_or_empty())
 
 
 def _grams(words: Words) -> list[np.ndarray]:

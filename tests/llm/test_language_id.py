@@ -70,6 +70,13 @@ def test_odd_rows(documents, model):
     assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter([5, 5, None, 6, 7])
 
 
+def test_hundreds_of_languages(table):
+    rows = [(n, " ".join([chr(0x4E00 + n) * 3, chr(0x6000 + n) * 2] * 3), f"l{n}") for n in range(257)]
+    docs = table("doc_id long, text string, lang string", rows)
+    predicted = identify_languages(docs.coalesce(1), train_language_model(docs))
+    assert {row.doc_id: row.lang_pred for row in predicted.collect()} == {n: lang for n, _, lang in rows}
+
+
 def test_empty_tables(table, documents, model):
     assert identify_languages(documents([]), model).count() == 0
     (row,) = identify_languages(documents([(1, ENGLISH)]), train_language_model(table(SCHEMA, []))).collect()
