@@ -4,11 +4,13 @@ A vector is described by its nearest pivots, in order, and is filed in the inver
 Two vectors in one list are candidates if their descriptions share enough pivots, and are linked if their
 cosine then proves high enough (after Amato and Savino, "Approximate similarity search in metric spaces using
 inverted files"). Pairs never leave a task: it reports how many links each vector has, and a spanning forest.
+
+Learned embeddings often share a direction, so the index sees them from their mean. Near vectors then lie further
+apart, and descriptions are lengthened until trial pairs at the threshold are found often enough.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ from fleetvitals.operators.skew import splittable_join
 MIN_COSINE = 0.9
 
 _CELLS_AT_ONCE = 1 << 19
+_TRIAL_PAIRS = 1000
+_LENGTHENINGS = (1, 1.5, 2, 3, 4, 6, 8)
 
 
 class PivotIndex(NamedTuple):
@@ -34,6 +38,7 @@ class PivotIndex(NamedTuple):
     described_by: int = 16  # The nearest pivots that describe a vector,
     filed_under: int = 6  # and the first of those, in whose lists it is filed.
     min_shared: int = 3
+    min_recall: float = 0.95  # Both numbers of pivots are raised until this share of the trial pairs is found.
     block_rows: int = 4096  # A longer list is cut into blocks, and each pair of blocks is one unit of work.
 
 
@@ -54,7 +59,8 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, index:
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     with lean_staging(vectors.sparkSession) as stage:
         nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-        found = stage(_search_lists(stage(_described(nodes, index)), min_cosine, index))
+        pivots, index = fit_pivots(_pivot_sample(nodes, index), min_cosine, index)
+        found = stage(_search_lists(stage(_described(nodes, pivots, index)), min_cosine, index))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         roots = connected_components(found.where("parent < node"))
         linked = nodes.join(degrees, "node", "left").join(roots, "node", "left")
@@ -70,13 +76,75 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, index:
     return result
 
 
-def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add each vector's nearest `pivots`, nearest first."""
+class Pivots(NamedTuple):
+    """Unit `directions` as seen from a `centre`."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+
+    def nearest(self, offsets: np.ndarray, count: int) -> np.ndarray:
+        """For each offset from the centre, its nearest pivots, nearest first."""
+        count, found = min(count, len(self.directions)), []
+        for some in np.array_split(offsets, 1 + len(offsets) * len(self.directions) // _CELLS_AT_ONCE):
+            farness = -some @ self.directions.T
+            nearest = np.argpartition(farness, count - 1, axis=1)[:, :count]
+            found.append(np.take_along_axis(nearest, np.take_along_axis(farness, nearest, 1).argsort(axis=1), 1))
+        return np.vstack(found)
+
+    def describe(self, vectors: pa.Array, count: int) -> np.ndarray:
+        return self.nearest(_directions(vectors, len(self.centre)) - self.centre, count)
+
+
+def fit_pivots(sample: pa.Array | pa.ChunkedArray, min_cosine: float, index: PivotIndex) -> tuple[Pivots, PivotIndex]:
+    """Pivots from a sample of vectors, and the index with descriptions that are long enough for them.
+
+    If those would compare more than all pairs, the vectors are few or mostly near, and the index stays uncentred.
+    """
+    if not len(sample):
+        return Pivots(np.zeros(1, np.float32), np.ones((1, 1), np.float32)), index
+    directions = _directions(sample, np.bincount(np.diff(flat_lists(sample)[1])).argmax())
+    centre = directions.mean(axis=0)
+    pivots = Pivots(centre, _spread(_unit(directions - centre)))
+    longest = round(index.described_by * _LENGTHENINGS[-1])
+    left, right = (pivots.nearest(side, longest) for side in _trial_pairs(directions - centre, min_cosine))
+    # A sampled vector is its own nearest pivot, which would flatter the index.
+    is_shared = left[:, 1:, None] == right[:, None, :]
+    for factor in _LENGTHENINGS:
+        described, filed = round(index.described_by * factor), round(index.filed_under * factor)
+        if filed**2 > len(pivots.directions):
+            break
+        enough = is_shared[:, :described, :described].sum(axis=(1, 2)) >= min(index.min_shared, is_shared.shape[1])
+        if (enough & is_shared[:, :filed, :filed].any(axis=(1, 2))).mean() >= index.min_recall:
+            return pivots, index._replace(described_by=described, filed_under=filed)
+    return Pivots(0 * centre, _spread(directions)), index
+
+
+def _trial_pairs(offsets: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The directions of some offsets, and of partners that lie as far from the centre, and just at the threshold."""
+    draw = np.random.default_rng(0)
+    offsets = offsets[np.arange(_TRIAL_PAIRS) % len(offsets)]
+    own, noise = _unit(offsets), draw.standard_normal(offsets.shape, np.float32)
+    sideways = _unit(noise - np.vecdot(noise, own)[:, None] * own)
+    cosine = np.maximum(1 - (1 - min_cosine) / np.maximum(np.vecdot(offsets, offsets), 1e-12), 0)[:, None]
+    return own, cosine * own + np.sqrt(1 - cosine**2) * sideways
+
+
+def _pivot_sample(nodes: DataFrame, index: PivotIndex) -> pa.ChunkedArray:
     total = nodes.count()
     size = min(index.max_pivots, math.ceil(16 * math.sqrt(total)))
-    sample = bounded_sample(nodes.select("hash", "vector"), F.col("hash"), size, total).toArrow()["vector"]
+    return bounded_sample(nodes.select("hash", "vector"), F.col("hash"), size, total).toArrow()["vector"]
+
+
+def _described(nodes: DataFrame, pivots: Pivots, index: PivotIndex) -> DataFrame:
+    """Add each vector's nearest `pivots`, nearest first."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = pivots.describe(batch["vector"], index.described_by).astype(np.int32)
+            bounds = nearest.shape[1] * np.arange(len(batch) + 1)
+            yield batch.append_column("pivots", list_array(nearest.ravel(), bounds))
+
     rows = nodes.select("node", "copies", "vector")
-    describe = partial(_nearest_pivots, _spread_pivots(sample), index.described_by)
     return rows.mapInArrow(describe, f"{rows.schema.toDDL()}, pivots array<int>")
 
 
@@ -107,33 +175,26 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     row = owners_of(bounds)
     cells = row * dims + (np.arange(len(flat)) - bounds[row]) % dims
     matrix = _in_safe_range(np.bincount(cells, flat, len(vectors) * dims).reshape(-1, dims))
-    return (matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 0.5)).astype(np.float32)
+    return _unit(matrix).astype(np.float32)
 
 
-def _spread_pivots(sample: pa.ChunkedArray, max_cosine: float = 0.6) -> np.ndarray:
-    """The sampled directions, without those close to an earlier one.
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
+
+
+def _spread(directions: np.ndarray, max_cosine: float = 0.6) -> np.ndarray:
+    """The directions without those close to an earlier one.
 
     A large group of near copies would otherwise supply many pivots, among which its members would scatter.
     """
-    dims = np.bincount(np.diff(flat_lists(sample)[1])).argmax() if len(sample) else 1
-    pivots, kept = _directions(sample, dims), 0
-    for candidate in pivots:
+    pivots, kept = directions.copy(), 0
+    for candidate in directions:
         if (pivots[:kept] @ candidate < max_cosine).all():
             pivots[kept] = candidate
             kept += 1
     return pivots[:kept]
 
 
-def _nearest_pivots(pivots: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count, step = min(count, len(pivots)), 1 + _CELLS_AT_ONCE // (len(pivots) + 1)
-    for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        farness = -_directions(part["vector"], pivots.shape[1]) @ pivots.T
-        nearest = np.argpartition(farness, count - 1, axis=1)[:, :count]
-        nearest = np.take_along_axis(nearest, np.take_along_axis(farness, nearest, 1).argsort(axis=1), 1)
-        bounds = count * np.arange(len(part) + 1)
-        yield part.append_column("pivots", list_array(nearest.astype(np.int32).ravel(), bounds))
-
-
 class _InvertedLists:
     """For each pivot, which of some descriptions hold it. Negative entries stand for no pivot."""
 
