@@ -3,7 +3,7 @@
 from array import array
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -26,13 +26,16 @@ from fleetvitals.llm.arrays import (
 from fleetvitals.llm.frames import doc_id, in_small_batches, per_worker, text_or_empty
 from fleetvitals.llm.pretokenize import Splitter
 
+WINDOW_BYTES = 512
+
 
 def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) -> DataFrame:
     """Per input row, `doc_id`, the token `ids` of its `text` and the byte `offsets` at which the tokens start.
 
     There are no special tokens. With `round_trip`, the same task decodes the ids again into `decoded` bytes.
-    A null text is empty and has no tokens. Null ids and repeated rows are passed on, other columns are
-    ignored, and an empty table gives no rows.
+    A null text is empty and has no tokens. A very long one is encoded exactly, even without any white space, in
+    memory of some twenty times its size. Null ids and repeated rows are passed on, other columns are ignored, and
+    an empty table gives no rows.
     """
     codec = per_worker(docs.sparkSession, ByteBpe(read_ranks(ranks_file)))
 
@@ -74,8 +77,6 @@ def merge_pairs(ranks: dict[bytes, int], piece: bytes) -> list[int]:
 
     Parts are linked by their byte offsets and candidates wait in a heap, so a long piece takes n log n steps.
     """
-    if piece in ranks:
-        return [ranks[piece]]
     size, rank_of = len(piece), ranks.get
     end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
     pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
@@ -92,8 +93,31 @@ def merge_pairs(ranks: dict[bytes, int], piece: bytes) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]
 
 
-def _merge_all(ranks: dict[bytes, int], pieces: list[bytes]) -> Iterator[bytes]:
-    return (array("i", merge_pairs(ranks, piece)).tobytes() for piece in pieces)
+def merge_in_windows(ranks: dict[bytes, int], tokens: list[bytes], piece: bytes, window: int = WINDOW_BYTES) -> array:
+    """The ids of a piece of any length, by `merge_pairs` on a window at a time.
+
+    Two merged stretches make up the merged whole if the tokens at their seam stay apart when merged on their own.
+    So each window is merged together with the last few tokens before it, and with twice as many until that holds.
+    """
+    ids, merged = array("i"), lru_cache(maxsize=256)(partial(merge_pairs, ranks))
+    for start in range(0, len(piece), window):
+        reopened = 4
+        while True:
+            kept = max(len(ids) - reopened, 0)
+            new = merged(b"".join(tokens[token] for token in ids[kept:]) + piece[start : start + window])
+            if not kept or merged(tokens[ids[kept - 1]] + tokens[new[0]]) == [ids[kept - 1], new[0]]:
+                break
+            reopened *= 2
+        ids[kept:] = array("i", new)
+    return ids
+
+
+def _merge_all(ranks: dict[bytes, int], tokens: list[bytes], pieces: list[bytes]) -> Iterator[bytes]:
+    for piece in pieces:
+        if piece in ranks or len(piece) <= WINDOW_BYTES:
+            yield array("i", [ranks[piece]] if piece in ranks else merge_pairs(ranks, piece)).tobytes()
+        else:
+            yield merge_in_windows(ranks, tokens, piece).tobytes()
 
 
 class ByteBpe:
@@ -104,9 +128,9 @@ class ByteBpe:
             raise ValueError("ranks must run from 0 without gaps")
         tokens = sorted(ranks, key=ranks.get)
         self._tokens = pa.array(tokens, pa.large_binary())
-        self._token_bytes = np.array([len(token) for token in tokens])
+        self._token_bytes = np.array([len(token) for token in tokens], np.int32)
         self._splitter = Splitter()
-        self._pieces = PieceCache(partial(_merge_all, ranks))
+        self._pieces = PieceCache(partial(_merge_all, ranks, tokens))
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids, and the byte offsets at which they start."""
@@ -117,9 +141,9 @@ class ByteBpe:
             piece_bounds = self._splitter.piece_bounds(sections)
             found, ids_before = self._pieces.ids(binary_array(data, piece_bounds))
             sizes = np.diff(ids_before[np.searchsorted(piece_bounds, section_bounds)])
-            starts = bytes_done + bounds_of(self._token_bytes[found])[:-1]
+            lengths, text_starts = self._token_bytes[found], (text_bounds[owners] - bytes_done).astype(np.int32)
             ids.append(found)
-            offsets.append((starts - np.repeat(text_bounds[owners], sizes)).astype(np.int32))
+            offsets.append(np.cumsum(lengths, dtype=np.int32) - lengths - np.repeat(text_starts, sizes))
             np.add.at(counts, owners, sizes)
             bytes_done += len(data)
         return list_array(np.hstack(ids), bounds_of(counts)), list_array(np.hstack(offsets), bounds_of(counts))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from fleetvitals.llm.arrays import flat_bytes
 from fleetvitals.llm.words import TABLE_SIZE, code_points, major_categories
 
+SCANNED_AT_ONCE = 1 << 18
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # The code points with Unicode's White_Space property.
@@ -115,7 +116,12 @@ class Splitter:
         points, bounds = code_points(texts)
         text_ends = bounds[bounds > 0]
         kinds = self._classify(points, text_ends)
-        functions = kinds.astype(np.intp)
-        functions[text_ends - 1] = self._CLOSE
-        opens = self._opens.take(np.roll(self._scan(functions), 1) * len(Kind) + kinds)
+        # Each code point is preceded by the function of the one before it, and at the start of a text by `_CLOSE`.
+        functions = np.append(np.uint8(self._CLOSE), kinds)
+        functions[text_ends] = self._CLOSE
+        opens, so_far = np.empty(len(kinds), bool), self._CLOSE
+        for start in range(0, len(kinds), SCANNED_AT_ONCE):
+            part = slice(start, min(start + SCANNED_AT_ONCE, len(kinds)))
+            before = self._scan(np.append(np.intp(so_far), functions[part]))[1:]
+            opens[part], so_far = self._opens.take(before * len(Kind) + kinds[part]), before[-1]
         return np.append(np.flatnonzero(data & 0xC0 != 0x80)[opens], len(data))

@@ -1,15 +1,18 @@
 import hashlib
+import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetvitals.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks
+from fleetvitals.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, merge_in_windows, read_ranks
 from fleetvitals.llm.frames import tokenizer_file
 from fleetvitals.llm.pretokenize import Splitter
 from fleetvitals.llm.queries import BYTE_RANKS, token_round_trip
@@ -43,6 +46,27 @@ def test_ids_offsets_and_round_trip(texts):
     assert own.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("window", [1, 5, 64])
+@pytest.mark.parametrize("letters", ["a", "ab", "ACGT", "etaoinsh", "-=", "01", "ÃÂ", "中文的"])
+def test_merging_in_windows_gives_the_ids_of_the_whole_piece(letters, window):
+    _, library = codecs()
+    tokens = library.decode_tokens_bytes(range(library.n_vocab))
+    draw, ranks = random.Random(window), {token: rank for rank, token in enumerate(tokens)}
+    piece = "".join(draw.choice(letters) * draw.choice([1, 1, 1, 2, 70]) for _ in range(300))
+    assert merge_in_windows(ranks, tokens, piece.encode(), window).tolist() == library.encode_ordinary(piece)
+
+
+def test_megabytes_without_white_space_take_little_memory():
+    own, library = codecs()
+    texts = pa.array(["ACGT" * 1_000_000])
+    tracemalloc.start()
+    ids, _ = own.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25 * 4_000_000
+    assert ids.flatten().to_numpy().tolist() == library.encode_ordinary("ACGT" * 1000) * 1000
+
+
 def test_every_code_point_has_the_class_that_the_library_gives_it():
     own, library = codecs()
     text = "".join(f"{chr(point)}'s" for point in [*range(0xD800), *range(0xE000, 0x20000), 0xE0001, 0x10FFFF])
