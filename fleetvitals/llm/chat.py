@@ -78,6 +78,7 @@ LAYOUTS: dict[str, Layout] = {
     "speakers": [_SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
     "instruction": [_SYSTEM, OneTurn("user", "instruction", more="input"), OneTurn("assistant", "output")],
     "context": [_SYSTEM, OneTurn("user", "instruction", more="context"), OneTurn("assistant", "response")],
+    "input": [_SYSTEM, OneTurn("user", "instruction", more="input"), OneTurn("assistant", "response")],
     "completion": [_SYSTEM, OneTurn("user", "prompt"), OneTurn("assistant", "completion")],
     "response": [_SYSTEM, OneTurn("user", "prompt"), OneTurn("assistant", "response")],
     "question": [_SYSTEM, OneTurn("user", "question", more="context"), OneTurn("assistant", "answer")],
@@ -101,9 +102,12 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     """Per input row, `conv_id`, the `fingerprint` of its `record`, the `layout` chosen and its `turns` (role, text).
 
     A record is JSON text, a variant or a struct. Paths that no layout names, and fields of objects that are
-    null, do not count. Of layouts with one fingerprint the first wins. A record that is null, malformed or of no
-    declared layout has a null `layout` and null `turns`. A null role or text in a list is empty. Null ids and
-    repeated rows are passed on, other columns are ignored, and an empty table gives no rows.
+    null, do not count. Of layouts with one fingerprint the first wins. A record whose fingerprint is unknown, because
+    it also has fields of other layouts, takes the layout of which it has all paths, and the most.
+
+    A record that is null, malformed or holds no declared layout has a null `layout` and null `turns`. A null role or
+    text in a list is empty, and a very long one stays whole. Null ids and repeated rows are passed on, other columns
+    are ignored, and an empty table gives no rows.
     """
     path_sets = {name: _path_sets(layout) for name, layout in layouts.items()}
     named_paths = sorted({path for choices in path_sets.values() for paths in choices for path in paths})
@@ -111,7 +115,12 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     as_variant = converters.get(type(records.schema["record"].dataType), F.to_variant_object)
     rows = computed_once(records.select("conv_id", "record"), value=as_variant("record"))
     paths = F.array_intersect(_field_paths(F.col("value"), _OBJECT_DEPTH), F.lit(named_paths))
-    rows = computed_once(rows, fingerprint=_fingerprint(paths))
+    rows = computed_once(computed_once(rows, paths=paths), fingerprint=_fingerprint(F.col("paths")))
+    declared = [(name, list(paths)) for name, choices in path_sets.items() for paths in choices]
+    most_specific = [
+        F.when(F.size(F.array_except(F.lit(paths), "paths")) == 0, name)
+        for name, paths in sorted(declared, key=lambda layout: -len(layout[1]))
+    ]
 
     def fits(name: str) -> Column:
         return F.col("fingerprint").isin([_fingerprint(F.lit(list(paths))) for paths in path_sets[name]])
@@ -119,7 +128,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     def turns_of(name: str) -> Column:
         return F.concat(*[part.turns(F.col("value")) for part in layouts[name]])
 
-    rows = rows.withColumn("layout", F.coalesce(*[F.when(fits(name), name) for name in layouts]))
+    rows = rows.withColumn("layout", F.coalesce(*[F.when(fits(name), name) for name in layouts], *most_specific))
     turns = F.coalesce(*[F.when(F.col("layout") == name, turns_of(name)) for name in layouts])
     return rows.select("conv_id", "fingerprint", "layout", turns.alias("turns"))
 

@@ -25,6 +25,7 @@ def test_every_layout_gives_the_same_turns(table):
         "speakers": {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
         "instruction": {"output": "A", "instruction": "Q", "input": ""},
         "context": {"instruction": "Q", "context": None, "response": "A"},
+        "input": {"instruction": "Q", "input": "", "response": "A"},
         "completion": {"prompt": "Q", "completion": "A", "messages": None},
         "response": {"prompt": "Q", "response": "A"},
         "question": {"question": "Q", "answer": "A"},
@@ -33,6 +34,14 @@ def test_every_layout_gives_the_same_turns(table):
     assert converted(table, list(records.values())) == [(name, EXCHANGE) for name in records]
 
 
+def test_among_fields_of_several_layouts_the_most_specific_wins(table):
+    records = {
+        "messages": {"prompt": "Q", "prompt_id": "7", "messages": MESSAGES},
+        "instruction": {"instruction": "Q", "input": "", "output": "A", "prompt": "rendered", "completion": "other"},
+    }
+    assert converted(table, list(records.values())) == [(name, EXCHANGE) for name in records]
+
+
 def test_optional_fields_and_odd_records(table):
     unknown = [None, "", "{broken", "[1]", {}, {"prompt": "Q"}, {"messages": [{"speaker": "a"}]}, {"messages": "hi"}]
     known = [
