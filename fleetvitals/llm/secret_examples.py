@@ -3,6 +3,7 @@
 All values are generated from hashes in the shapes below; none is a real credential.
 """
 
+from itertools import product
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.columns import computed_once
 from fleetvitals.llm.secret_scan import DICTIONARY
 
+_SYLLABLES = list(map("".join, product([*"bcdfglmnprstvw", "ch", "st", "tr", ""], "aeiou", ["", "", "n", "r", "t", "s"])))
+
 # In a shape, «kind:n» stands for n draws from one of these.
 DRAWS = {
     "digit": list(digits),
@@ -24,6 +27,9 @@ DRAWS = {
     "word": DICTIONARY.split(),
     "Word": DICTIONARY.title().split(),
     "WORD": DICTIONARY.upper().split(),
+    "syl": _SYLLABLES,
+    "Syl": [syllable.title() for syllable in _SYLLABLES],
+    "SYL": [syllable.upper() for syllable in _SYLLABLES],
 }
 
 ISSUED_KEYS = [
@@ -40,6 +46,17 @@ NAMES_AND_NUMBERS = """«word:1»«Word:3» «Word:4»«digit:1» «word:1»_«w
     «word:1»/«word:1»/«digit:4»/«lower:6» «lower:8»«Word:1»«lower:7» «lower:16»«digit:2» «lower:6»-«lower:7»-«digit:4»
     «digit:16» «digit:19» «digit:4»-«digit:4»-«digit:4»-«digit:4» «digit:4»-«digit:2»-«digit:2»T«digit:6»Z
     «digit:3».«digit:2».«digit:3».«digit:2» «lower:7».«digit:2»@«lower:5».org""".split()
+# Words of prose and names, which no dictionary need hold, and expressions of program code.
+PROSE = """«syl:3»ing «Syl:1»«syl:3» «Syl:1»«syl:2»ing «syl:4». «syl:2»-«syl:3» «SYL:4» «Syl:1»«syl:2»es:
+    «Syl:1»«syl:1»-«Syl:1»«syl:2» «syl:2»/«syl:2» («syl:3») `«syl:3»`""".split()
+IDENTIFIERS = """«syl:4» «word:1»«syl:2» «syl:2»_«syl:2» _«syl:2»_«word:1» __«syl:2»__ «SYL:2»_«SYL:2» «SYL:2»_«WORD:1»
+    «syl:2»«Syl:1»«syl:1» «syl:2»«Syl:1»«syl:1»«Syl:1»«syl:1»«Word:1» «Syl:1»«syl:2»«Syl:1»«syl:1»«Word:1»
+    «SYL:2»«Syl:1»«syl:2»«Word:1» «syl:2»«digit:2»_«syl:2»_«word:1» «SYL:2»_«SYL:1»«digit:3»_«SYL:2»""".split()
+EXPRESSIONS = """self.«syl:3» self._«word:1»_«syl:1» «syl:2».«syl:2»() _«syl:1»(«lower:1»«digit:1»«lower:2»)
+    «Syl:1»«syl:1»[«lower:3» «Syl:1»«syl:2»[«Word:1»] «syl:2»[«lower:1»:«lower:1»+«digit:1»] «lower:3»(«syl:2»))
+    «lower:2».«lower:4».«syl:2»( «lower:2»*«lower:3»+«digit:2»**«lower:1» %(«syl:2»)s {«syl:2»!r} «Syl:1»«syl:2»):
+    «syl:2».«SYL:2» «lower:4»_«lower:3»(«lower:3») «lower:4»[«digit:1»][-«digit:1»] «digit:1».«digit:9»e-«digit:2»
+    «syl:2»«Syl:1»«syl:1»)""".split()
 
 # In a line, § stands for the value.
 CREDENTIAL_LINES = [
@@ -65,6 +82,18 @@ DIGEST_LINES = [
     "§ (md5 checksum)",
 ]
 PLAIN_LINES = ["§", "«lower:6» § «lower:4»", "«word:1» «word:1» §.", "«lower:5»: §", '«lower:7» = "§"', "| § |"]
+CODE_LINES = [
+    "    «syl:2» = §",
+    "    self.«syl:2» = §",
+    "def «syl:2»(«syl:1»: §, «syl:2»):",
+    "    «syl:2»(«syl:1», «word:1»=§, «syl:2»)",
+    "    '«syl:2»': '§',",
+    "# «Syl:1»«syl:1»: § «syl:2» «syl:1»",
+    "    return «syl:2».§(«syl:1»)",
+    "# The «word:1» «word:1» of a key, a token or a password is § here",
+]
+# Code that handles credentials without holding one.
+HANDLING_LINES = ["    key = §", "    «syl:2»_token = §", "    «syl:2»(«syl:1», password=§, «syl:1»)", "    secret: §"]
 PATHS = [
     *".env config/settings.py deploy/prod.yaml src/«word:1».js web/«lower:6» «lower:3»«digit:1»".split(),
     *"tests/test_«word:1».py docs/«word:1».md examples/«word:1».sh package-lock.json".split(),
@@ -78,11 +107,15 @@ FAMILIES = [
     (True, DIGESTS, CREDENTIAL_LINES, PATHS),
     (True, RANDOM_STRINGS, CREDENTIAL_LINES, PATHS),
     (True, PASSWORDS, CREDENTIAL_LINES + URL_LINES * 3, PATHS[:6]),
+    (True, PASSWORDS, CREDENTIAL_LINES + HANDLING_LINES, PATHS[:6]),
     (False, PASSWORDS, CREDENTIAL_LINES + URL_LINES, SAMPLE_PATHS),
     (False, PLACEHOLDERS, CREDENTIAL_LINES + URL_LINES + PLAIN_LINES, PATHS),
     (False, DIGESTS + RANDOM_STRINGS, DIGEST_LINES, PATHS),
     (False, DIGESTS, PLAIN_LINES, PATHS),
     (False, NAMES_AND_NUMBERS, PLAIN_LINES * 3 + DIGEST_LINES, PATHS),
+    (False, PASSWORDS + RANDOM_STRINGS + ["0x«HEX:8»", "0x«hex:16»"], CODE_LINES[:-1] + PLAIN_LINES, PATHS),
+    (False, PROSE + IDENTIFIERS + EXPRESSIONS, CODE_LINES + PLAIN_LINES, PATHS),
+    (False, PROSE + IDENTIFIERS + EXPRESSIONS, HANDLING_LINES * 4 + CREDENTIAL_LINES, PATHS),
 ]
 
 

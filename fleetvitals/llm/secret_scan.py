@@ -7,7 +7,7 @@ it runs where the documents are read, without a shuffle and without Python.
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ CANDIDATE = "|".join(
     ]
 )
 
+# How well-known services begin the keys that they issue.
+ISSUER_PREFIXES = r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|AIza|xox[abprs]-|eyJ|hf_|npm_|-----BEGIN"
 # Words that stand before credentials, and words that stand before harmless values that look like them.
 CREDENTIAL_WORDS = "auth bearer credential key pass pwd secret token"
 HARMLESS_WORDS = "build card checksum commit digest etag hash id integrity md5 order public revision sha uuid version"
@@ -53,7 +55,9 @@ DICTIONARY = """
     system table test text the this time todo token type update user util value version view word write your
 """
 
+_SYLLABLE = "[A-Z]?[b-df-hj-np-tv-z]{0,2}[aeiouy]{1,2}[b-df-hj-np-tv-z]{0,2}"
 _CONTEXT_CHARS = 40
+_FINDING = ["path", "before", "value", "after"]
 
 
 class Forest(NamedTuple):
@@ -61,6 +65,10 @@ class Forest(NamedTuple):
 
     trees: list[str]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> "Forest":
+        return cls([_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees])
+
     def votes(self, feature_lists: str) -> Column:
         """For each feature array in the named column, the share of the trees that see a secret."""
         share = f"({' + '.join(self.trees)}) / {len(self.trees)}"
@@ -74,15 +82,18 @@ def train_forest(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS, trees:
     `is_secret`. Findings without a value or label are left out, and other nulls are empty. Without any finding,
     nothing is known to be a false alarm, and every candidate counts as a secret.
     """
-    columns = ["path", "before", "value", "after"]
-    known = findings.select(*columns, "is_secret").where("is_secret IS NOT NULL AND value != ''").fillna("").distinct()
+    known = findings.select(*_FINDING, "is_secret").where("is_secret IS NOT NULL AND value != ''").fillna("").distinct()
     if not (total := known.count()):
         return Forest(["1"])
     sample = bounded_sample(known, F.struct(*known.columns), max_rows, total).coalesce(1)
-    features = array_to_vector(_features(F.struct(*columns)))
-    training = sample.select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1)
-    return Forest([_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in learner.fit(training).trees])
+    return Forest.of(learner.fit(labelled_features(sample)))
+
+
+def labelled_features(findings: DataFrame) -> DataFrame:
+    """Findings as MLlib takes them: a vector of `features` and a `label`."""
+    features = array_to_vector(_features(F.struct(*_FINDING)))
+    return findings.select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))
 
 
 def secret_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
@@ -96,8 +107,9 @@ def scan_secrets(docs: DataFrame, forest: Forest, path_column: str = "source", t
     A secret is a candidate whose share of the votes, `score`, is above `threshold`; its `start`, from 0, and
     `length` are in code points. A public key or certificate in armour scores 0, however random it looks.
 
-    A null text has no candidates and stays null, and a null path is empty. Null ids and repeated rows are
-    passed on, other columns are ignored, and an empty table gives no rows.
+    A null text has no candidates and stays null, and a very long one is scanned whole. A path that is null, or has
+    no column, is empty. Null ids and repeated rows are passed on, other columns are ignored, and an empty table
+    gives no rows.
     """
     sizes = F.transform("candidates", lambda found, n: F.length(F.get("gaps", n)) + F.length(found.value))
 
@@ -121,7 +133,8 @@ def redact_secrets(docs: DataFrame, forest: Forest, path_column: str = "source",
 
 def _with_candidates(docs: DataFrame, path_column: str) -> DataFrame:
     """Each document with its `candidates` and the `gaps` before, between and after them."""
-    rows = docs.select(*set_aside(docs), doc_id(), "text", F.coalesce(path_column, F.lit("")).alias("path"))
+    path = F.coalesce(path_column, F.lit("")) if path_column in docs.columns else F.lit("")
+    rows = docs.select(*set_aside(docs), doc_id(), "text", path.alias("path"))
     text = F.col("text")
     rows = computed_once(rows, values=F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0))
     rows = computed_once(rows, gaps=F.when(F.size("values") > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
@@ -172,6 +185,11 @@ def _features(candidate: Column) -> Column:
         *map(per_character, transitions),
         *map(per_character, ["[0-9]", "[0-9A-Fa-f]", "[A-Z]", "[^A-Za-z0-9]", r"[^\w+/=-]"]),
         1 - F.length(F.regexp_replace(value, _any_of(DICTIONARY), "")) / length,
+        1 - F.length(F.regexp_replace(value, _SYLLABLE, "")) / length,
+        value.rlike(rf"\A(?:{ISSUER_PREFIXES})"),
+        value.rlike(r"[.()\[\]{}<>]"),
+        before.rlike(r"://[^/\s]*:$") & candidate.after.startswith("@"),
+        before.rlike("[\"']$"),
         *(candidate.path.rlike(_any_of(parts)) for parts in (SAMPLE_PATHS, SETTINGS_PATHS)),
         *map(named_by, (CREDENTIAL_WORDS, HARMLESS_WORDS)),
         *(among_words(before, words) for words in (CREDENTIAL_WORDS, HARMLESS_WORDS)),

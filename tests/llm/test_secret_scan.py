@@ -2,15 +2,27 @@
 
 import hashlib
 import re
+import sysconfig
 from base64 import b32encode, b64encode
 from collections import Counter
+from pathlib import Path
 
+import pyspark
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.queries import document_secrets
 from fleetvitals.llm.secret_examples import starter_findings
-from fleetvitals.llm.secret_scan import redact_secrets, scan_secrets, secret_candidates, train_forest
+from fleetvitals.llm.secret_scan import (
+    Forest,
+    labelled_features,
+    redact_secrets,
+    scan_secrets,
+    secret_candidates,
+    train_forest,
+)
 
 SCHEMA = "doc_id long, source string, text string"
 HEX = hashlib.sha1(b"made up").hexdigest()
@@ -74,6 +86,26 @@ def test_held_out_accuracy(spark, forest):
     assert outcomes[1, True] >= 0.95 * (outcomes[1, True] + outcomes[0, True]), outcomes
 
 
+def test_real_code_is_left_alone_and_secrets_planted_in_it_are_found(table, forest):
+    folders = [Path(sysconfig.get_path("stdlib")), Path(pyspark.__file__).parent / "sql"]
+    sources = [file.read_text(encoding="utf-8") for folder in folders for file in folder.glob("*.py")]
+    planted = "".join(f"\n{line.format(value)}\n" for line, value in SECRETS)
+    rows = [(n, "src/app.py", text + planted) for n, text in enumerate(sources)]
+    scanned = sorted(scan_secrets(table(SCHEMA, rows), forest).drop("redacted").collect())
+    found = Counter(text[at : at + size] for (*_, text), row in zip(rows, scanned) for at, size, _ in row.secrets)
+    assert [found.pop(value, 0) for _, value in SECRETS] == [len(rows)] * len(SECRETS)
+    assert found.total() < 0.001 * sum(row.n_candidates for row in scanned), found
+
+
+def test_every_sql_tree_predicts_what_its_mllib_tree_does(spark):
+    training, other = (labelled_features(starter_findings(spark, 40, seed)) for seed in (2, 3))
+    model = RandomForestClassifier(numTrees=3, maxDepth=9, seed=1).fit(training)
+    rows = other.withColumn("lists", F.array(vector_to_array("features")))
+    votes = [Forest([tree]).votes("lists")[0] for tree in Forest.of(model).trees]
+    trees, judged = model.trees, rows.select("features", *votes).collect()
+    assert [list(row[1:]) for row in judged] == [[tree.predict(row.features) for tree in trees] for row in judged]
+
+
 def test_a_forest_learns_from_reviewed_candidates(table):
     docs = table(SCHEMA, [(n, ["app.py", "tests/a.py"][n % 2], f"token = '{HEX}{n}'") for n in range(60)])
     reviewed = secret_candidates(docs).withColumn("is_secret", F.when(F.col("doc_id") > 9, F.col("path") == "app.py"))
