@@ -3,26 +3,44 @@
 Each category has a logistic regression over the word beginnings and the style of a whole text, and over
 the probabilities of the categories before it. Those are out-of-fold probabilities during training, so that a
 later model learns to trust an earlier one only as far as it holds on unseen texts.
+
+Words count by their share of a text, so a few toxic lines would drown in a long one. Overlapping passages are
+therefore judged as well, and the highest probability counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.arrays import flat_lists, in_sections, list_array, owners_of, struct_array
-from fleetvitals.llm.frames import bounded_sample, doc_id, in_small_batches, text_function, text_or_empty
+from fleetvitals.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    flat_lists,
+    in_sections,
+    list_array,
+    owners_of,
+    struct_array,
+    text_stretches,
+)
+from fleetvitals.llm.frames import bounded_sample, doc_id, in_small_batches, lean_staging, text_function, text_or_empty
 from fleetvitals.llm.words import Alphabet, Words, unicode_alphabet
 
 MAX_TRAINING_ROWS = 12_000
+# The texts to learn from are also bounded by their features, of which each takes eight bytes.
+MAX_TRAINING_FEATURES = 16_000_000
 FOLDS = 4
 # Below one half, because a toxic text that stays does more harm than a clean one that goes.
 THRESHOLD = 0.3
+PASSAGE_BYTES = 768
 
+# A text has many passages that could be mistaken, so the odds of each are divided by this.
+_PASSAGE_DOUBT = 3
 _FEATURE_BITS = 21
 # A word counts by each of its beginnings of these lengths, so that stems are learned.
 _PREFIX_LETTERS = range(3, 11)
@@ -66,13 +84,19 @@ Chain = dict[str, ChainLink]
 
 
 def train_chain(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int = MAX_TRAINING_ROWS, folds: int = FOLDS
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    max_rows: int = MAX_TRAINING_ROWS,
+    folds: int = FOLDS,
+    max_features: int = MAX_TRAINING_FEATURES,
 ) -> Chain:
     """Learn the `categories`, in their order, from at most `max_rows` labelled documents drawn by a hash of the id.
 
     `labels` has `doc_id` and one column of 0 and 1, or of booleans, per category. A null label leaves the
     document out of that category only. Of several labels for an id the highest counts, and of several texts
     the greatest. Null ids take no part. Equal texts share a fold. A category without an example never applies.
+    If the documents drawn have more than `max_features` features, the largest of them are not learned from.
     """
     marks = [F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{n}") for n, name in enumerate(categories)]
     labelled = labels.groupBy("doc_id").agg(*marks).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -81,8 +105,12 @@ def train_chain(
     texts = texts.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
     listed = text_function(partial(_feature_lists, unicode_alphabet()), "columns array<int>, values array<float>")
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-    sample = texts.select(*chosen.columns, fold, listed(F.col("text")).alias("words")).toArrow()
-    sample = sample.flatten().sort_by("doc_id")
+    sample = texts.select(*chosen.columns, fold, listed(F.col("text")).alias("words"))
+    so_far = F.sum("size").over(Window.orderBy("size", "doc_id"))
+    with lean_staging(docs.sparkSession) as stage:
+        sample = stage(sample.withColumn("size", F.size("words.columns")))
+        fitting = sample.select("doc_id", so_far.alias("features")).where(F.col("features") <= max_features)
+        sample = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().flatten().sort_by("doc_id")
     columns, bounds = flat_lists(sample["words.columns"])
     words = SparseRows(len(sample), owners_of(bounds).astype(np.int32), columns, flat_lists(sample["words.values"])[0])
     targets = {name: sample[f"label_{n}"].fill_null(-1).to_numpy() for n, name in enumerate(categories)}
@@ -92,8 +120,9 @@ def train_chain(
 def classify(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """Per input row, `doc_id` and for each category NAME the columns `is_NAME` and `NAME_probability`.
 
-    A category applies above `threshold`. A text that is null or has no word is judged by the intercepts. Null
-    ids and repeated rows are passed on, other columns are ignored, and an empty table gives no rows.
+    A category applies if the whole text or any of its passages, however long the text is, lies above `threshold`.
+    A text that is null or has no word is judged by the intercepts. Null ids and repeated rows are passed on, other
+    columns are ignored, and an empty table gives no rows.
     """
     returns = ", ".join(f"p{n} double" for n in range(len(chain)))
     predict = text_function(partial(_predict, unicode_alphabet(), chain), returns)
@@ -170,10 +199,37 @@ def _feature_lists(alphabet: Alphabet, texts: pa.Array) -> pa.Array:
 
 
 def _predict(alphabet: Alphabet, chain: Chain, texts: pa.Array) -> pa.Array:
-    words, earlier = _word_features(alphabet, texts), []
+    highest = _through_chain(chain, _word_features(alphabet, texts))
+    for some, owners in passages(texts):
+        found = _through_chain(chain, _word_features(alphabet, some))
+        np.maximum.at(highest, owners, found / (found + _PASSAGE_DOUBT * (1 - found)))
+    return struct_array(**{f"p{n}": probabilities.copy() for n, probabilities in enumerate(highest.T)})
+
+
+def _through_chain(chain: Chain, words: SparseRows) -> np.ndarray:
+    earlier = []
     for link in chain.values():
         earlier.append(link.probabilities(words, earlier))
-    return struct_array(**{f"p{n}": probabilities for n, probabilities in enumerate(earlier)})
+    return np.column_stack(earlier)
+
+
+def passages(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Passages that overlap by half and cover the texts that are long enough for several, and the text of each.
+
+    A passage ends at the next space, or where there is none nearby, at the next character.
+    """
+    data, bounds = flat_bytes(texts)
+    shortest = PASSAGE_BYTES * 3 // 4
+    for first in (PASSAGE_BYTES, PASSAGE_BYTES // 2):
+        marks = bounds_of(np.maximum((np.diff(bounds) - PASSAGE_BYTES - first) // PASSAGE_BYTES + 1, 0))
+        text = owners_of(marks)
+        marks = bounds[text] + first + PASSAGE_BYTES * (np.arange(len(text)) - marks[text])
+        ahead = data[marks[:, None] + np.arange(32)]
+        cuts = np.sort(np.append(bounds, marks + (2 * (ahead <= ord(" ")) + (ahead & 0xC0 != 0x80)).argmax(axis=1)))
+        owners = np.searchsorted(bounds[:-1], cuts[:-1], "right") - 1
+        is_passage = (np.diff(cuts) >= shortest) & (np.diff(cuts) < np.diff(bounds)[owners])
+        found, owners = binary_array(data, cuts).view(pa.string()).filter(is_passage), owners[is_passage]
+        yield from ((found[part], owners[part]) for part in text_stretches(found))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

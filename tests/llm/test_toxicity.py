@@ -60,15 +60,41 @@ def test_empty_tables(table, documents, chain):
     assert (row.is_toxic, row.toxic_probability) == (False, 0)
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
+def test_the_features_of_the_training_texts_are_bounded(table, documents):
+    docs = [(n, comment(n)) for n in range(20)] + [(20, " ".join(chr(0x4E00 + n) * 3 for n in range(5000)))]
+    labels = table(LABELS, [(n, None, None, int(n == 20)) for n in range(21)])
+    assert train_chain(documents(docs), labels, ["toxic"], max_features=4000)["toxic"].weights[-1] == -np.inf
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, sample_dir):
+    """The chain of the ready-made query, and the texts with their toxicity that it has not seen."""
     docs, labels = (read_table(spark, str(sample_dir.parent / "sf0.1"), name) for name in ("documents", "labels"))
-    chain = train_chain(docs, labels.where("doc_id % 4 != 0"), ["quality", "toxic"])
-    judged = classify(docs.where("doc_id % 4 = 0"), chain).join(labels, "doc_id")
-    outcomes = Counter((row.toxic, row.is_toxic) for row in judged.collect())
+    learned = labels.where("doc_id % 4 != 0").selectExpr("doc_id", "quality = 0 AS junk", "toxic")
+    unseen = docs.where("doc_id % 4 = 0").join(labels, "doc_id").orderBy("doc_id").select("text", "toxic").collect()
+    return train_chain(docs, learned, ["junk", "toxic"]), unseen
+
+
+def test_held_out_accuracy_on_the_sample(documents, held_out):
+    chain, unseen = held_out
+    judged = classify(documents((toxic, text) for text, toxic in unseen), chain)
+    outcomes = Counter((row.doc_id, row.is_toxic) for row in judged.collect())
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False]), outcomes
     assert outcomes[1, True] >= 0.97 * (outcomes[1, True] + outcomes[0, True]), outcomes
 
 
-def test_the_query_judges_every_document(spark, sample_dir, sample_rows):
-    judged = document_toxicity(spark, str(sample_dir)).collect()
-    assert sorted(row.doc_id for row in judged) == sorted(doc["doc_id"] for doc in sample_rows("documents"))
+def test_a_toxic_passage_is_found_among_20000_clean_words(documents, held_out):
+    chain, unseen = held_out
+    clean = " ".join(text for text, toxic in unseen if not toxic).split(" ")
+    halves = [[" ".join(clean[at : at + 10_000]) for at in (7000 * n, 7000 * n + 10_000)] for n in range(40)]
+    toxic = [text for text, toxic in unseen if toxic]
+    rows = [(0, " ".join(sides)) for sides in halves]
+    rows += [(1, f" {text} ".join(sides)) for sides, text in zip(halves, toxic)]
+    outcomes = Counter((row.doc_id, row.is_toxic) for row in classify(documents(rows), chain).collect())
+    assert outcomes[1, True] >= 35 and outcomes[0, False] == 40, outcomes
+
+
+def test_the_query_agrees_with_the_labels_and_judges_every_document(spark, sample_dir, sample_rows):
+    judged = {row.doc_id: row.is_toxic for row in document_toxicity(spark, str(sample_dir)).collect()}
+    assert sorted(judged) == sorted(doc["doc_id"] for doc in sample_rows("documents"))
+    assert np.mean([judged[label["doc_id"]] == label["toxic"] for label in sample_rows("labels")]) >= 0.98
