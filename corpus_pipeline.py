@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns of the documents.
+All but the last return all columns of the documents, whatever their names. Only `doc_id` and `text` are needed.
+Every stage reads even a very long text whole, and makes an empty table of an empty one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.llm.frames import lean_staging, read_table, tokenizer_file
@@ -15,32 +18,54 @@ from fleetvitals.llm.secret_scan import redact_secrets, train_forest
 from fleetvitals.llm.simhash import one_per_group
 from fleetvitals.llm.suffix_dedup import without_repeats
 
+_log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are not clearly and mostly in one of them."""
-    return in_known_language(docs, train_language_model(docs))
+    """Learn the labelled languages, and drop the documents that are not clearly and mostly in one of them.
+
+    Null and empty texts go too, and repeated rows share their fate. Of two languages that tie, that with more training
+    text counts. A null `lang` only keeps a document from being learned. If nothing is labelled, all documents stay.
+    """
+    if "lang" in docs.columns and (model := train_language_model(docs)).languages:
+        return in_known_language(docs, model)
+    _log.warning("no document has both a language label and a letter, so none is dropped for its language")
+    return docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints, of three-word shingles, link within three bits."""
+    """Keep one document of each group whose fingerprints, of three-word shingles, link within three bits.
+
+    The smallest id stays, null ids come last, and a hash of the text breaks ties. Of repeated rows one stays, and
+    so does one of all null and blank texts.
+    """
     return one_per_group(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes or more that recurs, and drop documents of which nothing is left.
 
-    Fifty words of prose take about 300 bytes, so that length catches them even where words are short.
+    Fifty words of prose take about 300 bytes, so that length catches them even where words are short. All
+    occurrences go, so repeated rows of that length both do. Null and empty texts stay, and ids play no part.
     """
     return without_repeats(docs, min_bytes=200)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder."""
+    """Replace credentials by a placeholder.
+
+    Every row stays, repeated ones too, and so do null and empty texts. A candidate with just half the votes is no
+    secret. A `source` that is null or absent counts as an empty path.
+    """
     return redact_secrets(docs, train_forest(starter_findings(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them, in order, into sequences of 2,048 tokens."""
+    """Tokenise the documents and pack them, in order, into sequences of 2,048 tokens.
+
+    A null or empty text leaves just the end id. Null ids come last, a hash of the text orders equal ids, and repeated
+    rows are each packed. Columns other than `doc_id` and `text` are ignored.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
