@@ -31,16 +31,28 @@ def corpus(table, tmp_path):
     return write
 
 
+def assert_packs(spark, folder: str, texts: dict[int, str]) -> None:
+    packed = {}
+    for piece in corpus_pipeline.run(spark, folder).orderBy("doc_id", "start").collect():
+        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.tokens, "<u4").tolist())
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    assert packed == {name: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for name, text in texts.items()}
+
+
 def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, corpus):
     passage = prose(0, 51)
     texts = {1: prose(1, 3000), 2: prose(1, 3000) + " anon", 3: f"therer;{passage};onon", 4: f"inin,{passage},rere"}
     texts |= {5: f'{prose(5, 40)} token = "{TOKEN}"', 6: prose(6, 50), 20: None, 21: "12 34", 22: "только кириллица"}
     kept = {1: texts[1], 3: "therer;;onon", 4: "inin,,rere", 5: texts[5].replace(TOKEN, "[SECRET]"), 6: texts[6]}
-    packed = {}
-    for piece in corpus_pipeline.run(spark, corpus(texts)).orderBy("doc_id", "start").collect():
-        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.tokens, "<u4").tolist())
-    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    assert packed == {name: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for name, text in kept.items()}
+    assert_packs(spark, corpus(texts), kept)
+
+
+def test_a_corpus_without_labels_or_sources_passes_with_its_code_and_very_long_texts(spark, table, tmp_path):
+    code = "def mean(values: Dict[int, float], ignoreTrailingWhiteSpace=ignoreTrailingWhiteSpace): key = _sin(x2pi)"
+    texts = {1: prose(1, 200_000), 2: code, 3: None}
+    rows = [(name, text, None) for name, text in texts.items()]
+    table("doc_id long, text string, lang string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_packs(spark, str(tmp_path), texts | {3: ""})
 
 
 def test_an_empty_corpus(spark, corpus):
