@@ -103,7 +103,8 @@ def top_k(trees: MTrees, queries: DataFrame, k: int, block_queries: int = BLOCK_
     """
     with lean_staging(queries.sparkSession) as stage:
         placed = _with_cells(_taking_part(queries), trees.directory.routers)
-        at_home = stage(placed.select("dims", "vec_id", "vector", F.array(_home_shard(trees.directory)).alias("shards")))
+        home = F.array(_home_shard(trees.directory)).alias("shards")
+        at_home = stage(placed.select("dims", "vec_id", "vector", home))
         first_hits = stage(_best(_search(trees, at_home.withColumn("floor", F.lit(_NO_SCORE)), k, block_queries), k))
         further = stage(further_visits(trees.directory, at_home, first_hits.where(F.col("rank") == k)))
         best = _best(first_hits.drop("rank").union(_search(trees, further, k, block_queries)), k)

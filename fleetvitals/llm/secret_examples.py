@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.columns import computed_once
 from fleetvitals.llm.secret_scan import DICTIONARY
 
-_SYLLABLES = list(map("".join, product([*"bcdfglmnprstvw", "ch", "st", "tr", ""], "aeiou", ["", "", "n", "r", "t", "s"])))
+_SYLLABLES = list(map("".join, product([*"bcdfglmnprstvw", "ch", "st", "tr", ""], "aeiou", ["", "", *"nrts"])))
 
 # In a shape, «kind:n» stands for n draws from one of these.
 DRAWS = {

@@ -88,7 +88,8 @@ class Directory(NamedTuple):
 
     def _shards_of(self, cells: np.ndarray) -> pa.Array:
         edges = np.minimum(np.arange(self.shards + 1) * self.shard_rows, self.bounds[-1])
-        first, past_last = np.searchsorted(self.bounds, edges[:-1], "right") - 1, np.searchsorted(self.bounds, edges[1:])
+        first = np.searchsorted(self.bounds, edges[:-1], "right") - 1
+        past_last = np.searchsorted(self.bounds, edges[1:])
         so_far = np.pad(cells.cumsum(axis=1), [(0, 0), (1, 0)])
         wanted = so_far[:, past_last] > so_far[:, first]
         return list_array(np.nonzero(wanted)[1], bounds_of(wanted.sum(axis=1)))

@@ -78,7 +78,8 @@ def test_odd_rows_are_packed_whole_in_order_and_alike_on_any_partitioning(docume
 
 def test_many_short_documents_get_little_padding(spark):
     docs = spark.range(200_000).selectExpr("id AS doc_id", "'one two three four five six seven eight nine' AS text")
-    tokens, sequences = pack_documents(docs, VOCABULARY).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    pieces = pack_documents(docs, VOCABULARY)
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert tokens == 2_000_000 and tokens > 0.99 * 2048 * sequences
 
 
