@@ -58,6 +58,12 @@ def asm_diskgroup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.diskgroup_usage(Fleet.at(spark, data_dir).view("diskgroups"))
 
 
+def diskgroup_overcommit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shared disk group can hold the growth that its files are allowed."""
+    fleet = Fleet.at(spark, data_dir)
+    return storage.diskgroup_overcommit(fleet.view("diskgroups"), fleet.table("data_files"))
+
+
 def asm_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disk of the pooled storage, as each database sees it."""
     return Fleet.at(spark, data_dir).view("disks")
