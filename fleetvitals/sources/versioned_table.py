@@ -56,8 +56,9 @@ class VersionedTable:
     def read_related(self, rows: DataFrame, root: str) -> DataFrame:
         """The part of the table that shares its `lookup_key` with one of `rows`."""
         spark = rows.sparkSession
+        if not (folders := list(_live_versions(spark, f"{root}/{self.name}").values())):
+            return no_rows(spark, self.schema)
         buckets = ", ".join(str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect())
-        folders = list(_live_versions(spark, f"{root}/{self.name}").values())
         nearby = self._stored(spark, folders).where(f"bucket IN ({buckets or 'NULL'})").drop("bucket")
         related = splittable_join(nearby, rows.select(*self.lookup_key).distinct(), self.lookup_key, "left_semi")
         return (self.combine(related) if len(folders) > 1 else related).select(*column_names(self.schema))

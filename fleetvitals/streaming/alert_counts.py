@@ -2,33 +2,52 @@
 
 A late line can split a block, make it notable or veto it. Only headers and lines with a keyword or
 an ignore string can do any of that, so the job keeps one small mark for each such line and no text.
-It then counts the logs that a batch touched afresh from their marks.
+
+Blocks are counted per chunk of lines, under the chunk that holds their header. A batch recounts only the chunks that it
+touched, and those whose last block reaches into one of them. Only counts that have changed are written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.functions.columns import computed_once
 from fleetvitals.functions.times import hour_start
 from fleetvitals.keys import LOG
-from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule, chunk_of, clean_lines, header_time, is_header
-from fleetvitals.operators.skew import running_max, with_running
+from fleetvitals.operators.alert_logs import (
+    CHUNK,
+    DEFAULT_RULE,
+    NotableRule,
+    chunk_of,
+    clean_lines,
+    header_time,
+    is_header,
+)
+from fleetvitals.sources.staging import Staging
 from fleetvitals.sources.versioned_table import VersionedTable, newest_by
 from fleetvitals.streaming.batches import start_batches
 
-_LOG = "site string, snapshot string, instance_name string"
+_CHUNK = "site string, snapshot string, instance_name string, chunk bigint"
+_FLAGS = ("has_keyword", "is_ignored")
 
 MARKS = VersionedTable(
     "alert_marks",
-    f"{_LOG}, line_no bigint, is_header boolean, ts timestamp_ntz, has_keyword boolean, is_ignored boolean",
+    f"{_CHUNK}, line_no bigint, is_header boolean, ts timestamp_ntz, has_keyword boolean, is_ignored boolean",
     lambda marks: marks.dropDuplicates([*LOG, "line_no"]),
+    lookup_key=CHUNK,
+)
+# What the lines before a chunk's first header mean for the block that they continue.
+LEAD_INS = VersionedTable(
+    "alert_lead_ins",
+    f"{_CHUNK}, has_header boolean, has_keyword boolean, is_ignored boolean",
+    newest_by(*CHUNK),
     lookup_key=LOG,
 )
 COUNTS = VersionedTable(
     "alert_counts",
-    f"{_LOG}, hour_start timestamp_ntz, n_blocks bigint, n_notable bigint",
-    newest_by(*LOG, "hour_start"),
+    f"{_CHUNK}, hour_start timestamp_ntz, n_blocks bigint, n_notable bigint",
+    newest_by(*CHUNK, "hour_start"),
+    lookup_key=CHUNK,
 )
 
 
@@ -44,27 +63,64 @@ def line_marks(lines: DataFrame, rule: NotableRule) -> DataFrame:
     return (
         computed_once(clean_lines(lines).withColumn("opens_block", is_header(line)), **meanings)
         .where("is_header OR has_keyword OR is_ignored")
-        .select(*LOG, "line_no", *meanings)
+        .select(*LOG, chunk_of("line_no").alias("chunk"), "line_no", *meanings)
     )
 
 
-def hourly_counts(marks: DataFrame) -> DataFrame:
-    """Count the blocks of whole logs. A block is known by the number of its header line."""
-    header_line = running_max(F.when(F.col("is_header"), F.col("line_no")))
+def count_batch(lines: DataFrame, dest: str, rule: NotableRule = DEFAULT_RULE) -> None:
+    """Store a batch's marks, then recount the chunks whose blocks they may have changed."""
+    with Staging(lines.sparkSession) as stage:
+        marks = stage(line_marks(lines, rule))
+        MARKS.merge(marks, dest)
+        touched = stage(_blocks(MARKS.read_related(marks, dest)))
+        LEAD_INS.merge(_lead_ins(touched), dest)
+        rests = stage(_rests(LEAD_INS.read_related(touched, dest), touched))
+        reaching_in = _blocks(MARKS.read_related(rests.join(touched, CHUNK, "left_anti"), dest))
+        counts = _hourly_counts(touched.union(reaching_in), rests)
+        COUNTS.merge(counts.join(COUNTS.read_related(rests, dest), counts.columns, "left_anti"), dest)
+
+
+def _blocks(marks: DataFrame) -> DataFrame:
+    """The blocks within whole chunks, each known by the number of its `header` line, which is null for a lead-in."""
+    header, in_chunk = F.when(F.col("is_header"), F.col("line_no")), Window.partitionBy(*CHUNK)
     return (
-        with_running(marks, LOG, chunk_of("line_no"), ["line_no"], block=header_line)
-        .groupBy(*LOG, "block")
-        .agg(F.max("ts").alias("ts"), (F.bool_or("has_keyword") & ~F.bool_or("is_ignored")).alias("is_notable"))
-        .where(F.col("ts").isNotNull())
-        .groupBy(*LOG, hour_start(F.col("ts")).alias("hour_start"))
-        .agg(F.count("*").alias("n_blocks"), F.count_if("is_notable").alias("n_notable"))
+        marks.withColumn("header", F.max(header).over(in_chunk.orderBy("line_no")))
+        .groupBy(*CHUNK, "header")
+        .agg(F.max("ts").alias("ts"), *[F.bool_or(flag).alias(flag) for flag in _FLAGS])
+        .withColumn("is_last", F.col("header") == F.max("header").over(in_chunk))
     )
 
 
-def count_batch(lines: DataFrame, dest: str, rule: NotableRule = DEFAULT_RULE) -> None:
-    """Store a batch's marks, then count the logs that it touched afresh."""
-    MARKS.merge(line_marks(lines, rule), dest)
-    COUNTS.merge(hourly_counts(MARKS.read_related(lines, dest)), dest)
+def _lead_ins(blocks: DataFrame) -> DataFrame:
+    flags = [F.bool_or(F.col(flag) & F.col("header").isNull()).alias(flag) for flag in _FLAGS]
+    return blocks.groupBy(*CHUNK).agg((F.count("header") > 0).alias("has_header"), *flags)
+
+
+def _rests(lead_ins: DataFrame, touched: DataFrame) -> DataFrame:
+    """The chunks to recount, each with the flags that later chunks add to its last block, as `rest`.
+
+    The window over a log sees one row per chunk.
+    """
+    earlier = Window.partitionBy(*LOG).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    to_owner_and_self = f"stack(2, owner, {', '.join(_FLAGS)}, chunk, false, false) AS (chunk, {', '.join(_FLAGS)})"
+    return (
+        lead_ins.join(touched.select(*CHUNK, F.lit(True).alias("is_touched")).distinct(), CHUNK, "left")
+        .withColumn("owner", F.max(F.when(F.col("has_header"), F.col("chunk"))).over(earlier))
+        .selectExpr(*LOG, "is_touched", to_owner_and_self)
+        .groupBy(*CHUNK)
+        .agg(F.bool_or("is_touched").alias("is_due"), F.struct(*[F.bool_or(f).alias(f) for f in _FLAGS]).alias("rest"))
+        .where("is_due AND chunk IS NOT NULL")
+    )
+
+
+def _hourly_counts(blocks: DataFrame, rests: DataFrame) -> DataFrame:
+    has_keyword, is_ignored = (F.col(flag) | (F.col("is_last") & F.col("rest")[flag]) for flag in _FLAGS)
+    return (
+        blocks.dropna(subset="ts")
+        .join(rests, CHUNK)
+        .groupBy(*CHUNK, hour_start(F.col("ts")).alias("hour_start"))
+        .agg(F.count("*").alias("n_blocks"), F.count_if(has_keyword & ~is_ignored).alias("n_notable"))
+    )
 
 
 def start(lines: DataFrame, dest: str, every: str | None = None, rule: NotableRule = DEFAULT_RULE) -> StreamingQuery:
@@ -74,4 +130,5 @@ def start(lines: DataFrame, dest: str, every: str | None = None, rule: NotableRu
 
 def read(spark: SparkSession, dest: str) -> DataFrame:
     """Per log and clock hour, the number of all and of notable blocks so far."""
-    return COUNTS.read(spark, dest)
+    totals = [F.sum(name).alias(name) for name in ("n_blocks", "n_notable")]
+    return COUNTS.read(spark, dest).groupBy(*LOG, "hour_start").agg(*totals)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fleetvitals.operators.alert_logs import CHUNK_LINES
 from fleetvitals.plans import sql
 from fleetvitals.plans.index import QUERIES
 from fleetvitals.sources.fleet import stream_table
@@ -70,3 +71,20 @@ def test_a_late_line_vetoes_a_block_that_was_counted_as_notable(spark, make_tabl
         alert_counts.count_batch(make_table("alert_lines", lines), str(tmp_path))
         counts.append([(row.n_blocks, row.n_notable) for row in alert_counts.read(spark, str(tmp_path)).collect()])
     assert counts == [[], [(1, 1)], [(1, 0)]]
+
+
+def test_a_batch_writes_only_the_counts_that_it_changes(spark, make_table, tmp_path):
+    def written(version, numbered_lines):
+        log = {"site": "s", "snapshot": MARCH, "instance_name": "i"}
+        lines = make_table("alert_lines", [log | {"line_no": at, "line": line} for at, line in numbered_lines])
+        alert_counts.count_batch(lines, str(tmp_path))
+        rows = pq.read_table(next(tmp_path.glob(f"alert_counts/version={version}/*")), partitioning=None).to_pylist()
+        return [(row["hour_start"].day, row["n_blocks"], row["n_notable"]) for row in rows]
+
+    hours = [(100 * hour, f"2025-03-{1 + hour // 24:02}T{hour % 24:02}:00:00") for hour in range(480)]
+    assert len(written(1, hours)) == 480
+    assert written(2, [(48_000, "2025-03-21T00:00:00"), (48_001, "routine")]) == [(21, 1, 0)]
+    # The last block runs on through chunks without a header, until a late header splits it.
+    assert written(3, [(48_000 + 3 * CHUNK_LINES, "WARNING")]) == [(21, 1, 1)]
+    assert sorted(written(4, [(48_000 + CHUNK_LINES, "2025-03-22T00:00:00")])) == [(21, 1, 0), (22, 1, 1)]
+    assert alert_counts.read(spark, str(tmp_path)).count() == 482
