@@ -66,6 +66,11 @@ def epoch_seconds(ts: Column) -> Column:
     return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
 
 
+def from_epoch_seconds(count: Column) -> Column:
+    """The inverse of `epoch_seconds`."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds(1) * count
+
+
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour that holds `ts`."""
     return ts.cast("date").cast("timestamp_ntz") + seconds(HOUR) * F.hour(ts)

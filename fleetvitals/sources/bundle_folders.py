@@ -6,24 +6,30 @@ from pyspark.sql import functions as F
 from fleetvitals.keys import BUNDLE, LOG
 from fleetvitals.operators.catalog import STANDARD_SUFFIX
 from fleetvitals.sources.bundle_table import BundleTable
+from fleetvitals.sources.log_files import BOOKMARK
 
 # A bundle's files lie at any depth below SITE/YYYYMMDD or SITE/YYYYMMDD_SUFFIX.
 IN_DATED_FOLDER = r"\A[^/]+/[0-9]{8}(?:_[^/]*)?/"
 _ALERT_LOG = rf"{IN_DATED_FOLDER}[^/]+/([^/]+)/alert_\1\.log\z"
 
-# An alert log has a null content here, and a folder of its own among the lines.
+# An alert log has a bookmark here instead of a content. Logs lie on a shelf of their own, so that their growth
+# never rewrites other files.
 FILES = BundleTable(
     "ingested/bundle_files",
-    "site string, snapshot string, path string, modified_at timestamp_ntz, n_bytes bigint, content binary",
+    f"""site string, snapshot string, shelf string, path string, modified_at timestamp_ntz, n_bytes bigint,
+    content binary, bookmark {BOOKMARK}""",
     order=["path"],
     format="parquet",
+    folders=[*BUNDLE, "shelf"],
 )
+# Each range of a log's lines has a folder, named by the byte at which it starts.
 LOG_LINES = BundleTable(
     "ingested/alert_lines",
-    "site string, snapshot string, log string, line_no bigint, line string",
+    "site string, snapshot string, log string, start bigint, line_no bigint, line string",
     order=["line_no"],
     format="parquet",
-    folders=[*BUNDLE, "log"],
+    folders=[*BUNDLE, "log", "start"],
+    clustered=True,
 )
 INGESTED = {"bundle_files": FILES, "alert_lines": LOG_LINES}
 

@@ -1,25 +1,54 @@
-"""Result tables kept as one folder per site and snapshot."""
+"""Result tables kept as one folder per site and snapshot.
+
+Whatever concerns some bundles goes straight to their folders, so its cost does not grow with what else is stored.
+"""
 
 import logging
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from threading import Lock
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.columns import sort_order
 from fleetvitals.keys import BUNDLE
 from fleetvitals.operators.skew import splittable_join
-from fleetvitals.sources.folders import has_data_files
+from fleetvitals.sources.folders import as_pattern, existing, exists, has_data_files
 from fleetvitals.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from fleetvitals.sources.schemas import column_names, no_rows
 from fleetvitals.sources.staging import Staging
 
 _log = logging.getLogger(__name__)
 
-_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _SPECIAL_IN_FOLDER = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+# What Spark's writers call the folder of an empty value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_NAMING = Lock()
+
+
+def folder_path(keys: Sequence[str]) -> Column:
+    """A row's folder, such as `site=north/snapshot=20250310`, escaped as Spark's writers do."""
+
+    def escaped(char: Column) -> Column:
+        return F.when(char.rlike(_SPECIAL_IN_FOLDER), F.format_string("%%%02X", F.ascii(char))).otherwise(char)
+
+    def value(key: str) -> Column:
+        whole = F.array_join(F.transform(F.split(key, ""), escaped), "")
+        return F.when(F.col(key) != "", whole).otherwise(_EMPTY_VALUE)
+
+    return F.format_string("/".join(f"{key}=%s" for key in keys), *map(value, keys))
+
+
+@lru_cache(maxsize=4)
+def _folder_names(bundles: DataFrame, keys: tuple[str, ...]) -> list[str]:
+    """One name per bundle, which is less than Spark itself keeps of their files. A job's tables share the list."""
+    return sorted(name for (name,) in bundles.select(*keys).distinct().select(folder_path(keys)).collect())
 
 
 @dataclass(frozen=True)
@@ -27,7 +56,8 @@ class BundleTable:
     """A table under `root/name/site=.../snapshot=...`, in which a bundle is replaced as a whole.
 
     The first column of `schema` that is not in `folders` must never be null: a row that lacks it
-    is a placeholder, which stands for "no rows" and is not read back.
+    is a placeholder, which stands for "no rows" and is not read back. In a table without `snapshot`
+    among its folders, whole sites take the place of bundles.
 
     `clustered` says that rows come grouped by bundle already, and are written where they are, without a shuffle.
     """
@@ -43,19 +73,29 @@ class BundleTable:
         return has_data_files(spark, self._path(root))
 
     def read(self, spark: SparkSession, root: str, bundles: DataFrame | None = None) -> DataFrame:
-        """The stored rows, of all bundles or only of `bundles`. A missing table has no rows."""
-        if not self.exists(spark, root):
-            return no_rows(spark, self.schema)
+        """The stored rows of all bundles, or those of `bundles`, for which no other folder is listed.
+
+        A missing table has no rows.
+        """
         columns = column_names(self.schema)
-        rows = spark.read.load(self._path(root), self.format, self.schema, **READ_OPTIONS[self.format])
         required = next(column for column in columns if column not in self.folders)
-        rows = self._with_folder_names(rows).where(F.col(required).isNotNull())
-        if bundles is not None:
-            # One key for the whole bundle, and a filter on the small side, let Spark skip all other folders.
-            key = F.concat_ws("/", *BUNDLE)
-            wanted = bundles.select(key.alias("bundle")).where(F.col("bundle") > "")
-            rows = splittable_join(rows.withColumn("bundle", key), wanted, ["bundle"], "left_semi")
-        return rows.select(*columns)
+        rows = self._load(spark, root, self._stored_paths(spark, root, bundles), self.format, self.schema)
+        return rows.where(F.col(required).isNotNull()).select(*columns)
+
+    def files(self, bundles: DataFrame, root: str) -> DataFrame:
+        """The files of `bundles` that are not empty: their folder columns, `path`, `modificationTime` and `content`."""
+        return self._files(bundles.sparkSession, root, self._stored_paths(bundles.sparkSession, root, bundles))
+
+    def holding(self, bundles: DataFrame, root: str, file_name: str) -> DataFrame:
+        """Those of `bundles` that hold a file of this name. It may be empty, which only Spark's listing shows."""
+        uris = [uri.split("/") for uri in self.files(bundles, root).inputFiles() if uri.endswith(f"/{file_name}")]
+        names = pa.array([unquote("/".join(parts[-1 - len(self.folders) : -1])) for parts in uris], pa.string())
+        found = bundles.sparkSession.createDataFrame(pa.table({"folder": names}))
+        return bundles.join(found, folder_path(self.folders) == F.col("folder"), "left_semi")
+
+    def stored_folders(self, bundles: DataFrame, root: str) -> DataFrame:
+        """The folders of `bundles` that hold a file with any bytes. No file is opened."""
+        return self.files(bundles, root).select(*self.folders).distinct()
 
     def replace(self, rows: DataFrame, root: str, bundles: DataFrame) -> None:
         """Make `rows` the content of `bundles`, and leave all other bundles alone.
@@ -65,37 +105,24 @@ class BundleTable:
         first, so stage them if they are costly.
         """
         spark = rows.sparkSession
-        if not self.exists(spark, root):
+        if not (stored := self._stored_paths(spark, root, bundles)):
             self._append(rows, root)
             return
         with Staging(spark) as stage:
             rows = stage(rows)
             emptied = (
-                self._stored_folders(spark, root)
+                self._files(spark, root, stored)
+                .select(*self.folders)
                 .join(bundles, [name for name in self.folders if name in bundles.columns], "left_semi")
                 .join(rows.select(*self.folders).distinct(), list(self.folders), "left_anti")
+                .distinct()
             )
             self._overwrite_folders(rows.unionByName(emptied, allowMissingColumns=True), root)
 
     def seed(self, rows: DataFrame, root: str) -> None:
         """Add `rows` for the bundles that have nothing stored yet. No existing file is touched."""
-        all_columns = no_rows(rows.sparkSession, self.schema)
-        self._append(all_columns.unionByName(self.lacking(rows, root), allowMissingColumns=True), root)
-
-    def lacking(self, rows: DataFrame, root: str) -> DataFrame:
-        """Those of `rows` whose folder holds no file."""
-        if not self.exists(rows.sparkSession, root):
-            return rows
-        return splittable_join(rows, self._stored_folders(rows.sparkSession, root), self.folders, "left_anti")
-
-    def folder_path(self) -> Column:
-        """The folder of a row within the table, with special characters escaped as Spark's writers do."""
-
-        def escaped(char: Column) -> Column:
-            return F.when(char.rlike(_SPECIAL_IN_FOLDER), F.format_string("%%%02X", F.ascii(char))).otherwise(char)
-
-        values = [F.array_join(F.transform(F.split(name, ""), escaped), "") for name in self.folders]
-        return F.format_string("/".join(f"{name}=%s" for name in self.folders), *values)
+        lacking = splittable_join(rows, self.stored_folders(rows, root), self.folders, "left_anti")
+        self._append(no_rows(rows.sparkSession, self.schema).unionByName(lacking, allowMissingColumns=True), root)
 
     def _append(self, rows: DataFrame, root: str) -> None:
         # With an attempt number of its own, an append cannot adopt the leftovers of one that was stopped.
@@ -125,15 +152,28 @@ class BundleTable:
             .partitionBy(*self.folders)
         )
 
-    def _stored_folders(self, spark: SparkSession, root: str) -> DataFrame:
-        """The folders that hold a file, found from the listing alone."""
-        schema = ", ".join([_FILE_LISTING_SCHEMA, *(f"{name} string" for name in self.folders)])
-        files = spark.read.load(self._path(root), "binaryFile", schema)
-        return self._with_folder_names(files).select(*self.folders).distinct()
-
-    def _with_folder_names(self, rows: DataFrame) -> DataFrame:
-        """Spark reads the folder of an empty name as null; give the name back."""
-        return rows.fillna("", subset=list(self.folders))
+    def _stored_paths(self, spark: SparkSession, root: str, bundles: DataFrame | None) -> list[str]:
+        """The folders of `bundles` that are there, or without bundles the table's; none if they hold no file."""
+        paths = [self._path(root)]
+        if bundles is not None and exists(spark, as_pattern(self._path(root))):
+            with _NAMING:
+                names = _folder_names(bundles, tuple(key for key in BUNDLE if key in self.folders))
+            paths = existing(spark, self._path(root), names)
+        return paths if any(has_data_files(spark, path) for path in paths) else []
+
+    def _files(self, spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+        folders = no_rows(spark, self.schema).select(*self.folders).schema.toDDL()
+        return self._load(spark, root, paths, "binaryFile", f"{_FILE_SCHEMA}, {folders}")
+
+    def _load(self, spark: SparkSession, root: str, paths: list[str], source: str, schema: str) -> DataFrame:
+        if not paths:
+            return no_rows(spark, schema)
+        reader = spark.read.options(basePath=self._path(root), **self._read_options(source))
+        # Spark reads the folder of an empty name as null.
+        return reader.load(list(map(as_pattern, paths)), source, schema).fillna("", subset=list(self.folders))
+
+    def _read_options(self, source: str) -> dict[str, str]:
+        return READ_OPTIONS[source]
 
     def _path(self, root: str) -> str:
         return f"{root}/{self.name}"

@@ -1,6 +1,9 @@
 """Looking at folders on any Hadoop-compatible storage."""
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,6 +24,28 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Refuse a path that does not exist, such as a misspelt one."""
+    if not exists(spark, as_pattern(path)):
+        raise ValueError(f"{path} does not exist")
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def existing(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths of those `names` that exist in a folder, which is not listed. Many are asked for side by side."""
+    storage, location = locate(spark, folder)
+
+    def present(some: Sequence[str]) -> list[str]:
+        return [f"{folder}/{name}" for name in some if storage.exists(location.suffix(f"/{name}"))]
+
+    with ThreadPoolExecutor(32) as pool:
+        return [path for paths in pool.map(present, batched(names, 128)) for path in paths]
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in _matches(spark, pattern)]
 

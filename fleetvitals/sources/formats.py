@@ -32,4 +32,9 @@ _CSV_READING = {
 }
 
 WRITE_OPTIONS = {"csv": _CSV, "text": NO_LOCAL_CHECKSUMS, "parquet": NO_LOCAL_CHECKSUMS}
-READ_OPTIONS = {"csv": _CSV | _CSV_READING, "text": NO_LOCAL_CHECKSUMS | {"wholetext": "true"}, "parquet": {}}
+READ_OPTIONS = {
+    "csv": _CSV | _CSV_READING,
+    "text": NO_LOCAL_CHECKSUMS | {"wholetext": "true"},
+    "parquet": {},
+    "binaryFile": NO_LOCAL_CHECKSUMS,
+}

@@ -1,6 +1,7 @@
 """One Spark session, one set of input tables, and one run of each query for all tests."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -66,6 +67,22 @@ def recorded_writes(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """The number of tasks of each Spark job that is started meanwhile, filled in when the block ends."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in sorted(tracker.getJobIdsForGroup(group)):
+        last_stage = sorted(tracker.getJobInfo(job).stageIds)[-1:]
+        tasks.append(sum(tracker.getStageInfo(stage).numTasks for stage in last_stage))
+
+
 class Results:
     """Runs each query once, with a destination of its own if it takes one, and remembers the outcome."""
 

@@ -7,14 +7,17 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fleetvitals import Fleet
 from fleetvitals.session import scratch_folder
 from fleetvitals.sources.bundle_table import BundleTable
+from fleetvitals.sources.csv_kinds import CsvKinds
 from fleetvitals.sources.formats import CSV_BUFFER_CHARS
 from fleetvitals.sources.staging import Staging
 from fleetvitals.sources.view_exports import read_view_exports, write_view_exports
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, read_csv_folder
+from tests.conftest import counted_jobs
 from tests.odd_fleet import SKIPPED_TIME, write_files
 
 # Every text of up to three of these pieces, and null.
@@ -92,6 +95,59 @@ def test_reading_some_bundles_opens_no_other_folder(spark, tmp_path):
         assert sorted(table.read(spark, str(tmp_path), stage(wanted)).collect()) == sorted(wanted.collect())
 
 
+def test_of_24_stored_months_only_the_wanted_ones_are_listed(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, n int")
+    months = [f"{year}{month:02}01" for year in (2024, 2025) for month in range(1, 13)]
+    write_files(tmp_path, {f"t/site={site}/snapshot={month}/a.csv": b"n\n1\n" for site in "ab" for month in months})
+    wanted = spark.sql("VALUES ('a', '20251201'), ('b', '20251101'), ('c', '20251201') AS t(site, snapshot)")
+    rows = table.read(spark, str(tmp_path), wanted)
+    assert sorted(rows.collect()) == [("a", "20251201", 1), ("b", "20251101", 1)]
+    assert len(rows.inputFiles()) == 2 and len(table.read(spark, str(tmp_path)).inputFiles()) == 48
+
+
+def test_bundles_are_found_by_any_name(spark, tmp_path):
+    table, root = BundleTable("t", "site string, snapshot string, n int"), str(tmp_path / "a [b] {c}")
+    sites = ["", "a", "a*", "{a,b}", "a}", "[a]", "a\\b", "a/b:c", " 100% +", "Zürich\n😀", "_a", ".."]
+    rows = spark.createDataFrame([(site, "1", n) for n, site in enumerate(sites)], table.schema)
+    table.replace(rows, root, rows)
+    wanted = rows.where("site != 'a'")
+    assert sorted(table.read(spark, root, wanted).collect()) == sorted(wanted.collect())
+
+
+def test_replacing_one_bundle_costs_the_same_beside_a_thousand_others(spark, tmp_path):
+    table = BundleTable("t", "site string, snapshot string, role string, n int", folders=["site", "snapshot", "role"])
+
+    def tasks_beside(others: int) -> list[int]:
+        root, rows = tmp_path / str(others), spark.sql("SELECT '0' AS site, '1' AS snapshot, 'new' AS role, 2 AS n")
+        write_files(root, {f"t/site={site}/snapshot=1/role=old/a.csv": b"n\n1\n" for site in range(others + 1)})
+        # Spark refuses a table in which it meets this folder.
+        write_files(root, {"t/site=1/out_of_layout=1/a.csv": b"n\n1\n"})
+        with counted_jobs(spark) as tasks:
+            table.replace(rows, str(root), rows.select("site", "snapshot"))
+        assert table.read(spark, str(root), rows).collect() == rows.collect()
+        return sorted(tasks)
+
+    assert tasks_beside(1000) == tasks_beside(1)
+
+
+def test_kinds_of_csv_lose_nothing_and_every_file_has_one_heading(spark, tmp_path):
+    columns = {"wide": {"name": "string", "n": "int", "text": "string"}, "narrow": {"n": "int"}}
+    table, root = CsvKinds("t", columns, order=["n"], escaped=["name"]), str(tmp_path)
+    one_line = [text and text.replace("\n", "%0A").replace("\r", "") for text in AWKWARD_TEXTS]
+    values = [("s", "1", name, n, text) for n, (name, text) in enumerate(zip(AWKWARD_TEXTS + one_line, one_line * 2))]
+    rows = spark.createDataFrame(values, "site string, snapshot string, name string, n int, text string")
+    lines = {kind: rows.withColumns({"kind": F.lit(kind), "line": table.line(kind)}) for kind in columns}
+    table.replace(lines["wide"].union(lines["narrow"]), root, rows)
+    assert_same_rows(table.of_kind(table.read(spark, root), "wide").collect(), values)
+    narrow = tmp_path / "t/site=s/snapshot=1/kind=narrow"
+    assert len(list(narrow.glob("*.csv"))) > 1
+    assert sorted(int(row["n"]) for row in read_csv_folder(narrow)) == list(range(len(values)))
+
+    table.replace(lines["wide"].where("n = 0"), root, rows)
+    assert table.read(spark, root, rows).count() == 1
+    assert [file.read_text() for file in narrow.glob("*.csv")] == ["n\n"]
+
+
 def test_seeding_touches_no_existing_file(spark, tmp_path):
     table = BundleTable("t", "site string, snapshot string, text string", format="text")
     by_hand = {"t/site=a/snapshot=1/mine.txt": b"edited", "t/site=b/snapshot=1/_hidden.txt": b"work in progress"}
