@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import DateRange
-from fleetvitals.jobs import alert_export, histories
+from fleetvitals.jobs import alert_export, alert_store, histories
 from fleetvitals.models import impact
 from fleetvitals.operators import alert_logs, alert_trends, catalog, estimates, reviews
 from fleetvitals.plans import ALERTS_FROM, ALERTS_TO
@@ -35,6 +35,14 @@ def alert_time_filter(spark: SparkSession, data_dir: str, start: str = ALERTS_FR
     return alert_logs.timed(alert_blocks(spark, data_dir), DateRange.parse(start, end))
 
 
+def alert_store_search(
+    spark: SparkSession, data_dir: str, dest: str | None = None, start: str = ALERTS_FROM, end: str = ALERTS_TO
+) -> DataFrame:
+    """Everything that was logged in a period, from a store in which each log is assembled only once."""
+    dest, dates = dest or scratch_folder(spark, "alerts"), DateRange.parse(start, end)
+    return alert_store.stored_blocks(spark, dest, dates, alert_store.store_blocks(_lines(spark, data_dir), dest))
+
+
 def alert_notable_events(
     spark: SparkSession, data_dir: str, start: str = ALERTS_FROM, end: str = ALERTS_TO
 ) -> DataFrame:
