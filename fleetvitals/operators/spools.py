@@ -4,14 +4,14 @@ A spool is one value of the files table, so it is taken apart with array express
 read. Nothing here shuffles, and everything works on streams as well.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import parse_number
-from fleetvitals.functions.text import SPACE, decode_utf8, find_all, null_if_empty, split_lines, strip
+from fleetvitals.functions.text import SPACE, choose, decode_utf8, find_all, null_if_empty, split_lines, strip
 from fleetvitals.operators.catalog import SIZE_KINDS, SLOT, SPOOL_KINDS, classify
 
 FILE = ["path", *SLOT]
@@ -206,19 +206,22 @@ def spool_listing(files: DataFrame, kind: str) -> DataFrame:
     return spool_rows(files, [kind]).where(F.col("row_no").isNotNull()).select(*FILE, "row_no", *fields).drop("kind")
 
 
-def with_named_cells(rows: DataFrame, kind: str) -> DataFrame:
-    """`spool_rows` of one kind with a text column per field, fit for CSV.
+def named_cells(kind: str) -> dict[str, Column]:
+    """A `spool_rows` row of this kind as a text per field, fit for CSV.
 
-    The headings become a JSON list, and so do the cells, as `other_layout`, if there are more or fewer than fields.
+    The `headings` become a JSON list, and so do the cells, as `other_layout`, if there are more or fewer than fields.
     """
     other_layout = F.when(F.size("cells") != len(FIELDS[kind]), F.to_json("cells"))
     named = {name: spool_cell(kind, name) for name in FIELDS[kind]}
-    return rows.withColumns(named | {"headings": F.to_json("headings"), "other_layout": other_layout}).drop("cells")
+    return named | {"headings": F.to_json("headings"), "other_layout": other_layout}
 
 
-def from_named_cells(rows: DataFrame, kind: str) -> DataFrame:
-    """The inverse of `with_named_cells`."""
-    named = ", ".join(f"coalesce({name}, '')" for name in FIELDS[kind])
-    cells = F.expr(f"coalesce(from_json(other_layout, 'array<string>'), array({named}))")
-    arrays = {"headings": F.from_json("headings", "array<string>"), "cells": cells}
-    return rows.withColumns(arrays).drop(*FIELDS[kind], "other_layout")
+def from_named_cells(value: Callable[[str, str], Column]) -> dict[str, Column]:
+    """The `headings` and `cells` of a row of any `kind`, from the `value` that `named_cells` gave a kind and name."""
+
+    def as_list(name: str) -> Column:
+        return F.from_json(choose(F.col("kind"), {kind: value(kind, name) for kind in FIELDS}), "array<string>")
+
+    named = choose(F.col("kind"), {kind: F.array(*[value(kind, name) for name in FIELDS[kind]]) for kind in FIELDS})
+    cells = F.transform(named, lambda cell: F.coalesce(cell, F.lit("")))
+    return {"headings": as_list("headings"), "cells": F.coalesce(as_list("other_layout"), cells)}
