@@ -1,5 +1,7 @@
 """The report from exported views, and the audit of what listings leave out."""
 
+import shutil
+
 import pytest
 
 from fleetvitals import Fleet
@@ -57,6 +59,16 @@ def test_stages_run_apart_over_two_months_and_a_stop(spark, results, data_dir, t
     assert_same_rows(summary.collect(), results.where("collected_report_run", site="fuzz"))
 
 
+def test_a_site_that_has_left_is_neither_returned_nor_written_again(spark, results, data_dir, tmp_path):
+    results.rows("collected_report_run")
+    dest, whole = shutil.copytree(results.dest("collected_report_run"), tmp_path / "dest"), Fleet.at(spark, data_dir)
+    before = set(dest.glob("*/*/site=odd/*/*"))
+    remaining = Fleet(spark, lambda name: whole.table(name).where("site = 'fuzz'"))
+    summary = view_report.run_view_report(remaining, str(dest))
+    assert_same_rows(summary.collect(), results.where("collected_report_run", site="fuzz"))
+    assert before and set(dest.glob("*/*/site=odd/*/*")) == before
+
+
 def test_lost_rows_say_what_they_lack_and_a_rerun_replaces_them(spark, make_table, tmp_path):
     instance = ODD | {"inst_id": 1}
     idle = [instance | {"sid": sid, "status": "INACTIVE", "paddr": paddr} for sid, paddr in enumerate(["P", "Q", None])]
