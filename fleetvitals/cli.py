@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from fleetvitals.functions.times import DateRange
 from fleetvitals.jobs.extract import unpack_carried_files
-from fleetvitals.jobs.health_check import MODES, run_health_check
+from fleetvitals.jobs.health_check import MODES, review_status, run_health_check
 from fleetvitals.jobs.ingest import ingest_bundles
-from fleetvitals.jobs.team_templates import own_inputs, seed_from_templates, stored_inputs
+from fleetvitals.jobs.manual_inputs import own_inputs, stored_inputs
+from fleetvitals.jobs.packaging import verify_archives
+from fleetvitals.jobs.team_templates import seed_from_templates
 from fleetvitals.operators import verdicts
 from fleetvitals.operators.alert_logs import DEFAULT_RULE, NotableRule
 from fleetvitals.operators.catalog import STANDARD_SUFFIX, current_bundles
@@ -27,11 +29,12 @@ _QUERY_OPTIONS = {
     "end": "last day of the alerts to keep",
     "mode": "run only one stage of a job",
     "score_from": "first snapshot whose alerts are rated instead of learned from, as YYYYMMDD",
-    "since": "merge into a history only the snapshots from this one on, as YYYYMMDD",
+    "since": "merge or pack only the snapshots from this one on, as YYYYMMDD",
     "every": "keep a stream running, with a batch this often, such as '5 minutes'",
 }
 # A query that takes one of these must be given it, since no date would be right for every user.
 _DATE_OPTIONS = {"start", "end", "score_from"}
+_TEMPLATES_HELP = "folder that holds findings/SITE.md and reviews/site=SITE/"
 
 
 def _flag(option: str) -> str:
@@ -55,10 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[tables], help="add collected bundle folders to the input tables")
     ingest.add_argument("--bundles", required=True, help="folder that holds one folder per site")
     ingest.add_argument("--time-zone", default="UTC", help="zone whose wall clock gives the times of the files")
-    ingest.set_defaults(action=lambda args: ingest_bundles(build_session(), args.bundles, args.tables, args.time_zone))
+    ingest.add_argument("--reread-logs", action="store_true", help="read a log that has grown from its start again")
+    ingest.set_defaults(action=_ingest)
 
     seed = commands.add_parser("seed", parents=[bundles, output], help="prepare findings and reviews from templates")
-    seed.add_argument("--templates", required=True, help="folder that holds findings/SITE.md and reviews/site=SITE/")
+    seed.add_argument("--templates", required=True, help=_TEMPLATES_HELP)
     seed.set_defaults(action=_seed)
 
     check = commands.add_parser("health-check", parents=[bundles, output], help="extract and report on every site")
@@ -72,14 +76,24 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--filesystem-percent", type=int, default=70)
     check.add_argument("--documents", action=argparse.BooleanOptionalAction, default=True, help="write Markdown too")
     check.add_argument("--originals", action=argparse.BooleanOptionalAction, default=True, help="copy raw captures")
+    check.add_argument("--templates", help=f"{_TEMPLATES_HELP}; without it, blank forms are seeded")
+    check.add_argument("--alert-store", help="folder that keeps assembled logs, for reruns with other dates")
     check.set_defaults(action=_health_check)
 
+    status = commands.add_parser("review-status", parents=[output], help="show what reviewers have edited so far")
+    status.add_argument("--dest", required=True, help="folder of a health check")
+    status.set_defaults(action=lambda args: _deliver(review_status(build_session(), args.dest), args))
+
     run = commands.add_parser("run", parents=[tables, output], help="run one query")
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     for option, meaning in _QUERY_OPTIONS.items():
         run.add_argument(_flag(option), help=meaning)
     run.set_defaults(action=_run)
 
+    verify = commands.add_parser("verify-archives", parents=[output], help="compare archives with their manifest")
+    verify.add_argument("--dest", required=True, help="folder that holds archives/ and manifest/")
+    verify.set_defaults(action=_verify_archives)
+
     superseded = commands.add_parser("superseded", help="list the folders of a history or state table that can go")
     superseded.add_argument("table", help="the table's folder, which holds the folders version=N")
     superseded.set_defaults(action=lambda args: print(*superseded_folders(build_session(), args.table), sep="\n"))
@@ -95,6 +109,10 @@ def _fleet(args: argparse.Namespace) -> Fleet:
     return Fleet.at(build_session(), args.tables, args.suffix or None)
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    ingest_bundles(build_session(), args.bundles, args.tables, args.time_zone, resume_logs=not args.reread_logs)
+
+
 def _seed(args: argparse.Namespace) -> None:
     files, reviews = map(_fleet(args).table, ["bundle_files", "alert_reviews"])
     seed_from_templates(current_bundles(files), own_inputs(files, reviews), args.templates, args.dest)
@@ -112,9 +130,10 @@ def _health_check(args: argparse.Namespace) -> None:
         verdicts.filesystem_check(args.filesystem_percent),
     ]
     fleet, rule = _fleet(args), NotableRule(args.keywords, args.ignore)
-    overview = run_health_check(fleet, args.dest, args.start, args.end, args.mode, rule, checks, args.documents)
+    options = {name: getattr(args, name) for name in ("mode", "documents", "templates", "alert_store")}
+    overview = run_health_check(fleet, args.dest, args.start, args.end, rule=rule, checks=checks, **options)
     if args.originals and args.mode != "generate":
-        unpack_carried_files(fleet.spark, args.dest)
+        unpack_carried_files(current_bundles(fleet.table("bundle_files")), args.dest)
     _deliver(overview, args)
 
 
@@ -129,6 +148,15 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(query(build_session(), args.tables, **options), args)
 
 
+def _verify_archives(args: argparse.Namespace) -> None:
+    verified = verify_archives(build_session(), args.dest).drop("members")
+    if verified.isEmpty():
+        raise ValueError(f"{args.dest} holds no manifest of archives")
+    _deliver(verified.orderBy("status", "archive"), args)
+    if not verified.where("status != 'OK'").isEmpty():
+        raise SystemExit(1)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)

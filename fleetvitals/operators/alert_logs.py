@@ -110,6 +110,13 @@ def log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def log_texts(lines: DataFrame) -> DataFrame:
+    """Per log and chunk, its `text` as in the file: each line once, unchanged, in order and ended by a line feed."""
+    in_order = F.sort_array(F.collect_set(F.struct("line_no", "line")))["line"]
+    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
+    return lines.groupBy(*LOG, chunk_of("line_no").alias("chunk")).agg(text.alias("text"))
+
+
 def _chunk_borders(chunks: DataFrame) -> DataFrame:
     """Per chunk: its `last_block_no`, its `lead_in` before the first header, and the `owner` of that.
 
