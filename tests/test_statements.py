@@ -22,7 +22,9 @@ def test_no_plan_that_is_returned_or_written_has_a_pairwise_join_single_partitio
     results.rows(name)
     assert results.written_plans[name] or "dest" not in QUERIES[name].__annotations__
     for plan in [final_plan(results.frame(name)), *results.written_plans[name]]:
-        assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition|Python|InArrow", plan)
+        assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+        # Spark itself has neither tar nor gzip functions.
+        assert name == "bundle_packaging" or not re.findall(r"Python|InArrow", plan)
 
 
 @pytest.mark.parametrize(
