@@ -1,7 +1,8 @@
 """Cutting a corpus into contiguous shards whose largest is as small as can be, without splitting any group.
 
 Groups lie end to end on a line of bytes. A capacity is feasible if filling shard after shard greedily needs no more
-shards than there are, and binary search finds the smallest such capacity.
+shards than there are, and binary search finds the smallest such capacity. Greedy filling may leave the last shards
+far too little, so their cuts are then drawn back, which keeps every shard within the capacity.
 
 The search never sees all groups. It works on an `Outline` of the line, whose cells count as cuttable anywhere until
 they have been looked into. That can only make a capacity seem too small. Spark then refines the cells around the
@@ -61,6 +62,13 @@ class Outline:
     def smallest_capacity(self, shards: int) -> int:
         return bisect_left(range(self._total), self._total, key=lambda capacity: self.greedy_cuts(capacity, shards)[-1])
 
+    def drawn_back(self, cuts: list[int], floor: int) -> list[int]:
+        """The latest cuts, none later than these, that leave each shard at least `floor` bytes while any are left."""
+        drawn = [cuts[-1]]
+        for cut in reversed(cuts[:-1]):
+            drawn.append(min(cut, self._possible_start_until(max(drawn[-1] - floor, 0))))
+        return drawn[::-1]
+
     def cells_in_doubt(self, cuts: list[int]) -> set[Cell]:
         """The cells that hide starts and hold a cut, with their neighbours, into which the cut may yet move."""
         places = [place for place in map(self._place, cuts) if self._cells[place].hides_starts]
@@ -80,13 +88,18 @@ class Outline:
         return last if offset < last or offset == self._total else self._firsts[place + 1]
 
 
-def minimax_cuts(total: int, shards: int, refine: Callable[[set[Cell]], Iterable[Cell]]) -> list[int]:
-    """The greedy cuts at the smallest feasible capacity. `refine` gives the finer cells within some cells."""
+def minimax_cuts(total: int, largest: int, shards: int, refine: Callable[[set[Cell]], Iterable[Cell]]) -> list[int]:
+    """Cuts at the smallest feasible capacity, between shards that differ by at most the `largest` group's bytes.
+
+    `refine` gives the finer cells within some cells.
+    """
     cells = set(refine({Cell(0, total - 1, total, total.bit_length())}))
     while True:
         outline = Outline(cells, total)
-        cuts = outline.greedy_cuts(outline.smallest_capacity(shards), shards)
-        if not (in_doubt := outline.cells_in_doubt(cuts)):
+        capacity = outline.smallest_capacity(shards)
+        greedy = outline.greedy_cuts(capacity, shards)
+        cuts = outline.drawn_back(greedy, max(capacity - largest, 1))
+        if not (in_doubt := outline.cells_in_doubt(greedy + cuts)):
             return cuts
         cells = cells - in_doubt | set(refine(in_doubt))
 
@@ -100,10 +113,10 @@ def assign_shards(
     groups lie in its order, null first. By default it is a digest of the text, which keeps copies together and mixes
     all else. Within a group rows follow `doc_id`, null first, and repeated rows get a slot each.
 
-    No other cutting of that order has a smaller largest shard. A group above the capacity, such as a very long
-    text, has a shard to itself and does not inflate the others. Shards that greedy filling leaves over go to the
-    last groups, so none is empty unless there are too few groups. A null text is empty, columns with the names of
-    the results are replaced, and an empty table gives no rows. `refinement_bits` never changes the result.
+    No other cutting of that order has a smaller largest shard, no two shards differ by more than the largest group,
+    and none is empty unless there are too few groups. A group above the capacity, such as a very long text, has a
+    shard to itself and does not inflate the others. A null text is empty, columns with the names of the results
+    are replaced, and an empty table gives no rows. `refinement_bits` never changes the result.
 
     The rows are shuffled once, by range, which spreads even one huge group over many tasks.
     """
@@ -113,10 +126,7 @@ def assign_shards(
     group = F.unhex(F.sha2(text_bytes(), 256)) if group is None else group
     with lean_staging(docs.sparkSession) as stage:
         rows, total = _end_to_end(docs.select(*set_aside(docs), size, group.alias("group"), doc_id()))
-        groups = stage(_group_starts(rows))
-        cuts = minimax_cuts(total, shards, partial(_finer_cells, groups, refinement_bits)) if total else [0]
-        is_cut = F.expr(f"start IN ({', '.join(map(str, cuts))})")
-        openers = sorted(row.position for row in groups.orderBy(is_cut.desc(), F.desc("start")).take(shards)) or [0]
+        openers = _opening_positions(stage(_group_starts(rows)), total, shards, refinement_bits) if total else [0]
     position, results = F.col("position"), ("size", "shard", "slot")
     own = [F.col(f"_{place}").alias(name) for place, name in enumerate(docs.columns) if name.lower() not in results]
     return (
@@ -149,10 +159,18 @@ def _end_to_end(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _group_starts(rows: DataFrame) -> DataFrame:
-    """Each group's `start` in bytes and the `position` of its first row."""
+    """Each group's `start` and `size` in bytes, and the `position` of its first row."""
     in_part = F.sum("size").over(Window.partitionBy("part").orderBy("position")) - F.col("size")
-    starts = rows.select("group", "position", (F.col("part_start") + in_part).alias("start"))
-    return starts.groupBy("group").agg(*[F.min(name).alias(name) for name in ("start", "position")]).drop("group")
+    starts = rows.select("group", "size", "position", (F.col("part_start") + in_part).alias("start"))
+    firsts = [F.min(name).alias(name) for name in ("start", "position")]
+    return starts.groupBy("group").agg(*firsts, F.sum("size").alias("size")).drop("group")
+
+
+def _opening_positions(groups: DataFrame, total: int, shards: int, refinement_bits: int) -> list[int]:
+    """The position of each shard's first row."""
+    (largest,) = groups.select("size").orderBy(F.desc("size")).first()
+    cuts = minimax_cuts(total, largest, shards, partial(_finer_cells, groups, refinement_bits))
+    return sorted(row.position for row in groups.where(f"start IN ({', '.join(map(str, cuts))})").collect())
 
 
 def _finer_cells(groups: DataFrame, refinement_bits: int, cells: set[Cell]) -> list[Cell]:

@@ -30,19 +30,23 @@ def best_largest_shard(sizes: list[int], shards: int) -> int:
 
 
 def greedy_shards(sizes: list[int], shards: int) -> list[int]:
-    """Each group's shard at the first capacity, counting up, with which greedy filling gets by."""
+    """Each group's shard at the first capacity, counting up, with which greedy filling gets by, then evened out."""
     capacity = 0
     while True:
-        numbers, filled, refused = [0], sizes[0], []
-        for size in sizes[1:]:
-            fits = filled + size <= capacity
-            refused += [] if fits else [filled + size]
-            filled = filled + size if fits else size
-            numbers.append(numbers[-1] + (not fits))
-        if numbers[-1] < shards:
-            spare_from = len(sizes) - min(shards, len(sizes))
-            return [max(number, place - spare_from) for place, number in enumerate(numbers)]
+        filled, refused = [[]], []
+        for size in sizes:
+            if filled[-1] and sum(filled[-1]) + size > capacity:
+                refused.append(sum(filled[-1]) + size)
+                filled.append([])
+            filled[-1].append(size)
+        if len(filled) <= shards:
+            break
         capacity = min(refused)
+    filled += [[] for _ in range(shards - len(filled))]
+    for shard in reversed(range(shards)):
+        while sum(filled[shard]) < max(capacity - max(sizes), 1) and (earlier := list(filter(None, filled[:shard]))):
+            filled[shard].append(earlier[-1].pop())
+    return [shard for shard, own in enumerate(filter(None, filled)) for _ in own]
 
 
 def brute_force(rows: list[tuple], shards: int) -> Counter:
@@ -73,15 +77,17 @@ def cuts_of(sizes: list[int], shards: int, step: int) -> tuple[list[int], int]:
         shown.extend(finer)
         return finer
 
-    return minimax_cuts(sum(sizes), shards, refine), len(shown)
+    return minimax_cuts(sum(sizes), max(sizes), shards, refine), len(shown)
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(1, 9) | st.integers(1, 500), min_size=1, max_size=40), st.integers(1, 8), st.integers(1, 4))
-def test_no_contiguous_partition_has_a_smaller_largest_shard(sizes, shards, step):
+def test_shards_are_even_and_no_contiguous_partition_has_a_smaller_largest(sizes, shards, step):
     cuts, _ = cuts_of(sizes, shards, step)
     assert set(cuts) <= set(accumulate(sizes, initial=0)) and (cuts[0], cuts[-1]) == (0, sum(sizes))
-    assert max(end - start for start, end in pairwise(cuts)) == best_largest_shard(sizes, shards)
+    filled = [end - start for start, end in pairwise(cuts)]
+    assert max(filled) == best_largest_shard(sizes, shards)
+    assert max(filled) - min(filled) <= max(sizes) and filled.count(0) == max(shards - len(sizes), 0)
 
 
 def test_the_search_sees_a_small_share_of_many_groups():
@@ -101,9 +107,9 @@ def test_odd_rows_and_a_hot_group(documents, shards, refinement_bits):
     assert Counter(map(tuple, sharded.select("doc_id", "size", "shard", "slot").collect())) == brute_force(rows, shards)
 
 
-def test_shards_that_greedy_filling_leaves_over_are_used(documents):
-    sharded = assign_shards(documents((number, f"{number:03}") for number in range(41)), 40)
-    assert sorted(row.shard for row in sharded.collect()) == [0, *range(40)]
+def test_shards_that_greedy_filling_leaves_over_get_their_share(documents):
+    sharded = assign_shards(documents((number, f"{number:03}") for number in range(201)), 40)
+    assert Counter(row.shard for row in sharded.collect()) == dict.fromkeys(range(40), 5) | {0: 6}
 
 
 def test_own_groups_keep_their_order_and_all_columns_in_the_written_shards(spark, table, tmp_path):
