@@ -2,10 +2,13 @@
 
 import json
 import random
+from collections import defaultdict
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.chat import OneTurn, canonical_turns, format_turns, gather_turns, masked_texts, parsed_turns
+from fleetvitals.llm.frames import read_table
 
 RECORDS = "conv_id long, record string"
 TURNS = "conv_id long, turns array<struct<role: string, text: string>>"
@@ -108,6 +111,15 @@ def test_control_strings_and_long_conversations_survive_a_round_trip(table):
         assert masked == [said for role, said in conversations[name] if role == "assistant"]
 
 
+def test_the_sample_conversations_are_formatted_as_by_plain_python(spark, sample_dir, sample_rows):
+    expected = defaultdict(str)
+    for row in sorted(sample_rows("conversations"), key=itemgetter("turn")):
+        expected[row["conv_id"]] += f"<turn>{row['role']}<text>{row['text']}</turn>\n"
+    messages = F.col("turns").cast("array<struct<role: string, content: string>>").alias("messages")
+    records = gather_turns(read_table(spark, str(sample_dir), "conversations")).withColumn("record", F.struct(messages))
+    assert dict(format_turns(canonical_turns(records)).select("conv_id", "formatted").collect()) == expected
+
+
 def test_an_empty_table(table):
     assert format_turns(canonical_turns(table(RECORDS, []))).count() == 0
 

@@ -1,5 +1,8 @@
+import math
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -89,3 +92,37 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_rows):
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in truth}
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
+
+
+@cache
+def grams_of(word: str) -> list[tuple[int, int]]:
+    """The order and hash of each n-gram of a word between two blanks."""
+    points, grams = [0, 0, *map(ord, word), 0], []
+    for end in range(2, len(points)):
+        hashed = 1
+        for order in range(3):
+            hashed = (hashed + points[end - order]) * 0x9E3779B1 % 2**32
+            grams.append((order, hashed >> 16))
+    return grams
+
+
+def test_the_query_labels_words_as_well_as_counting_and_viterbi_in_plain_python(spark, sample_dir, sample_rows):
+    docs, counts = sample_rows("documents"), defaultdict(Counter)
+    words = {doc["doc_id"]: list(re.finditer(r"[^\W\d_]+", doc["text"].lower())) for doc in docs}
+    for doc in docs:
+        if zlib.crc32(str(doc["doc_id"]).encode()) % 4 != 2:
+            counts[doc["lang"]].update(gram for word in words[doc["doc_id"]] for gram in grams_of(word[0]))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    @cache
+    def gram_scores(gram: tuple[int, int]) -> list[int]:
+        shares = [own[gram] / totals[lang] for lang, own in counts.items()]
+        ratios = [share * len(shares) / sum(shares) if any(shares) else 1 for share in shares]
+        return [round(math.log(0.01 + 0.99 * ratio) * 64 / 3) for ratio in ratios]
+
+    for row in document_languages(spark, str(sample_dir)).where("held_out AND lang_pred != 'und'").collect():
+        scores = np.array([np.sum(list(map(gram_scores, grams_of(word[0]))), axis=0) for word in words[row.doc_id]]).T
+        scores = np.maximum(scores - scores.max(axis=0), -6 * 64)
+        spans = np.searchsorted([span.end for span in row.spans], [word.end() for word in words[row.doc_id]])
+        gained = sum(scores[list(counts).index(row.spans[span].lang), place] for place, span in enumerate(spans))
+        assert gained - 12 * 64 * (len(row.spans) - 1) == best_total(scores, 12 * 64)

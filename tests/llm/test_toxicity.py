@@ -1,12 +1,15 @@
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetvitals.llm.frames import read_table
 from fleetvitals.llm.queries import document_toxicity
-from fleetvitals.llm.toxicity import SparseRows, classify, fit_chain, train_chain
+from fleetvitals.llm.toxicity import SparseRows, classify, fit_chain, passages, train_chain
 
 LABELS = "doc_id long, insult int, threat boolean, toxic int"
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -83,6 +86,41 @@ def test_held_out_accuracy_on_the_sample(documents, held_out):
     assert outcomes[1, True] >= 0.97 * (outcomes[1, True] + outcomes[0, True]), outcomes
 
 
+def plain_probabilities(chain, text: str) -> list[float]:
+    """One text through a chain, feature by feature."""
+    base, counts, words = 0x9E3779B97F4A7C15, Counter(), re.findall(r"[^\W\d_]+", text)
+    for prefix in (word.lower()[:length] for word in words for length in range(3, min(len(word), 10) + 1)):
+        hashed = sum(ord(letter) * base**place for place, letter in enumerate(prefix)) % 2**64
+        counts[max((hashed ^ hashed >> 32) * base % 2**64 >> 43, 64)] += 1
+    letters = "".join(words)
+    calm, variety = (n / max(len(letters), 1) for n in (sum(char == char.lower() for char in letters), len(counts)))
+    style = [calm, len(letters) / (len(text) + 1), variety, math.log2(len(words) + 1) / 16]
+    values = {feature: math.sqrt(min(50 * n / len(words), 1)) for feature, n in counts.items()}
+    values |= {16 * place + min(int(16 * share), 15): 1 for place, share in enumerate(style)}
+    earlier = []
+    for features, weights in chain.values():
+        margin = math.sumprod([*(values.get(feature, 0) for feature in features.tolist()), *earlier, 1], weights)
+        earlier.append(1 / (1 + math.exp(-margin)))
+    return earlier
+
+
+def test_probabilities_are_those_of_plain_python_over_the_text_and_its_passages(documents, held_out):
+    chain, unseen = held_out
+    texts = [text for text, _ in unseen[:100]]
+    for text, row in zip(texts, sorted(classify(documents(enumerate(texts)), chain).collect())):
+        parts = [plain_probabilities(chain, part) for some, _ in passages(pa.array([text])) for part in some.tolist()]
+        doubted = [[probability / (3 - 2 * probability) for probability in part] for part in parts]
+        highest = np.max([plain_probabilities(chain, text), *doubted], axis=0)
+        assert [row.junk_probability, row.toxic_probability] == pytest.approx(highest, abs=1e-5)
+
+
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_every_short_stretch_of_a_long_text_lies_whole_in_a_passage(gap):
+    text = gap.join(chr(0x4E00 + n) for n in range(3000))
+    found = [part for some, _ in passages(pa.array(["short", "", text])) for part in some.tolist()]
+    assert all(any(text[at : at + 80] in part for part in found) for at in range(len(text)))
+
+
 def test_a_toxic_passage_is_found_among_20000_clean_words(documents, held_out):
     chain, unseen = held_out
     clean = " ".join(text for text, toxic in unseen if not toxic).split(" ")
