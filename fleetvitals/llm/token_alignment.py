@@ -154,20 +154,22 @@ def _aligned(tokenizers: TokenizerPair, texts: pa.Array) -> dict[str, np.ndarray
     """The columns of `align_tokens` for some texts."""
     data, text_bounds = flat_bytes(texts)
     piece_bounds = tokenizers.piece_bounds(data, text_bounds)
-    sizes, written, links = np.zeros((4, len(texts)), np.int64), [data[:0]], [np.zeros((2, 0), np.int64)]
+    sizes, written, links = np.zeros((4, len(texts)), np.int64), bytearray(), [np.zeros((2, 0), np.int64)]
     for part in stretches(np.diff(piece_bounds), TEXT_BYTES):
         pieces = piece_bounds[part.start : part.stop + 1]
         codes, codes_before = tokenizers.codes(data, pieces)
         text_pieces = np.searchsorted(pieces[:-1], text_bounds)
         if (unspelled := _sums(np.diff(codes_before) == 0, text_pieces) > 0).any():
             return _aligned(tokenizers, pc.if_else(unspelled, "", texts))
-        side_bounds, text_codes = np.append(0, np.flatnonzero(codes & 1) + 1), codes_before[text_pieces]
-        text_groups, side_sizes = np.searchsorted(side_bounds, text_codes) // 2, np.diff(side_bounds)
-        notation, bytes_before = tokenizers.written(codes)
-        tokens = [_sums(side_sizes[side::2], text_groups) for side in (0, 1)]
-        sizes += [*tokens, np.diff(text_groups), np.diff(bytes_before[text_codes])]
-        written.append(notation)
-        links += _links(tokenizers, codes >> 1, side_bounds, owners_of(text_groups))
+        for some in tokenizers.whole_groups(codes, TEXT_BYTES):
+            own, text_codes = codes[some], codes_before[text_pieces].clip(some.start, some.stop) - some.start
+            side_bounds = np.append(0, np.flatnonzero(own & 1) + 1)
+            text_groups, side_sizes = np.searchsorted(side_bounds, text_codes) // 2, np.diff(side_bounds)
+            notation, bytes_before = tokenizers.written(own)
+            tokens = [_sums(side_sizes[side::2], text_groups) for side in (0, 1)]
+            sizes += [*tokens, np.diff(text_groups), np.diff(bytes_before[text_codes])]
+            written += notation.data
+            links += _links(tokenizers, own >> 1, side_bounds, owners_of(text_groups))
 
     keys, times = _summed_by_key(*np.hstack(links))
     text, a, b = np.unravel_index(keys, (len(texts), tokenizers.a_size, tokenizers.b_size))
@@ -176,11 +178,11 @@ def _aligned(tokenizers: TokenizerPair, texts: pa.Array) -> dict[str, np.ndarray
         bounds = np.searchsorted(text[chosen], np.arange(len(texts) + 1))
         return struct_array(**{name: list_array(values[chosen], bounds) for name, values in columns.items()})
 
-    is_twin = tokenizers.twin[a] == b
+    is_twin, groups = tokenizers.twin[a] == b, binary_array(np.frombuffer(written, np.uint8), bounds_of(sizes[3]))
     return {
         **dict(zip(("n_a", "n_b", "n_groups"), sizes)),
         "n_links": _sums(times, np.searchsorted(text, np.arange(len(texts) + 1))),
-        "groups": pc.binary_slice(binary_array(np.concatenate(written), bounds_of(sizes[3])), 0, -1).view(pa.string()),
+        "groups": pc.binary_slice(groups, 0, -1).view(pa.string()),
         "twins": lists(is_twin, a_id=a.astype(np.int32), links=times),
         "irregular": lists(~is_twin, pair=a << _B_BITS | b, links=times),
     }

@@ -7,7 +7,8 @@ A text's tokens are held as *codes*, group by group, A's before B's. A code is t
 B's ids counting on from A's, plus one if it is the last token of its side in its group.
 """
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -20,6 +21,9 @@ from tokenizers import Tokenizer
 from fleetvitals.functions.text import WHITE_SPACE
 from fleetvitals.llm.arrays import PieceCache, binary_array, bounds_of, flat_bytes
 
+# The libraries take over a hundred times the memory of their input, and are given this much of a piece at a time.
+WINDOW_BYTES = 1 << 14
+
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # How SentencePiece writes a space.
@@ -62,7 +66,7 @@ class TokenizerPair:
         self.twin = np.array([b_id.get(token, -1) for token in a_tokens])
 
         self._tokens = pa.array(a_tokens + b_tokens, pa.large_binary())
-        self._token_bytes = np.diff(flat_bytes(self._tokens)[1])
+        self._token_bytes = np.diff(flat_bytes(self._tokens)[1]).astype(np.int32)
         sides = [(self.a_size, ",|"), (self.b_size, ",;")]
         written = [f"{number}{mark}" for size, marks in sides for number in range(size) for mark in marks]
         self._written = pa.array(written, pa.large_string())
@@ -84,6 +88,12 @@ class TokenizerPair:
         """The codes of some pieces, and each piece's bounds in them. One that its tokens do not spell has none."""
         return self._cache.ids(binary_array(data, piece_bounds))
 
+    def whole_groups(self, codes: np.ndarray, limit: int) -> list[slice]:
+        """Cut codes between groups into stretches of about `limit`."""
+        ends_group = (codes >= 2 * self.a_size) & (codes & 1).astype(bool)
+        cuts = {mark + int(ends_group[mark:].argmax()) + 1 for mark in range(limit, len(codes), limit)}
+        return [slice(start, stop) for start, stop in pairwise(sorted({0, *cuts, len(codes)}))]
+
     def written(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of `a1,a2|b1;a3|b2,b3;` and each code's bounds in them."""
         return flat_bytes(self._written.take(codes))
@@ -121,8 +131,12 @@ class TokenizerPair:
             raise ValueError(f"{files} does not keep the bytes of a text, so its tokens cannot be aligned")
 
     def _encode(self, pieces: tuple[bytes, ...]) -> Iterator[bytes]:
-        """Each piece's codes as bytes. Pieces share one call of each tokenizer, unless one of them is not kept."""
-        a, b = self._a_numbers(pieces), self._b_numbers(pieces)
+        """Each piece's codes as bytes. Pieces share one call of each tokenizer, unless one is long or is not kept."""
+        a = b = None
+        if len(pieces) == 1:
+            a, b = (self._in_windows(encode, pieces[0]) for encode in (self._a_numbers, self._b_numbers))
+        elif max(map(len, pieces)) <= WINDOW_BYTES:
+            a, b = self._a_numbers(pieces), self._b_numbers(pieces)
         if a is not None and b is not None:
             yield from self._grouped(a, b, bounds_of([len(piece) for piece in pieces]))
         elif len(pieces) == 1:
@@ -131,6 +145,27 @@ class TokenizerPair:
             yield from self._encode(pieces[: len(pieces) // 2])
             yield from self._encode(pieces[len(pieces) // 2 :])
 
+    def _in_windows(self, encode: Callable[[tuple[bytes]], np.ndarray | None], piece: bytes) -> np.ndarray | None:
+        """Encode a piece of any length. Each window starts at an earlier token, further back until it repeats that.
+
+        Every two neighbours have then been neighbours in some window, which in BPE only the right tokens can be.
+        """
+        numbers, done, reopened = array("i"), 0, 8
+        while done < len(piece):
+            kept = max(len(numbers) - reopened, 0)
+            start = done - int(self._token_bytes[numbers[kept:].tolist()].sum())
+            if piece[start] & 0xC0 == 0x80:
+                reopened += 1 + reopened // 16
+                continue
+            window = piece[start : done + max(WINDOW_BYTES, done - start)].decode(errors="ignore").encode()
+            if (new := encode((window,))) is None:
+                return None
+            if kept and new[0] != numbers[kept]:
+                reopened *= 2
+            else:
+                numbers[kept:], done, reopened = array("i", new.tobytes()), start + len(window), 8
+        return np.frombuffer(numbers, np.int32)
+
     def _a_numbers(self, pieces: tuple[bytes, ...]) -> np.ndarray | None:
         encoding = self._a.encode([piece.decode() for piece in pieces], is_pretokenized=True, add_special_tokens=False)
         numbers = np.array(encoding.ids, np.int32)
@@ -148,10 +183,14 @@ class TokenizerPair:
         return flat_bytes(self._tokens.take(numbers))[0].tobytes() == text
 
     def _grouped(self, a: np.ndarray, b: np.ndarray, piece_bounds: np.ndarray) -> Iterator[bytes]:
-        a_ends, b_ends = np.cumsum(self._token_bytes[a]), np.cumsum(self._token_bytes[b])
-        ends, group_ends = np.concatenate([a_ends, b_ends]), np.intersect1d(a_ends, b_ends, assume_unique=True)
-        own_group_end = group_ends[np.searchsorted(group_ends, ends)]
-        order = np.argsort(own_group_end, kind="stable")
-        codes = (2 * np.concatenate([a, b]) + (ends == own_group_end))[order].astype(np.int32).tobytes()
-        bounds = 4 * np.searchsorted(own_group_end[order], piece_bounds, "right")
-        return (codes[start:stop] for start, stop in pairwise(bounds.tolist()))
+        a_ends, b_ends = (np.cumsum(self._token_bytes[side], dtype=np.int32) for side in (a, b))
+        sides_ending = np.zeros(piece_bounds[-1] + 1, np.uint8)
+        sides_ending[a_ends] += 1
+        sides_ending[b_ends] += 1
+        a_closes, b_closes = sides_ending[a_ends] == 2, sides_ending[b_ends] == 2
+        side_sizes = np.column_stack([np.diff(np.flatnonzero(closes), prepend=-1) for closes in (a_closes, b_closes)])
+        is_b = np.repeat(np.tile([False, True], len(side_sizes)), side_sizes.ravel())
+        codes = np.empty(len(is_b), np.int32)
+        codes[~is_b], codes[is_b] = 2 * a + a_closes, 2 * b + b_closes
+        bounds = sum(np.searchsorted(ends, piece_bounds.astype(np.int32), "right") for ends in (a_ends, b_ends))
+        return (codes[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))
