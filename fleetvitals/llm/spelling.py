@@ -33,6 +33,8 @@ FORM_RATIO = 10
 BLOCK_WORDS = 4096
 
 _TILE_ROWS = 256
+# A bin holds about as many letters as a full block of words of this length.
+_LETTERS_PER_BIN_WORD = 16
 # Larger alphabets share columns, which can only make two words seem closer.
 _COUNT_COLUMNS = 64
 _VERIFIED_LETTERS = 1 << 20
@@ -108,11 +110,10 @@ def _roots(forms: DataFrame, stage: Staging) -> DataFrame:
 
 def _near_pairs(words: DataFrame, block_words: int, stage: Staging) -> DataFrame:
     """Each pair of near words once. Small blocks of one length are dealt into bins, which share a call of NumPy."""
-    members = reduce(DataFrame.union, _blocks(words, block_words, stage))
-    letters = members.groupBy("length").agg(F.sum(F.length("word")).alias("letters"))
-    bins = F.floor(F.col("letters") / (32 * block_words)) + 1
-    binned = splittable_join(members, letters, ["length"]).withColumn("bin", F.pmod("block", bins))
-    return binned.drop("letters").groupBy("length", "bin").applyInArrow(_pairs_in_bin, _PAIRS)
+    members = reduce(DataFrame.union, _blocks(words, block_words, stage)).withColumn("bin", F.pmod("block", "bins"))
+    # Few bytes stand for much arithmetic here, so the tasks must not be merged for their small input.
+    dealt = members.repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "length", "bin")
+    return dealt.groupBy("length", "bin").applyInArrow(_pairs_in_bin, _PAIRS)
 
 
 def _blocks(words: DataFrame, block_words: int, stage: Staging) -> Iterator[DataFrame]:
@@ -127,13 +128,16 @@ def _blocks(words: DataFrame, block_words: int, stage: Staging) -> Iterator[Data
     block = F.xxhash64(length, low, high, F.left(word, low), F.right(word, length - high))
     is_crowded = (F.col("count") > block_words) & (high - low > 1)
     halves = "stack(2, low, (low + high) >> 1, (low + high) >> 1, high) AS (low, high)"
+    # Words of n letters in all have fewer than sqrt(2n) lengths.
+    bins = F.floor(F.col("count") * (length + 1) / (_LETTERS_PER_BIN_WORD * block_words)) + 1
+    by_length = F.broadcast(members.groupBy("length").count().withColumn("bins", bins))
+    sized = members.join(by_length, "length").withColumn("block", block)
     while True:
-        members = members.withColumn("block", block)
-        sized = stage(splittable_join(members, members.groupBy("block").count().where("count > 1"), ["block"]))
-        yield sized.where(~is_crowded).drop("count")
+        yield sized.where(~is_crowded).select("word", "n", "length", "bins", "low", "high", "block")
         if sized.where(is_crowded).isEmpty():
             return
-        members = sized.where(is_crowded).selectExpr("word", "n", "length", halves)
+        members = sized.where(is_crowded).selectExpr("word", "n", "length", "bins", halves).withColumn("block", block)
+        sized = stage(splittable_join(members, members.groupBy("block").count().where("count > 1"), ["block"]))
 
 
 def _pairs_in_bin(members: pa.Table) -> pa.Table:
