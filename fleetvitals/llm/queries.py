@@ -16,7 +16,7 @@ from fleetvitals.llm.secret_examples import starter_findings
 from fleetvitals.llm.secret_scan import scan_secrets, train_forest
 from fleetvitals.llm.sharding import assign_shards
 from fleetvitals.llm.simhash import simhash_groups
-from fleetvitals.llm.suffix_dedup import remove_repeats
+from fleetvitals.llm.suffix_dedup import FIFTY_WORDS_BYTES, remove_repeats
 from fleetvitals.llm.token_alignment import align_tokens, count_links
 from fleetvitals.llm.token_groups import TokenizerPair
 from fleetvitals.llm.toxicity import classify, train_chain
@@ -97,13 +97,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes or more that recur, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in passages of 400 bytes or more that recur, and a digest of the rest.
+
+    Many passages of fifty words are shorter than that, and stay. `has_repeated_passage` and `n_repeated_bytes` report
+    all that recur from 200 bytes on, which are those that the pipeline cuts.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), report_bytes=FIFTY_WORDS_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("reported_spans") > 0).alias("has_repeated_passage"),
+        F.expr("aggregate(reported_spans, 0L, (total, span) -> total + span.end - span.start) AS n_repeated_bytes"),
     )
 
 

@@ -37,9 +37,11 @@ from fleetvitals.llm.frames import (
 )
 from fleetvitals.llm.suffix_sort import SuffixSorter
 from fleetvitals.operators.skew import splittable_join
-from fleetvitals.sources.staging import Staging
+from fleetvitals.sources.staging import Staging, staged
 
 MIN_BYTES = 400
+# Fifty words of prose take about 300 bytes, so this length catches them even where words are short.
+FIFTY_WORDS_BYTES = 200
 BLOCK_BYTES = 1 << 20
 
 _RUN_WINDOWS = 1024
@@ -48,21 +50,26 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RUNS = "key binary, start int, windows int, anchor long, segment binary, copies long, recurs boolean"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, report_bytes: int | None = None
+) -> DataFrame:
     """Remove each byte under a string of `min_bytes` bytes that also starts anywhere else, in any document.
 
     All occurrences go, and matches never cross documents. The result has one row per input row: `doc_id`,
     `n_bytes`, the maximal removed `spans` (byte `start` from 0, exclusive `end`) and the `kept` bytes.
+    `reported_spans` are those that strings of `report_bytes` would cover, if that is fewer; they are not removed.
 
-    A null text is empty. Ids play no part, so they may be null or repeated; a repeated row is one more
-    copy of its text. Other columns are ignored, and an empty table gives no rows. `block_bytes` is the
-    text that a task sorts at a time, and never changes the result.
+    A null text is empty, and a very long one is judged whole, its segments spread over many blocks. Ids play no
+    part, so they may be null or repeated; a repeated row is one more copy of its text. Other columns are ignored,
+    and an empty table gives no rows. `block_bytes` is the most text that a task aims to sort at a time, and never
+    changes the result.
     """
-    return _with_spans(docs, [doc_id()], min_bytes, block_bytes).select(
+    return _with_spans(docs, [doc_id()], min_bytes, block_bytes, report_bytes).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         "spans",
         let(text_bytes(), lambda data: _outside(data, F.col("spans"))).cast("binary").alias("kept"),
+        "reported_spans",
     )
 
 
@@ -79,19 +86,57 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: in
     return rows.where(untouched | (F.col("rest") != "")).select(*restored_with_text(docs, F.col("rest")))
 
 
-def _with_spans(docs: DataFrame, carried: list[Column], min_bytes: int, block_bytes: int) -> DataFrame:
-    """The `carried` columns of each document, its `text` and the `spans` to remove."""
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8")
-    key = F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 32))
-    rows = docs.select(*carried, "text", key.alias("key"))
-    texts = in_small_batches(rows).select("key", F.lit(1).cast("long").alias("copies"), text_bytes().alias("data"))
-    with lean_staging(docs.sparkSession) as stage:
-        found = _repeated_windows(texts, min_bytes, min(64, min_bytes // 2), block_bytes, stage)
-        covered = F.transform("stretches", lambda windows: windows.withField("end", windows.end + min_bytes - 1))
-        spans = stage(found.select("key", _merged(covered).alias("spans")))
-        stage.keep_latest()
-    return splittable_join(rows, spans, ["key"], "left").withColumn("spans", F.coalesce("spans", F.array()))
+def _with_spans(
+    docs: DataFrame, carried: list[Column], min_bytes: int, block_bytes: int, report_bytes: int | None = None
+) -> DataFrame:
+    """The `carried` columns of each document, its `text`, the `spans` to remove and the `reported_spans`."""
+    shortest = min(min_bytes, report_bytes or min_bytes)
+    if shortest < 8:
+        raise ValueError("repeats must be at least 8 bytes long")
+    rows = in_small_batches(docs).select(*carried, "text", _key(text_bytes()))
+    texts = rows.select("key", F.lit(1).cast("long").alias("copies"), text_bytes().alias("data"))
+    spans = _covered_spans(texts, shortest, block_bytes).withColumn("reported_spans", F.col("spans"))
+    if shortest < min_bytes:
+        spans = spans.drop("spans").join(_longer_spans(texts, spans, min_bytes, block_bytes), "key", "left")
+    or_none = {name: F.coalesce(name, F.array()) for name in ("spans", "reported_spans")}
+    return splittable_join(rows, spans, ["key"], "left").withColumns(or_none)
+
+
+def _key(data: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(data, 256), 1, 32)).alias("key")
+
+
+def _covered_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
+    """The `key` of each text that has a repeat, and the maximal `spans` that its repeated windows cover."""
+    with lean_staging(texts.sparkSession) as stage:
+        found = _repeated_windows(texts, length, min(64, length // 2), block_bytes, stage)
+        covered = F.transform("stretches", lambda windows: windows.withField("end", windows.end + length - 1))
+        return staged(found.select("key", _merged(covered).alias("spans")))
+
+
+def _longer_spans(texts: DataFrame, shorter: DataFrame, length: int, block_bytes: int) -> DataFrame:
+    """`_covered_spans` for a greater length. All its repeats lie within the `shorter` spans, so only those are read."""
+    long_enough = shorter.select("key", F.filter("spans", lambda span: span.end - span.start >= length).alias("spans"))
+
+    def cut_from(data: Column) -> Column:
+        def passage(span: Column) -> Column:
+            own = F.substring(data, span.start + 1, span.end - span.start)
+            return F.struct(span.start.alias("offset"), own.alias("data"))
+
+        return F.transform("spans", passage)
+
+    with lean_staging(texts.sparkSession) as stage:
+        holders = splittable_join(texts, long_enough.where("size(spans) > 0"), ["key"])
+        passages = holders.select(F.col("key").alias("owner"), "copies", F.inline(let(F.col("data"), cut_from)))
+        passages = stage(passages.withColumn("key", _key(F.col("data"))))
+        found = _covered_spans(passages.select("key", "copies", "data"), length, block_bytes)
+        placed = splittable_join(passages.select("key", "owner", "offset").distinct(), found, ["key"])
+        placed = placed.select(F.col("owner").alias("key"), "offset", F.inline("spans"))
+        return staged(placed.groupBy("key").agg(F.sort_array(F.collect_list(_moved_by_offset())).alias("spans")))
+
+
+def _moved_by_offset() -> Column:
+    return F.struct(*[(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")])
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int, block_bytes: int, stage: Staging) -> DataFrame:
@@ -109,7 +154,8 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int, block_by
     def sort_block(block: pa.Table) -> pa.Table:
         return _repeats_in_block(block, length)
 
-    block_number = F.pmod(F.xxhash64("anchor"), F.lit(sizes.get(False, 0) // block_bytes + 1))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_number = F.pmod(F.xxhash64("anchor"), F.lit(max(sizes.get(False, 0) // block_bytes + 1, 2 * tasks)))
     blocks = segments.where("NOT crowded").select(block_number.alias("block"), "key", "copies", "data")
     found = blocks.groupBy("block").applyInArrow(sort_block, "key binary, start int, end int")
     if True in sizes:
@@ -119,8 +165,7 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int, block_by
         found = found.unionByName(found_in_rest.select("key", F.inline("stretches")))
     places = shared.select("segment", "key", F.col("start").alias("offset"))
     placed = splittable_join(places, found.withColumnRenamed("key", "segment"), ["segment"])
-    stretch = F.struct(*[(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")])
-    return placed.groupBy("key").agg(_merged(F.sort_array(F.collect_set(stretch))).alias("stretches"))
+    return placed.groupBy("key").agg(_merged(F.sort_array(F.collect_set(_moved_by_offset()))).alias("stretches"))
 
 
 def _distinct_segments(runs: DataFrame, length: int) -> DataFrame:

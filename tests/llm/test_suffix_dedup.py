@@ -74,6 +74,11 @@ def test_short_windows_over_two_letters(documents, length):
     assert_matches_brute_force(documents, rows, length)
 
 
+def test_reporting_shorter_repeats_changes_nothing_that_is_removed(documents):
+    rows = [(n % 150, noise(n % 150, n % 50, "ab")) for n in range(160)] + [(None, None)]
+    assert_matches_brute_force(documents, rows, 16, report_bytes=12)
+
+
 def test_cleaned_documents_keep_their_columns_and_whole_characters(table):
     passage = noise(1, 400)
     rows = [(1, f"aé{passage}€b", 1), (2, f"cũ{passage}₭d", 1), (3, passage, 1), (4, None, None), (5, "", 0)]
@@ -94,7 +99,8 @@ def test_an_empty_table(documents):
 
 def test_the_query_on_the_sample(spark, sample_dir, sample_rows):
     docs, expected = sample_rows("documents"), set()
-    for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400)):
-        size = len(doc["text"].encode())
-        expected.add((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    removed, reported = (brute_force([doc["text"] for doc in docs], length) for length in (400, 200))
+    for doc, (spans, kept), (shorter, rest) in zip(docs, removed, reported):
+        size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        expected.add((doc["doc_id"], size, size - len(kept), len(spans), digest, bool(shorter), size - len(rest)))
     assert set(map(tuple, repeated_passages(spark, str(sample_dir)).collect())) == expected
