@@ -16,7 +16,7 @@ from fleetvitals.llm.queries import PACKING_TOKENIZER
 from fleetvitals.llm.secret_examples import starter_findings
 from fleetvitals.llm.secret_scan import redact_secrets, train_forest
 from fleetvitals.llm.simhash import one_per_group
-from fleetvitals.llm.suffix_dedup import without_repeats
+from fleetvitals.llm.suffix_dedup import FIFTY_WORDS_BYTES, without_repeats
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Fifty words of prose take about 300 bytes, so that length catches them even where words are short. All
     occurrences go, so repeated rows of that length both do. Null and empty texts stay, and ids play no part.
     """
-    return without_repeats(docs, min_bytes=200)
+    return without_repeats(docs, min_bytes=FIFTY_WORDS_BYTES)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
