@@ -12,7 +12,7 @@ LOG_SWITCHES = BundleTable(
     + ", ".join(f"{hour} bigint" for hour in HOUR_COLUMNS),
     order=["day", "db_name"],
     folders=[*BUNDLE, "db_role"],
-    clustered=True,
+    few_rows=True,
 )
 
 
@@ -20,6 +20,4 @@ def export_log_switches(fleet: Fleet, dest: str, days: int = 40) -> None:
     """Write the matrices as CSV per bundle and role. Databases of one role share a table."""
     captures = fleet.table("db_captures")
     matrix = with_role(log_switch_matrix(fleet.table("archived_logs"), captures, days), fleet.table("topology"))
-    # A folder gets only a row per database and day. Sorting all folders by range would compute the matrix twice.
-    by_folder = matrix.repartition(int(fleet.spark.conf.get("spark.sql.shuffle.partitions")), *LOG_SWITCHES.folders)
-    LOG_SWITCHES.replace(by_folder, dest, captures.select(*BUNDLE).distinct())
+    LOG_SWITCHES.replace(matrix, dest, captures.select(*BUNDLE).distinct())

@@ -60,6 +60,7 @@ class BundleTable:
     among its folders, whole sites take the place of bundles.
 
     `clustered` says that rows come grouped by bundle already, and are written where they are, without a shuffle.
+    `few_rows` says that a folder gets only a few rows per database or instance, and so one task and one file.
     """
 
     name: str
@@ -68,6 +69,7 @@ class BundleTable:
     format: str = "csv"
     folders: Sequence[str] = tuple(BUNDLE)
     clustered: bool = False
+    few_rows: bool = False
 
     def exists(self, spark: SparkSession, root: str) -> bool:
         return has_data_files(spark, self._path(root))
@@ -141,8 +143,10 @@ class BundleTable:
         tasks. The number of tasks is fixed because creating many folders takes time however little they hold.
         """
         order = [*self.folders, *sort_order(self.order)]
-        if not self.clustered:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if self.few_rows:
+            rows = rows.repartition(tasks, *self.folders)
+        elif not self.clustered:
             rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "_origin")
         return (
             rows.sortWithinPartitions(*order)
