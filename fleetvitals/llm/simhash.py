@@ -37,8 +37,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 
     The result has one row per input row: `doc_id`, `fingerprint` and `component_id`, the group's smallest
     id. Null and blank texts have the fingerprint zero, and link like any other. Repeated rows repeat; a
-    group with only null ids has a null `component_id`. Other columns are ignored, and an empty table gives
-    no rows.
+    group with only null ids has a null `component_id`. A very long text is hashed whole, in sections. Other
+    columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, doc_id(), shingle_words, max_distance)
     leaders = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -73,7 +73,9 @@ def fingerprint_groups(prints: DataFrame, max_distance: int, bucket_size: int =
     """
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must lie between 0 and 15")
-    distinct = prints.select("fingerprint").distinct()
+    # Keys outnumber fingerprints twentyfold, so the tasks that make them must not be merged for their small input.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     keyed = distinct.mapInArrow(partial(_golay_keys, max_distance), "bucket long, fingerprint long")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     crowded = (F.col("size") > bucket_size) & (F.bit_count("varying") > max_distance)
