@@ -19,6 +19,14 @@ _IS_GAP = np.isin(np.arange(256), list(b" \n"))
 _MAY_END_SPACE = np.isin(np.arange(256), [char.encode()[-1] for char in WHITE_SPACE])
 
 
+def reuse_freed_memory() -> None:
+    """Make this process keep up to 16 MB of freed arrays for the next ones, instead of asking for fresh pages.
+
+    The GNU C library keeps twice the largest block that was ever freed. This block is never touched.
+    """
+    np.empty(8 << 20, np.uint8)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Zero, followed by the running totals of `sizes`."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

@@ -7,6 +7,7 @@ switch of language costs a penalty.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.arrays import TEXT_BYTES, bounds_of, in_sections, list_array, owners_of, struct_array
+from fleetvitals.llm.arrays import (
+    bounds_of,
+    in_sections,
+    list_array,
+    owners_of,
+    reuse_freed_memory,
+    struct_array,
+    text_stretches,
+)
 from fleetvitals.llm.frames import doc_id, in_small_batches, text_function, text_or_empty
 from fleetvitals.llm.words import OTHER_SCRIPT, Alphabet, Words, unicode_alphabet
 
@@ -32,6 +41,8 @@ _WRONG_SCRIPT = -(1 << 24)
 _BACKGROUND_SHARE = 0.01
 _SCRIPT_SHARE = 0.05
 _LANE_WORDS = 128
+# The arrays for this much text fit into memory that is reused.
+_TEXT_BYTES = 1 << 17
 
 
 class LanguageModel(NamedTuple):
@@ -97,7 +108,7 @@ def _verdict(model: LanguageModel, switch_penalty: float) -> Column:
     kernel = partial(_identify, unicode_alphabet(), model, round(switch_penalty * _UNITS_PER_NAT))
     returns = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
     # Every word gets a score per language, so with many languages fewer texts are taken at a time.
-    return text_function(kernel, returns, TEXT_BYTES // (1 + len(model.languages) // 8))(text_or_empty())
+    return text_function(kernel, returns, _TEXT_BYTES // (1 + len(model.languages) // 64))(text_or_empty())
 
 
 def _grams(words: Words) -> list[np.ndarray]:
@@ -112,11 +123,13 @@ def _grams(words: Words) -> list[np.ndarray]:
 
 def _tally(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language, the counts of each order's n-grams, and after those the letters per script."""
+    reuse_freed_memory()
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counts = np.zeros((_ORDERS + 1, 1 << _GRAM_BITS), np.int64)
-            for sections, _ in in_sections(texts):
+            stretches = (texts[part] for part in text_stretches(texts, _TEXT_BYTES))
+            for sections, _ in chain.from_iterable(map(in_sections, stretches)):
                 words = alphabet.words(sections)
                 in_or_after_word = (words.folded | np.roll(words.folded, 1)) > 0
                 for order, grams in enumerate(_grams(words)):
@@ -191,6 +204,7 @@ def _scored_words(alphabet: Alphabet, model: LanguageModel, texts: pa.Array) ->
 
 
 def _identify(alphabet: Alphabet, model: LanguageModel, penalty: int, texts: pa.Array) -> pa.Array:
+    reuse_freed_memory()
     scores, word_letters, starts, ends = _scored_words(alphabet, model, texts)
     text_starts = bounds_of(pc.utf8_length(texts).to_numpy())
     word_bounds = np.searchsorted(starts, text_starts)
