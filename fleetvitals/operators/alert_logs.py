@@ -8,18 +8,25 @@ only one count per chunk.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.columns import computed_once
 from fleetvitals.functions.text import contains_any, join_in_order, replace, strip
 from fleetvitals.functions.times import MONTHS, WEEKDAYS, DateRange, month_number
 from fleetvitals.keys import LOG
-from fleetvitals.operators.skew import chunk_number
+from fleetvitals.sources.staging import staged
 
 # A chunk covers this many consecutive line numbers, which bounds its size.
-CHUNK_LINES = 8192
+_CHUNK_BITS = 13
+CHUNK_LINES = 1 << _CHUNK_BITS
 CHUNK = [*LOG, "chunk"]
+# A line's place within its chunk takes this many hexadecimal digits.
+_PLACE_DIGITS = 4
+# At most this many chunks are named in a broadcast, by eight bytes each.
+BROADCAST_CHUNKS = 1_000_000
+# Up to this length a period touches few chunks of monthly logs, and a second scan saves most of the shuffle.
+SHORT_PERIOD_DAYS = 7
 
 # The two timestamp formats that open a block: 2025-03-05T14:22:33 and Wed Mar  5 14:22:33 2025.
 ISO_HEADER = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
@@ -83,24 +90,24 @@ def header_time(header: Column) -> Column:
 
 
 def chunk_of(position: str) -> Column:
-    return chunk_number(F.col(position), CHUNK_LINES)
+    """The chunk of a position. It is never null, so a join on it adds no filter that would split a shared scan."""
+    return F.coalesce(F.shiftright(F.col(position).cast("long"), _CHUNK_BITS), F.lit(0))
 
 
-def _chunks(lines: DataFrame, **kinds: Column) -> DataFrame:
+def _chunks(lines: DataFrame, entry: Column, **kinds: Column) -> DataFrame:
     """One row per log and chunk, with a set of its non-blank lines for each kind. Copies fold before the shuffle.
 
-    A kind is a condition, which may use the column `is_header`.
+    A line is held as its `entry`. A kind is a condition, which may use the column `is_header`.
     """
     line = F.col("line")
-    entry = F.when(line != "", F.struct("line_no", "line"))
-    flagged = computed_once(clean_lines(lines), entry=entry, is_header=is_header(line))
+    flagged = computed_once(clean_lines(lines), entry=F.when(line != "", entry), is_header=is_header(line))
     sets = [F.collect_set(F.when(condition, F.col("entry"))).alias(kind) for kind, condition in kinds.items()]
     return flagged.groupBy(*LOG, chunk_of("line_no").alias("chunk")).agg(*sets)
 
 
 def log_lines(lines: DataFrame) -> DataFrame:
     """The distinct, stripped, non-blank lines of every log, numbered by `line_index` without gaps."""
-    chunks = _chunks(lines, entries=F.lit(True)).withColumn("n_lines", F.size("entries"))
+    chunks = _chunks(lines, F.struct("line_no", "line"), entries=F.lit(True)).withColumn("n_lines", F.size("entries"))
     lines_before = F.sum("n_lines").over(Window.partitionBy(*LOG).orderBy("chunk")) - F.col("n_lines")
     return (
         chunks.join(chunks.select(*CHUNK, lines_before.alias("offset")), CHUNK)
@@ -117,53 +124,87 @@ def log_texts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*LOG, chunk_of("line_no").alias("chunk")).agg(text.alias("text"))
 
 
+def _headers_and_bodies(lines: DataFrame) -> DataFrame:
+    """Per chunk, its `headers` and its `body`. Each line follows its place in one string, smaller than a struct."""
+    place = F.lpad(F.hex(F.col("line_no").bitwiseAND(CHUNK_LINES - 1)), _PLACE_DIGITS, "0")
+    return _chunks(lines, F.concat(place, "line"), headers=F.col("is_header"), body=~F.col("is_header"))
+
+
+def _in_order(entries: Column) -> Column:
+    """Lines of `_headers_and_bodies` as one text, each after a line mark instead of its place."""
+    bare = F.transform(F.sort_array(entries), lambda entry: F.substr(entry, F.lit(_PLACE_DIGITS + 1)))
+    return F.array_join(F.array_prepend(bare, ""), _LINE_MARK)
+
+
+def _with_lead_in(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's `lead_in`, its text before the first header."""
+    leading = F.filter("body", lambda entry: F.coalesce(entry < F.col("first_header"), F.lit(True)))
+    return computed_once(chunks, first_header=F.array_min("headers")).withColumn("lead_in", _in_order(leading))
+
+
+def _with_borders(counts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add to each chunk's `n_headers` its `last_block_no`, and its `owner`: the latest earlier chunk with a header."""
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    owner = F.max(F.when(F.col("n_headers") > 0, F.col("chunk"))).over(earlier)
+    return counts.withColumns({"last_block_no": F.sum("n_headers").over(in_order), "owner": owner})
+
+
 def _chunk_borders(chunks: DataFrame) -> DataFrame:
-    """Per chunk: its `last_block_no`, its `lead_in` before the first header, and the `owner` of that.
+    """Per chunk: its `last_block_no`, its `lead_in`, and the `owner` of that.
 
-    The owner is the latest earlier chunk with a header. Each chunk enters the window as two rows, so
-    that only the counts of a log meet in one task, while each text passes in a lane of its own.
+    Each chunk enters the window as two rows, so that only the counts of a log meet in one task,
+    while each text passes in a lane of its own.
     """
-    in_lane = Window.partitionBy(*LOG, "lane").orderBy("chunk")
-    earlier = in_lane.rowsBetween(Window.unboundedPreceding, -1)
-    leading = F.filter("body", lambda entry: F.coalesce(entry["line_no"] < F.col("first_header"), F.lit(True)))
-    text = F.array_join(F.array_prepend(F.sort_array(leading)["line"], ""), _LINE_MARK)
-    count_and_text = "stack(2, NULL, size(headers), NULL, chunk, NULL, text) AS (lane, n_headers, lead_in)"
+    count_and_text = "stack(2, NULL, size(headers), NULL, chunk, NULL, lead_in) AS (lane, n_headers, lead_in)"
+    lanes = _with_lead_in(chunks).selectExpr(*CHUNK, count_and_text)
     return (
-        computed_once(chunks, first_header=F.array_min("headers")["line_no"])
-        .withColumn("text", text)
-        .selectExpr(*CHUNK, count_and_text)
-        .withColumn("last_block_no", F.sum("n_headers").over(in_lane))
-        .withColumn("owner", F.max(F.when(F.col("n_headers") > 0, F.col("chunk"))).over(earlier))
+        _with_borders(lanes, Window.partitionBy(*LOG, "lane").orderBy("chunk"))
         .groupBy(*CHUNK)
         .agg(*[F.max(name).alias(name) for name in ("last_block_no", "lead_in", "owner")])
     )
 
 
-def _last_blocks(chunks: DataFrame) -> DataFrame:
+def _dated_borders(lines: DataFrame, dates: DateRange) -> DataFrame:
+    """The `last_block_no` and `owner` of each chunk that has a header within `dates`, or whose owner has one.
+
+    No text is shuffled. Headers are counted as one bit per line number, so that copies count once.
+    """
+    line, header, is_dated = F.col("line"), F.col("header"), F.col("is_dated")
+    headers = computed_once(clean_lines(lines), header=F.when(is_header(line), line))
+    bit = F.expr("if(header IS NULL, 0L, shiftleft(1L, int(line_no & 63)))")
+    in_dates = F.when(header.isNotNull(), dates.contains(F.col("ts")).eqNullSafe(True))
+    counts = (
+        computed_once(headers, ts=header_time(header))
+        .groupBy(*LOG, chunk_of("line_no").alias("chunk"), F.shiftright("line_no", 6))
+        .agg(F.bit_or(bit).alias("bits"), F.bool_or(in_dates).alias("is_dated"))
+        .groupBy(*CHUNK)
+        .agg(F.sum(F.bit_count("bits")).alias("n_headers"), F.bool_or(is_dated).alias("is_dated"))
+    )
+    in_log = Window.partitionBy(*LOG).orderBy("chunk")
+    owner_is_dated = F.last(is_dated, ignorenulls=True).over(in_log.rowsBetween(Window.unboundedPreceding, -1))
+    borders = _with_borders(counts, in_log).withColumn("is_needed", is_dated | owner_is_dated)
+    return borders.where("is_needed").select(*CHUNK, "last_block_no", "owner")
+
+
+def _last_blocks(borders: DataFrame) -> DataFrame:
     """For each chunk's last block: its number, and the `rest` of it, which are the lead-ins that the chunk owns."""
     to_self_and_owner = "stack(2, chunk, last_block_no, NULL, owner, NULL, lead_in) AS (chunk, last_block_no, lead_in)"
     return (
-        _chunk_borders(chunks)
-        .selectExpr(*LOG, "chunk AS sender", to_self_and_owner)
+        borders.selectExpr(*LOG, "chunk AS sender", to_self_and_owner)
         .where(F.col("chunk").isNotNull())
         .groupBy(*CHUNK)
         .agg(F.max("last_block_no").alias("last_block_no"), join_in_order(F.col("lead_in"), ["sender"]).alias("rest"))
     )
 
 
-def alert_blocks(lines: DataFrame) -> DataFrame:
-    """Group lines under the timestamp line before them. Lines before a log's first one are dropped.
-
-    Each chunk is cut into pieces at its headers. Only the piece before its first header has to
-    travel further, to the earlier chunk whose last block it continues, so the log is shuffled once.
-    """
+def _assembled(chunks: DataFrame, borders: DataFrame) -> DataFrame:
+    """The blocks that open in the chunks that have `borders`."""
     index, block = F.col("index"), F.col("block")
-    chunks = _chunks(lines, headers=F.col("is_header"), body=~F.col("is_header"))
-    marked = F.transform("headers", lambda entry: entry.withField("line", F.concat(F.lit(_LINE_MARK), entry["line"])))
-    text = F.array_join(F.array_prepend(F.sort_array(F.concat(marked, "body"))["line"], ""), _LINE_MARK)
+    marked = F.transform("headers", lambda entry: F.overlay(entry, F.lit(_LINE_MARK), _PLACE_DIGITS + 1, 0))
+    pieces = F.split(_in_order(F.concat(marked, "body")), _HEADER_MARK)
     blocks = (
-        chunks.select(*CHUNK, F.size("headers").alias("n_headers"), F.split(text, _HEADER_MARK).alias("pieces"))
-        .join(_last_blocks(chunks), CHUNK)
+        chunks.select(*CHUNK, F.size("headers").alias("n_headers"), pieces.alias("pieces"))
+        .join(_last_blocks(borders).where(F.col("last_block_no") > 0), CHUNK)
         .select(*LOG, "n_headers", "last_block_no", "rest", F.posexplode_outer("pieces").alias("index", "piece"))
         .where(index > 0)
         .select(
@@ -180,6 +221,33 @@ def alert_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def alert_blocks(lines: DataFrame) -> DataFrame:
+    """Group lines under the timestamp line before them. Lines before a log's first one are dropped.
+
+    Each chunk is cut into pieces at its headers. Only the piece before its first header has to
+    travel further, to the earlier chunk whose last block it continues, so the log is shuffled once.
+    """
+    chunks = _headers_and_bodies(lines)
+    return _assembled(chunks, _chunk_borders(chunks))
+
+
+def blocks_within(lines: DataFrame, dates: DateRange, broadcast_chunks: int = BROADCAST_CHUNKS) -> DataFrame:
+    """Those of `alert_blocks` whose time is within `dates`, whole and numbered as in their logs. Times may step back.
+
+    For a period of up to `SHORT_PERIOD_DAYS`, a first scan finds from the headers alone which chunks it touches, and no
+    others are shuffled. For a longer one, or more than `broadcast_chunks`, all are, with the same result.
+    """
+    if (dates.end - dates.start).days < SHORT_PERIOD_DAYS:
+        borders = staged(_dated_borders(lines, dates))
+        if borders.count() <= broadcast_chunks:
+            needed = F.broadcast(borders.select(F.xxhash64(*CHUNK).alias("needed")))
+            is_needed = F.xxhash64(*LOG, chunk_of("line_no")) == F.col("needed")
+            chunks = _headers_and_bodies(lines.join(needed, is_needed, "left_semi"))
+            lead_ins = _with_lead_in(chunks).select(*CHUNK, "lead_in")
+            return timed(_assembled(chunks, lead_ins.join(borders, CHUNK)), dates)
+    return timed(alert_blocks(lines), dates)
+
+
 def timed(blocks: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """The blocks that have a valid time, within `dates` if given."""
     ts = F.col("parsed")
@@ -189,7 +257,8 @@ def timed(blocks: DataFrame, dates: DateRange | None = None) -> DataFrame:
 
 def notable_events(lines: DataFrame, dates: DateRange | None = None, rule: NotableRule = DEFAULT_RULE) -> DataFrame:
     """The notable blocks that have a valid time, within `dates` if given."""
-    return timed(alert_blocks(lines).drop("n_lines").where(rule.matches(F.col("message"))), dates)
+    blocks = blocks_within(lines, dates) if dates else timed(alert_blocks(lines))
+    return blocks.drop("n_lines").where(rule.matches(F.col("message")))
 
 
 def alert_summary(events: DataFrame) -> DataFrame:

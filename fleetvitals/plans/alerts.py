@@ -32,7 +32,7 @@ def alert_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_time_filter(spark: SparkSession, data_dir: str, start: str = ALERTS_FROM, end: str = ALERTS_TO) -> DataFrame:
     """Everything that was logged in a period, notable or not, for reading around an incident."""
-    return alert_logs.timed(alert_blocks(spark, data_dir), DateRange.parse(start, end))
+    return alert_logs.blocks_within(_lines(spark, data_dir), DateRange.parse(start, end))
 
 
 def alert_store_search(
