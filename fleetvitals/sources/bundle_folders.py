@@ -12,8 +12,8 @@ from fleetvitals.sources.log_files import BOOKMARK
 IN_DATED_FOLDER = r"\A[^/]+/[0-9]{8}(?:_[^/]*)?/"
 _ALERT_LOG = rf"{IN_DATED_FOLDER}[^/]+/([^/]+)/alert_\1\.log\z"
 
-# An alert log has a bookmark here instead of a content. Logs lie on a shelf of their own, so that their growth
-# never rewrites other files.
+# An alert log has a bookmark here instead of a content. Logs lie on a shelf of their own, and so do the files that
+# have changed before, so that neither rewrites the others when it changes again.
 FILES = BundleTable(
     "ingested/bundle_files",
     f"""site string, snapshot string, shelf string, path string, modified_at timestamp_ntz, n_bytes bigint,

@@ -108,7 +108,7 @@ class BundleTable:
         """
         spark = rows.sparkSession
         if not (stored := self._stored_paths(spark, root, bundles)):
-            self._append(rows, root)
+            self.append(rows, root)
             return
         with Staging(spark) as stage:
             rows = stage(rows)
@@ -124,9 +124,10 @@ class BundleTable:
     def seed(self, rows: DataFrame, root: str) -> None:
         """Add `rows` for the bundles that have nothing stored yet. No existing file is touched."""
         lacking = splittable_join(rows, self.stored_folders(rows, root), self.folders, "left_anti")
-        self._append(no_rows(rows.sparkSession, self.schema).unionByName(lacking, allowMissingColumns=True), root)
+        self.append(no_rows(rows.sparkSession, self.schema).unionByName(lacking, allowMissingColumns=True), root)
 
-    def _append(self, rows: DataFrame, root: str) -> None:
+    def append(self, rows: DataFrame, root: str) -> None:
+        """Add `rows` as new files beside those that their folders hold."""
         # With an attempt number of its own, an append cannot adopt the leftovers of one that was stopped.
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self._path(root), mode="append")
