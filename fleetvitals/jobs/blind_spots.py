@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.keys import BUNDLE, CAPTURE
 from fleetvitals.operators.redo import THREAD
-from fleetvitals.operators.skew import splittable_join
+from fleetvitals.operators.skew import shuffled_join
 from fleetvitals.sources.bundle_table import BundleTable
 from fleetvitals.sources.fleet import Fleet
 from fleetvitals.sources.staging import Staging
@@ -33,7 +33,7 @@ def _audit(query_name: str, candidates: DataFrame, shown: str, *partners: _Partn
     for partner in partners:
         key = [*CAPTURE, *partner.on.split()]
         present = partner.rows.select(*key).distinct().withColumn(f"has {partner.name}", F.lit(True))
-        candidates = splittable_join(candidates, present, key, "left")
+        candidates = shuffled_join(candidates, present, key, "left")
     missing = [F.when(F.col(f"has {partner.name}").isNull(), partner.name) for partner in partners]
     lacks = F.nullif(F.concat_ws(", ", *missing), F.lit(""))
     described = F.when(lacks.isNotNull(), F.to_json(F.struct(*shown.split()), {"ignoreNullFields": "false"}))
@@ -93,7 +93,7 @@ def _redo_audits(fleet: Fleet) -> list[DataFrame]:
         .when(F.count_if(is_current) == 0, "log of the current incarnation")
         .when(F.count_if(is_current & F.col("applied")) == 0, "applied log")
     )
-    beside_current = splittable_join(incarnations, current, CAPTURE, "left")
+    beside_current = shuffled_join(incarnations, current, CAPTURE, "left")
     threads = beside_current.groupBy(*CAPTURE, "thread_no").agg(lacks.alias("lacks"))
     return [
         _audit("redo_log_members", fleet.view("logs"), "inst_id group_no", member),

@@ -25,3 +25,9 @@ def test_collecting_session_listings_broadcasts_nothing(spark, small_fleet, tmp_
         counts = QUERIES["collect_session_checks"](spark, small_fleet, str(tmp_path))
     assert plans and counts.collect()
     assert not any("BroadcastExchange" in plan for plan in [*plans, final_plan(counts)])
+
+
+def test_the_audit_broadcasts_no_partner_view(spark, small_fleet, tmp_path):
+    with recorded_writes(spark) as plans:
+        QUERIES["listing_blind_spots"](spark, small_fleet, str(tmp_path))
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
