@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 from fleetvitals import build_session
 from fleetvitals.plans.index import QUERIES
+from fleetvitals.sources import small_files
 from fleetvitals.sources.schemas import TABLES
 from tests.odd_fleet import odd_tables
 
@@ -57,13 +58,20 @@ def data_dir(sample_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 def recorded_writes(spark: SparkSession) -> Iterator[list[str]]:
     """The physical plans of all DataFrames that are written meanwhile, staged ones included."""
     frame_type, plans = type(spark.range(0)), []
-    write = frame_type.write
+    write, write_small_files = frame_type.write, small_files._write
 
     def record(rows: DataFrame) -> DataFrameWriter:
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return write.fget(rows)
 
-    with mock.patch.object(frame_type, "write", property(record)):
+    def record_small_files(rows: DataFrame, *rest: object) -> None:
+        record(rows)
+        write_small_files(rows, *rest)
+
+    with (
+        mock.patch.object(frame_type, "write", property(record)),
+        mock.patch.object(small_files, "_write", record_small_files),
+    ):
         yield plans
 
 
