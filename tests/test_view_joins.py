@@ -8,12 +8,17 @@ from fleetvitals.plans.index import QUERIES
 from fleetvitals.sources.schemas import TABLES
 from tests.comparison import final_plan
 from tests.conftest import recorded_writes
-from tests.odd_fleet import odd_tables
+from tests.odd_fleet import ODD, odd_tables
 
 
 @pytest.fixture(scope="module")
 def small_fleet(sample_dir, tmp_path_factory):
     folder, rows = tmp_path_factory.mktemp("small_fleet"), odd_tables()
+    session = ODD | {"site": "busy", "inst_id": 1, "sid": 2, "serial": 3}
+    partner = session | {"address": "A", "object_id": 4, "sofar": 1, "totalwork": 2}
+    rows["db_sessions"].append(session | {"blocking_session": 1, "sql_address": "A"})
+    rows["instance_views"] += [partner | {"view_name": view} for view in ("sqlarea", "longops", "locks", "instances")]
+    rows["db_objects"].append(partner | {"owner": "o", "object_name": "t"})
     for name in TABLES:
         schema = pq.read_schema(sample_dir / f"{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows[name], schema), folder / f"{name}.parquet")
@@ -31,3 +36,9 @@ def test_the_audit_broadcasts_no_partner_view(spark, small_fleet, tmp_path):
     with recorded_writes(spark) as plans:
         QUERIES["listing_blind_spots"](spark, small_fleet, str(tmp_path))
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["inactive_sessions", "blocked_session_sql", "long_operations", "locked_objects"])
+def test_no_task_of_a_session_listing_holds_a_whole_view(name, spark, small_fleet):
+    listing = QUERIES[name](spark, small_fleet)
+    assert listing.collect() and "BroadcastExchange" not in final_plan(listing)
