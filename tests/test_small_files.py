@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fleetvitals import Fleet
-from fleetvitals.jobs import report
+from fleetvitals.jobs import extract, report
+from fleetvitals.jobs.alert_export import ALERT_EVENTS, ALERT_SUMMARY
 from fleetvitals.jobs.health_check import run_health_check
 from fleetvitals.jobs.ingest import ingest_bundles
 from fleetvitals.session import LISTING_TASKS_SETTING
@@ -92,7 +93,7 @@ def is_written_directly(spark, make_table, tmp_path_factory):
     with through_hadoop() as names:
         templates = str(tmp_path_factory.mktemp("templates"))
         run_health_check(Fleet.of(spark, **tables), str(dest), JANUARY, MAY, documents=True, templates=templates)
-    return lambda table: table.exists(spark, str(dest)) and table.name not in names
+    return lambda table, folder="": table.exists(spark, str(dest / folder)) and table.name not in names
 
 
 def test_report_tables_are_written_directly(is_written_directly):
@@ -101,3 +102,8 @@ def test_report_tables_are_written_directly(is_written_directly):
 
 def test_first_documents_are_written_directly(is_written_directly):
     assert is_written_directly(report.DOCUMENTS)
+
+
+def test_extracts_are_written_directly(is_written_directly):
+    assert all(map(is_written_directly, [extract.TABLES, extract.CARRIED_FILES, extract.FILE_STATUS]))
+    assert all(is_written_directly(table, extract.FOLDER) for table in (ALERT_EVENTS, ALERT_SUMMARY))
