@@ -107,3 +107,7 @@ def test_first_documents_are_written_directly(is_written_directly):
 def test_extracts_are_written_directly(is_written_directly):
     assert all(map(is_written_directly, [extract.TABLES, extract.CARRIED_FILES, extract.FILE_STATUS]))
     assert all(is_written_directly(table, extract.FOLDER) for table in (ALERT_EVENTS, ALERT_SUMMARY))
+
+
+def test_the_summary_is_written_directly(is_written_directly):
+    assert is_written_directly(report.SUMMARY)
