@@ -23,6 +23,7 @@ from fleetvitals.operators.alert_logs import (
     header_time,
     is_header,
 )
+from fleetvitals.operators.skew import dealt_join, dealt_out
 from fleetvitals.sources.staging import Staging
 from fleetvitals.sources.versioned_table import VersionedTable, newest_by
 from fleetvitals.streaming.batches import start_batches
@@ -33,8 +34,9 @@ _FLAGS = ("has_keyword", "is_ignored")
 MARKS = VersionedTable(
     "alert_marks",
     f"{_CHUNK}, line_no bigint, is_header boolean, ts timestamp_ntz, has_keyword boolean, is_ignored boolean",
-    lambda marks: marks.dropDuplicates([*LOG, "line_no"]),
+    lambda marks: marks.dropDuplicates([*CHUNK, "line_no"]),
     lookup_key=CHUNK,
+    bounded_keys=True,
 )
 # What the lines before a chunk's first header mean for the block that they continue.
 LEAD_INS = VersionedTable(
@@ -48,6 +50,7 @@ COUNTS = VersionedTable(
     f"{_CHUNK}, hour_start timestamp_ntz, n_blocks bigint, n_notable bigint",
     newest_by(*CHUNK, "hour_start"),
     lookup_key=CHUNK,
+    bounded_keys=True,
 )
 
 
@@ -75,9 +78,14 @@ def count_batch(lines: DataFrame, dest: str, rule: NotableRule = DEFAULT_RULE) -
         touched = stage(_blocks(MARKS.read_related(marks, dest)))
         LEAD_INS.merge(_lead_ins(touched), dest)
         rests = stage(_rests(LEAD_INS.read_related(touched, dest), touched))
-        reaching_in = _blocks(MARKS.read_related(rests.join(touched, CHUNK, "left_anti"), dest))
-        counts = _hourly_counts(touched.union(reaching_in), rests)
-        COUNTS.merge(counts.join(COUNTS.read_related(rests, dest), counts.columns, "left_anti"), dest)
+        reaching_in = stage(_blocks(MARKS.read_related(rests.where("NOT is_touched"), dest)))
+        blocks = touched.union(reaching_in)
+        n_blocks = blocks.count()
+        counts = _hourly_counts(blocks, rests, n_blocks)
+        if COUNTS.exists(lines.sparkSession, dest):
+            known = COUNTS.read_related(rests, dest).withColumn("is_known", F.lit(True))
+            counts = dealt_join(counts, known, counts.columns, n_blocks, "left").where("is_known IS NULL")
+        COUNTS.merge(counts, dest, at_most=n_blocks)
 
 
 def _blocks(marks: DataFrame) -> DataFrame:
@@ -97,7 +105,7 @@ def _lead_ins(blocks: DataFrame) -> DataFrame:
 
 
 def _rests(lead_ins: DataFrame, touched: DataFrame) -> DataFrame:
-    """The chunks to recount, each with the flags that later chunks add to its last block, as `rest`.
+    """The chunks to recount, each with the flags that later chunks add to its last block, as `rest`, and `is_touched`.
 
     The window over a log sees one row per chunk.
     """
@@ -106,18 +114,21 @@ def _rests(lead_ins: DataFrame, touched: DataFrame) -> DataFrame:
     return (
         lead_ins.join(touched.select(*CHUNK, F.lit(True).alias("is_touched")).distinct(), CHUNK, "left")
         .withColumn("owner", F.max(F.when(F.col("has_header"), F.col("chunk"))).over(earlier))
-        .selectExpr(*LOG, "is_touched", to_owner_and_self)
+        .selectExpr(*LOG, "is_touched", "chunk AS sender", to_owner_and_self)
         .groupBy(*CHUNK)
-        .agg(F.bool_or("is_touched").alias("is_due"), F.struct(*[F.bool_or(f).alias(f) for f in _FLAGS]).alias("rest"))
+        .agg(
+            F.bool_or("is_touched").alias("is_due"),
+            (F.count_if(F.col("is_touched") & (F.col("sender") == F.col("chunk"))) > 0).alias("is_touched"),
+            F.struct(*[F.bool_or(flag).alias(flag) for flag in _FLAGS]).alias("rest"),
+        )
         .where("is_due AND chunk IS NOT NULL")
     )
 
 
-def _hourly_counts(blocks: DataFrame, rests: DataFrame) -> DataFrame:
+def _hourly_counts(blocks: DataFrame, rests: DataFrame, n_blocks: int) -> DataFrame:
     has_keyword, is_ignored = (F.col(flag) | (F.col("is_last") & F.col("rest")[flag]) for flag in _FLAGS)
     return (
-        blocks.dropna(subset="ts")
-        .join(rests, CHUNK)
+        dealt_join(blocks.dropna(subset="ts"), rests, CHUNK, n_blocks)
         .groupBy(*CHUNK, hour_start(F.col("ts")).alias("hour_start"))
         .agg(F.count("*").alias("n_blocks"), F.count_if(has_keyword & ~is_ignored).alias("n_notable"))
     )
@@ -131,4 +142,5 @@ def start(lines: DataFrame, dest: str, every: str | None = None, rule: NotableRu
 def read(spark: SparkSession, dest: str) -> DataFrame:
     """Per log and clock hour, the number of all and of notable blocks so far."""
     totals = [F.sum(name).alias(name) for name in ("n_blocks", "n_notable")]
-    return COUNTS.read(spark, dest).groupBy(*LOG, "hour_start").agg(*totals)
+    hour = [*LOG, "hour_start"]
+    return dealt_out(COUNTS.read(spark, dest), hour, COUNTS.n_stored(spark, dest)).groupBy(*hour).agg(*totals)

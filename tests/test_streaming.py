@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fleetvitals.operators import skew
 from fleetvitals.operators.alert_logs import CHUNK_LINES
 from fleetvitals.plans import sql
 from fleetvitals.plans.index import QUERIES
@@ -88,3 +89,16 @@ def test_a_batch_writes_only_the_counts_that_it_changes(spark, make_table, tmp_p
     assert written(3, [(48_000 + 3 * CHUNK_LINES, "WARNING")]) == [(21, 1, 1)]
     assert sorted(written(4, [(48_000 + CHUNK_LINES, "2025-03-22T00:00:00")])) == [(21, 1, 0), (22, 1, 1)]
     assert alert_counts.read(spark, str(tmp_path)).count() == 482
+
+
+def test_more_lines_make_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    # A made-up log with a header of another hour in each of its chunks.
+    log = ["'s' AS site", "'1' AS snapshot", "'i' AS instance_name", f"id * {CHUNK_LINES} AS line_no"]
+    lines = spark.range(4000).selectExpr(*log, "concat(date_add(DATE'2010-01-01', int(id)), 'T12:00:00') AS line")
+    alert_counts.count_batch(lines, str(tmp_path))
+    for table in (alert_counts.MARKS, alert_counts.COUNTS):
+        sizes = [pq.read_metadata(part).num_rows for part in tmp_path.glob(f"{table.name}/*/*/*.parquet")]
+        assert sum(sizes) == 4000 and max(sizes) < 300
+    sizes = alert_counts.read(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sizes.selectExpr("sum(count) = 4000 AND max(count) < 300").first()[0]
