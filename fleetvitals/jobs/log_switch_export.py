log_switch_report: cut the fixed cost of each small matrix file

Symptom: The report spent most of its CPU on handling one small CSV file per bundle and role, not on counting log switches.
Evidence: On 0.03 GB, writing the files took 54 s and reading them back 34 s (934 tasks) of 96 task seconds; each counting stage took 3 s or less.
Fix: The matrices go through the table's existing writer for small files, and are read back by as many tasks as write them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1295 -> 513 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7117 -> 1493 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1586 -> 545 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,5 +1,7 @@
 """The log-switch job: a day-by-hour matrix per database, filed under the database's role."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from fleetvitals.keys import BUNDLE
 from fleetvitals.operators.log_switches import HOUR_COLUMNS, log_switch_matrix
 from fleetvitals.operators.topology import with_role
@@ -13,6 +15,7 @@ LOG_SWITCHES = BundleTable(
     order=["day", "db_name"],
     folders=[*BUNDLE, "db_role"],
     few_rows=True,
+    small_files=True,
 )
 
 
@@ -21,3 +24,11 @@ def export_log_switches(fleet: Fleet, dest: str, days: int = 40) -> None:
     captures = fleet.table("db_captures")
     matrix = with_role(log_switch_matrix(fleet.table("archived_logs"), captures, days), fleet.table("topology"))
     LOG_SWITCHES.replace(matrix, dest, captures.select(*BUNDLE).distinct())
+
+
+def read_log_switches(spark: SparkSession, dest: str) -> DataFrame:
+    """All stored matrices, read by as many tasks as write them.
+
+    Spark reckons every file at several megabytes, and so would start a task for every few of these small ones.
+    """
+    return LOG_SWITCHES.read(spark, dest).coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))

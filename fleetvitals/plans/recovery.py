@@ -85,7 +85,7 @@ def log_switch_report(spark: SparkSession, data_dir: str, dest: str | None = Non
     """A day-by-hour matrix of log switches per database; also written as CSV under the database's role."""
     dest = dest or scratch_folder(spark, "log_switches")
     log_switch_export.export_log_switches(Fleet.at(spark, data_dir), dest)
-    return log_switch_export.LOG_SWITCHES.read(spark, dest)
+    return log_switch_export.read_log_switches(spark, dest)
 
 
 def log_switch_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
