@@ -1,12 +1,13 @@
 """The audit job: the rows that listings leave out without a word, because the export lacks their partner."""
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.keys import BUNDLE, CAPTURE
+from fleetvitals.keys import BUNDLE, CAPTURE, INSTANCE
 from fleetvitals.operators.redo import THREAD
 from fleetvitals.operators.skew import shuffled_join
 from fleetvitals.sources.bundle_table import BundleTable
@@ -28,40 +29,62 @@ class _Partner(NamedTuple):
     on: str
 
 
-def _audit(query_name: str, candidates: DataFrame, shown: str, *partners: _Partner) -> DataFrame:
-    """One row per candidate. A lost one says what it `lacks`, and shows some of its columns as JSON."""
+def _referred_to(rows: DataFrame, on: str, *candidates: DataFrame) -> DataFrame:
+    """Those `rows` of a large view that any of `candidates` refers to. The others are shuffled only here."""
+    key = [*CAPTURE, *on.split()]
+    references = reduce(DataFrame.union, [own.select(*key) for own in candidates]).distinct()
+    return shuffled_join(rows, references, key, "left_semi")
+
+
+def _lost(candidates: DataFrame, partners: Sequence[_Partner]) -> DataFrame:
+    """The candidates that lack any of their partners, with the names of those as `lacks`."""
+    if len(partners) == 1:
+        # Repeated partners cannot multiply the rows of an anti join, so they need no shuffle to be made distinct.
+        name, rows, on = partners[0]
+        key = [*CAPTURE, *on.split()]
+        return shuffled_join(candidates, rows.select(*key), key, "left_anti").withColumn("lacks", F.lit(name))
     for partner in partners:
         key = [*CAPTURE, *partner.on.split()]
         present = partner.rows.select(*key).distinct().withColumn(f"has {partner.name}", F.lit(True))
         candidates = shuffled_join(candidates, present, key, "left")
     missing = [F.when(F.col(f"has {partner.name}").isNull(), partner.name) for partner in partners]
-    lacks = F.nullif(F.concat_ws(", ", *missing), F.lit(""))
-    described = F.when(lacks.isNotNull(), F.to_json(F.struct(*shown.split()), {"ignoreNullFields": "false"}))
-    columns = {"query_name": F.lit(query_name), "candidate": described, "lacks": lacks}
-    return candidates.withColumns(columns).select(*CAPTURE, *columns)
+    return candidates.withColumn("lacks", F.concat_ws(", ", *missing)).where(F.col("lacks") != "")
+
+
+def _audit(query_name: str, candidates: DataFrame, shown: str, *partners: _Partner) -> DataFrame:
+    """A row per capture with its `n_candidates`, and one per lost `candidate`, as JSON, with what it `lacks`."""
+    counts = candidates.groupBy(*CAPTURE).agg(F.count("*").alias("n_candidates"))
+    described = F.to_json(F.struct(*shown.split()), {"ignoreNullFields": "false"})
+    lost = _lost(candidates, partners).select(*CAPTURE, described.alias("candidate"), "lacks")
+    return counts.unionByName(lost, allowMissingColumns=True).withColumn("query_name", F.lit(query_name))
 
 
-def _session_audits(fleet: Fleet) -> list[DataFrame]:
-    sessions, statement = fleet.table("db_sessions"), _Partner("statement", fleet.view("sqlarea"), "inst_id address")
+def _session_audits(fleet: Fleet, stage: Staging) -> list[DataFrame]:
+    sessions, locks = fleet.table("db_sessions"), fleet.view("locks")
     blocked = sessions.where("blocking_session IS NOT NULL").withColumnRenamed("sql_address", "address")
     idle = sessions.where("status = 'INACTIVE'").withColumnRenamed("paddr", "address")
+    running = fleet.view("longops").where("sofar != totalwork")
+    # Two listings each look for sessions and for statements, so each of these views is narrowed once for both.
+    owners = stage(_referred_to(sessions.select(*INSTANCE, "sid", "serial"), "inst_id sid", running, locks))
+    statements = stage(_referred_to(fleet.view("sqlarea").drop("sql_text"), "inst_id address", blocked, running))
+    statement = _Partner("statement", statements, "inst_id address")
     process = _Partner("process", fleet.view("processes"), "inst_id address")
     return [
         _audit("blocked_session_sql", blocked, "inst_id sid address", statement),
         _audit("inactive_sessions", idle, "inst_id sid address", process),
         _audit(
             "long_operations",
-            fleet.view("longops").where("sofar != totalwork"),
+            running,
             "inst_id sid serial address message",
-            _Partner("session", sessions, "inst_id sid serial"),
+            _Partner("session", owners, "inst_id sid serial"),
             statement,
         ),
         _audit(
             "locked_objects",
-            fleet.view("locks"),
+            locks,
             "inst_id sid object_id",
-            _Partner("session", sessions, "inst_id sid"),
-            _Partner("object", fleet.table("db_objects"), "object_id"),
+            _Partner("session", owners, "inst_id sid"),
+            _Partner("object", _referred_to(fleet.table("db_objects"), "object_id", locks), "object_id"),
             _Partner("instance", fleet.view("instances"), "inst_id"),
         ),
     ]
@@ -95,20 +118,21 @@ def _redo_audits(fleet: Fleet) -> list[DataFrame]:
     )
     beside_current = shuffled_join(incarnations, current, CAPTURE, "left")
     threads = beside_current.groupBy(*CAPTURE, "thread_no").agg(lacks.alias("lacks"))
+    described = ["'standby_gap' AS query_name", "1L AS n_candidates", "to_json(struct(thread_no)) AS candidate"]
     return [
         _audit("redo_log_members", fleet.view("logs"), "inst_id group_no", member),
-        threads.selectExpr(*CAPTURE, "'standby_gap' AS query_name", "to_json(struct(thread_no)) AS candidate", "lacks"),
+        threads.selectExpr(*CAPTURE, *described, "lacks"),
     ]
 
 
 def audit_listings(fleet: Fleet, dest: str) -> DataFrame:
     """Store every lost candidate, and return per capture and listing how many there were and how many are lost."""
-    audits = [*_session_audits(fleet), *_storage_audits(fleet), *_redo_audits(fleet)]
     with Staging(fleet.spark) as stage:
+        audits = [*_session_audits(fleet, stage), *_storage_audits(fleet), *_redo_audits(fleet)]
         candidates = stage(reduce(DataFrame.unionByName, audits))
         bundles = candidates.select(*BUNDLE).union(fleet.table("db_captures").select(*BUNDLE)).distinct()
         LOST_ROWS.replace(candidates.where("lacks IS NOT NULL"), dest, bundles)
-        totals = [F.count("*").alias("n_candidates"), F.count("lacks").alias("n_lost")]
+        totals = [F.sum("n_candidates").alias("n_candidates"), F.count("lacks").alias("n_lost")]
         counts = stage(candidates.groupBy(*CAPTURE, "query_name").agg(*totals))
         stage.keep_latest()
     return counts

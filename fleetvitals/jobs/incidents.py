@@ -11,10 +11,15 @@ from fleetvitals.operators.alert_trends import alert_storms, distinct_events
 from fleetvitals.operators.backups import failed_backups
 from fleetvitals.operators.incidents import incidents, signals, with_incidents
 from fleetvitals.operators.log_switches import log_switch_spikes
+from fleetvitals.session import smaller_scan_tasks
 from fleetvitals.sources.bundle_table import BundleTable
 from fleetvitals.sources.fleet import Fleet
 from fleetvitals.sources.staging import Staging
 
+# To group log lines into chunks, a scan's task sorts all that it reads, and holds each line's key twice beside its
+# text. That is several times what other scans hold per byte, so these tasks get a smaller share of the files.
+LOG_SCAN_FACTOR = 8
+
 INCIDENTS = BundleTable(
     "incidents",
     """site string, db_name string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_storms bigint,
@@ -33,7 +38,8 @@ TIMELINES = BundleTable(
 
 def fleet_signals(fleet: Fleet, rule: NotableRule = DEFAULT_RULE) -> DataFrame:
     """The signals of all databases over all snapshots, each once however many snapshots show it."""
-    storms = alert_storms(distinct_events(notable_events(fleet.table("alert_lines"), rule=rule)))
+    with smaller_scan_tasks(fleet.spark, LOG_SCAN_FACTOR):
+        storms = alert_storms(distinct_events(notable_events(fleet.table("alert_lines"), rule=rule)))
     failures = failed_backups(latest_backup_states(fleet.table("backup_jobs")))
     return signals(storms, failures, log_switch_spikes(fleet.table("archived_logs")), fleet.table("topology"))
 

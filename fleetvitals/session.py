@@ -5,12 +5,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Lock
+from threading import Lock, RLock
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 DEFAULT_SETTINGS = {
     # Joins on a hot site or database are split at run time, which needs adaptive execution.
@@ -29,6 +30,7 @@ DEFAULT_SETTINGS = {
 
 _LISTING_LOCK = Lock()
 _listings: Counter[SparkSession] = Counter()
+_SCAN_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -59,6 +61,22 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(LISTING_TASKS_SETTING)
 
 
+@contextmanager
+def smaller_scan_tasks(spark: SparkSession, factor: int) -> Iterator[None]:
+    """Meanwhile, a task of a file scan reads `factor` times fewer bytes than usual. Other threads wait their turn."""
+    with _SCAN_LOCK:
+        chosen = spark.conf.get(SCAN_BYTES_SETTING, None)
+        usual_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        spark.conf.set(SCAN_BYTES_SETTING, max(1, usual_bytes // factor))
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(SCAN_BYTES_SETTING)
+            else:
+                spark.conf.set(SCAN_BYTES_SETTING, chosen)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Name a fresh folder that every executor can reach, under `spark.checkpoint.dir`.
 

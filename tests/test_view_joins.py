@@ -1,5 +1,7 @@
 """System views grow with the fleet, so none is broadcast, however small its files are. All rows are made up."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +40,15 @@ def test_the_audit_broadcasts_no_partner_view(spark, small_fleet, tmp_path):
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
 
 
+def test_the_audit_shuffles_no_large_view_just_to_make_it_distinct(spark, small_fleet, tmp_path):
+    with recorded_writes(spark) as plans:
+        QUERIES["listing_blind_spots"](spark, small_fleet, str(tmp_path))
+    # The steps from each scan up to its first shuffle; a distinct shows there as an aggregate without functions.
+    scans = [step for plan in plans for step in re.findall(r"Exchange(?:(?!Exchange).)*?FileScan[^\n]*", plan, re.S)]
+    partners = [step for step in scans if re.search(r"= (processes|sqlarea)\)|db_name#\d+,object_id#", step)]
+    assert len(partners) >= 3 and not any("functions=[]" in step for step in partners)
+
+
 @pytest.mark.parametrize("name", ["inactive_sessions", "blocked_session_sql", "long_operations", "locked_objects"])
 def test_no_task_of_a_session_listing_holds_a_whole_view(name, spark, small_fleet):
     listing = QUERIES[name](spark, small_fleet)

@@ -84,5 +84,23 @@ def test_lost_rows_say_what_they_lack_and_a_rerun_replaces_them(spark, make_tabl
     ]
 
 
+def test_repeated_partners_multiply_no_candidate_and_null_references_are_lost(spark, make_table, tmp_path):
+    session = ODD | {"inst_id": 1, "sid": 1, "serial": 7}
+    blocked = [session | {"blocking_session": 2, "sql_address": address} for address in ("A", None)]
+    running = session | {"view_name": "longops", "address": "A", "sofar": 1, "totalwork": 2}
+    views = [running, running | {"serial": 8}, running | {"sid": None, "address": None}, running | {"site": None}]
+    views += [running | {"view_name": "sqlarea", "site": site} for site in (ODD["site"], None)]
+    rows = {"db_sessions": blocked, "instance_views": views}
+    tables = {name: make_table(name, own * 2) for name, own in rows.items()}
+    counts = audit_listings(Fleet.of(spark, **tables), str(tmp_path)).collect()
+    assert sorted((row.site or "", *row[3:]) for row in counts) == [
+        ("", "long_operations", 2, 2),
+        (ODD["site"], "blocked_session_sql", 4, 2),
+        (ODD["site"], "long_operations", 6, 4),
+    ]
+    lacks = sorted(row.lacks for row in LOST_ROWS.read(spark, str(tmp_path)).collect())
+    assert lacks == ["session"] * 2 + ["session, statement"] * 4 + ["statement"] * 2
+
+
 def test_a_thread_with_nothing_applied_is_lost(results):
     assert results.pick("listing_blind_spots", "n_candidates n_lost", site="odd", query_name="standby_gap") == [(2, 1)]
